@@ -1,6 +1,8 @@
 """Comparing a DataFrame with expected rows, or with what DuckDB makes of an SQL statement."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,7 +16,8 @@ def run_sql(sql: str, source_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(source_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -33,8 +36,22 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    """One column by another, whose values have to be unique."""
+    pairs = rows.select(key, value).collect()
+    assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
+    return dict(pairs)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(c.name, "timestamp" if pa.types.is_timestamp(c.type) else str(c.type)) for c in table.schema]
+    """The two engines label the time zone of a timestamp differently."""
+    return [(column.name, str(column.type).partition("[us")[0]) for column in table.schema]
 
 
 def _rows(table: pa.Table) -> list[tuple]:
@@ -43,7 +60,7 @@ def _rows(table: pa.Table) -> list[tuple]:
 
 def _in_order(rows) -> list[tuple]:
     def sort_key(row: tuple) -> list:
-        return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+        return [(v is None, round(v, 6) if isinstance(v, float) else v) for v in row]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=sort_key)
 

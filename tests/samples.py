@@ -61,6 +61,10 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(table, rows), SCHEMAS[table])
 
 
+def sales(spark: SparkSession, *rows: dict) -> DataFrame:
+    return frame(spark, "ecom_sales", list(rows))
+
+
 def write_sources(folder: Path, **tables: list[dict]) -> str:
     """Write the given tables as extracts. The others get sound rows that fit ``line``, or none."""
     defaults = {
@@ -75,16 +79,27 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def deliver(inbox: Path, table: str, *rows: dict) -> None:
+    """Add one file to an inbox."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(_arrow(table, list(rows)), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+
+
 def awkward_tables(seed: int, lines: int = 400) -> dict[str, list[dict]]:
     """Tables that keep their primary keys and are deliberately corrupt in every other way."""
     pick = random.Random(seed).choice
     customers = ["C1", "C2", "c2", "C3 ", "", "É", "\U0001f600", "～", *(f"K{i}" for i in range(40))]
     products = ["P1", "PP1", "PP2", "P3", "p4", "P5 ", "P", "", "Ä1", "P6", "P7"]
     regions = ["R1", "RR1", "RR2", "R3", "R4"]
+    orders = [None, "", "o1", "O1 ", 'a,"b"\nc', *(f"O{i}" for i in range(lines // 4))]
+    sold = [None, "PPP1", "PPP", "P2", "P4", "P5", "ä1", "P3P", *products[:-1]]
+    discounts = [None, "0.00", "0.10", "0.50", "1.00", "1.01", "-0.10", "-99999999.99"]
+    addresses = [None, "", " ", " U1@EXAMPLE.TEST", *(f"u{i}@example.test" for i in range(30))]
+    titles = [None, "", 'Pot, 12"\\\n']
 
     def any_line() -> dict:
         return {
-            "order_id": pick([None, "", "o1", "O1 ", 'a,"b"\nc', *(f"O{i}" for i in range(lines // 4))]),
+            "order_id": pick(orders),
             "order_date": pick(
                 [None, "2017-12-31", "2018-01-01", "2020-02-29", "2020-03-30", "2021-03-01"]
                 + ["2021-12-31", "2022-12-31", "2023-01-01", "2023-12-31", "2024-01-01"]
@@ -92,10 +107,10 @@ def awkward_tables(seed: int, lines: int = 400) -> dict[str, list[dict]]:
             "customer_id": pick([None, "C3", "é", "nobody", *["C1"] * 20, *customers[:-5]]),
             "segment": pick([None, "", "Consumer", "consumer", "Corporate"]),
             "region_code": pick([None, "", "RRR1", "rr1", " RR3", "r3 ", "R2", "R9", *regions]),
-            "product_code": pick([None, "PPP1", "PPP", "P2", "P4", "P5", "ä1", "P3P", *products[:-1]]),
+            "product_code": pick(sold),
             "quantity": pick([None, 0, -2, 1, 2, 3, 8, 2**31 - 1]),
             "sales": pick([None, "0.00", "-0.05", "2.05", "100.05", "-10.00", "99999999.99"]),
-            "discount": pick([None, "0.00", "0.10", "0.50", "1.00", "1.01", "-0.10", "-99999999.99"]),
+            "discount": pick(discounts),
             "profit": pick([None, "0.00", "2.05", "-2.05", "0.10", "-5.00", "150.00"]),
         }
 
@@ -106,24 +121,24 @@ def awkward_tables(seed: int, lines: int = 400) -> dict[str, list[dict]]:
             last_name=pick([None, "Lee", "lee ", "Marie Lee", "O'Hara"]),
             birth_date=pick([None, date(1900, 1, 1), date(2000, 12, 31), date(2028, 5, 5)]),
             gender=pick([None, "F", "f", "M"]),
-            email_address=pick([None, "", " ", " U1@EXAMPLE.TEST", *(f"u{i}@example.test" for i in range(30))]),
+            email_address=pick(addresses),
             annual_income=pick([None, 0, 52_000, 2**31 - 1]),
             education_level=pick([None, "", "School"]),
         )
 
     row_ids = [-(2**63), 2**63 - 1, *range(-6, 3 * lines, 3)][:lines]
-    sales = [line(row_id, **any_line()) for row_id in row_ids]
-    versions = {(pick(range(-6, 4 * lines, 6)), pick([2, 7]), pick([0, 23, 24])) for _ in sales}
+    snapshot = [line(row_id, **any_line()) for row_id in row_ids]
+    versions = {(pick(range(-6, 4 * lines, 6)), pick([2, 7]), pick([0, 23, 24])) for _ in row_ids}
     feed = [delivered(*version, **any_line()) for version in sorted(versions)]
-    feed += feed[::7] + [delivered(batch_no=7, hour=50, **row) for row in sales[:5]]
+    feed += feed[::7] + [delivered(batch_no=7, hour=50, **row) for row in snapshot[:5]]
     accounts = [any_account(customer_id) for customer_id in customers]
     return {
-        "ecom_sales": sales,
+        "ecom_sales": snapshot,
         "ecom_sales_feed": feed,
         "ecom_customer": accounts,
-        "ecom_customer_next": accounts[12:] + [any_account(i) for i in [*customers[2:12], "nobody"]],
+        "ecom_customer_next": [*accounts[12:], *map(any_account, [*customers[2:12], "nobody"])],
         "ecom_product": [
-            product(code, product=pick([None, "", 'Pot, 12"\\\n']), category=pick([None, "", "A", "a"]))
+            product(code, product=pick(titles), category=pick([None, "", "A", "a"]))
             for code in products
         ],
         "ecom_region": [

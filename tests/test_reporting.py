@@ -1,0 +1,76 @@
+"""Dashboards, their filters and the export."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.faults import FAULT, breaking_on
+from tests.samples import line, product, region
+from tillhouse.models.catalog import MARTS
+from tillhouse.models.live import LiveModels, live_models
+from tillhouse.plans.build import build_models
+from tillhouse.plans.dashboards import REPORTS, refresh_dashboards
+from tillhouse.plans.export import Export
+from tillhouse.plans.load import load_tables
+from tillhouse.reports.overview import kpi_overview
+from tillhouse.reports.slicers import sliced
+from tillhouse.sources.files import FileSource
+from tillhouse.sqltext import statement
+
+BREAKDOWNS_OF_REVENUE = (
+    *("kpi_overview", "revenue_by_market_region", "revenue_by_segment", "revenue_by_country"),
+    *("revenue_profit_by_category", "new_vs_returning"),
+)
+
+
+def test_the_stored_reports_are_right_and_agree_on_revenue(spark, awkward_dir, warehouse):
+    load_tables(FileSource(spark, awkward_dir), warehouse)
+    build_models(warehouse)
+    refresh_dashboards(warehouse)
+    stored = {name: warehouse.table(name, "reports").read() for name in REPORTS}
+    for name, report in stored.items():
+        assert_matches_sql(report, statement(name), awkward_dir)
+    totals = {stored[name].agg(F.sum("net_sales")).first()[0] for name in BREAKDOWNS_OF_REVENUE}
+    assert len(totals) == 1
+
+
+def test_filters_narrow_the_lines_but_not_the_all_time_customer_fact(source_of):
+    source = source_of(
+        ecom_sales=[
+            line(1),
+            line(2, customer_id="C2", order_date="2020-02-29"),
+            line(3, segment="Corporate"),
+            line(4, region_code="R2"),
+            line(5, product_code="P2"),
+        ],
+        ecom_region=[region("R1"), region("R2", market="South")],
+        ecom_product=[product("P1"), product("P2", category="Tools")],
+    )
+    marts = sliced(LiveModels(source), date(2020, 3, 1), None, "Consumer", "North", "Garden")
+    assert_same_rows(kpi_overview(marts), [(10, 1, 1, 1, 2)])
+    assert marts["dim_date"].count() == 1
+    assert marts["fct_customer_summary"].count() == 2
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_an_export_holds_the_marts_exactly(spark, awkward_dir, tmp_path, file_format):
+    marts, export = live_models(spark, awkward_dir), Export(spark, str(tmp_path))
+    export.replace(marts, file_format)
+    exported = export.read()
+    assert tuple(exported) == MARTS
+    for name, rows in exported.items():
+        assert rows.dtypes == marts[name].dtypes
+        assert_same_rows(rows, marts[name])
+
+
+def test_an_export_replaces_the_last_one_wholly_or_not_at_all(spark, source_of, tmp_path):
+    export = Export(spark, str(tmp_path / "export"))
+    export.replace(LiveModels(source_of(ecom_sales=[line(1)])))
+    later = sliced(LiveModels(source_of(ecom_sales=[line(2), line(3)])))
+    with pytest.raises(Exception, match=FAULT):
+        export.replace({**later, "dim_region": breaking_on(later["dim_region"], "city")})
+    assert export.read()["fct_sales"].count() == 1
+    export.replace(later)
+    assert export.read()["fct_sales"].count() == 2

@@ -74,7 +74,9 @@ def fct_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse["fct_customer_summary"]
 
 
-def _built(spark: SparkSession, source_dir: str, name: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def _built(
+    spark: SparkSession, source_dir: str, name: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     warehouse = scratch_warehouse(spark, as_of, raw=FileSource(spark, source_dir))
     for model in with_upstream(warehouse.models, [name]):
         warehouse.build(model)

@@ -1,6 +1,7 @@
 """The warehouse: raw tables, models and job state, each layer in its own folder."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -8,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.catalog import Model, define_models
 from tillhouse.operators.frames import row_counts
-from tillhouse.sources.schemas import SNAPSHOT_DAY, Tables
+from tillhouse.sources.schemas import RAW_TABLES, SNAPSHOT_DAY, Tables
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import MissingTableError, Table
+
+# The folders of a warehouse that hold tables. Beside them, "state" holds the progress of jobs.
+LAYERS = ("raw", "intermediate", "marts", "reports", "quality", "history", "live")
 
 
 class RowCountError(RuntimeError):
@@ -65,6 +69,23 @@ class Warehouse:
             verify = partial(self._require_same_rows, model) if model.same_rows_as else None
             self.table(name).replace(self._plan(model), verify=verify)
 
+    def register_views(self) -> None:
+        """Let this session's SQL refer by name to each table and model that is there."""
+        readers = {name: table.read for name, table in self._stored_tables().items()}
+        readers |= {name: partial(self.__getitem__, name) for name in (*RAW_TABLES, *self.models)}
+        for name, read in readers.items():
+            with suppress(MissingTableError):
+                read().createOrReplaceTempView(name)
+
+    def superseded(self, keep_versions: int = 2) -> list[str]:
+        """The data folders of all tables that only older versions use. Nothing is deleted."""
+        tables = self._stored_tables().values()
+        return [path for table in tables for path in table.superseded(keep_versions)]
+
+    def _stored_tables(self) -> dict[str, Table]:
+        layers = {name: layer for layer in LAYERS for name in (self.root / layer).names()}
+        return {name: self.table(name, layer) for name, layer in layers.items()}
+
     def _plan(self, model: Model) -> DataFrame:
         return model.build(*(self[name] for name in model.inputs))
 

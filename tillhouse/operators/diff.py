@@ -31,15 +31,16 @@ def compare_tables(left: DataFrame, right: DataFrame) -> Comparison:
     columns = left.columns
     # Spark's hashes skip nulls, so which columns are null has to be hashed as well.
     content = [*columns, *map(F.isnull, columns)]
-    hashed = _signed(left, right).withColumns(
-        {"_bucket": F.pmod(F.hash(*content), F.lit(CHECKSUM_BUCKETS)), "_hash": F.xxhash64(*content)}
-    )
+    bucket = F.pmod(F.hash(*content), F.lit(CHECKSUM_BUCKETS))
+    hashed = _signed(left, right).withColumns({"_bucket": bucket, "_hash": F.xxhash64(*content)})
+    # The halves of the hash are added up apart, as a sum of whole ones would overflow.
     high, low = F.shiftright("_hash", 32), F.shiftright(F.shiftleft("_hash", 32), 32)
     side = F.col("_side")
+    differs = (F.sum(side) != 0) | (F.sum(side * high) != 0) | (F.sum(side * low) != 0)
     buckets = hashed.groupBy("_bucket").agg(
         F.count_if(side > 0).alias("left"),
         F.count_if(side < 0).alias("right"),
-        ((F.sum(side) != 0) | (F.sum(side * high) != 0) | (F.sum(side * low) != 0)).alias("differs"),
+        differs.alias("differs"),
     )
     left_rows, right_rows, suspects = buckets.agg(
         F.sum("left"), F.sum("right"), F.collect_list(F.when(F.col("differs"), F.col("_bucket")))

@@ -40,3 +40,8 @@ def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     tags = union_all(frames[name].select(F.lit(i).alias("tag")) for i, name in enumerate(names))
     counted = dict(tags.groupBy("tag").count().collect())
     return {name: counted.get(i, 0) for i, name in enumerate(names)}
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,14 +1,17 @@
 """Joins of a large table with smaller ones that may still be too large to broadcast."""
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import overall
+from tillhouse.operators.frames import overall, shuffle_tasks
 
 HOT_KEY_PROBE_FRACTION = 0.01
-MOST_HOT_KEYS = 500
+# Several salts for each task that a key would fill even out those that hash to the same place.
+SALTS_PER_TASK = 8
 
 
 def attach(
@@ -21,21 +24,17 @@ def attach(
 
     Spark broadcasts a lookup whose size is within ``spark.sql.autoBroadcastJoinThreshold``. A
     larger one is shuffled, and then keys such as a shared guest account are salted: their rows
-    are spread over all tasks by a hash of ``spread_by``, and their lookup row is copied to each.
+    are spread over many tasks by a hash of ``spread_by``, and their lookup row is copied to each.
     """
     joined = rows
-    for key, lookup in lookups.items():
-        lookup = lookup.withColumnRenamed("id", "_id")
+    for key, table in lookups.items():
+        lookup = table.withColumnRenamed("id", "_id")
         matches = F.col(key).eqNullSafe(F.col("_id")) if match_nulls else F.col(key) == F.col("_id")
         if not fits_broadcast(lookup):
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            hot = hot_keys(rows, key, tasks)
-            # Several salts to a task even out the ones that hash to the same place.
-            salts = 4 * tasks
-            salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
-            joined = joined.withColumn("_salt", F.when(_is_hot(key, hot), salt).otherwise(0))
-            last_salt = F.when(_is_hot("_id", hot), salts - 1).otherwise(0)
-            lookup = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
+            salts = salts_of_hot_keys(rows, key)
+            salt = F.pmod(F.xxhash64(*spread_by), _salt_count(key, salts)).cast("int")
+            copies = F.explode(F.sequence(F.lit(0), _salt_count("_id", salts) - 1))
+            joined, lookup = joined.withColumn("_salt", salt), lookup.withColumn("_copy", copies)
             matches &= F.col("_salt") == F.col("_copy")
         joined = joined.join(lookup, matches, "left").drop("_id", "_salt", "_copy")
     return joined
@@ -47,41 +46,48 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str, tasks: int) -> list:
-    """The values of ``key`` that would fill over half of one task's fair share of ``rows``.
+def salts_of_hot_keys(rows: DataFrame, key: str) -> dict:
+    """The values of ``key`` that would fill over half a task, and into how many parts to cut each.
 
-    They are judged from a sample. That decides only which task joins a row, never the result.
+    There can be at most two such values per task. They are judged from a sample, which decides
+    only where a row is joined and never the result.
     """
     counts = rows.select(key).sample(HOT_KEY_PROBE_FRACTION, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") * (2 * tasks) > overall(counts, F.sum("count")))
-    heaviest = heavy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
-    return [value for value, _ in heaviest.collect() if value is not None]
+    tasks_filled = F.col("count") * shuffle_tasks(rows) / overall(counts, F.sum("count"))
+    hot = counts.select(key, tasks_filled.alias("tasks")).where(F.col("tasks") > 0.5).collect()
+    return {value: 2 ** math.ceil(math.log2(tasks * SALTS_PER_TASK)) for value, tasks in hot}
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``, null being a key like any other."""
-    return _join_keys(rows, others, key, "left_semi")
+def join_on_groups(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join on the named columns with null equal to null, just as ``groupBy`` compares them."""
+    renamed = {name: f"_other_{name}" for name in key}
+    same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(others.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, null being a key like any other."""
-    return _join_keys(rows, others, key, "left_anti")
+    return join_on_groups(rows, others.select(*key), key, "left_anti")
 
 
-def within_span_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` lies between its least and greatest value in ``others``.
+def within_span_of(others: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between its least and greatest value in ``others``.
 
-    Put before a join of a long history with a short delivery, the bounds reach the Parquet
+    As a filter before a join of a long history with a short delivery, the bounds reach the Parquet
     reader, which then skips the files that cannot match.
     """
     low, high = others.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
-
-
-def _is_hot(column: str, hot: list) -> Column:
-    return F.col(column).isNull() | F.col(column).isin(hot)
-
-
-def _join_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select([F.col(name).alias(f"_other_{name}") for name in key])
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+    return F.lit(False) if low is None else F.col(column).between(low, high)
+
+
+def _salt_count(column: str, salts: dict) -> Column:
+    """The counts are powers of two, so a few tests against sets find that of any value."""
+    by_count = defaultdict(list)
+    for value, count in salts.items():
+        by_count[count].append(value)
+    cases = F.when(F.isnull(column), salts.get(None, 1))
+    for count, values in by_count.items():
+        cases = cases.when(F.col(column).isin(values), count)
+    return cases.otherwise(1)

@@ -47,7 +47,8 @@ def upsert(
 
 def merge_outcomes(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key of ``delta``, whether an upsert has it inserted, updated or unchanged."""
-    old = within_span_of(stored, delta, key[0]).select(*key, F.struct(delta.columns).alias("old"))
+    nearby = stored.where(within_span_of(delta, key[0]))
+    old = nearby.select(*key, F.struct(delta.columns).alias("old"))
     new = delta.select(*key, F.struct(delta.columns).alias("new"))
     outcome = (
         F.when(F.isnull("old"), "inserted")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import shuffle_tasks
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.storage.scratch import materialize
@@ -33,7 +34,8 @@ def frequent_pairs(
         counted = _count(sightings)
     else:
         in_large = frequent.where(F.isnotnull("size")).select("basket", "item", "size")
-        counted = _with_large_baskets(sightings, materialize(in_large), min_baskets, small_basket)
+        in_large = materialize(in_large, "large")
+        counted = _with_large_baskets(sightings, in_large, min_baskets, small_basket)
 
     pairs = materialize(counted.where(F.col("baskets") >= min_baskets), "pairs")
     each = {f"item_{end}": supports.withColumnRenamed("size", f"baskets_{end}") for end in "ab"}
@@ -83,13 +85,13 @@ def _with_large_baskets(
 
 
 def _pairs_by_tiles(entries: DataFrame, tile: int) -> DataFrame:
-    """Pair off what is left of the large baskets, each cut into tiles that go to different tasks."""
+    """Pair off what is left of the large baskets, each cut into tiles for different tasks."""
     tiles = F.ceil(F.col("size") / tile)
     own_tile = F.pmod(F.xxhash64("item"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     left = entries.select("basket", F.col("item").alias("item_a"), own_tile.alias("tile"))
     right = entries.select("basket", F.col("item").alias("item_b"), every_tile.alias("tile"))
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = ["basket", "tile"]
-    met = left.repartition(tasks, *place).join(right.repartition(tasks, *place).hint("merge"), place)
+    left, right = (side.repartition(shuffle_tasks(entries), *place) for side in (left, right))
+    met = left.join(right.hint("merge"), place)
     return met.where(F.col("item_a") < F.col("item_b")).select(PAIR)

@@ -20,7 +20,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1):
             cells += [F.lit(len(described)), F.col(column).cast("string")]
             described.append((len(described), table, column, ordinal, data_type))
-        stacked.append(rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("slot", "value")))
+        one_per_row = F.stack(F.lit(len(rows.columns)), *cells)
+        stacked.append(rows.select(one_per_row.alias("slot", "value")))
 
     by_value = union_all(stacked).groupBy("slot", "value").count()
     counted = by_value.groupBy("slot").agg(
@@ -69,7 +70,8 @@ def frequent_values(rows: DataFrame, share: float) -> DataFrame:
             for column, shortlist in zip(rows.columns, shortlists, strict=True)
         }
     )
-    counts = listed.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    cells = listed.unpivot([], None, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").count()
     all_rows = F.sum("count").over(Window.partitionBy("column_name"))
     shares = counts.withColumn("_share", F.col("count") / all_rows)
     return shares.where(F.isnotnull("value") & (F.col("_share") >= share)).drop("_share")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_on_groups
 from tillhouse.storage.scratch import materialize
 
 HEATS_PER_GROUP = 256
@@ -74,7 +75,7 @@ def running_totals(
     )
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = pieces.select(
-        *(F.col(name).alias(f"_at_{name}") for name in piece),
+        *piece,
         F.sum("_rows").over(before).alias("_rows"),
         F.sum("_total").over(before).alias("_total"),
         F.max("_last").over(before).alias("_last"),
@@ -90,8 +91,7 @@ def running_totals(
         }
     )
     # Only one group can run over each cut, so ``carried`` has fewer rows than there are slices.
-    same_piece = [F.col(name).eqNullSafe(F.col(f"_at_{name}")) for name in piece]
-    result = local.join(F.broadcast(carried), same_piece, "left").select(
+    result = join_on_groups(local, F.broadcast(carried), piece).select(
         *rows.columns,
         (F.col("position") + F.coalesce("_rows", F.lit(0))).alias("position"),
         (F.col("running_total") + F.coalesce("_total", F.lit(0))).alias("running_total"),

@@ -10,5 +10,6 @@ def date_spine(rows: DataFrame, column: str) -> DataFrame:
     The bounds are part of the plan, so building it runs no job. Without dates there are no rows.
     """
     bounds = rows.agg(F.min(column).alias("first"), F.max(column).alias("last"))
-    days = bounds.select(F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))).alias("n"))
+    day_numbers = F.sequence(F.unix_date("first"), F.unix_date("last"))
+    days = bounds.select(F.explode(day_numbers).alias("n"))
     return days.select(F.date_from_unix_date("n").alias("date_day"))

@@ -34,6 +34,7 @@ PAGES = {
         overview.revenue_by_segment,
     ),
 }
+REPORTS = {report.__name__: report for page in PAGES.values() for report in page}
 
 
 def refresh_dashboards(warehouse: Warehouse) -> DataFrame:
@@ -45,15 +46,14 @@ def refresh_dashboards(warehouse: Warehouse) -> DataFrame:
     versions = {name: warehouse.table(name).version() for name in MARTS}
     marts = {name: warehouse.table(name).read(version) for name, version in versions.items()}
     notes = {name: version.number for name, version in versions.items()}
-    reports = {report.__name__: report for page in PAGES.values() for report in page}
 
     def store(name: str) -> DataFrame:
         table = warehouse.table(name, "reports")
-        table.replace(reports[name](marts), notes)
+        table.replace(REPORTS[name](marts), notes)
         return table.read()
 
-    stored = concurrently(warehouse.spark, store, reports)
-    sizes = row_counts(dict(zip(reports, stored, strict=True)))
+    stored = concurrently(warehouse.spark, store, REPORTS)
+    sizes = row_counts(dict(zip(REPORTS, stored, strict=True)))
     rows = [
         (page, report.__name__, sizes[report.__name__])
         for page, shown in PAGES.items()

@@ -24,7 +24,7 @@ class DrillError(RuntimeError):
 def incremental_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every run of a cursor load whose last run stopped after its lines and before its cursor."""
     source, warehouse = FileSource(spark, source_dir), scratch_warehouse(spark)
-    offers = [source["ecom_sales"], *(lines for _, lines in batches(source["ecom_sales_feed"]))]
+    offers = [source["ecom_sales"], *batches(source["ecom_sales_feed"]).values()]
 
     stopped = CursorLoad(warehouse)
     for offer in offers[:-1]:
@@ -41,7 +41,7 @@ def incremental_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_refresh_resume(
     spark: SparkSession, source_dir: str, failing: str = "int_customer_order_summary"
 ) -> DataFrame:
-    """Each step of a daily run whose model ``failing`` broke once, and the start that finished it."""
+    """Each step of a daily run in which ``failing`` broke once, and the start that finished it."""
 
     def break_down(*_inputs: DataFrame) -> DataFrame:
         raise DrillError(f"{failing} was made to fail")

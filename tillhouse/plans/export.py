@@ -9,7 +9,7 @@ from tillhouse.models.catalog import MARTS
 from tillhouse.session import concurrently
 from tillhouse.sources.files import FORMAT_OPTIONS
 from tillhouse.sources.schemas import Tables
-from tillhouse.storage.folder import Folder
+from tillhouse.storage.folder import Folder, RecordLog
 from tillhouse.storage.table import MissingTableError
 
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
@@ -25,11 +25,12 @@ class Export:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self._target = Folder(spark, target)
-        self._editions = self._target / "_editions"
+        self._editions = RecordLog(self._target / "_editions")
 
     def replace(self, marts: Tables, file_format: str = "parquet") -> None:
-        number = f"{len(self._editions.records()) + 1:08d}"
-        edition = f"edition-{number}-{uuid.uuid4().hex[:8]}"
+        """Write a new edition, and make it the current one."""
+        number = self._editions.last_number() + 1
+        edition = f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
         tables = {name: marts[name] for name in MARTS}
 
         def write(name: str) -> None:
@@ -39,7 +40,7 @@ class Export:
         concurrently(self.spark, write, tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         record = {"folder": edition, "format": file_format, "schemas": schemas}
-        self._editions.write_record(number, record)
+        self._editions.write(number, record)
 
     def folders(self) -> dict[str, str]:
         """Where the reporting tool finds each mart now."""
@@ -59,10 +60,10 @@ class Export:
         return {name: read(name, path) for name, path in self._folders(current).items()}
 
     def _current(self) -> dict:
-        editions = self._editions.records()
-        if not editions:
+        number = self._editions.last_number()
+        if not number:
             raise MissingTableError(f"nothing has been exported to {self._target.path}")
-        return self._editions.read_record(editions[-1])
+        return self._editions.read(number)
 
     def _folders(self, edition: dict) -> dict[str, str]:
         return {name: (self._target / edition["folder"] / name).path for name in edition["schemas"]}

@@ -14,12 +14,14 @@ from tillhouse.plans import build
 from tillhouse.plans.cursor import CursorLoad
 from tillhouse.plans.dashboards import refresh_dashboards
 from tillhouse.plans.export import Export
+from tillhouse.plans.history import record_history
 from tillhouse.plans.incremental import update_customer_fact, update_sales_fact
-from tillhouse.plans.load import load_tables, reconcile
+from tillhouse.plans.load import load_table, load_tables, reconcile
 from tillhouse.plans.refresh import DailyRefresh, control_totals, gate_report
 from tillhouse.sources.feed import batches, latest_lines
 from tillhouse.sources.files import FileSource
-from tillhouse.sources.schemas import LINE_KEY, SNAPSHOT_DAY
+from tillhouse.sources.schemas import LINE_KEY, NEXT_SNAPSHOT_DAY, SNAPSHOT_DAY
+from tillhouse.storage.scratch import materialize
 
 # The later extract of the customer table, which stands in for the first on a second load.
 LATER_EXTRACTS = {"ecom_customer": "ecom_customer_next"}
@@ -40,7 +42,8 @@ def full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw lines after a cursor load of the snapshot and of each batch, with who took each."""
     source, warehouse = FileSource(spark, source_dir), scratch_warehouse(spark)
-    for batch_no, lines in [(None, source["ecom_sales"]), *batches(source["ecom_sales_feed"])]:
+    offers = {None: source["ecom_sales"], **batches(source["ecom_sales_feed"])}
+    for batch_no, lines in offers.items():
         CursorLoad(warehouse).run(lines.withColumn("batch_no", F.lit(batch_no).cast("int")))
     return warehouse["ecom_sales"]
 
@@ -49,12 +52,21 @@ def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored lines after the whole feed is merged in, with what the merge did to each."""
     source, table = FileSource(spark, source_dir), scratch_warehouse(spark).table("ecom_sales")
     table.upsert(source["ecom_sales"], LINE_KEY)
-    before, delta = table.read(), latest_lines(source["ecom_sales_feed"])
+    before, delta = table.read(), materialize(latest_lines(source["ecom_sales_feed"]), "delta")
     table.upsert(delta, LINE_KEY)
     outcomes = merge_outcomes(before, delta, LINE_KEY)
     return table.read().join(outcomes, list(LINE_KEY), "left").fillna({"outcome": "kept"})
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of every account over two full loads, with the days between which it held."""
+    warehouse = scratch_warehouse(spark)
+    for day, file_names in {SNAPSHOT_DAY: {}, NEXT_SNAPSHOT_DAY: LATER_EXTRACTS}.items():
+        load_table(FileSource(spark, source_dir, file_names=file_names), warehouse, "ecom_customer")
+        history = record_history(warehouse, "ecom_customer", day)
+    return history
+
+
 def build_models(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """Build all twelve models with the extracts as the raw layer, and list them."""
     warehouse = scratch_warehouse(spark, as_of, raw=FileSource(spark, source_dir))
@@ -78,13 +90,13 @@ def daily_refresh_gated(
 
 
 def daily_refresh_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer fact after two incremental days: the snapshot, then the feed and new accounts."""
+    """The customer fact after two incremental days: the snapshot, then feed and new accounts."""
     warehouse = scratch_warehouse(spark)
     later = FileSource(spark, source_dir, file_names=LATER_EXTRACTS)
     day_two = {name: later[name] for name in ("ecom_customer", "ecom_product", "ecom_region")}
     day_two["ecom_sales"] = latest_lines(later["ecom_sales_feed"])
     for source in (FileSource(spark, source_dir), day_two):
-        DailyRefresh(source, warehouse, tests="skip", incremental=True).run()
+        DailyRefresh(source, warehouse, tests="skip", cursor=CursorLoad(warehouse)).run()
     buyers, accounts = warehouse["fct_customer_summary"], warehouse["dim_customer"]
     matched = buyers.join(accounts, F.col("customer_id") == F.col("id"), "left")
     return matched.select(*buyers.columns, F.isnotnull("id").alias("in_dimension"))
@@ -93,8 +105,7 @@ def daily_refresh_incremental(spark: SparkSession, source_dir: str) -> DataFrame
 def fct_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact, built from the snapshot and then updated by each batch of the feed."""
     source, warehouse = FileSource(spark, source_dir), scratch_warehouse(spark)
-    update_sales_fact(warehouse, source["ecom_sales"])
-    for _, lines in batches(source["ecom_sales_feed"]):
+    for lines in (source["ecom_sales"], *batches(source["ecom_sales_feed"]).values()):
         update_sales_fact(warehouse, lines)
     return warehouse["fct_sales"]
 
@@ -102,7 +113,7 @@ def fct_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_summary_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer fact, built from the snapshot and then updated by each batch of the feed."""
     source, warehouse = FileSource(spark, source_dir), scratch_warehouse(spark)
-    for _, lines in [(None, source["ecom_sales"]), *batches(source["ecom_sales_feed"])]:
+    for lines in (source["ecom_sales"], *batches(source["ecom_sales_feed"]).values()):
         update_sales_fact(warehouse, lines)
         update_customer_fact(warehouse)
     return warehouse["fct_customer_summary"]
@@ -123,7 +134,9 @@ def mart_export(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY
     )
 
 
-def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Build the marts, store every dashboard report from them, and list the reports by page."""
     warehouse = scratch_warehouse(spark, as_of, raw=FileSource(spark, source_dir))
     build.build_models(warehouse)

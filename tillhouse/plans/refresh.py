@@ -1,5 +1,6 @@
 """The daily job: load the sources, then rebuild and test every model."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -13,7 +14,7 @@ from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import constant_frame, row_counts
 from tillhouse.operators.joins import attach
 from tillhouse.plans.cursor import CursorLoad
-from tillhouse.plans.load import load_table
+from tillhouse.plans.load import load_tables
 from tillhouse.plans.steps import PASSED, SKIPPED, Journal, Step, run_steps
 from tillhouse.quality.checks import (
     Check,
@@ -23,9 +24,10 @@ from tillhouse.quality.checks import (
     run_checks,
 )
 from tillhouse.quality.suite import declared_checks
-from tillhouse.session import concurrently
 from tillhouse.sources.schemas import RAW_TABLES, Tables
 
+log = logging.getLogger(__name__)
+
 LOAD_STEP = "extract_load"
 TEST_MODES = ("record", "gate", "skip")
 
@@ -50,8 +52,8 @@ class DailyRefresh:
     ``quality/test_results``. With "gate" the models downstream of a failed model are not rebuilt
     and keep their earlier tables; tests on the raw tables never block. With "skip" none is run.
 
-    With ``incremental``, only recent order lines are loaded. The three small sources have no cursor
-    and are still replaced, or new lines would refer to customers the warehouse has not seen.
+    With a ``cursor`` the job is incremental: it loads only recent order lines, and the other three
+    sources in full.
 
     Started again under the same ``run_id``, the job redoes only the steps that did not finish.
     """
@@ -61,7 +63,7 @@ class DailyRefresh:
         source: Tables,
         warehouse: Warehouse,
         tests: str = "record",
-        incremental: bool = False,
+        cursor: CursorLoad | None = None,
         run_id: str | None = None,
     ):
         if tests not in TEST_MODES:
@@ -69,13 +71,14 @@ class DailyRefresh:
         self.source = source
         self.warehouse = warehouse
         self.tests = tests
-        self.incremental = incremental
+        self.cursor = cursor
         self.run_id = run_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
         self.journal = Journal(warehouse.state("refresh") / self.run_id)
         self._results: list[CheckResult] = []
 
     def run(self) -> Outcome:
         """Raises ``StepError`` if a step broke down, once the other branches have finished."""
+        log.info("starting run %s", self.run_id)
         self.journal.begin()
         self._results = []
         steps = self._gated_steps() if self.tests == "gate" else self._ungated_steps()
@@ -91,7 +94,8 @@ class DailyRefresh:
         models = self.warehouse.models
         steps = [self._load_step(), *(self._build_step(name, {}) for name in models)]
         if self.tests == "record":
-            steps.append(self._test_step("all", declared_checks(self.warehouse.as_of), list(models)))
+            checks = declared_checks(self.warehouse.as_of)
+            steps.append(self._test_step("all", checks, list(models)))
         return steps
 
     def _gated_steps(self) -> list[Step]:
@@ -110,16 +114,8 @@ class DailyRefresh:
         return steps
 
     def _load_step(self) -> Step:
-        def load(name: str) -> None:
-            if self.incremental and name == "ecom_sales":
-                CursorLoad(self.warehouse).run(self.source[name])
-            else:
-                load_table(self.source, self.warehouse, name)
-
-        def load_all() -> None:
-            concurrently(self.warehouse.spark, load, RAW_TABLES)
-
-        return Step(LOAD_STEP, partial(self.journal.once, LOAD_STEP, load_all))
+        load = partial(load_tables, self.source, self.warehouse, cursor=self.cursor)
+        return Step(LOAD_STEP, partial(self.journal.once, LOAD_STEP, load))
 
     def _build_step(self, name: str, gates: dict[str, str]) -> Step:
         model = self.warehouse.models[name]

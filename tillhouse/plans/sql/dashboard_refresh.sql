@@ -8,7 +8,8 @@ UNION ALL SELECT 'product', 'top_products', count(*) FROM {top_products}
 UNION ALL SELECT 'product', 'discount_vs_margin', count(*) FROM {discount_vs_margin}
 UNION ALL SELECT 'product', 'quantity_by_month', count(*) FROM {quantity_by_month}
 UNION ALL SELECT 'product', 'unit_price_compare', count(*) FROM {unit_price_compare}
-UNION ALL SELECT 'product', 'discount_amount_by_category', count(*) FROM {discount_amount_by_category}
+UNION ALL SELECT 'product', 'discount_amount_by_category', count(*)
+          FROM {discount_amount_by_category}
 UNION ALL SELECT 'product', 'loss_share_by_category', count(*) FROM {loss_share_by_category}
 UNION ALL SELECT 'customers', 'customer_demographics', count(*) FROM {customer_demographics}
 UNION ALL SELECT 'customers', 'top_customers', count(*) FROM {top_customers}

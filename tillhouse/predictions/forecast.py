@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_literal, month_start, months_apart
 from tillhouse.functions.measures import or_zero, ratio
 from tillhouse.operators.frames import overall
-from tillhouse.reports.trends import monthly_revenue_by_market
+from tillhouse.operators.joins import join_on_groups
+from tillhouse.reports.trends import MARKET_MONTH, monthly_revenue_by_market
 from tillhouse.sources.schemas import Tables
-from tillhouse.storage.scratch import materialize
 
 GROWTH_YEARS = 3
 # The yearly growth factor is held within these bounds, lest a short history be taken for a trend.
@@ -25,41 +25,39 @@ def revenue_forecast(marts: Tables, cutoff: date) -> DataFrame:
     are estimated from all markets together. The lines are read once; the fit is on monthly sums.
     """
     start = month_start(day_literal(cutoff))
-    monthly = monthly_revenue_by_market(marts).withColumn("ahead", months_apart(start, "month_start"))
-    monthly = materialize(monthly.withColumn("season", F.pmod("ahead", F.lit(12))), "months")
-    history = monthly.where(F.col("ahead") < 0)
-    pooled = history.groupBy("ahead", "season").agg(F.sum("net_sales").cast("double").alias("total"))
+    monthly = monthly_revenue_by_market(marts)
+    ahead = months_apart(start, "month_start")
+    history = monthly.withColumn("ahead", ahead).where(F.col("ahead") < 0)
+    pooled = history.groupBy("ahead").agg(F.sum("net_sales").cast("double").alias("total"))
+    pooled = pooled.withColumn("season", F.pmod("ahead", F.lit(12)))
 
-    last_year = F.when(F.col("ahead").between(-12, -1), F.col("net_sales"))
-    coming_year = F.when(F.col("ahead").between(0, 11), F.struct("ahead", "net_sales"))
-    markets = monthly.groupBy("market").agg(
+    markets = history.groupBy("market").agg(
         F.min("ahead").alias("since"),
-        or_zero(F.sum(last_year)).alias("last_year"),
-        F.map_from_entries(F.collect_list(coming_year)).alias("actual"),
+        F.sum(F.when(F.col("ahead") >= -12, F.col("net_sales"))).alias("last_year"),
     )
     months = (
-        markets.where(F.col("since") < 0)
-        .withColumn("season", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        markets.withColumn("season", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .join(_seasonal_weights(pooled), "season", "left")
         .fillna({"weight": 1.0})
     )
     # A market that is younger than a year is scaled up from the months it has had.
     was_open = F.col("season") - 12 >= F.col("since")
     open_weight = F.sum(F.when(was_open, F.col("weight"))).over(Window.partitionBy("market"))
-    levelled = months.withColumn("level", or_zero(ratio("last_year", open_weight)))
-    return levelled.select(
+    forecast = months.withColumn("level", or_zero(ratio("last_year", open_weight))).select(
         "market",
         F.add_months(start, "season").alias("month_start"),
-        or_zero(F.try_element_at("actual", "season")).alias("actual_net_sales"),
         (F.col("level") * F.col("weight") * _growth(pooled)).alias("forecast_net_sales"),
     )
+    return join_on_groups(forecast, monthly, MARKET_MONTH).select(
+        *MARKET_MONTH, or_zero("net_sales").alias("actual_net_sales"), "forecast_net_sales"
+    )
 
 
 def _seasonal_weights(pooled: DataFrame) -> DataFrame:
     """Each month's revenue relative to an average month, over the years that have all twelve."""
     year = Window.partitionBy(F.floor(F.col("ahead") / 12))
-    years = pooled.withColumns({"months": F.count("*").over(year), "mean": F.avg("total").over(year)})
-    whole = years.where((F.col("months") == 12) & (F.col("mean") > 0))
+    of_year = {"months": F.count("*").over(year), "mean": F.avg("total").over(year)}
+    whole = pooled.withColumns(of_year).where((F.col("months") == 12) & (F.col("mean") > 0))
     return whole.groupBy("season").agg(ratio(F.sum("total"), F.sum("mean")).alias("weight"))
 
 

@@ -19,7 +19,7 @@ TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class ProbabilityModel:
-    """``pipeline`` is None where the examples lacked one outcome; all rows then get ``base_rate``."""
+    """Without a ``pipeline``, as when only one outcome was seen, all rows get ``base_rate``."""
 
     pipeline: PipelineModel | None
     base_rate: float
@@ -39,7 +39,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     data is read once, and the solver's many passes run over a table that hardly grows with it.
     """
     label = F.col(outcome).cast("double").alias("label")
-    cells = materialize(examples.groupBy(*features, label).agg(F.count("*").alias("weight")))
+    merged = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
+    cells = materialize(merged, "examples")
     weights = dict(cells.groupBy("label").agg(F.sum("weight")).collect())
     base_rate = (weights.get(1.0, 0) + 1) / (sum(weights.values()) + 2)
     if len(weights) < 2:

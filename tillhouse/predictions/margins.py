@@ -23,9 +23,8 @@ def discount_margin_regression(marts: Tables) -> DataFrame:
     sound = or_zero("discount").between(0, 1) & F.col("profit_margin").between(-1, 1)
     lines = described(marts["fct_sales"].where(sound), marts, product=["category"])
     # Dividing whole cents gives lines with the same margin the very same double.
-    points = lines.withColumns(
-        {"x": or_zero("discount").cast("double"), "y": F.try_divide(_cents("profit"), _cents("sales"))}
-    )
+    margin = F.try_divide(_cents("profit"), _cents("sales"))
+    points = lines.withColumns({"x": or_zero("discount").cast("double"), "y": margin})
     moments = points.groupBy("category").agg(
         F.count("*").alias("line_count"),
         *(F.avg(axis).alias(f"mean_{axis}") for axis in "xy"),

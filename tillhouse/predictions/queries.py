@@ -26,10 +26,12 @@ def loss_line_classifier(
 def repeat_purchase_model(
     spark: SparkSession, source_dir: str, cutoff: date = HOLDOUT_START
 ) -> DataFrame:
-    """The chance that each earlier buyer returns within a year of ``cutoff``, and whether they did."""
+    """Each earlier buyer's chance of returning within a year of ``cutoff``, and if they did."""
     return repeat.repeat_purchase_model(live_models(spark, source_dir), cutoff)
 
 
-def revenue_forecast(spark: SparkSession, source_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, source_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Each market's forecast and actual revenue in the twelve months from ``cutoff``."""
     return forecast.revenue_forecast(live_models(spark, source_dir), cutoff)

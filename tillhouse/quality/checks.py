@@ -1,12 +1,15 @@
 """Kinds of data test, and a way to run any number of them in a few passes over the data."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.frames import constant_frame, union_all
 from tillhouse.operators.joins import attach
@@ -70,21 +73,19 @@ def not_null(model: str, column: str) -> RowCheck:
 
 
 def flag_orphans(
-    rows: DataFrame, parents: dict[str, DataFrame]
+    rows: DataFrame, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """``rows`` looked up in a dimension per key column, and for each key the test for an orphan."""
-    lookups = {key: rows.select("id", F.lit(1).alias(f"_in_{key}")) for key, rows in parents.items()}
+    lookups = {key: parents[key].select("id", F.lit(1).alias(f"_in_{key}")) for key in parents}
     orphaned = {key: F.isnotnull(key) & F.isnull(f"_in_{key}") for key in parents}
     return attach(rows, lookups), orphaned
 
 
-def one_row_per_finding(rows: DataFrame, findings: dict, label: str) -> DataFrame:
+def one_row_per_finding(rows: DataFrame, findings: Mapping, label: str) -> DataFrame:
     """Repeat each row for every condition in ``findings`` that it meets, naming it in ``label``."""
-    any_found = F.lit(False)
-    for found in findings.values():
-        any_found |= found
     labels = F.array([F.when(found, name) for name, found in findings.items()])
-    return rows.where(any_found).withColumn(label, F.explode(labels)).where(F.isnotnull(label))
+    affected = rows.where(reduce(or_, findings.values()))
+    return affected.withColumn(label, F.explode(labels)).where(F.isnotnull(label))
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
@@ -98,12 +99,18 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     by_kind = defaultdict(dict)
     for number, check in enumerate(checks):
         by_kind[type(check)][number] = check
+    # Each table is opened once, so that all its checks see the same version of it.
+    names = {c.model for c in checks} | {c.parent for c in by_kind[RelationshipCheck].values()}
+    opened = {name: tables[name] for name in names}
+
     failures = [
-        *_broken_rows(tables, by_kind[RowCheck]),
-        *_repeated_values(tables, by_kind[UniqueCheck]),
-        *_orphaned_keys(tables, by_kind[RelationshipCheck]),
+        *_broken_rows(opened, by_kind[RowCheck]),
+        *_signs_of_repeats(opened, by_kind[UniqueCheck]),
+        *_orphaned_keys(opened, by_kind[RelationshipCheck]),
     ]
     counts = dict(union_all(failures).groupBy("check").agg(F.sum("failures")).collect())
+    for number in counts.keys() & by_kind[UniqueCheck]:
+        counts[number] = checks[number].violations(opened).count()
     return [
         CheckResult(check.model, check.test, check.column, counts.get(i, 0), i not in counts)
         for i, check in enumerate(checks)
@@ -124,14 +131,25 @@ def _broken_rows(tables: Tables, checks: dict[int, RowCheck]) -> Iterator[DataFr
         yield found.select("check", F.lit(1).alias("failures"))
 
 
-def _repeated_values(tables: Tables, checks: dict[int, UniqueCheck]) -> Iterator[DataFrame]:
+def _signs_of_repeats(tables: Tables, checks: dict[int, UniqueCheck]) -> Iterator[DataFrame]:
+    """At least one row for each check that fails, and none for the others.
+
+    Integer keys travel as bitmaps of 64 neighbouring values, which shrinks the shuffle of line ids
+    many times over. A bitmap with fewer bits than rows has a repeated value.
+    """
     by_type = defaultdict(list)
     for number, check in checks.items():
         values = _values(tables[check.model], check.column, number)
         by_type[values.schema["value"].dataType].append(values)
-    for same_type in by_type.values():
-        counts = union_all(same_type).groupBy("check", "value").count()
-        yield counts.where(F.col("count") > 1).select("check", F.lit(1).alias("failures"))
+    for data_type, same_type in by_type.items():
+        group, distinct = F.col("value"), F.lit(1)
+        if isinstance(data_type, IntegralType):
+            place = F.col("value").bitwiseAND(63).cast("int")
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+            group, distinct = F.shiftright("value", 6), F.bit_count(F.bit_or(bit))
+        surplus = (F.count("*") - distinct).alias("failures")
+        groups = union_all(same_type).groupBy("check", group).agg(surplus)
+        yield groups.where(F.col("failures") > 0).select("check", "failures")
 
 
 def _orphaned_keys(tables: Tables, checks: dict[int, RelationshipCheck]) -> Iterator[DataFrame]:

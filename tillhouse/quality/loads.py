@@ -1,22 +1,26 @@
 """Audits of loading strategies: what each would lose, repeat or leave behind."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal
 from tillhouse.functions.measures import net_sales, revenue_total
 from tillhouse.operators.frames import constant_frame, union_all
-from tillhouse.operators.joins import attach, within_span_of
-from tillhouse.operators.merge import newest
+from tillhouse.operators.joins import within_span_of
 from tillhouse.operators.profile import audit_key
+from tillhouse.sources.feed import latest_per_batch
 from tillhouse.sources.schemas import SALES
 
 MERGE_KEY_CANDIDATES = (("row_id",), ("order_id",), ("order_id", "product_code"))
+LOOKBACK_CANDIDATES = (0, 1, 7, 30, 90, 180, 365)
 
 
-def merge_key_audit(lines: DataFrame, candidates=MERGE_KEY_CANDIDATES) -> DataFrame:
+def merge_key_audit(
+    lines: DataFrame, candidates: Sequence[Sequence[str]] = MERGE_KEY_CANDIDATES
+) -> DataFrame:
     """How many lines a merge on each candidate key would lose."""
     return union_all(audit_key(lines, key) for key in candidates)
 
@@ -26,8 +30,8 @@ def repeated_deliveries(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
 
     ``row_id`` is the snapshot's primary key, so only its lines within the feed's span are read.
     """
-    delivered = within_span_of(snapshot, feed, "row_id").unionByName(feed.select(SALES.names))
-    versions = delivered.groupBy(SALES.names).count()
+    nearby = snapshot.where(within_span_of(feed, "row_id"))
+    versions = nearby.unionByName(feed.select(SALES.names)).groupBy(SALES.names).count()
     lines = versions.groupBy("row_id").agg(
         F.sum("count").alias("n_records"), F.count("*").alias("n_versions")
     )
@@ -44,9 +48,10 @@ def missed_by_cursor(snapshot: DataFrame, feed: DataFrame, initial_cursor: date)
     )
 
     # After the deduplication a line has at most one row per batch, which bounds this window.
-    offers = newest(feed, ["row_id", "batch_no"], ["extracted_at"])
-    offers = offers.withColumn("first_batch", F.min("batch_no").over(Window.partitionBy("row_id")))
-    in_snapshot = within_span_of(snapshot, feed, "row_id").select("row_id", F.lit(1).alias("known"))
+    first_batch = F.min("batch_no").over(Window.partitionBy("row_id"))
+    offers = latest_per_batch(feed).withColumn("first_batch", first_batch)
+    nearby = snapshot.where(within_span_of(feed, "row_id"))
+    in_snapshot = nearby.select("row_id", F.lit(1).alias("known"))
     offered_before = F.isnotnull("known") | (F.col("first_batch") < F.col("batch_no"))
     later_offers = (
         offers.join(in_snapshot, "row_id", "left")
@@ -67,6 +72,27 @@ def missed_by_cursor(snapshot: DataFrame, feed: DataFrame, initial_cursor: date)
     )
 
 
+def lookback_audit(
+    missed: DataFrame, initial_cursor: date, candidates: Sequence[int] = LOOKBACK_CANDIDATES
+) -> DataFrame:
+    """For each look-back in days, how many of the ``missed_by_cursor`` lines it would recover.
+
+    Undated lines and those before the initial cursor stay lost with any look-back.
+    """
+
+    def trial(days: int) -> Column:
+        in_scope = F.col("order_date") >= day_literal(initial_cursor)
+        recovered = F.coalesce(in_scope & (F.col("days_behind") <= days), F.lit(False))
+        return F.struct(
+            F.lit(days).alias("lookback_days"),
+            F.count_if(recovered).alias("recovered_lines"),
+            F.count_if(~recovered).alias("missed_lines"),
+            revenue_total(F.when(~recovered, F.col("net_sales"))).alias("missed_net_sales"),
+        )
+
+    return missed.agg(F.array(*map(trial, candidates)).alias("trials")).select(F.inline("trials"))
+
+
 def _cursors(snapshot: DataFrame, offers: DataFrame, initial_cursor: date) -> DataFrame:
     """The cursor that each batch meets: one row per load run."""
     dates = union_all([snapshot.select("order_date"), offers.select("batch_no", "order_date")])
@@ -84,26 +110,23 @@ def stale_dimension_orphans(lines: DataFrame, landed: DataFrame, current: DataFr
 
     A reload would find those marked ``needs_reload`` and lose those marked ``removed``.
     """
-    sides = union_all(
-        accounts.select(F.col("customer_id").alias("id"), F.lit(True).alias(side))
-        for side, accounts in {"in_landed": landed, "in_current": current}.items()
-    )
-    accounts = sides.groupBy("id").agg(
-        F.bool_or("in_landed").alias("in_landed"), F.bool_or("in_current").alias("in_current")
+    buyers = (
+        lines.where(F.isnotnull("customer_id"))
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("order_id").alias("orders"),
+            revenue_total(net_sales()).alias("net_sales"),
+        )
     )
-    bought = lines.where(F.isnotnull("customer_id"))
+    for side, accounts in {"in_landed": landed, "in_current": current}.items():
+        known = accounts.select("customer_id", F.lit(True).alias(side))
+        buyers = buyers.join(known, "customer_id", "left")
     status = (
         F.when(F.col("in_current"), "needs_reload")
         .when(F.col("in_landed"), "removed")
         .otherwise("unknown")
     )
-    return (
-        attach(bought, {"customer_id": accounts})
-        .where(F.isnull("in_landed") | F.isnull("in_current"))
-        .groupBy("customer_id", status.alias("status"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("orders"),
-            revenue_total(net_sales()).alias("net_sales"),
-        )
+    return buyers.where(F.isnull("in_landed") | F.isnull("in_current")).select(
+        "customer_id", status.alias("status"), "line_count", "orders", "net_sales"
     )

@@ -2,14 +2,19 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero
+from tillhouse.functions.measures import or_zero, ratio, revenue_total
+from tillhouse.operators.joins import attach
+from tillhouse.storage.scratch import materialize
 
 # Unit prices are in cents, so two that stem from the same list price can be this far apart.
 PRICE_TOLERANCE = Decimal("0.01")
 
+# Prices within this factor of each other count as one list price when discounts are added back.
+SAME_PRICE_FACTOR = 1.02
+
 # What all lines of an order should agree on, by the name under which each is counted.
 ORDER_HEADER = {
     "customers": "customer_id",
@@ -25,12 +30,8 @@ def unit_price_invariance(staged_lines: DataFrame) -> DataFrame:
     Net sales takes the discount off ``sales``. That is right only as long as ``sales`` is the list
     price; a product whose price varies here may have its discount taken off twice.
     """
-    sold = staged_lines.where(
-        F.isnotnull("product_id") & (F.col("sales") > 0) & (F.col("quantity") > 0)
-    )
-    levels = sold.groupBy("product_id", or_zero("discount")).agg(
-        (F.sum("sales") / F.sum("quantity")).cast("decimal(11,2)").alias("price")
-    )
+    price = (F.col("sales") / F.col("quantity")).cast("decimal(11,2)")
+    levels = _discount_levels(staged_lines).withColumn("price", price)
     products = levels.groupBy("product_id").agg(
         F.count("*").alias("discount_levels"),
         F.min("price").alias("min_price"),
@@ -40,6 +41,40 @@ def unit_price_invariance(staged_lines: DataFrame) -> DataFrame:
     return products.where(F.col("discount_levels") > 1).withColumn("varies", varies)
 
 
+def discounts_taken_twice(staged_lines: DataFrame) -> DataFrame:
+    """The products whose sales are booked after discount, and the revenue this hides.
+
+    Their unit price varies with the discount, but not once the discount is added back. That tells
+    them from products whose price has merely changed over time.
+    """
+    levels = _discount_levels(staged_lines).where((F.col("level") >= 0) & (F.col("level") < 1))
+    booked_price = ratio("sales", "quantity")
+
+    def is_steady(price: Column) -> Column:
+        return F.max(price) <= F.min(price) * SAME_PRICE_FACTOR
+
+    booked_net = ~is_steady(booked_price) & is_steady(ratio(booked_price, 1 - F.col("level")))
+    products = levels.groupBy("product_id").agg(
+        F.count("*").alias("discount_levels"),
+        F.sum(F.when(F.col("level") > 0, F.col("lines"))).alias("discounted_lines"),
+        revenue_total(F.col("sales") * F.col("level")).alias("understated_net_sales"),
+        booked_net.alias("booked_net"),
+    )
+    return products.where("booked_net").drop("booked_net")
+
+
+def _discount_levels(staged_lines: DataFrame) -> DataFrame:
+    """What each product has sold at each discount, returns and free lines aside."""
+    sold = staged_lines.where(
+        F.isnotnull("product_id") & (F.col("sales") > 0) & (F.col("quantity") > 0)
+    )
+    return sold.groupBy("product_id", or_zero("discount").alias("level")).agg(
+        F.count("*").alias("lines"),
+        F.sum("sales").alias("sales"),
+        F.sum("quantity").alias("quantity"),
+    )
+
+
 def grain_violations(staged_lines: DataFrame) -> DataFrame:
     """Products that are on several lines of one order, and how many of those lines are copies."""
     amounts = F.struct("quantity", "sales", "discount", "profit")
@@ -56,14 +91,21 @@ def grain_violations(staged_lines: DataFrame) -> DataFrame:
 
 
 def order_header_conflicts(staged_lines: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on their header, and so count in more than one report group."""
-    headers = (
-        staged_lines.where(F.isnotnull("order_id"))
-        .groupBy("order_id", *ORDER_HEADER.values())
-        .count()
-    )
-    orders = headers.groupBy("order_id").agg(
-        F.sum("count").alias("line_count"),
-        *(F.count_distinct(column).alias(name) for name, column in ORDER_HEADER.items()),
+    """Orders whose lines disagree on their header, and so count in more than one report group.
+
+    Four distinct counts would shuffle every order five times, so they are taken only for the few
+    orders that have more than one header.
+    """
+    lines = staged_lines.where(F.isnotnull("order_id"))
+    headers = lines.select(F.col("order_id").alias("id"), *ORDER_HEADER.values()).distinct()
+    suspects = materialize(headers.groupBy("id").count().where(F.col("count") > 1), "suspects")
+    orders = (
+        attach(lines, {"order_id": suspects})
+        .where(F.isnotnull("count"))
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            *(F.count_distinct(column).alias(name) for name, column in ORDER_HEADER.items()),
+        )
     )
     return orders.where(F.greatest(*ORDER_HEADER) > 1)

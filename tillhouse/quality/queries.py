@@ -11,14 +11,13 @@ from tillhouse.operators.diff import keyed_changes
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.profile import profile_columns
 from tillhouse.plans.build import build_models
-from tillhouse.plans.cursor import INITIAL_CURSOR
-from tillhouse.quality import codes, findings, loads, orders, quarantine
+from tillhouse.quality import codes, findings, labels, loads, orders, quarantine
 from tillhouse.quality.checks import results_frame, run_checks
 from tillhouse.quality.reconcile import reconcile_layers
 from tillhouse.quality.suite import checks_of, rule_checks
 from tillhouse.sources.feed import current_lines
 from tillhouse.sources.files import FileSource
-from tillhouse.sources.schemas import RAW_TABLES, SNAPSHOT_DAY
+from tillhouse.sources.schemas import INITIAL_CURSOR, RAW_TABLES, SNAPSHOT_DAY
 
 
 def check_report(
@@ -35,6 +34,16 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_columns({name: source[name] for name in RAW_TABLES})
 
 
+def source_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The undeclared foreign keys of the source, and how well its rows keep to them."""
+    return labels.source_references(FileSource(spark, source_dir))
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stray spellings that split a segment, category or country into several report groups."""
+    return labels.spelling_variants(FileSource(spark, source_dir))
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source rows that lack a required value, column by column."""
     return findings.missing_values(FileSource(spark, source_dir))
@@ -96,6 +105,11 @@ def unit_price_invariance(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.unit_price_invariance(live_models(spark, source_dir)["stg_sales"])
 
 
+def discounts_taken_twice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products whose sales are already net of discount, so that their revenue is too low."""
+    return orders.discounts_taken_twice(live_models(spark, source_dir)["stg_sales"])
+
+
 def grain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The products that are on more than one line of the same order."""
     return orders.grain_violations(live_models(spark, source_dir)["stg_sales"])
@@ -133,6 +147,11 @@ def incremental_missed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.missed_by_cursor(source["ecom_sales"], source["ecom_sales_feed"], INITIAL_CURSOR)
 
 
+def cursor_lookback_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many missed lines an incremental load would recover by looking back further."""
+    return loads.lookback_audit(incremental_missed_lines(spark, source_dir), INITIAL_CURSOR)
+
+
 def customer_reload_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts that reloading the customer table would add, remove or change."""
     source = FileSource(spark, source_dir)

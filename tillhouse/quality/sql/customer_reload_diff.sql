@@ -14,6 +14,8 @@ JOIN information_schema.columns USING (column_name)
 WHERE table_name = 'ecom_customer' AND old IS DISTINCT FROM new
 GROUP BY customer_id
 UNION ALL
-SELECT customer_id, 'added', NULL FROM ecom_customer_next ANTI JOIN ecom_customer USING (customer_id)
+SELECT customer_id, 'added', NULL
+FROM ecom_customer_next ANTI JOIN ecom_customer USING (customer_id)
 UNION ALL
-SELECT customer_id, 'removed', NULL FROM ecom_customer ANTI JOIN ecom_customer_next USING (customer_id)
+SELECT customer_id, 'removed', NULL
+FROM ecom_customer ANTI JOIN ecom_customer_next USING (customer_id)

@@ -8,7 +8,8 @@ codes AS (
     SELECT unnest(['customer_id', 'product_code', 'region_code']) AS column_name,
            unnest([s.customer_id, product_code, region_code]) AS raw,
            unnest([s.customer_id, product_id, region_id]) AS cleaned,
-           net_sales
+           net_sales,
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals
     FROM ecom_sales s JOIN {fct_sales} USING (row_id)
 )
 SELECT *,
@@ -17,7 +18,7 @@ SELECT *,
        EXISTS (
            FROM keys
            WHERE of_column = column_name
-             AND translate(rtrim(key, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-               = translate(rtrim(raw, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+             AND translate(rtrim(key, ' '), capitals, lower(capitals))
+               = translate(rtrim(raw, ' '), capitals, lower(capitals))
        ) AS nearly_a_key
 FROM codes

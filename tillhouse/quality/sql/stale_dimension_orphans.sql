@@ -1,5 +1,6 @@
 SELECT customer_id,
-       CASE WHEN in_current THEN 'needs_reload' WHEN in_landed THEN 'removed' ELSE 'unknown' END AS status,
+       CASE WHEN in_current THEN 'needs_reload' WHEN in_landed THEN 'removed' ELSE 'unknown' END
+           AS status,
        count(*) AS line_count, count(DISTINCT order_id) AS orders,
        sum(sales::DECIMAL(20, 2) * (1 - ifnull(discount, 0)))::DECIMAL(34, 4) AS net_sales
 FROM (

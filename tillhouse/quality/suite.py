@@ -13,7 +13,10 @@ from tillhouse.sources.schemas import RAW_TABLES
 # A discount may be null, and so may a margin, which does not exist where nothing was charged.
 REQUIRED_COLUMNS = {
     "ecom_customer": ("customer_id", "first_name", "last_name", "annual_income"),
-    "ecom_sales": ("row_id", "order_id", "order_date", "customer_id", "region_code", "product_code"),
+    "ecom_sales": (
+        *("row_id", "order_id", "order_date"),
+        *("customer_id", "region_code", "product_code"),
+    ),
     "ecom_product": ("product_code", "product", "category"),
     "ecom_region": ("region_code", "region", "city", "market"),
     "int_sales_enriched": (
@@ -33,7 +36,11 @@ REQUIRED_COLUMNS = {
 }
 
 # The keys of the sales fact, and the dimension that each refers to.
-FOREIGN_KEYS = {"customer_id": "dim_customer", "product_id": "dim_product", "region_id": "dim_region"}
+FOREIGN_KEYS = {
+    "customer_id": "dim_customer",
+    "product_id": "dim_product",
+    "region_id": "dim_region",
+}
 
 
 def rule_checks(as_of: date | None = None) -> dict[str, RowCheck]:

@@ -13,6 +13,7 @@ from tillhouse.reports.star import described, dimension
 from tillhouse.sources.schemas import Tables
 
 AGE_BAND_YEARS = 10
+INCOME_BAND = 25_000
 RECENCY_BIN_DAYS = 30
 
 
@@ -29,6 +30,22 @@ def customer_demographics(marts: Tables) -> DataFrame:
     return groups.select("breakdown", *columns, "customers", "avg_income")
 
 
+def customer_income_bands(marts: Tables) -> DataFrame:
+    """Accounts by yearly income, with how many of them buy, come back, and what they spend."""
+    accounts = dimension(marts, "customer", "annual_income")
+    income_from = band(F.col("annual_income").cast("bigint"), INCOME_BAND)
+    return (
+        accounts.join(marts["fct_customer_summary"], "customer_id", "left")
+        .groupBy(income_from.alias("income_from"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.count("total_orders").alias("buyers"),
+            F.count_if("is_returning_customer").alias("returning_buyers"),
+            revenue_total("total_net_sales").alias("net_sales"),
+        )
+    )
+
+
 def top_customers(marts: Tables, count: int = 10) -> DataFrame:
     """The buyers with the highest revenue, known or not. Ties go to the lesser id."""
     buyers = marts["fct_customer_summary"].where(F.isnotnull("customer_id"))
@@ -43,7 +60,8 @@ def new_vs_returning(marts: Tables) -> DataFrame:
     totals = kinds.agg(
         F.count("*").alias("customers"), revenue_total("total_net_sales").alias("net_sales")
     )
-    both = overall(totals, F.struct([F.sum(name).alias(name) for name in ("customers", "net_sales")]))
+    sums = [F.sum(name).alias(name) for name in ("customers", "net_sales")]
+    both = overall(totals, F.struct(sums))
     return totals.withColumns(
         {
             "customer_share": ratio("customers", both["customers"]),

@@ -57,9 +57,11 @@ def price_quantiles(marts: Tables) -> DataFrame:
 
     lines = described(marts["fct_sales"], marts, product=["category"])
     summaries = lines.groupBy("category").agg(*map(summary, measures))
-    return summaries.unpivot("category", measures, "measure", "summary").select(
-        "category", "measure", F.explode("summary.quantiles").alias("pct", "estimate"), "summary.n"
-    ).select("category", "measure", "pct", "n", "estimate")
+    return (
+        summaries.unpivot("category", measures, "measure", "summary")
+        .select("*", F.explode("summary.quantiles").alias("pct", "estimate"))
+        .select("category", "measure", "pct", "summary.n", "estimate")
+    )
 
 
 def frequent_keys(marts: Tables, share: float = FREQUENT_SHARE) -> DataFrame:

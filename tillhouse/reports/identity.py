@@ -52,7 +52,9 @@ def _links(accounts: DataFrame) -> DataFrame:
 
     rules = ["email", "name"]
     values = traits.unpivot("customer_id", rules, "rule", "id").where(F.isnotnull("id"))
-    holders = values.groupBy("rule", "id").agg(F.min("customer_id").alias("least"), F.count("*").alias("n"))
+    holders = values.groupBy("rule", "id").agg(
+        F.min("customer_id").alias("least"), F.count("*").alias("n")
+    )
     shared = materialize(holders.where(F.col("n") > 1), "shared")
     lookups = {
         rule: shared.where(F.col("rule") == rule).select("id", F.col("least").alias(f"by_{rule}"))

@@ -3,6 +3,8 @@
 An order is counted in every group that holds one of its lines, so order counts need not add up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def kpi_overview(marts: Tables) -> DataFrame:
     return lines.agg(*revenue_and_profit()).withColumns(
         {
             "orders": overall(lines, F.count_distinct("order_id")),
-            "buyers": overall(marts["fct_customer_summary"], F.count("customer_id")),
+            "buyers": overall(lines, F.count_distinct("customer_id")),
             "customers": overall(marts["dim_customer"], F.count("*")),
         }
     )
@@ -85,7 +87,9 @@ def _with_orders(lines: DataFrame, *group: str) -> DataFrame:
     return lines.groupBy(*group).agg(*revenue_and_profit(), orders)
 
 
-def _subtotals(lines: DataFrame, dimensions, levels, **distinct_counts: str) -> DataFrame:
+def _subtotals(
+    lines: DataFrame, dimensions: Sequence[str], levels: Sequence[int], **distinct_counts: str
+) -> DataFrame:
     types = {"net_sales": REVENUE_TOTAL, "profit": AMOUNT_TOTAL}
     totals = subtotals(lines, dimensions, levels, list(types), distinct_counts)
     return totals.withColumns({name: F.col(name).cast(total) for name, total in types.items()})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import amount_total, ratio, revenue_and_profit, revenue_total
 from tillhouse.operators.frames import overall
+from tillhouse.operators.joins import join_on_groups
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranking import sample_per_group, top_per_group, top_rows
 from tillhouse.reports.star import dated_lines, described, dimension
@@ -29,19 +30,20 @@ def top_products(marts: Tables, count: int = 10) -> DataFrame:
     """The known products with the highest revenue. Ties go to the lesser id."""
     totals = marts["fct_sales"].groupBy("product_id").agg(*revenue_and_profit())
     known = totals.join(dimension(marts, "product", "product_name", "category"), "product_id")
-    best = top_rows(known, _best_selling_first(), count, "sales_rank")
-    return best.select("sales_rank", "product_id", "product_name", "category", "net_sales", "profit")
+    return top_rows(known, _best_selling_first(), count, "sales_rank").select(
+        "sales_rank", "product_id", "product_name", "category", "net_sales", "profit"
+    )
 
 
 def top_products_by_category(marts: Tables, count: int = 10) -> DataFrame:
     """The best sellers of each category in each year, with their share of its revenue."""
     group = ["year", "category"]
-    totals = dated_lines(marts).groupBy("year", "product_id").agg(revenue_total().alias("net_sales"))
+    years = dated_lines(marts).groupBy("year", "product_id")
+    totals = years.agg(revenue_total().alias("net_sales"))
     known = totals.join(dimension(marts, "product", "category"), "product_id")
-    whole = known.groupBy(F.struct(group).alias("group")).agg(F.sum("net_sales").alias("whole"))
+    whole = known.groupBy(group).agg(F.sum("net_sales").alias("whole"))
     best = top_per_group(known, group, _best_selling_first(), count, "sales_rank")
-    # Structs are equal when their fields are, nulls included, so the null category finds its total.
-    return best.join(whole, F.struct(group) == F.col("group")).select(
+    return join_on_groups(best, whole, group).select(
         *(*group, "sales_rank", "product_id", "net_sales"),
         ratio("net_sales", "whole").alias("category_share"),
     )
@@ -82,8 +84,8 @@ def unit_price_compare(marts: Tables) -> DataFrame:
         F.max("unit_price").alias("highest"),
         F.sum("unit_price").alias("total"),
     ).where(F.col("lines") > 0)
-    grains = products.groupingSets([["category", "product_id"], ["category"]], "category", "product_id")
-    prices = grains.agg(
+    per_product = ["category", "product_id"]
+    prices = products.groupingSets([per_product, ["category"]], *per_product).agg(
         F.when(F.grouping("product_id") == 1, "category").otherwise("product").alias("grain"),
         F.sum("lines").alias("line_count"),
         F.min("lowest").alias("min_price"),
@@ -129,7 +131,8 @@ def loss_share_by_category(marts: Tables) -> DataFrame:
 def products_bought_together(marts: Tables, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share orders. ``lift`` is how many times more often than by chance."""
     lines = marts["fct_sales"].where(F.isnotnull("order_id") & F.isnotnull("product_id"))
-    entries = materialize(lines.select("order_id", "product_id").toDF("basket", "item").distinct())
+    bought = lines.select("order_id", "product_id").toDF("basket", "item")
+    entries = materialize(bought.distinct(), "entries")
     all_orders = overall(entries, F.count_distinct("basket"))
     by_chance = ratio("baskets_a", all_orders) * F.col("baskets_b")
     return frequent_pairs(entries, min_orders).select(

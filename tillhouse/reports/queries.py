@@ -126,6 +126,11 @@ def customer_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_demographics(live_models(spark, source_dir))
 
 
+def customer_income_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts, buyers and revenue in each band of yearly income."""
+    return customers.customer_income_bands(live_models(spark, source_dir))
+
+
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest revenue."""
     return customers.top_customers(live_models(spark, source_dir))

@@ -6,34 +6,39 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start, months_apart
 from tillhouse.functions.measures import REVENUE_TOTAL, or_zero, ratio, revenue_total
 from tillhouse.operators.frames import overall, union_all
-from tillhouse.reports.star import dated_lines, described
+from tillhouse.operators.joins import join_on_groups
+from tillhouse.reports.star import dated_lines, dimension
 from tillhouse.sources.schemas import Tables
+from tillhouse.storage.scratch import materialize
 
+MARKET_MONTH = ("market", "month_start")
 TRAILING_DAYS = 30
 
 
 def monthly_revenue_by_market(marts: Tables) -> DataFrame:
-    """Revenue of each market in each month in which it has lines."""
-    lines = described(dated_lines(marts), marts, region=["market"])
-    months = lines.groupBy("market", month_start("order_date").alias("month_start"))
-    return months.agg(or_zero(revenue_total()).alias("net_sales"))
+    """Revenue of each market in each month in which it has lines, computed once and stored."""
+    places = dated_lines(marts).groupBy("region_id", month_start("order_date").alias("month_start"))
+    markets = (
+        places.agg(revenue_total().alias("net_sales"))
+        .join(dimension(marts, "region", "market"), "region_id", "left")
+        .groupBy(*MARKET_MONTH)
+    )
+    return materialize(markets.agg(or_zero(revenue_total()).alias("net_sales")), "months")
 
 
 def revenue_growth(marts: Tables) -> DataFrame:
     """Each market's monthly revenue, its year to date, and growth on the month and on the year."""
     monthly = monthly_revenue_by_market(marts)
-    by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "net_sales")))
-    markets = monthly.groupBy("market").agg(by_month.alias("by_month"))
-
-    calendar = marts["dim_date"]
-    first, last = overall(calendar, F.min("date_day")), overall(calendar, F.max("date_day"))
-    offsets = F.explode(F.sequence(F.lit(0), months_apart("first", "last")))
-    series = (
-        markets.withColumns({"first": month_start(first), "last": last})
-        .withColumn("offset", offsets)
-        .withColumn("month_start", F.add_months("first", "offset"))
-        .withColumn("net_sales", or_zero(F.try_element_at("by_month", "month_start")))
+    first, last = overall(monthly, F.min("month_start")), overall(monthly, F.max("month_start"))
+    calendar = (
+        monthly.select("market")
+        .distinct()
+        .withColumns({"first": first, "last": last})
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), months_apart("first", "last"))))
+        .select("market", F.add_months("first", "offset").alias("month_start"))
     )
+    series = join_on_groups(calendar, monthly, MARKET_MONTH)
+    series = series.withColumn("net_sales", or_zero("net_sales"))
 
     in_order = Window.partitionBy("market").orderBy("month_start")
     this_year = Window.partitionBy("market", F.year("month_start")).orderBy("month_start")
@@ -58,8 +63,9 @@ def daily_revenue_rolling(marts: Tables) -> DataFrame:
     customer is copied into 30 windows. A customer has at most one stretch per calendar day.
     """
     lines = dated_lines(marts)
-    purchases = lines.where(F.isnotnull("customer_id")).select("customer_id", "order_date").distinct()
-    next_purchase = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    purchases = lines.select("customer_id", "order_date").dropna().distinct()
+    in_order = Window.partitionBy("customer_id").orderBy("order_date")
+    next_purchase = F.lead("order_date").over(in_order)
     days_active = F.least(F.datediff(next_purchase, "order_date"), F.lit(TRAILING_DAYS))
     stretches = purchases.withColumn("days", days_active).groupBy("order_date", "days")
     revenue = lines.groupBy("order_date").agg(

@@ -11,8 +11,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins use a hash table instead of sorting the lines, where its measured size allows.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark keeps only the mean size of shuffle blocks, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.parquet.compression.codec": "zstd",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,12 +1,12 @@
 """The feed of new and changed order lines, in which a line may come many times."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import within_span_of
 from tillhouse.operators.merge import newest, upsert
 from tillhouse.sources.schemas import FEED_VERSION, LINE_KEY, SALES
+from tillhouse.storage.scratch import materialize
 
 
 def latest_lines(feed: DataFrame) -> DataFrame:
@@ -14,12 +14,27 @@ def latest_lines(feed: DataFrame) -> DataFrame:
     return newest(feed, LINE_KEY, FEED_VERSION).select(SALES.names)
 
 
+def latest_per_batch(feed: DataFrame) -> DataFrame:
+    """What each load run is offered: the newest version of each line within its batch."""
+    return newest(feed, [*LINE_KEY, "batch_no"], ["extracted_at"])
+
+
 def current_lines(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
-    """The sales table as it stands once the whole feed is applied to the snapshot."""
-    return upsert(snapshot, latest_lines(feed), LINE_KEY)
+    """The sales table as it stands once the whole feed is applied to the snapshot.
+
+    The long history before the feed's first line id passes through without a shuffle.
+    """
+    recent = within_span_of(feed, "row_id")
+    merged = upsert(snapshot.where(recent), latest_lines(feed), LINE_KEY)
+    return snapshot.where(~recent).unionByName(merged)
+
 
+def batches(feed: DataFrame) -> dict[int, DataFrame]:
+    """The lines of each load run by its number, one version of each, in the order of the runs.
 
-def batches(feed: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each load run's number and its lines, one version of each, in the order of the runs."""
-    for (number,) in sorted(feed.select("batch_no").distinct().collect()):
-        yield number, latest_lines(feed.where(F.col("batch_no") == number))
+    The feed is deduplicated once and stored by batch, so that each run reads only its own files.
+    """
+    lines = latest_per_batch(feed).select(*SALES.names, "batch_no")
+    stored = materialize(lines, "batches", partition_by=["batch_no"])
+    numbers = sorted(number for (number,) in stored.select("batch_no").distinct().collect())
+    return {n: stored.where(F.col("batch_no") == n).select(SALES.names) for n in numbers}

@@ -99,5 +99,11 @@ LINE_KEY = ("row_id",)
 # Of two deliveries of a line, the newer is the one that is greater in these columns.
 FEED_VERSION = ("batch_no", "extracted_at")
 
+# The first run of an incremental load takes nothing dated before this day.
+INITIAL_CURSOR = date(2018, 1, 1)
+
 # The day of the snapshot extracts. The ready-made queries take it as "today" unless told otherwise.
 SNAPSHOT_DAY = date(2023, 12, 31)
+
+# The day of the second extract of the customer table.
+NEXT_SNAPSHOT_DAY = date(2024, 7, 1)

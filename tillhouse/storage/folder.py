@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,10 @@ class Folder:
         """The sorted names of its records."""
         return [name.removesuffix(".json") for name in self.names() if name.endswith(".json")]
 
+    def has_record(self, name: str) -> bool:
+        files, path = (self / f"{name}.json")._locate()
+        return files.exists(path)
+
     def read_record(self, name: str) -> dict:
         files, path = (self / f"{name}.json")._locate()
         stream = files.open(path)
@@ -62,3 +67,26 @@ class Folder:
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class RecordLog:
+    """Records numbered from 1 without gaps, such as the versions of a table or runs of a job."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def last_number(self) -> int:
+        """0 for an empty log. Found by bisection, so years of records need not be listed."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks)
+
+    def read(self, number: int) -> dict:
+        return self._folder.read_record(f"{number:08d}")
+
+    def write(self, number: int, content: dict) -> None:
+        self._folder.write_record(f"{number:08d}", content)
+
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.has_record(f"{number:08d}")

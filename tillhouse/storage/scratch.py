@@ -1,7 +1,7 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, shared).new_temporary(label)
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and read them from there.
 
     This cuts the lineage, fixes the rows against lost executors and changing sources, and tells
@@ -33,7 +33,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, label) / "rows").path
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,12 +1,13 @@
 """A Parquet table that changes all at once or not at all.
 
-Spark's overwrite mode deletes the old files before the new ones are safe. Here every write goes
-to a new folder, and only then does a numbered record name the folders that make up the table.
-A failed job therefore leaves the table as it was, and a reader keeps the state it started with.
+Spark's overwrite mode deletes the old files before the new ones are safe, and plain Parquet has no
+MERGE. Here every write goes to a new folder, and only then does a numbered record name the folders
+that make up the table. A failed job therefore leaves the table as it was, and a reader keeps the
+state it started with.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators import merge
 from tillhouse.operators.frames import constant_frame
-from tillhouse.storage.folder import Folder
+from tillhouse.storage.folder import Folder, RecordLog
 from tillhouse.storage.ranges import KeyRanges
 
 PARTITION_COLUMN = "key_range"
@@ -40,21 +41,22 @@ class Table:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._versions = folder / "_versions"
+        self._versions = RecordLog(folder / "_versions")
 
     def exists(self) -> bool:
-        return bool(self._versions.records())
+        return self._versions.last_number() > 0
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or the latest. Version 0 is the table before its first write."""
         if number is None:
-            number = max(map(int, self._versions.records()), default=0)
+            number = self._versions.last_number()
         if number == 0:
             return Version()
-        saved = self._versions.read_record(f"{number:08d}")
+        saved = self._versions.read(number)
         return Version(**{**saved, "ranges": saved["ranges"] and KeyRanges(**saved["ranges"])})
 
     def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of the given version, or of the latest."""
         version = version or self.version()
         if not version.number:
             raise MissingTableError(f"no table has been written to {self.folder.path}")
@@ -75,18 +77,17 @@ class Table:
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make ``rows`` the whole table, unless ``verify`` raises on what was written."""
-        base = self.version()
-        folders = self._write(base, rows, None)
+        draft = self._write(self.version(), rows)
         if verify:
-            verify(self._scan(folders, rows.schema.jsonValue()))
-        self._publish(base, rows, folders, None, notes)
+            verify(self.read(draft))
+        self._publish(draft, notes)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Add ``rows`` without touching the stored ones."""
         base = self.version()
         if base.number:
             rows = merge.stack_drifting(self._scan([], base.schema), rows)
-        folders = [*base.folders, *self._write(base, rows, base.ranges)]
-        self._publish(base, rows, folders, base.ranges, notes)
+        self._publish(self._write(base, rows, base.ranges, kept=base.folders), notes)
 
     def upsert(
         self,
@@ -97,66 +98,77 @@ class Table:
     ) -> None:
         """Merge ``rows`` in as ``merge.upsert`` does, rewriting only the key ranges they touch.
 
-        ``rows`` is read more than once and must not change meanwhile. A table that is not yet
-        partitioned by this key, or has outgrown its ranges, is rewritten whole this one time.
+        ``rows`` is read more than once and must not change meanwhile. The table gains any column
+        that is new in ``rows`` and keeps those that ``rows`` lacks.
         """
         base = self.version()
-        if base.ranges and base.ranges.column == key[0]:
-            touched = base.ranges.touched_by(rows)
-            if len(touched | set(map(_range_of, base.folders))) < base.ranges.slots:
-                kept = [name for name in base.folders if _range_of(name) not in touched]
-                stored = self._scan(set(base.folders) - set(kept), base.schema)
-                merged = merge.upsert(stored, rows, key, version_order)
-                written = self._write(base, merged, base.ranges) if touched else []
-                self._publish(base, merged, kept + written, base.ranges, notes)
-                return
-        merged, keys = rows, rows.select(key[0])
+        ranges, kept = self._untouched_by(base, rows, key[0])
         if base.number:
-            merged = merge.upsert(self.read(base), rows, key, version_order)
-            keys = keys.union(self.read(base).select(key[0]))
-        ranges = KeyRanges.fitted_to(keys, key[0])
-        self._publish(base, merged, self._write(base, merged, ranges), ranges, notes)
+            stored = self._scan(set(base.folders) - set(kept), base.schema)
+            rows = merge.upsert(stored, rows, key, version_order)
+        elif version_order:
+            rows = merge.newest(rows, key, version_order)
+        self._publish(self._write(base, rows, ranges, kept), notes)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the last versions uses, for a retention policy to expire."""
-        latest = self.version().number
+        latest = self._versions.last_number()
         recent = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
         in_use = {name for number in recent for name in self.version(number).folders}
         writes = [name for name in self.folder.names() if name.startswith("write-")]
-        return [
-            (self.folder / name).path
-            for write in writes
-            if int(write.split("-")[1]) <= latest
-            for name in self._partitions(write) or [write]
-            if name not in in_use
-        ]
-
-    def _scan(self, folders, schema: dict) -> DataFrame:
+        finished = [write for write in writes if int(write.split("-")[1]) <= latest]
+        folders = [name for write in finished for name in self._partitions(write) or [write]]
+        return [(self.folder / name).path for name in folders if name not in in_use]
+
+    def _untouched_by(
+        self, base: Version, rows: DataFrame, column: str
+    ) -> tuple[KeyRanges, list[str]]:
+        """The key ranges to write in, and the stored folders that hold no key of ``rows``.
+
+        A table that is not yet partitioned by ``column``, or has filled all its ranges, gets new
+        ones and is rewritten whole this one time.
+        """
+        if base.ranges and base.ranges.column == column:
+            touched = base.ranges.touched_by(rows)
+            stored = {name: int(name.rpartition("=")[2]) for name in base.folders}
+            if len(touched | set(stored.values())) < base.ranges.slots:
+                return base.ranges, [name for name in stored if stored[name] not in touched]
+        keys = rows.select(column)
+        if base.number:
+            keys = keys.union(self.read(base).select(column))
+        return KeyRanges.fitted_to(keys, column), []
+
+    def _scan(self, folders: Collection[str], schema: dict) -> DataFrame:
         spark, columns = self.folder.spark, StructType.fromJson(schema)
         if not folders:
             return constant_frame(spark, [], columns)
         paths = [(self.folder / name).path for name in sorted(folders)]
         return spark.read.schema(columns).parquet(*paths)
 
-    def _write(self, base: Version, rows: DataFrame, ranges: KeyRanges | None) -> list[str]:
+    def _write(
+        self,
+        base: Version,
+        rows: DataFrame,
+        ranges: KeyRanges | None = None,
+        kept: Sequence[str] = (),
+    ) -> Version:
+        """Write ``rows`` where no reader looks yet, and describe the version they would make."""
         name = f"write-{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         path = (self.folder / name).path
         if ranges is None:
             rows.write.parquet(path)
-            return [name]
-        # Rebalancing gives a small range one file and shares a large one among several tasks.
-        placed = rows.withColumn(PARTITION_COLUMN, ranges.number(rows))
-        placed.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(path)
-        return self._partitions(name)
+            written = [name]
+        else:
+            # Rebalancing gives a small range one file and shares a large one among several tasks.
+            placed = rows.withColumn(PARTITION_COLUMN, ranges.number(rows))
+            balanced = placed.hint("rebalance", PARTITION_COLUMN)
+            balanced.write.partitionBy(PARTITION_COLUMN).parquet(path)
+            written = self._partitions(name)
+        return Version(base.number + 1, rows.schema.jsonValue(), [*kept, *written], ranges)
 
     def _partitions(self, write: str) -> list[str]:
         names = (self.folder / write).names()
         return [f"{write}/{name}" for name in names if name.startswith(PARTITION_COLUMN)]
 
-    def _publish(self, base: Version, rows: DataFrame, folders, ranges, notes) -> None:
-        version = Version(base.number + 1, rows.schema.jsonValue(), folders, ranges, notes or {})
-        self._versions.write_record(f"{version.number:08d}", asdict(version))
-
-
-def _range_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    def _publish(self, draft: Version, notes: dict | None) -> None:
+        self._versions.write(draft.number, {**asdict(draft), "notes": notes or {}})

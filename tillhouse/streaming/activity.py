@@ -44,7 +44,7 @@ def add_delivery(warehouse: Warehouse, lines: DataFrame, number: int) -> None:
 
     delivered = lines.where(F.isnotnull("order_id")).select(*ORDER_KEY).distinct()
     if orders.exists():
-        seen = within_span_of(orders.read(), lines, "order_id")
+        seen = orders.read().where(within_span_of(lines, "order_id"))
         delivered = without_keys_of(delivered, seen, ORDER_KEY)
     orders.append(delivered)
     # Counting from the version the summary reflects also catches orders of a stopped attempt.

@@ -24,7 +24,7 @@ def follow_history(warehouse: Warehouse, inbox: Inbox) -> None:
         history.replace(enriched_versions(constant_frame(spark, [], SALES_FEED), warehouse))
 
     def apply(delivery: DataFrame, _number: int) -> None:
-        known = within_span_of(history.read(), delivery, "batch_no")
+        known = history.read().where(within_span_of(delivery, "batch_no"))
         unseen = delivery.distinct().join(known, VERSION_KEY, "left_anti")
         history.append(enriched_versions(unseen, warehouse))
 
