@@ -76,6 +76,14 @@ def test_stored_marts_equal_live_ones_however_often_they_are_built(spark, awkwar
     assert_same_rows(spark.table("stg_sales"), warehouse["stg_sales"])
 
 
+def test_each_file_of_the_sales_fact_is_in_date_order(source_of, warehouse):
+    days = [date(2020, month, 1) for month in (3, 1, 2)]
+    lines = [line(row_id, order_date=day) for row_id, day in enumerate(days)]
+    load_tables(source_of(ecom_sales=lines), warehouse)
+    build_models(warehouse, ["fct_sales"])
+    assert [row.order_date for row in warehouse["fct_sales"].collect()] == sorted(days)
+
+
 def test_building_one_model_leaves_the_others_unbuilt(source_of, warehouse):
     load_tables(source_of(), warehouse)
     assert build_models(warehouse, ["dim_product"]) == ["stg_product", "dim_product"]

@@ -30,7 +30,8 @@ def test_without_the_gate_failed_tests_are_only_recorded(source_of, warehouse):
     recorded = warehouse.table("test_results", "quality").read()
     assert outcome.passed
     assert recorded.count() == 60
-    assert by_key(recorded.where("NOT passed"), "column_name", "failures") == {"customer_segment": 1}
+    failed = recorded.where("NOT passed")
+    assert by_key(failed, "column_name", "failures") == {"customer_segment": 1}
     assert warehouse["fct_sales"].count() == 1
 
 

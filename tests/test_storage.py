@@ -74,6 +74,15 @@ def test_a_table_that_outgrows_its_ranges_is_partitioned_anew(spark, table):
     assert by_key(table.read().groupBy("label").count(), "label", "count") == {"old": 2, "new": 998}
 
 
+def test_a_few_scattered_keys_do_not_make_every_upsert_rewrite_everything(spark, table):
+    scattered = labelled(spark, 0, 100, "old").withColumn("id", F.xxhash64("id"))
+    table.upsert(labelled(spark, 0, 50_000, "old").union(scattered), ["id"])
+    before = table.version()
+    table.upsert(labelled(spark, 0, 1, "new"), ["id"])
+    assert len(before.folders) == before.ranges.slots
+    assert len(set(before.folders) - set(table.version().folders)) == 1
+
+
 def test_a_merge_key_may_be_text_with_several_columns_and_nulls(spark, table):
     schema = "shop string, item int, stock int"
     table.replace(constant_frame(spark, [("a", 1, 5), ("a", 2, 5), (None, None, 5)], schema))

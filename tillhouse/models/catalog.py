@@ -14,7 +14,8 @@ from tillhouse.models import intermediate, marts, staging
 class Model:
     """``build`` takes the DataFrames of ``inputs``, which are raw tables or other models.
 
-    A model with ``same_rows_as`` is published only if it has as many rows as that input.
+    A model with ``same_rows_as`` is published only if it has as many rows as that input. Its files
+    are each ``sorted_by`` the given columns, so that filters on those can skip most of a file.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Model:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     same_rows_as: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def stored_as(self) -> str:
@@ -52,7 +54,13 @@ def define_models(as_of: date | None = None) -> dict[str, Model]:
         Model("dim_product", "marts", marts.dim_product, ("stg_product",)),
         Model("dim_region", "marts", marts.dim_region, ("stg_region",)),
         Model("dim_date", "marts", marts.dim_date, ("stg_sales",)),
-        Model("fct_sales", "marts", marts.fct_sales, ("int_sales_enriched",)),
+        Model(
+            "fct_sales",
+            "marts",
+            marts.fct_sales,
+            ("int_sales_enriched",),
+            sorted_by=("order_date",),
+        ),
         Model(
             "fct_customer_summary",
             "marts",

@@ -63,11 +63,14 @@ class Warehouse:
     def build(self, name: str) -> None:
         """Build one model from its inputs as they stand, replacing its view or table."""
         model = self.models[name]
+        rows = self._plan(model)
         if model.stored_as == "view":
-            self._plan(model).createOrReplaceTempView(name)
-        else:
-            verify = partial(self._require_same_rows, model) if model.same_rows_as else None
-            self.table(name).replace(self._plan(model), verify=verify)
+            rows.createOrReplaceTempView(name)
+            return
+        if model.sorted_by:
+            rows = rows.sortWithinPartitions(*model.sorted_by)
+        verify = partial(self._require_same_rows, model) if model.same_rows_as else None
+        self.table(name).replace(rows, verify=verify)
 
     def register_views(self) -> None:
         """Let this session's SQL refer by name to each table and model that is there."""

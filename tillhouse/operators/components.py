@@ -31,10 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going from the last and smallest pass to the first joins each table of merges only once.
     components = merges.pop()
     for earlier in reversed(merges):
-        onward = components.toDF("component", "final")
-        components = earlier.join(onward, "component", "left").select(
-            "id", F.coalesce("final", "component").alias("component")
-        )
+        followed = attach(earlier, {"component": components.toDF("id", "final")}, spread_by=["id"])
+        final = F.coalesce("final", "component").alias("component")
+        components = materialize(followed.select("id", final), "components")
     return components
 
 

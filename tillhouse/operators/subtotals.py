@@ -1,8 +1,12 @@
-"""Sums and exact distinct counts at many levels of detail at once."""
+"""Sums and exact distinct counts at many levels of detail at once.
+
+A level is a bit mask of the dimensions that are left out. Its lowest bit stands for the last
+dimension, just as with SQL's ``grouping_id``.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
@@ -18,21 +22,6 @@ def rollup_levels(dimensions: Sequence[str]) -> list[int]:
     return [2**dropped - 1 for dropped in range(len(dimensions) + 1)]
 
 
-def at_levels(rows: DataFrame, dimensions: Sequence[str], levels: Sequence[int]) -> DataFrame:
-    """Repeat each row for each level, with null in the dimensions that the level leaves out.
-
-    A level is a bit mask, returned as ``rolled_up``, whose lowest bit stands for the last
-    dimension, just as with SQL's ``grouping_id``.
-    """
-    repeated = rows.withColumn("rolled_up", F.explode(F.lit(list(levels))))
-    return repeated.withColumns(
-        {
-            name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
-            for bit, name in enumerate(reversed(dimensions))
-        }
-    )
-
-
 def subtotals(
     rows: DataFrame,
     dimensions: Sequence[str],
@@ -42,23 +31,56 @@ def subtotals(
 ) -> DataFrame:
     """Sum ``sums`` and count the distinct non-null values of other columns at each level.
 
-    SQL's CUBE with distinct counts shuffles every row once per level and count. Here the sums
-    are rolled up from the finest cells. For a distinct count, each value is shuffled together
-    with the cells it occurs in, and is spread over the levels within its own task. However many
-    rows a value has, it brings at most one per cell.
+    The level is returned as ``rolled_up``. SQL's CUBE with distinct counts would shuffle every row
+    once per level and count. Here only totals are repeated for every level.
     """
-    cell = ["rolled_up", *dimensions]
+    every_level = F.lit(list(levels))
     finest = rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in sums))
-    parts = [at_levels(finest, dimensions, levels)]
+    parts = [_at_levels(finest, dimensions, every_level, "rolled_up")]
     for name, column in distinct_counts.items():
-        occurrences = rows.where(F.isnotnull(column)).select(column, *dimensions).distinct()
-        spread = at_levels(occurrences.repartition(column), dimensions, levels).distinct()
-        parts.append(spread.groupBy(cell).agg(F.count("*").alias(name)))
+        counts = _counts_by_shape(rows, column, dimensions, levels).withColumnRenamed("count", name)
+        applies = F.col("rolled_up").bitwiseAND(F.col("_varying")) == F.col("_merged")
+        parts.append(_at_levels(counts, dimensions, every_level, "rolled_up").where(applies))
     return (
         union_all(parts)
-        .groupBy(cell)
+        .groupBy("rolled_up", *dimensions)
         .agg(
             *(F.sum(name).alias(name) for name in sums),
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in distinct_counts),
         )
     )
+
+
+def _counts_by_shape(
+    rows: DataFrame, column: str, dimensions: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
+    """Distinct values per cell, by the dimensions ``_varying`` for them and those ``_merged``.
+
+    A value can only be counted twice along a dimension in which its rows differ, as an order's do
+    in category but hardly ever in year. So duplicates are removed along those dimensions alone,
+    and along all others the counts simply add up. However many rows a value has, it brings at most
+    one per cell into its window.
+    """
+    occurrences = rows.where(F.isnotnull(column)).select(column, *dimensions).distinct()
+    of_value = Window.partitionBy(column)
+    differences = sum(
+        F.when(F.col(name).eqNullSafe(F.col("_any")[name]), 0).otherwise(2**bit)
+        for bit, name in enumerate(reversed(dimensions))
+    )
+    shaped = (
+        occurrences.withColumn("_any", F.first(F.struct(*dimensions)).over(of_value))
+        .withColumn("_varying", F.bit_or(differences).over(of_value))
+        .drop("_any")
+    )
+    merges = F.array_distinct(F.array([F.col("_varying").bitwiseAND(level) for level in levels]))
+    merged = _at_levels(shaped, dimensions, merges, "_merged").distinct()
+    return merged.groupBy("_varying", "_merged", *dimensions).count()
+
+
+def _at_levels(rows: DataFrame, dimensions: Sequence[str], levels: Column, label: str) -> DataFrame:
+    """Repeat each row for each level, with null in the dimensions that the level leaves out."""
+    kept = {
+        name: F.when(F.getbit(label, F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return rows.withColumn(label, F.explode(levels)).withColumns(kept)

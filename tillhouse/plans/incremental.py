@@ -10,7 +10,7 @@ from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.diff import unmatched_rows
 from tillhouse.operators.joins import attach, without_keys_of
 from tillhouse.sources.schemas import LINE_KEY
-from tillhouse.storage.scratch import cached, materialize
+from tillhouse.storage.scratch import materialize
 
 # The columns of a line that a customer's totals depend on.
 SUMMARY_INPUTS = ("row_id", "customer_id", "order_id", "order_date", "net_sales", "profit")
@@ -48,8 +48,8 @@ def update_customer_fact(warehouse: Warehouse) -> None:
         untouched = without_keys_of(summary.read(), changed, ["customer_id"])
         totals = recomputed.union(untouched.select(recomputed.columns))
     # Recency moves for everyone with the latest order, which takes a second look at the totals.
-    with cached(totals):
-        summary.replace(fct_customer_summary(totals), {"fct_sales": latest.number})
+    totals = materialize(totals, "totals")
+    summary.replace(fct_customer_summary(totals), {"fct_sales": latest.number})
 
 
 def _changed_customers(removed: DataFrame, added: DataFrame) -> DataFrame:

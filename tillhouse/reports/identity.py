@@ -24,7 +24,7 @@ def duplicate_customer_groups(marts: Tables) -> DataFrame:
     # An account stands for a link between the first account of its address and that of its name.
     components = connected_components(linked.select("by_email", "by_name").toDF("a", "b"))
     anchored = linked.select("customer_id", F.least("by_email", "by_name").alias("anchor"))
-    placed = attach(anchored, {"anchor": materialize(components, "components")}, BY_ACCOUNT)
+    placed = attach(anchored, {"anchor": components}, BY_ACCOUNT)
     members = placed.select("customer_id", F.coalesce("component", "anchor").alias("person"))
 
     groups = members.groupBy(F.col("person").alias("id")).agg(

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.measures import AMOUNT_TOTAL, REVENUE_TOTAL, revenue_and_profit
 from tillhouse.operators.frames import overall
 from tillhouse.operators.subtotals import cube_levels, rollup_levels, subtotals
@@ -33,7 +34,9 @@ def kpi_overview(marts: Tables) -> DataFrame:
 
 def revenue_by_month(marts: Tables) -> DataFrame:
     """The monthly trend. Undated lines belong to no month."""
-    return _with_orders(dated_lines(marts), "year", "month", "month_name")
+    months = _with_orders(dated_lines(marts), "year", "month")
+    named = months.withColumns(calendar_parts(F.make_date("year", "month", F.lit(1))))
+    return named.select("year", "month", "month_name", "net_sales", "profit", "orders")
 
 
 def revenue_by_segment(marts: Tables) -> DataFrame:

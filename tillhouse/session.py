@@ -33,6 +33,15 @@ def start_session(
     return builder.getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that other jobs are not affected."""
+    session = spark.newSession()
+    set_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**set_since_start, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run ``job`` for each item side by side, so that small jobs fill the cores large ones leave.
 

@@ -9,7 +9,9 @@ from pyspark.sql.types import IntegralType
 
 SMALLEST_RANGE_ROWS = 10_000
 MOST_RANGES = 4096
-ROOM_TO_GROW = 4
+GROWTH_FACTOR = 4
+# The quantiles between which keys are taken to be dense. Outliers do not widen the ranges.
+INNER_SPAN = [0.02, 0.98]
 
 
 @dataclass(frozen=True)
@@ -18,29 +20,33 @@ class KeyRanges:
 
     Line ids rise with time and corrections concern recent lines, so a day's delivery falls into
     the last few ranges. The numbers wrap around, which bounds the count of partitions whatever
-    gaps the keys have. Keys that are not integers are placed by their hash.
+    gaps the keys have. Keys that are not integers are placed by their hash. After another ``room``
+    rows the table has outgrown these ranges.
     """
 
     column: str
     width: int
     slots: int
+    room: int
 
     @classmethod
     def fitted_to(cls, rows: DataFrame, column: str) -> "KeyRanges":
         """Ranges whose number and size both grow with the square root of the row count."""
-        inner_span = F.percentile_approx(_position(rows, column), [0.02, 0.98], 200)
+        inner_span = F.percentile_approx(_position(rows, column), INNER_SPAN, accuracy=200)
         count, span = rows.agg(F.count("*"), inner_span).first()
         low, high = span or (0, 0)
         ranges = min(math.isqrt(count // SMALLEST_RANGE_ROWS) + 2, MOST_RANGES)
-        return cls(column, min(max((high - low) // ranges, 1), 2**62), ranges * ROOM_TO_GROW)
+        width = max((high - low) // ranges, 1)
+        return cls(column, width, ranges * GROWTH_FACTOR, count * (GROWTH_FACTOR - 1))
 
     def number(self, rows: DataFrame) -> Column:
         """The range of each row."""
         steps = F.call_function("div", _position(rows, self.column), F.lit(self.width))
         return F.pmod(steps, F.lit(self.slots))
 
-    def touched_by(self, rows: DataFrame) -> set[int]:
-        return {number for (number,) in rows.select(self.number(rows)).distinct().collect()}
+    def sizes(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` fall into each range that gets any."""
+        return dict(rows.groupBy(self.number(rows)).count().collect())
 
 
 def _position(rows: DataFrame, column: str) -> Column:

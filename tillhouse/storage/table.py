@@ -8,7 +8,7 @@ state it started with.
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -125,14 +125,15 @@ class Table:
     ) -> tuple[KeyRanges, list[str]]:
         """The key ranges to write in, and the stored folders that hold no key of ``rows``.
 
-        A table that is not yet partitioned by ``column``, or has filled all its ranges, gets new
+        A table that is not yet partitioned by ``column``, or has outgrown its ranges, gets new
         ones and is rewritten whole this one time.
         """
         if base.ranges and base.ranges.column == column:
-            touched = base.ranges.touched_by(rows)
-            stored = {name: int(name.rpartition("=")[2]) for name in base.folders}
-            if len(touched | set(stored.values())) < base.ranges.slots:
-                return base.ranges, [name for name in stored if stored[name] not in touched]
+            touched = base.ranges.sizes(rows)
+            room = base.ranges.room - sum(touched.values())
+            if room >= 0:
+                kept = [name for name in base.folders if _range_of(name) not in touched]
+                return replace(base.ranges, room=room), kept
         keys = rows.select(column)
         if base.number:
             keys = keys.union(self.read(base).select(column))
@@ -172,3 +173,7 @@ class Table:
 
     def _publish(self, draft: Version, notes: dict | None) -> None:
         self._versions.write(draft.number, {**asdict(draft), "notes": notes or {}})
+
+
+def _range_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -8,9 +8,13 @@ from tillhouse.models.intermediate import priced_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import constant_frame
 from tillhouse.quality import rules
+from tillhouse.session import with_settings
 from tillhouse.sources.schemas import SALES_FEED
 from tillhouse.streaming.inbox import Inbox
 
+# Each reading task hands on one row per day, so a few state stores do for any amount of data.
+STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def follow_rules(warehouse: Warehouse, inbox: Inbox) -> None:
     """Keep the counts of broken rules current.
@@ -18,7 +22,8 @@ def follow_rules(warehouse: Warehouse, inbox: Inbox) -> None:
     The running counts are one row per day in Spark's checkpointed state. They are stored whole
     after each delivery, so storing them twice after a restart does no harm.
     """
-    spark, table = warehouse.spark, warehouse.table("rule_counts", "live")
+    spark = with_settings(warehouse.spark, STATE_SETTINGS)
+    table = warehouse.table("rule_counts", "live")
     counts = count_broken_rules(inbox.stream(spark, SALES_FEED))
     progress = warehouse.state("follow_rules")
     inbox.drain(counts, lambda days, _number: table.replace(days), progress, "complete")
