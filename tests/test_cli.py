@@ -44,6 +44,15 @@ def test_the_exit_code_tells_a_scheduler_that_the_data_failed(run, source_of):
     assert run("test", "--model", "fct_sales", "--as-of", "2020-03-01") == DATA_FAILED
 
 
+def test_models_built_without_the_quarantined_lines_pass_their_tests(run, source_of, warehouse):
+    source = source_of(ecom_sales=[line(1), line(2, quantity=0), line(3, product_code="P9")])
+    run("load", "--source", source.location)
+    run("quarantine")
+    run("build", "--accepted-only")
+    assert run("test", "--model", "fct_sales") == 0
+    assert by_key(warehouse["fct_sales"], "row_id", "quantity") == {1: 1}
+
+
 def test_one_table_can_be_loaded_from_an_extract_of_another_name(run, source_of, warehouse, capsys):
     source = source_of(ecom_customer_next=[customer("C7")]).location
     load = "load", "--source", source, "--table", "ecom_customer"

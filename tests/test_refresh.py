@@ -3,7 +3,7 @@ import pytest
 from tests.compare import by_key
 from tests.faults import stopped_before_recording
 from tests.samples import customer, line, product
-from tillhouse.plans.refresh import DailyRefresh
+from tillhouse.plans.refresh import BUILT, DailyRefresh
 from tillhouse.plans.steps import FAILED, PASSED, SKIPPED, Step, StepError, run_steps
 
 
@@ -29,6 +29,7 @@ def test_without_the_gate_failed_tests_are_only_recorded(source_of, warehouse):
     outcome = DailyRefresh(source_of(ecom_sales=[line(1, segment=None)]), warehouse).run()
     recorded = warehouse.table("test_results", "quality").read()
     assert outcome.passed
+    assert set(outcome.statuses.values()) == {BUILT}
     assert recorded.count() == 60
     failed = recorded.where("NOT passed")
     assert by_key(failed, "column_name", "failures") == {"customer_segment": 1}

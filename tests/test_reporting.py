@@ -74,3 +74,13 @@ def test_an_export_replaces_the_last_one_wholly_or_not_at_all(spark, source_of,
     assert export.read()["fct_sales"].count() == 1
     export.replace(later)
     assert export.read()["fct_sales"].count() == 2
+
+
+def test_the_catalog_names_of_an_export_follow_its_editions(spark, source_of, tmp_path):
+    export = Export(spark, str(tmp_path / "for reports"))
+    for row_id in (1, 2):
+        export.replace(LiveModels(source_of(ecom_sales=[line(row_id)])))
+        export.publish("retail")
+        assert_same_rows(spark.sql("SELECT row_id FROM retail.fct_sales"), [(row_id,)])
+    published = spark.sql("SHOW VIEWS IN retail").where("NOT isTemporary")
+    assert {view.viewName for view in published.collect()} == set(MARTS)

@@ -20,5 +20,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    passed = args.command(spark or start_session(args.master), args)
+    passed = args.command(spark or start_session(args.master, dict(args.conf)), args)
     return DATA_FAILED if passed is False else 0

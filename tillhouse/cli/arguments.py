@@ -17,6 +17,7 @@ FORMAT = {"choices": list(FORMAT_OPTIONS), "default": "parquet"}
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("tillhouse", description="A retail warehouse on Spark.")
     parser.add_argument("--master", help="the Spark master, if not left to spark-submit")
+    _pairs(parser, "--conf", "KEY=VALUE", "a Spark setting, which overrides the recommended one")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *option_groups: Callable) -> ArgumentParser:
@@ -37,6 +38,7 @@ def build_parser() -> ArgumentParser:
     build = command(commands.build, _warehouse)
     _names(build, "--model", tuple(define_models()))
     build.add_argument("--alone", action="store_true", help="leave upstream models as they are")
+    build.add_argument("--accepted-only", action="store_true", help="leave out quarantined lines")
 
     test = command(commands.test, _warehouse)
     _names(test, "--model", (*RAW_TABLES, *define_models()))
@@ -55,6 +57,7 @@ def build_parser() -> ArgumentParser:
     export = command(commands.export, _warehouse)
     export.add_argument("--target", required=True, help="the folder that the reporting tool reads")
     export.add_argument("--format", **FORMAT)
+    export.add_argument("--database", help="also point views in this database at the export")
 
     report = command(commands.report, _warehouse, _slicers, _output)
     report.add_argument("name", choices=list(commands.REPORTS), metavar="NAME", help="%(choices)s")
@@ -74,14 +77,7 @@ def _source(parser: ArgumentParser) -> None:
     parser.add_argument("--schema", help="the database schema that holds the tables")
     parser.add_argument("--jdbc-options", help="a JSON file with the login and reader options")
     parser.add_argument("--readers", type=int, default=16, help="most connections per table")
-    parser.add_argument(
-        "--rename",
-        type=_pair,
-        action="append",
-        default=[],
-        metavar="TABLE=NAME",
-        help="the name under which the source has a table; may be repeated",
-    )
+    _pairs(parser, "--rename", "TABLE=NAME", "the name under which the source has a table")
 
 
 def _warehouse(parser: ArgumentParser) -> None:
@@ -111,8 +107,12 @@ def _names(parser: ArgumentParser, option: str, choices: tuple[str, ...]) -> Non
     parser.add_argument(option, action="append", choices=choices, metavar="NAME", help=described)
 
 
-def _pair(text: str) -> tuple[str, str]:
-    table, _, name = text.partition("=")
-    if table not in RAW_TABLES or not name:
-        raise ArgumentTypeError(f"expected TABLE=NAME with one of {', '.join(RAW_TABLES)}")
-    return table, name
+def _pairs(parser: ArgumentParser, option: str, form: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, separator, value = text.partition("=")
+        if not separator:
+            raise ArgumentTypeError(f"expected {form}")
+        return key, value
+
+    repeated = {"action": "append", "default": [], "help": f"{meaning}; may be repeated"}
+    parser.add_argument(option, type=pair, metavar=form, **repeated)

@@ -25,7 +25,7 @@ from tillhouse.plans.refresh import DailyRefresh, gate_report
 from tillhouse.predictions import queries as prediction_queries
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.checks import results_frame, run_checks
-from tillhouse.quality.quarantine import quarantine_lines
+from tillhouse.quality.quarantine import quarantine_lines, without_rejected_lines
 from tillhouse.quality.suite import checks_of, declared_checks
 from tillhouse.reports import queries as report_queries
 from tillhouse.reports.slicers import sliced
@@ -84,6 +84,8 @@ def load(spark: SparkSession, args: Namespace) -> bool:
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build models from the raw layer, in dependency order."""
     warehouse = _warehouse(spark, args)
+    if args.accepted_only:
+        warehouse = without_rejected_lines(warehouse)
     _preview(inventory(warehouse, build_models(warehouse, args.model, upstream=not args.alone)))
 
 
@@ -122,6 +124,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
     """Export the two facts and four dimensions, and print the folder of each."""
     target = Export(spark, args.target)
     target.replace(_warehouse(spark, args), args.format)
+    if args.database:
+        target.publish(args.database)
     print(json.dumps(target.folders(), indent=2))
 
 

@@ -22,16 +22,19 @@ def stg_sales(raw: DataFrame) -> DataFrame:
 
 
 def stg_customer(raw: DataFrame) -> DataFrame:
+    """The accounts, with their text exactly as entered."""
     return raw.select(schemas.CUSTOMER.names).withColumnsRenamed(
         {"customer_id": "id", "email_address": "email", "education_level": "edu_level"}
     )
 
 
 def stg_product(raw: DataFrame) -> DataFrame:
+    """The products. A key that begins with PP is a real one and stays so."""
     return raw.select(schemas.PRODUCT.names).withColumnsRenamed(
         {"product_code": "id", "product": "product_name", "subcategory": "sub_category"}
     )
 
 
 def stg_region(raw: DataFrame) -> DataFrame:
+    """The places of sale. A key that begins with RR is a real one and stays so."""
     return raw.select(schemas.REGION.names).withColumnRenamed("region_code", "id")

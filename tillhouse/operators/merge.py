@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import within_span_of, without_keys_of
+from tillhouse.operators.joins import join_on_groups, within_span_of, without_keys_of
 
 
 class ColumnTypeError(TypeError):
@@ -45,6 +45,16 @@ def upsert(
     return stack_drifting(without_keys_of(stored, delta, key), delta)
 
 
+def unseen(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``delta`` whose key is not stored yet.
+
+    An anti join alone would shuffle all stored keys. Picking out the delivered ones first lets
+    Spark broadcast a small delivery instead.
+    """
+    delivered_before = join_on_groups(stored, delta.select(*key), key, "left_semi")
+    return without_keys_of(delta, delivered_before, key)
+
+
 def merge_outcomes(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key of ``delta``, whether an upsert has it inserted, updated or unchanged."""
     nearby = stored.where(within_span_of(delta, key[0]))

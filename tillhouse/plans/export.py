@@ -42,6 +42,16 @@ class Export:
         record = {"folder": edition, "format": file_format, "schemas": schemas}
         self._editions.write(number, record)
 
+    def publish(self, database: str) -> None:
+        """Point one view per mart in the catalog at the current edition, for tools that use SQL."""
+        current = self._current()
+        if current["format"] not in SELF_DESCRIBING_FORMATS:
+            raise ValueError(f"a view needs an export in one of {SELF_DESCRIBING_FORMATS}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for name, path in self._folders(current).items():
+            view, files = f"{_quoted(database)}.{name}", f"{current['format']}.{_quoted(path)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
+
     def folders(self) -> dict[str, str]:
         """Where the reporting tool finds each mart now."""
         return self._folders(self._current())
@@ -67,3 +77,7 @@ class Export:
 
     def _folders(self, edition: dict) -> dict[str, str]:
         return {name: (self._target / edition["folder"] / name).path for name in edition["schemas"]}
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

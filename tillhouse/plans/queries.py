@@ -1,4 +1,7 @@
-"""The jobs, run from a folder of Parquet extracts into a scratch warehouse, with their results."""
+"""The jobs, run on a folder of Parquet extracts, each with a result read from what it has stored.
+
+They write to a scratch warehouse, unless they are given a ``target_dir``.
+"""
 
 from datetime import date
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import revenue_total
 from tillhouse.models.live import live_models
-from tillhouse.models.warehouse import scratch_warehouse
+from tillhouse.models.warehouse import Warehouse, scratch_warehouse
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import merge_outcomes
 from tillhouse.plans import build
@@ -21,7 +24,7 @@ from tillhouse.plans.refresh import DailyRefresh, control_totals, gate_report
 from tillhouse.sources.feed import batches, latest_lines
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.schemas import LINE_KEY, NEXT_SNAPSHOT_DAY, SNAPSHOT_DAY
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_folder
 
 # The later extract of the customer table, which stands in for the first on a second load.
 LATER_EXTRACTS = {"ecom_customer": "ecom_customer_next"}
@@ -30,9 +33,9 @@ LATER_EXTRACTS = {"ecom_customer": "ecom_customer_next"}
 REVENUE_COLUMNS = {"fct_sales": "net_sales", "fct_customer_summary": "total_net_sales"}
 
 
-def full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the four sources, load them again with the later customers, and reconcile the result."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = _target(spark, target_dir)
     load_tables(FileSource(spark, source_dir), warehouse)
     later = FileSource(spark, source_dir, file_names=LATER_EXTRACTS)
     load_tables(later, warehouse)
@@ -40,7 +43,7 @@ def full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw lines after a cursor load of the snapshot and of each batch, with who took each."""
+    """The raw lines after a cursor load of the snapshot and each batch, with the batch of each."""
     source, warehouse = FileSource(spark, source_dir), scratch_warehouse(spark)
     offers = {None: source["ecom_sales"], **batches(source["ecom_sales_feed"])}
     for batch_no, lines in offers.items():
@@ -67,24 +70,28 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history
 
 
-def build_models(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
-    """Build all twelve models with the extracts as the raw layer, and list them."""
+def build_models(
+    spark: SparkSession, source_dir: str, model: str | None = None, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Build all twelve models, or one and its inputs, from the extracts, and list their sizes."""
     warehouse = scratch_warehouse(spark, as_of, raw=FileSource(spark, source_dir))
-    return build.inventory(warehouse, build.build_models(warehouse))
+    return build.inventory(warehouse, build.build_models(warehouse, [model] if model else None))
 
 
-def daily_refresh(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Run the daily job, and read control totals from the marts it has published."""
-    warehouse = scratch_warehouse(spark, as_of)
+    warehouse = _target(spark, target_dir, as_of)
     DailyRefresh(FileSource(spark, source_dir), warehouse).run()
     return control_totals(warehouse)
 
 
 def daily_refresh_gated(
-    spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Run the daily job behind its quality gate, and say what became of each model."""
-    warehouse = scratch_warehouse(spark, as_of)
+    warehouse = _target(spark, target_dir, as_of)
     outcome = DailyRefresh(FileSource(spark, source_dir), warehouse, tests="gate").run()
     return gate_report(warehouse, outcome)
 
@@ -119,9 +126,11 @@ def customer_summary_incremental(spark: SparkSession, source_dir: str) -> DataFr
     return warehouse["fct_customer_summary"]
 
 
-def mart_export(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def mart_export(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Export the six marts, and measure each by reading the export back."""
-    export = Export(spark, scratch_warehouse(spark).root.path)
+    export = Export(spark, target_dir or scratch_folder(spark, "export").path)
     export.replace(live_models(spark, source_dir, as_of))
     return union_all(
         rows.agg(
@@ -141,3 +150,7 @@ def dashboard_refresh(
     warehouse = scratch_warehouse(spark, as_of, raw=FileSource(spark, source_dir))
     build.build_models(warehouse)
     return refresh_dashboards(warehouse)
+
+
+def _target(spark: SparkSession, target_dir: str | None, as_of: date = SNAPSHOT_DAY) -> Warehouse:
+    return Warehouse(spark, target_dir, as_of) if target_dir else scratch_warehouse(spark, as_of)

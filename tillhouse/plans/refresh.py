@@ -15,7 +15,7 @@ from tillhouse.operators.frames import constant_frame, row_counts
 from tillhouse.operators.joins import attach
 from tillhouse.plans.cursor import CursorLoad
 from tillhouse.plans.load import load_tables
-from tillhouse.plans.steps import PASSED, SKIPPED, Journal, Step, run_steps
+from tillhouse.plans.steps import FAILED, PASSED, SKIPPED, Journal, Step, run_steps
 from tillhouse.quality.checks import (
     Check,
     CheckResult,
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 LOAD_STEP = "extract_load"
 TEST_MODES = ("record", "gate", "skip")
+# The status of every model in a run without the gate, whatever its tests found.
+BUILT = "built"
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class Outcome:
 
     @property
     def passed(self) -> bool:
-        return all(status == PASSED for status in self.statuses.values())
+        """Whether the gate let every model through, as it always does when it is off."""
+        return all(status in (PASSED, BUILT) for status in self.statuses.values())
 
 
 class DailyRefresh:
@@ -87,8 +90,18 @@ class DailyRefresh:
         if results:
             table = self.warehouse.table("test_results", "quality")
             table.replace(results_frame(self.warehouse.spark, results), {"run_id": self.run_id})
-        by_model = {m: statuses.get(f"test_{m}", statuses[m]) for m in self.warehouse.models}
-        return Outcome(self.run_id, by_model, results)
+        by_model = dict.fromkeys(self.warehouse.models, BUILT)
+        if self.tests == "gate":
+            by_model = {model: statuses.get(f"test_{model}", statuses[model]) for model in by_model}
+        outcome = Outcome(self.run_id, by_model, results)
+        log.info(
+            "run %s %s; %d of %d tests found failures",
+            self.run_id,
+            PASSED if outcome.passed else FAILED,
+            sum(not result.passed for result in results),
+            len(results),
+        )
+        return outcome
 
     def _ungated_steps(self) -> list[Step]:
         models = self.warehouse.models
@@ -132,7 +145,8 @@ class DailyRefresh:
             saved = self.journal.once(name, run_checks, self.warehouse, checks)
             results = [CheckResult(*result) for result in saved]
             self._results.extend(results)
-            return all(result.passed for result in results)
+            is_gate = subject in self.warehouse.models
+            return not is_gate or all(result.passed for result in results)
 
         return Step(name, run, needs)
 

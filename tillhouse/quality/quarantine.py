@@ -12,7 +12,7 @@ from tillhouse.models.warehouse import Warehouse
 from tillhouse.quality import rules
 from tillhouse.quality.checks import flag_orphans
 from tillhouse.quality.findings import required_source_columns
-from tillhouse.sources.schemas import LINE_KEY, Tables
+from tillhouse.sources.schemas import LINE_KEY, RAW_TABLES, Tables
 from tillhouse.storage.table import Table
 
 
@@ -54,3 +54,10 @@ def quarantine_lines(warehouse: Warehouse) -> tuple[Table, Table]:
     rejected.replace(with_reasons(lines, warehouse, warehouse.as_of).where(F.isnotnull("reasons")))
     accepted.replace(lines.join(rejected.read(), list(LINE_KEY), "left_anti"))
     return accepted, rejected
+
+
+def without_rejected_lines(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse, whose models are built from the lines that the last split accepted."""
+    raw = {name: warehouse[name] for name in RAW_TABLES}
+    raw["ecom_sales"] = warehouse.table("accepted_lines", "quality").read()
+    return Warehouse(warehouse.spark, warehouse.root.path, warehouse.as_of, raw, warehouse.models)

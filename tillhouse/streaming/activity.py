@@ -7,7 +7,8 @@ from tillhouse.functions.measures import amount_total, net_sales, or_zero, reven
 from tillhouse.models.marts import is_returning_customer
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import constant_frame, union_all
-from tillhouse.operators.joins import within_span_of, without_keys_of
+from tillhouse.operators.joins import within_span_of
+from tillhouse.operators.merge import unseen
 from tillhouse.sources.schemas import SALES
 from tillhouse.streaming.inbox import Inbox
 
@@ -26,6 +27,7 @@ def follow_activity(warehouse: Warehouse, inbox: Inbox) -> None:
 
 
 def customer_activity(warehouse: Warehouse) -> DataFrame:
+    """The summary as of the last delivery, one row per customer."""
     return warehouse.table("customer_activity", "live").read()
 
 
@@ -44,8 +46,8 @@ def add_delivery(warehouse: Warehouse, lines: DataFrame, number: int) -> None:
 
     delivered = lines.where(F.isnotnull("order_id")).select(*ORDER_KEY).distinct()
     if orders.exists():
-        seen = orders.read().where(within_span_of(lines, "order_id"))
-        delivered = without_keys_of(delivered, seen, ORDER_KEY)
+        nearby = orders.read().where(within_span_of(lines, "order_id"))
+        delivered = unseen(nearby, delivered, ORDER_KEY)
     orders.append(delivered)
     # Counting from the version the summary reflects also catches orders of a stopped attempt.
     latest = orders.version()

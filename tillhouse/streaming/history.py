@@ -24,18 +24,20 @@ def follow_history(warehouse: Warehouse, inbox: Inbox) -> None:
         history.replace(enriched_versions(constant_frame(spark, [], SALES_FEED), warehouse))
 
     def apply(delivery: DataFrame, _number: int) -> None:
-        known = history.read().where(within_span_of(delivery, "batch_no"))
-        unseen = delivery.distinct().join(known, VERSION_KEY, "left_anti")
-        history.append(enriched_versions(unseen, warehouse))
+        nearby = history.read().where(within_span_of(delivery, "batch_no"))
+        versions = enriched_versions(delivery.distinct(), warehouse)
+        history.append(versions.join(nearby, VERSION_KEY, "left_anti"))
 
     inbox.drain(inbox.stream(spark, SALES_FEED), apply, warehouse.state("follow_history"))
 
 
 def line_history(warehouse: Warehouse) -> DataFrame:
+    """The history as of the last delivery, one row per version of a line."""
     return warehouse.table("line_history", "live").read()
 
 
 def enriched_versions(versions: DataFrame, staged: Tables) -> DataFrame:
+    """Delivered rows with repaired ids, their category and market, and what they earn."""
     lookups = {
         "product_id": staged["stg_product"].select("id", "category"),
         "region_id": staged["stg_region"].select("id", "market"),

@@ -32,6 +32,7 @@ def follow_rules(warehouse: Warehouse, inbox: Inbox) -> None:
 
 
 def rule_counts(warehouse: Warehouse) -> DataFrame:
+    """The counts as of the last delivery, one row per day of extraction."""
     return warehouse.table("rule_counts", "live").read()
 
 

@@ -19,6 +19,7 @@ def follow_revenue(warehouse: Warehouse, inbox: Inbox) -> None:
 
 
 def monthly_revenue(warehouse: Warehouse) -> DataFrame:
+    """The totals as of the last delivery, one row per month and segment that has lines."""
     totals = warehouse.table("monthly_revenue", "live").read()
     return totals.select(*GROUP, "line_count", "net_sales", "profit")
 
