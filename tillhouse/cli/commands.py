@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import queries as model_queries
 from tillhouse.models.catalog import define_models
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.frames import row_counts
 from tillhouse.plans import drills
 from tillhouse.plans import queries as job_queries
 from tillhouse.plans.build import build_models, inventory
@@ -98,9 +97,8 @@ def test(spark: SparkSession, args: Namespace) -> bool:
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split the raw order lines into accepted ones and rejected ones with reasons."""
-    tables = quarantine_lines(_warehouse(spark, args))
-    for path, lines in row_counts({table.folder.path: table.read() for table in tables}).items():
-        print(f"{lines} lines in {path}")
+    for table in quarantine_lines(_warehouse(spark, args)):
+        print(f"{table.read().count()} lines in {table.folder.path}")
 
 
 def history(spark: SparkSession, args: Namespace) -> None:

@@ -1,6 +1,7 @@
 """The models as plans over the source tables, for questions asked without a built warehouse."""
 
 from datetime import date
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +21,17 @@ class LiveModels:
         self._source = source
         self._models = define_models(as_of)
         self._plans: dict[str, DataFrame] = {}
+        self._planning = RLock()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._plans:
-            model = self._models.get(name)
-            plan = model.build(*map(self._input, model.inputs)) if model else self._source[name]
-            self._plans[name] = plan
-        return self._plans[name]
+        with self._planning:
+            if name not in self._plans:
+                self._plans[name] = self._plan(name)
+            return self._plans[name]
+
+    def _plan(self, name: str) -> DataFrame:
+        model = self._models.get(name)
+        return model.build(*map(self._input, model.inputs)) if model else self._source[name]
 
     def _input(self, name: str) -> DataFrame:
         # Nothing downstream uses the product and region attributes of the enriched lines. Their

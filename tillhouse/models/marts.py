@@ -46,6 +46,7 @@ def fct_sales(lines: DataFrame) -> DataFrame:
 
 
 def is_returning_customer() -> Column:
+    """A second order makes a returning customer; a second line of the same order does not."""
     return (F.col("total_orders") > 1).alias("is_returning_customer")
 
 

@@ -86,5 +86,5 @@ def _built(
 def _stored_from_lines(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
     """Store a model that needs only the order lines, without writing the enriched lines first."""
     warehouse = scratch_warehouse(spark)
-    warehouse.table(name).replace(live_models(spark, source_dir)[name])
+    warehouse.store(name, live_models(spark, source_dir)[name])
     return warehouse

@@ -1,6 +1,6 @@
 """The warehouse: raw tables, models and job state, each layer in its own folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from datetime import date
 from functools import partial
@@ -63,15 +63,23 @@ class Warehouse:
     def build(self, name: str) -> None:
         """Build one model from its inputs as they stand, replacing its view or table."""
         model = self.models[name]
-        rows = self._plan(model)
         if model.stored_as == "view":
-            rows.createOrReplaceTempView(name)
-            return
+            self._plan(model).createOrReplaceTempView(name)
+        else:
+            self.store(name, self._plan(model))
+
+    def store(self, name: str, rows: DataFrame) -> None:
+        """Replace a model's table by ``rows``, sorted and verified as the model declares."""
+        model = self.models[name]
         if model.sorted_by:
             rows = rows.sortWithinPartitions(*model.sorted_by)
         verify = partial(self._require_same_rows, model) if model.same_rows_as else None
         self.table(name).replace(rows, verify=verify)
 
+    def sizes(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows in each of the named raw tables and models."""
+        return row_counts(self.spark, {name: self[name] for name in names})
+
     def register_views(self) -> None:
         """Let this session's SQL refer by name to each table and model that is there."""
         readers = {name: table.read for name, table in self._stored_tables().items()}
@@ -93,7 +101,8 @@ class Warehouse:
         return model.build(*(self[name] for name in model.inputs))
 
     def _require_same_rows(self, model: Model, written: DataFrame) -> None:
-        counts = row_counts({model.name: written, model.same_rows_as: self[model.same_rows_as]})
+        both = {model.name: written, model.same_rows_as: self[model.same_rows_as]}
+        counts = row_counts(self.spark, both)
         if len(set(counts.values())) > 1:
             raise RowCountError(f"row counts differ, perhaps through a repeated key: {counts}")
 

@@ -11,6 +11,8 @@ CHECKSUM_BUCKETS = 4096
 
 
 class Comparison(NamedTuple):
+    """A changed row counts as two differing ones, one on each side."""
+
     left_rows: int
     right_rows: int
     differing_rows: int

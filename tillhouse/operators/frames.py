@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.session import concurrently
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
@@ -32,14 +34,9 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The size of each frame, from a single job over all of them."""
-    if not frames:
-        return {}
-    names = list(frames)
-    tags = union_all(frames[name].select(F.lit(i).alias("tag")) for i, name in enumerate(names))
-    counted = dict(tags.groupBy("tag").count().collect())
-    return {name: counted.get(i, 0) for i, name in enumerate(names)}
+def row_counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The size of each frame, all counted side by side."""
+    return dict(concurrently(spark, lambda name: (name, frames[name].count()), frames))
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

@@ -56,6 +56,19 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return audit.withColumn("is_safe", (F.col("null_key_rows") == 0) & (F.col("rows_lost") == 0))
 
 
+def has_repeated_integers(rows: DataFrame, column: str) -> bool:
+    """Whether any non-null value of an integer column is on several rows. The answer is exact.
+
+    The values travel as bitmaps of 64 neighbours, which shrinks the shuffle of dense ids many times
+    over. A bitmap with fewer bits than rows has a repeated value.
+    """
+    place = F.col(column).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    has_repeat = F.count(column) > F.bit_count(F.bit_or(bit))
+    blocks = rows.groupBy(F.shiftright(column, 6)).agg(has_repeat.alias("has_repeat"))
+    return blocks.where("has_repeat").count() > 0
+
+
 def frequent_values(rows: DataFrame, share: float) -> DataFrame:
     """For each text column of ``rows``, the non-null values on at least ``share`` of the rows.
 

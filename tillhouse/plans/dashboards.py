@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models.catalog import MARTS
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.frames import constant_frame, row_counts
+from tillhouse.operators.frames import constant_frame
 from tillhouse.reports import customers, overview, products
 from tillhouse.session import concurrently
 
@@ -47,13 +47,12 @@ def refresh_dashboards(warehouse: Warehouse) -> DataFrame:
     marts = {name: warehouse.table(name).read(version) for name, version in versions.items()}
     notes = {name: version.number for name, version in versions.items()}
 
-    def store(name: str) -> DataFrame:
+    def store(name: str) -> tuple[str, int]:
         table = warehouse.table(name, "reports")
         table.replace(REPORTS[name](marts), notes)
-        return table.read()
+        return name, table.read().count()
 
-    stored = concurrently(warehouse.spark, store, REPORTS)
-    sizes = row_counts(dict(zip(REPORTS, stored, strict=True)))
+    sizes = dict(concurrently(warehouse.spark, store, REPORTS))
     rows = [
         (page, report.__name__, sizes[report.__name__])
         for page, shown in PAGES.items()

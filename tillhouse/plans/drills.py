@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.warehouse import Warehouse, scratch_warehouse
-from tillhouse.operators.frames import constant_frame, row_counts
+from tillhouse.operators.frames import constant_frame
 from tillhouse.plans.cursor import CursorLoad
 from tillhouse.plans.refresh import LOAD_STEP, DailyRefresh
 from tillhouse.plans.steps import StepError
@@ -58,7 +58,7 @@ def daily_refresh_resume(
     resumed = DailyRefresh(source, sound, tests="skip", run_id="drill")
     resumed.run()
     starts = resumed.journal.finished()
-    counts = row_counts({name: sound[name] for name in (*RAW_TABLES, *starts.keys() - {LOAD_STEP})})
+    counts = sound.sizes({*RAW_TABLES, *starts} - {LOAD_STEP})
     counts[LOAD_STEP] = sum(counts[name] for name in RAW_TABLES)
     rows = [(step, start, counts[step]) for step, start in starts.items()]
     return constant_frame(spark, rows, "step string, finished_in_start int, row_count bigint")

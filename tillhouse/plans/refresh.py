@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import revenue_and_profit
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.frames import constant_frame, row_counts
+from tillhouse.operators.frames import constant_frame
 from tillhouse.operators.joins import attach
 from tillhouse.plans.cursor import CursorLoad
 from tillhouse.plans.load import load_tables
@@ -154,7 +154,7 @@ class DailyRefresh:
 def gate_report(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
     """Each model's status in a refresh, with its failed tests and size if it was rebuilt."""
     rebuilt = [name for name, status in outcome.statuses.items() if status != SKIPPED]
-    counts = row_counts({name: warehouse[name] for name in rebuilt})
+    counts = warehouse.sizes(rebuilt)
     failed = {
         name: sum(result.model == name and not result.passed for result in outcome.results)
         for name in rebuilt

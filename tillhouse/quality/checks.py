@@ -1,18 +1,22 @@
-"""Kinds of data test, and a way to run any number of them in a few passes over the data."""
+"""Kinds of data test, and a way to run any number of them in few passes over the data.
+
+Each kind can give its ``violations``, the rows to look at. Counting them takes cheaper ways.
+"""
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillhouse.operators.frames import constant_frame, union_all
+from tillhouse.operators.frames import constant_frame
 from tillhouse.operators.joins import attach
+from tillhouse.operators.profile import has_repeated_integers
+from tillhouse.session import concurrently
 from tillhouse.sources.schemas import Tables
 
 
@@ -41,6 +45,13 @@ class UniqueCheck:
         values = tables[self.model].where(F.isnotnull(self.column)).groupBy(self.column)
         return values.agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
 
+    def failures(self, tables: Tables) -> int:
+        rows = tables[self.model]
+        is_integer = isinstance(rows.schema[self.column].dataType, IntegralType)
+        if is_integer and not has_repeated_integers(rows, self.column):
+            return 0
+        return self.violations(tables).count()
+
 
 @dataclass(frozen=True)
 class RelationshipCheck:
@@ -56,11 +67,19 @@ class RelationshipCheck:
         flagged, orphaned = flag_orphans(rows, {self.column: tables[self.parent]})
         return flagged.where(orphaned[self.column]).select(rows.columns)
 
+    def failures(self, tables: Tables) -> int:
+        """Each distinct key is looked up only once."""
+        keys = tables[self.model].select(F.col(self.column).alias("id")).dropna()
+        unknown = keys.groupBy("id").count().join(tables[self.parent], "id", "left_anti")
+        return unknown.agg(F.sum("count")).first()[0] or 0
+
 
 Check = RowCheck | UniqueCheck | RelationshipCheck
 
 
 class CheckResult(NamedTuple):
+    """A check has passed if it found no failures."""
+
     model: str
     test: str
     column_name: str
@@ -81,85 +100,28 @@ def flag_orphans(
     return attach(rows, lookups), orphaned
 
 
-def one_row_per_finding(rows: DataFrame, findings: Mapping, label: str) -> DataFrame:
-    """Repeat each row for every condition in ``findings`` that it meets, naming it in ``label``."""
-    labels = F.array([F.when(found, name) for name, found in findings.items()])
-    affected = rows.where(reduce(or_, findings.values()))
-    return affected.withColumn(label, F.explode(labels)).where(F.isnotnull(label))
-
-
 def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     """Count the failures of every check, whether or not others fail.
 
-    All row checks of a table share one scan without a shuffle. The uniqueness checks share one
-    shuffle per key type, and the relationship checks look up each distinct key only once.
+    All row checks of a table share one scan without a shuffle. The checks of keys run beside them.
     """
     if not checks:
         return []
-    by_kind = defaultdict(dict)
-    for number, check in enumerate(checks):
-        by_kind[type(check)][number] = check
-    # Each table is opened once, so that all its checks see the same version of it.
-    names = {c.model for c in checks} | {c.parent for c in by_kind[RelationshipCheck].values()}
-    opened = {name: tables[name] for name in names}
-
-    failures = [
-        *_broken_rows(opened, by_kind[RowCheck]),
-        *_signs_of_repeats(opened, by_kind[UniqueCheck]),
-        *_orphaned_keys(opened, by_kind[RelationshipCheck]),
-    ]
-    counts = dict(union_all(failures).groupBy("check").agg(F.sum("failures")).collect())
-    for number in counts.keys() & by_kind[UniqueCheck]:
-        counts[number] = checks[number].violations(opened).count()
-    return [
-        CheckResult(check.model, check.test, check.column, counts.get(i, 0), i not in counts)
-        for i, check in enumerate(checks)
-    ]
+    passes = defaultdict(list)
+    for check in dict.fromkeys(checks):
+        passes[check.model if isinstance(check, RowCheck) else check].append(check)
+
+    def count(together: list[Check]) -> Sequence[int]:
+        first = together[0]
+        if isinstance(first, RowCheck):
+            return tables[first.model].agg(*(F.count_if(c.broken) for c in together)).first()
+        return [first.failures(tables)]
+
+    counts = concurrently(tables[checks[0].model].sparkSession, count, passes.values())
+    failures = dict(zip(chain(*passes.values()), chain(*counts), strict=True))
+    return [CheckResult(c.model, c.test, c.column, failures[c], failures[c] == 0) for c in checks]
 
 
 def results_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
     schema = "model string, test string, column_name string, failures bigint, passed boolean"
     return constant_frame(spark, results, schema)
-
-
-def _broken_rows(tables: Tables, checks: dict[int, RowCheck]) -> Iterator[DataFrame]:
-    by_model = defaultdict(dict)
-    for number, check in checks.items():
-        by_model[check.model][number] = check.broken
-    for model, conditions in by_model.items():
-        found = one_row_per_finding(tables[model], conditions, "check")
-        yield found.select("check", F.lit(1).alias("failures"))
-
-
-def _signs_of_repeats(tables: Tables, checks: dict[int, UniqueCheck]) -> Iterator[DataFrame]:
-    """At least one row for each check that fails, and none for the others.
-
-    Integer keys travel as bitmaps of 64 neighbouring values, which shrinks the shuffle of line ids
-    many times over. A bitmap with fewer bits than rows has a repeated value.
-    """
-    by_type = defaultdict(list)
-    for number, check in checks.items():
-        values = _values(tables[check.model], check.column, number)
-        by_type[values.schema["value"].dataType].append(values)
-    for data_type, same_type in by_type.items():
-        group, distinct = F.col("value"), F.lit(1)
-        if isinstance(data_type, IntegralType):
-            place = F.col("value").bitwiseAND(63).cast("int")
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-            group, distinct = F.shiftright("value", 6), F.bit_count(F.bit_or(bit))
-        surplus = (F.count("*") - distinct).alias("failures")
-        groups = union_all(same_type).groupBy("check", group).agg(surplus)
-        yield groups.where(F.col("failures") > 0).select("check", "failures")
-
-
-def _orphaned_keys(tables: Tables, checks: dict[int, RelationshipCheck]) -> Iterator[DataFrame]:
-    for number, check in checks.items():
-        used = _values(tables[check.model], check.column, number).groupBy("check", "value")
-        known = tables[check.parent].select(F.col("id").alias("value"))
-        counts = used.agg(F.count("*").alias("failures"))
-        yield counts.join(known, "value", "left_anti").drop("value")
-
-
-def _values(rows: DataFrame, column: str, check_number: int) -> DataFrame:
-    filled = rows.where(F.isnotnull(column))
-    return filled.select(F.lit(check_number).alias("check"), F.col(column).alias("value"))

@@ -1,10 +1,13 @@
 """The rows behind failed tests, laid out for whoever has to correct them at the source."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.quality.checks import flag_orphans, one_row_per_finding
+from tillhouse.quality.checks import flag_orphans
 from tillhouse.quality.suite import FOREIGN_KEYS, REQUIRED_COLUMNS
 from tillhouse.sources.schemas import PRIMARY_KEYS, Tables
 
@@ -23,7 +26,7 @@ def missing_values(sources: Tables) -> DataFrame:
 
     def of_table(table: str, key: str) -> DataFrame:
         nulls = {column: F.isnull(column) for column in required_source_columns(table)}
-        return one_row_per_finding(sources[table], nulls, "column_name").select(
+        return _per_faulty_column(sources[table], nulls).select(
             F.lit(table).alias("table_name"),
             "column_name",
             F.col(key).cast("string").alias("row_key"),
@@ -37,5 +40,12 @@ def orphan_lines(marts: Tables) -> DataFrame:
     parents = {key: marts[dimension] for key, dimension in FOREIGN_KEYS.items()}
     flagged, orphaned = flag_orphans(marts["fct_sales"], parents)
     missing_id = F.coalesce(*(F.when(F.col("column_name") == key, F.col(key)) for key in parents))
-    found = one_row_per_finding(flagged, orphaned, "column_name")
+    found = _per_faulty_column(flagged, orphaned)
     return found.select("row_id", "column_name", missing_id.alias("missing_id"))
+
+
+def _per_faulty_column(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
+    """Repeat each row for every column whose fault it has, naming that in ``column_name``."""
+    names = F.array([F.when(fault, name) for name, fault in faults.items()])
+    faulty = rows.where(reduce(or_, faults.values()))
+    return faulty.withColumn("column_name", F.explode(names)).where(F.isnotnull("column_name"))

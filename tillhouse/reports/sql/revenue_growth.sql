@@ -5,7 +5,7 @@ WITH monthly AS (
     GROUP BY ALL
 ),
 empty_months AS (
-    SELECT market, unnest((SELECT list(date_day) FROM {dim_date} WHERE day(date_day) = 1)), 0
+    SELECT market, unnest((SELECT list(DISTINCT make_date(year, month, 1)) FROM {dim_date})), 0
     FROM (SELECT DISTINCT market FROM monthly)
 )
 SELECT market, month_start, sum(total)::DECIMAL(34, 4) AS net_sales,

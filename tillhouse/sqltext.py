@@ -17,4 +17,5 @@ def statement(name: str) -> str:
 
 
 def expand(sql: str) -> str:
+    """``sql`` with each ``{name}`` replaced by that statement as a subquery."""
     return re.sub(r"\{(\w+)\}", lambda mention: f"({statement(mention[1])})", sql)
