@@ -13,7 +13,8 @@ from tillhouse.sources.schemas import SCHEMAS
 
 
 def run_sql(sql: str, source_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
+    """The answer is worked out in memory, as DuckDB would spill into the current folder."""
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         for name in SCHEMAS:
             path = Path(source_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path

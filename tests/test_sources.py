@@ -1,11 +1,13 @@
 import uuid
+from datetime import date
 
 import pytest
 
 from tests.compare import assert_same_rows, by_key, plan_of
 from tests.samples import awkward_tables, customer, delivered, frame, line, product, sales
 from tillhouse.models.warehouse import RowCountError
-from tillhouse.plans.load import load_table
+from tillhouse.plans.cursor import CursorLoad
+from tillhouse.plans.load import load_table, load_tables
 from tillhouse.sources.database import DatabaseSource
 from tillhouse.sources.feed import batches, current_lines
 from tillhouse.sources.files import FORMAT_OPTIONS, FileSource
@@ -27,6 +29,11 @@ def database(spark):
     return make
 
 
+def rows_per_reader(rows) -> list[int]:
+    shares = rows.selectExpr("spark_partition_id() AS reader").groupBy("reader").count()
+    return list(by_key(shares, "reader", "count").values())
+
+
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_every_format_keeps_nulls_spaces_quotes_and_cents(spark, tmp_path, file_format):
     tables = awkward_tables(seed=2, lines=60)
@@ -53,8 +60,19 @@ def test_readers_share_a_table_evenly_whatever_gaps_its_keys_have(spark, databas
     read = DatabaseSource(spark, url, "shop", max_readers=4, min_rows_per_reader=1)["ecom_sales"]
     assert read.dtypes == lines.dtypes
     assert_same_rows(read, lines)
-    shares = read.selectExpr("spark_partition_id() AS reader").groupBy("reader").count()
-    assert list(by_key(shares, "reader", "count").values()) == [10] * 4
+    assert rows_per_reader(read) == [10] * 4
+
+
+def test_readers_share_just_the_recent_lines_in_an_incremental_load(spark, database, warehouse):
+    lines = sales(spark, *(line(i, order_date=date(2000 + i, 1, 1)) for i in range(26)))
+    url = database("shop.ecom_sales", lines)
+    source = DatabaseSource(spark, url, "shop", max_readers=4, min_rows_per_reader=1)
+    cursor = CursorLoad(warehouse)
+    assert rows_per_reader(source.lines_since(cursor.first_day())) == [2] * 4
+    for _ in range(2):
+        load_tables(source, warehouse, ["ecom_sales"], cursor)
+    assert by_key(cursor.history(), "run_no", "taken_rows") == {0: 8, 1: 1}
+    assert_same_rows(warehouse["ecom_sales"], lines.where("year(order_date) >= 2018"))
 
 
 def test_a_table_may_have_another_name_and_a_text_key(spark, database):
