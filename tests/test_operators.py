@@ -12,6 +12,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.diff import compare_tables, keyed_changes
 from tillhouse.operators.frames import constant_frame
 from tillhouse.operators.joins import attach, salts_of_hot_keys
+from tillhouse.operators.merge import upsert, with_outcomes
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.profile import frequent_values
 from tillhouse.operators.ranking import running_totals, top_per_group
@@ -154,3 +155,12 @@ def test_keyed_changes_name_the_columns_in_table_order(spark):
         keyed_changes(old, new, "id"),
         [(2, "changed", "x,y"), (3, "removed", None), (4, "added", None)],
     )
+
+
+def test_a_merge_tells_what_became_of_each_row(spark):
+    schema = "id int, x string"
+    stored = constant_frame(spark, [(1, "a"), (2, None), (3, "a"), (None, "a")], schema)
+    delta = constant_frame(spark, [(2, None), (4, None), (None, "A")], schema)
+    labelled = with_outcomes(upsert(stored, delta, ["id"]), stored, delta, ["id"])
+    outcomes = by_key(labelled, "id", "outcome")
+    assert outcomes == {1: "kept", 2: "unchanged", 3: "kept", 4: "inserted", None: "updated"}

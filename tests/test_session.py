@@ -1,6 +1,6 @@
 import pytest
 
-from tillhouse.session import concurrently, with_settings
+from tillhouse.session import concurrently, start_session, with_settings
 
 
 def test_a_derived_session_keeps_later_settings_and_leaves_its_origin_alone(spark, set_conf):
@@ -12,6 +12,12 @@ def test_a_derived_session_keeps_later_settings_and_leaves_its_origin_alone(spar
     assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
 
 
+def test_a_session_that_was_reopened_with_a_cluster_setting_can_be_derived_from(spark):
+    reopened = start_session(settings={"spark.executor.memory": "2g"})
+    derived = with_settings(reopened, {"spark.sql.shuffle.partitions": "2"})
+    assert derived.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_concurrent_jobs_keep_their_order_and_pass_on_errors(spark):
     assert concurrently(spark, lambda size: spark.range(size).count(), [30, 1, 2]) == [30, 1, 2]
     with pytest.raises(ZeroDivisionError):

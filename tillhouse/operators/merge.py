@@ -55,14 +55,23 @@ def unseen(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame
     return without_keys_of(delta, delivered_before, key)
 
 
-def merge_outcomes(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key of ``delta``, whether an upsert has it inserted, updated or unchanged."""
-    nearby = stored.where(within_span_of(delta, key[0]))
-    old = nearby.select(*key, F.struct(delta.columns).alias("old"))
-    new = delta.select(*key, F.struct(delta.columns).alias("new"))
+def with_outcomes(
+    merged: DataFrame, before: DataFrame, delta: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """The rows after an upsert, each with its ``outcome``: inserted, updated, unchanged or kept.
+
+    Rows outside the span of the delivered keys are all kept, and pass through without a shuffle.
+    """
+    nearby = within_span_of(delta, key[0]) | F.isnull(key[0])
+    whole_row = F.struct(delta.columns)
+    old = before.where(nearby).select(*key, whole_row.alias("old"))
+    new = delta.select(*key, whole_row.alias("new"))
     outcome = (
         F.when(F.isnull("old"), "inserted")
         .when(F.col("old") == F.col("new"), "unchanged")
         .otherwise("updated")
     )
-    return new.join(old, list(key), "left").select(*key, outcome.alias("outcome"))
+    outcomes = join_on_groups(new, old, key).select(*key, outcome.alias("outcome"))
+    labelled = join_on_groups(merged.where(nearby), outcomes, key)
+    elsewhere = merged.where(~nearby)
+    return labelled.unionByName(elsewhere, allowMissingColumns=True).fillna({"outcome": "kept"})

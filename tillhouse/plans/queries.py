@@ -12,7 +12,7 @@ from tillhouse.functions.measures import revenue_total
 from tillhouse.models.live import live_models
 from tillhouse.models.warehouse import Warehouse, scratch_warehouse
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import merge_outcomes
+from tillhouse.operators.merge import with_outcomes
 from tillhouse.plans import build
 from tillhouse.plans.cursor import CursorLoad
 from tillhouse.plans.dashboards import refresh_dashboards
@@ -57,8 +57,7 @@ def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     table.upsert(source["ecom_sales"], LINE_KEY)
     before, delta = table.read(), materialize(latest_lines(source["ecom_sales_feed"]), "delta")
     table.upsert(delta, LINE_KEY)
-    outcomes = merge_outcomes(before, delta, LINE_KEY)
-    return table.read().join(outcomes, list(LINE_KEY), "left").fillna({"outcome": "kept"})
+    return with_outcomes(table.read(), before, delta, LINE_KEY)
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:

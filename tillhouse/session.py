@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -36,8 +38,11 @@ def start_session(
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, so that other jobs are not affected."""
     session = spark.newSession()
-    set_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**set_since_start, **settings}.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A reopened session also lists cluster settings, which had no effect and cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
