@@ -69,6 +69,8 @@ def test_the_feed_can_be_followed_after_an_incremental_load(run, source_of, ware
     deliver(tmp_path / "inbox", "ecom_sales_feed", delivered(1, 1, quantity=3))
     assert run("follow", "lines", "--inbox", tmp_path / "inbox") == 0
     assert by_key(warehouse["ecom_sales"], "row_id", "quantity") == {1: 3}
+    assert run("update") == 0
+    assert by_key(warehouse["fct_sales"], "row_id", "quantity") == {1: 3}
 
 
 def test_a_query_needs_no_warehouse(spark, source_of, capsys):

@@ -1,7 +1,11 @@
+import pytest
+
 from tests.compare import assert_same_rows, by_key
 from tests.samples import line, sales
 from tillhouse.models.live import LiveModels
-from tillhouse.plans.incremental import update_customer_fact, update_sales_fact
+from tillhouse.models.warehouse import RowCountError
+from tillhouse.plans.incremental import update_customer_fact, update_facts, update_sales_fact
+from tillhouse.sources.schemas import LINE_KEY
 
 FACTS = ("fct_sales", "fct_customer_summary")
 
@@ -39,6 +43,20 @@ def test_the_customer_fact_catches_up_with_several_batches_at_once(spark, wareho
     assert_equal_to_a_rebuild(spark, warehouse, BATCHES)
 
 
+def test_the_facts_follow_the_raw_lines_until_a_full_load_removes_some(spark, warehouse):
+    raw = warehouse.table("ecom_sales")
+    for batch in BATCHES:
+        raw.upsert(sales(spark, *batch), LINE_KEY)
+        update_facts(warehouse)
+    update_facts(warehouse)
+    assert_equal_to_a_rebuild(spark, warehouse, BATCHES)
+    assert warehouse.table("fct_sales").version().number == len(BATCHES)
+
+    raw.replace(sales(spark, line(1)))
+    with pytest.raises(RowCountError, match="full build"):
+        update_facts(warehouse)
+
+
 def test_totals_of_untouched_customers_are_carried_over_and_not_recomputed(spark, warehouse):
     update_sales_fact(warehouse, sales(spark, line(1), line(2, customer_id="C2")))
     update_customer_fact(warehouse)

@@ -39,6 +39,7 @@ def build_parser() -> ArgumentParser:
     _names(build, "--model", tuple(define_models()))
     build.add_argument("--alone", action="store_true", help="leave upstream models as they are")
     build.add_argument("--accepted-only", action="store_true", help="leave out quarantined lines")
+    command(commands.update, _warehouse)
 
     test = command(commands.test, _warehouse)
     _names(test, "--model", (*RAW_TABLES, *define_models()))

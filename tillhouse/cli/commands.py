@@ -19,6 +19,7 @@ from tillhouse.plans.cursor import CursorLoad
 from tillhouse.plans.dashboards import REPORTS, refresh_dashboards
 from tillhouse.plans.export import Export
 from tillhouse.plans.history import record_history
+from tillhouse.plans.incremental import update_facts
 from tillhouse.plans.load import load_tables, reconcile
 from tillhouse.plans.refresh import DailyRefresh, gate_report
 from tillhouse.predictions import queries as prediction_queries
@@ -88,6 +89,13 @@ def build(spark: SparkSession, args: Namespace) -> None:
     _preview(inventory(warehouse, build_models(warehouse, args.model, upstream=not args.alone)))
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Apply new and corrected raw lines to the two facts, without rebuilding their history."""
+    warehouse = _warehouse(spark, args)
+    update_facts(warehouse)
+    _preview(inventory(warehouse, ["fct_sales", "fct_customer_summary"]))
+
+
 def test(spark: SparkSession, args: Namespace) -> bool:
     """Run the declared data tests on the stored tables."""
     results = run_checks(_warehouse(spark, args), checks_of(args.model, args.as_of))

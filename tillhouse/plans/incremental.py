@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.intermediate import int_customer_order_summary, priced_lines
 from tillhouse.models.marts import fct_customer_summary, fct_sales
 from tillhouse.models.staging import stg_sales
-from tillhouse.models.warehouse import Warehouse
+from tillhouse.models.warehouse import RowCountError, Warehouse
 from tillhouse.operators.diff import unmatched_rows
 from tillhouse.operators.joins import attach, without_keys_of
 from tillhouse.sources.schemas import LINE_KEY
@@ -16,13 +16,34 @@ from tillhouse.storage.scratch import materialize
 SUMMARY_INPUTS = ("row_id", "customer_id", "order_id", "order_date", "net_sales", "profit")
 
 
-def update_sales_fact(warehouse: Warehouse, raw_lines: DataFrame) -> None:
+def update_facts(warehouse: Warehouse) -> None:
+    """Bring both facts up to the raw lines, from the key ranges written since the last time.
+
+    This follows incremental loads and the change feed, which never remove a line. After a full
+    load that has removed some, it raises ``RowCountError``, and the facts have to be rebuilt.
+    """
+    raw = warehouse.table("ecom_sales")
+    latest = raw.version()
+    reflected = warehouse.table("fct_sales").version().notes.get("ecom_sales", 0)
+    if reflected != latest.number:
+        _, rewritten = raw.changes(raw.version(reflected), latest)
+        update_sales_fact(warehouse, rewritten, notes={"ecom_sales": latest.number})
+    sizes = warehouse.sizes(["ecom_sales", "fct_sales"])
+    if sizes["ecom_sales"] != sizes["fct_sales"]:
+        raise RowCountError(f"lines have been removed, so the facts need a full build: {sizes}")
+    update_customer_fact(warehouse)
+
+
+def update_sales_fact(
+    warehouse: Warehouse, raw_lines: DataFrame, notes: dict | None = None
+) -> None:
     """Upsert lines, given once each, into the sales fact. Only their key ranges are rewritten.
 
     The fact is partitioned by line id rather than by date, because a correction can change a
     line's date but not its id. Applying the same batch again changes nothing.
     """
-    warehouse.table("fct_sales").upsert(fct_sales(priced_lines(stg_sales(raw_lines))), LINE_KEY)
+    lines = fct_sales(priced_lines(stg_sales(raw_lines)))
+    warehouse.table("fct_sales").upsert(lines, LINE_KEY, notes=notes)
 
 
 def update_customer_fact(warehouse: Warehouse) -> None:
