@@ -99,6 +99,11 @@ def test_an_extract_that_misses_rows_is_not_published(spark, database, warehouse
     assert not warehouse.table("ecom_sales").exists()
 
 
+def test_reader_options_may_be_numbers(spark, database):
+    url = database("shop.ecom_sales", sales(spark, line(1)))
+    assert DatabaseSource(spark, url, "shop", options={"fetchsize": 500})["ecom_sales"].count() == 1
+
+
 def test_only_plain_names_get_into_the_sql(spark):
     with pytest.raises(ValueError, match="plain SQL name"):
         DatabaseSource(spark, "jdbc:derby:memory:none", "shop; --")
