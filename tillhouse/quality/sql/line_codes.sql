@@ -8,17 +8,17 @@ codes AS (
     SELECT unnest(['customer_id', 'product_code', 'region_code']) AS column_name,
            unnest([s.customer_id, product_code, region_code]) AS raw,
            unnest([s.customer_id, product_id, region_id]) AS cleaned,
-           net_sales,
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals
+           net_sales
     FROM ecom_sales s JOIN {fct_sales} USING (row_id)
 )
 SELECT *,
        EXISTS (FROM keys WHERE of_column = column_name AND key = raw) AS raw_is_key,
        EXISTS (FROM keys WHERE of_column = column_name AND key = cleaned) AS cleaned_is_key,
-       EXISTS (
+       translate(rtrim(raw, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') IN (
+           SELECT translate(
+               rtrim(key, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+           )
            FROM keys
            WHERE of_column = column_name
-             AND translate(rtrim(key, ' '), capitals, lower(capitals))
-               = translate(rtrim(raw, ' '), capitals, lower(capitals))
        ) AS nearly_a_key
 FROM codes
