@@ -47,14 +47,20 @@ class Folder:
     def write_record(self, name: str, content: dict) -> None:
         """Add a record. It appears whole or not at all, and never replaces another."""
         files, path = (self / f"{name}.json")._locate()
-        _, draft = (self / f"_draft-{uuid.uuid4().hex}")._locate()
-        stream = files.create(draft, False)
+        draft_name = f"_draft-{uuid.uuid4().hex}"
+        self.write_file(draft_name, json.dumps(content, default=str).encode())
+        _, draft = (self / draft_name)._locate()
+        if files.exists(path) or not files.rename(draft, path):
+            raise RecordExistsError(f"{self.path}/{name}.json was written by another run")
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small file, which must not exist yet."""
+        files, path = (self / name)._locate()
+        stream = files.create(path, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
-        if files.exists(path) or not files.rename(draft, path):
-            raise RecordExistsError(f"{self.path}/{name}.json was written by another run")
 
     def new_temporary(self, label: str) -> "Folder":
         """Make a uniquely named subfolder that goes away when the Spark application ends."""

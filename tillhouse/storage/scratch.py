@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,9 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_on_this_machine()
     return Folder(spark, shared).new_temporary(label)
 
 
@@ -32,5 +32,10 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, label) / "rows").path
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
