@@ -7,9 +7,19 @@ some of them and ``benchmark`` (item_id, text), each as Parquet.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import credentials, decontamination, host_quality, licenses, packing
+from tillhouse.llm import (
+    credentials,
+    decontamination,
+    host_quality,
+    licenses,
+    packing,
+    personal_data,
+    toxicity,
+)
+from tillhouse.llm.columns import total
 from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.llm.repeated_passages import remove_repeated_passages
 from tillhouse.llm.spans import span_report
 from tillhouse.llm.tokens import Tokenizer
 
@@ -39,6 +49,36 @@ def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"), MinHash(shingle_words=4))
 
 
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Locate addresses and numbers of people, by their form and by learned contexts."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return span_report(found, personal_data.SEED_KINDS)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A chain from insult, contempt and threat to toxic, fitted to the folder's labels."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    examples = toxicity.with_cued_categories(toxicity.labelled_examples(documents, labels))
+    return toxicity.fit_toxicity(examples, [*toxicity.CATEGORY_CUES, "toxic"])
+
+
+def toxicity_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for each category of toxicity, and say whether to keep it."""
+    documents = read_table(spark, folder, "documents")
+    return toxicity.score_toxicity(documents, toxicity_model(spark, folder))
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut out all passages of 400 bytes that occur twice, and say what each document loses."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        total(F.transform("removed", lambda run: run["end"] - run["start"])).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Label each document with the licences that it names or whose notice it carries."""
 
