@@ -31,12 +31,15 @@ class Bootstrap:
 
     A pattern's confidence in a kind is the summed score of its instances of that kind, divided by
     one more than the number of all its instances. One of no known kind counts only
-    ``unknown_weight``, since it may be just what is sought. An instance scores the mean confidence
-    of its distinct contexts, so scores fade with each step from the seeds and drift dies out.
+    ``unknown_weight``, since it may be just what is sought. An instance scores the confidence of its
+    best pattern, so scores fade with each step from the seeds and drift dies out. It becomes known
+    only if ``min_trusted_share`` of its distinct contexts are trusted, which spares a date or a
+    version number that strays into one.
     """
 
     min_confidence: float = 0.8
     unknown_weight: float = 0.25
+    min_trusted_share: float = 0.25
     iterations: int = 3
 
 
@@ -138,14 +141,14 @@ def _score_patterns(edges: DataFrame, instances: DataFrame, bootstrap: Bootstrap
 
 
 def _score_instances(edges: DataFrame, patterns: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    mean_confidence = F.avg(F.coalesce("guess.score", F.lit(0.0)))
     return (
         attach(edges, {"pattern": patterns}, spread_by=["instance", "context"])
         .groupBy("instance", "context")
         .agg(F.max("guess").alias("guess"))
         .groupBy("instance")
-        .agg(_guess(mean_confidence, F.max("guess")["kind"]).alias("guess"))
-        .where(F.col("guess.score") >= bootstrap.min_confidence)
+        .agg(F.max("guess").alias("guess"), (F.count("guess") / F.count("*")).alias("trusted"))
+        .where(F.col("trusted") >= bootstrap.min_trusted_share)
+        .drop("trusted")
     )
 
 
