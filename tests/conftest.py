@@ -3,6 +3,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.samples import awkward_tables, write_sources
 from tillhouse.models.warehouse import Warehouse
@@ -10,7 +11,13 @@ from tillhouse.session import start_session
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.schemas import SCHEMAS, SNAPSHOT_DAY
 
-TEST_SETTINGS = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.ui.showConsoleProgress": "false",
+    # Thousands of tiny jobs never run long enough to repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    "spark.driver.memory": "3g",
+}
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +34,28 @@ def set_conf(spark):
     before = {}
 
     def change(name: str, value) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the plan of every frame that the test's jobs write, which no result shows."""
+    plans, writer_of = [], DataFrame.write.fget
+
+    def noted(rows: DataFrame):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(noted))
+    return plans
 
 
 @pytest.fixture
@@ -44,6 +67,8 @@ def no_broadcast(set_conf):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

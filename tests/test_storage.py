@@ -1,4 +1,3 @@
-from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -9,12 +8,14 @@ from tests.faults import FAULT, breaking_on
 from tillhouse.operators.frames import constant_frame
 from tillhouse.operators.merge import ColumnTypeError
 from tillhouse.storage.folder import Folder, RecordExistsError, RecordLog
+from tillhouse.storage.ranges import RANGE_ROWS_SETTING
 from tillhouse.storage.scratch import materialize, scratch_folder
-from tillhouse.storage.table import MissingTableError, Table
+from tillhouse.storage.table import SMALL_FILES, MissingTableError, Table
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> Table:
+def table(spark, tmp_path, set_conf) -> Table:
+    set_conf(RANGE_ROWS_SETTING, 100)
     return Table(Folder(spark, tmp_path / "table"))
 
 
@@ -55,32 +56,56 @@ def test_of_two_writers_only_the_first_to_finish_publishes(spark, table):
     assert_same_rows(table.read(), [(0, "faster")])
 
 
+def rewritten_since(table, before) -> int:
+    return len(before.files.keys() - table.version().files.keys())
+
+
 def test_an_upsert_rewrites_only_the_key_ranges_it_touches(spark, table):
-    table.upsert(labelled(spark, 0, 100_000, "old"), ["id"])
+    table.upsert(labelled(spark, 0, 1000, "old"), ["id"])
     before = table.version()
-    table.upsert(labelled(spark, 99_990, 100_010, None), ["id"])
+    table.upsert(labelled(spark, 990, 1010, None), ["id"])
     removed, added = table.changes(before, table.version())
-    assert removed.count() < 25_000
+    assert removed.count() <= 200
     assert added.count() == removed.count() + 10
     sizes = by_key(table.read().groupBy("label").count(), "label", "count")
-    assert sizes == {"old": 99_990, None: 20}
+    assert sizes == {"old": 990, None: 20}
 
 
-def test_a_table_that_outgrows_its_ranges_is_partitioned_anew(spark, table):
-    table.upsert(labelled(spark, 0, 3, "old"), ["id"])
-    narrow = table.version().ranges
-    table.upsert(labelled(spark, 2, 1_000, "new"), ["id"])
-    assert table.version().ranges.width > narrow.width
-    assert by_key(table.read().groupBy("label").count(), "label", "count") == {"old": 2, "new": 998}
+def test_replays_and_fivefold_growth_leave_the_other_ranges_alone(spark, table):
+    table.upsert(labelled(spark, 0, 300, "old"), ["id"])
+    before = table.version()
+    for stop in (600, 600, 600, 600, 1500):
+        table.upsert(labelled(spark, 290, stop, "new"), ["id"])
+    assert rewritten_since(table, before) == 1
+    sizes = table.read().groupBy(F.input_file_name()).count().collect()
+    assert max(size for _, size in sizes) <= 200
+    assert by_key(table.read().groupBy("label").count(), "label", "count") == {"old": 290, "new": 1210}
 
 
 def test_a_few_scattered_keys_do_not_make_every_upsert_rewrite_everything(spark, table):
-    scattered = labelled(spark, 0, 100, "old").withColumn("id", F.xxhash64("id"))
-    table.upsert(labelled(spark, 0, 50_000, "old").union(scattered), ["id"])
+    scattered = labelled(spark, 0, 10, "old").withColumn("id", F.xxhash64("id"))
+    table.replace(labelled(spark, 0, 500, "old").union(scattered).repartition(5))
     before = table.version()
-    table.upsert(labelled(spark, 0, 1, "new"), ["id"])
-    assert len(before.folders) == before.ranges.slots
-    assert len(set(before.folders) - set(table.version().folders)) == 1
+    table.upsert(labelled(spark, 250, 251, "new"), ["id"])
+    assert rewritten_since(table, before) == 1
+
+
+def test_keys_can_be_taken_out_and_put_back_in_one_upsert(spark, table):
+    table.upsert(labelled(spark, 0, 300, "old"), ["id"])
+    before = table.version()
+    table.upsert(labelled(spark, 1, 2, "new"), ["id"], removed=spark.range(3))
+    assert_same_rows(table.read().where("id < 4"), [(1, "new"), (3, "old")])
+    assert rewritten_since(table, before) == 1
+
+
+def test_small_appends_are_gathered_and_full_files_stay(spark, table):
+    table.append(labelled(spark, 0, 100, "old").coalesce(1))
+    before = table.version()
+    for start in range(100, 120):
+        table.append(labelled(spark, start, start + 1, "new").coalesce(1))
+        assert len(table.version().files) <= SMALL_FILES + 1
+    assert rewritten_since(table, before) == 0
+    assert_same_rows(table.read().select("id"), spark.range(120))
 
 
 def test_a_merge_key_may_be_text_with_several_columns_and_nulls(spark, table):
@@ -101,7 +126,7 @@ def test_with_a_version_order_an_older_row_never_wins(spark, table):
 
 
 def test_untouched_ranges_show_null_in_a_column_added_later(spark, table):
-    table.upsert(labelled(spark, 0, 100, "old"), ["id"])
+    table.upsert(labelled(spark, -50, 150, "old"), ["id"])
     table.upsert(spark.range(99, 100).withColumn("size", F.lit(3)), ["id"])
     assert_same_rows(table.read().where("id IN (0, 99)"), [(0, "old", None), (99, None, 3)])
 
@@ -119,11 +144,11 @@ def test_superseded_folders_are_listed_but_kept(spark, table):
     assert_same_rows(spark.read.parquet(oldest), [(0, "a")])
 
 
-def test_a_partition_still_in_use_is_not_superseded(spark, table):
-    table.upsert(labelled(spark, 0, 100, "old"), ["id"])
+def test_a_file_still_in_use_is_not_superseded(spark, table):
+    table.upsert(labelled(spark, 0, 300, "old"), ["id"])
     table.upsert(labelled(spark, 0, 1, "new"), ["id"])
     (replaced,) = table.superseded(keep_versions=1)
-    assert not any(f"{replaced}/" in path for path in table.read().inputFiles())
+    assert not any(replaced in path for path in table.read().inputFiles())
 
 
 def test_a_log_finds_its_last_record_at_every_length(spark, tmp_path):
@@ -134,11 +159,15 @@ def test_a_log_finds_its_last_record_at_every_length(spark, tmp_path):
     assert log.read(17) == {"text": "é17"}
 
 
-def test_materialized_rows_stay_fixed_and_lie_in_the_checkpoint_folder(spark):
+def test_materialized_rows_stay_fixed(spark):
     stored = materialize(spark.range(3).select(F.current_timestamp().alias("at")), "moments")
     assert stored.collect() == stored.collect()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(Path(shared).name in path for path in stored.inputFiles())
+
+
+def test_working_space_lies_in_the_checkpoint_folder(spark, tmp_path):
+    cluster = MagicMock(_jvm=spark._jvm, _jsc=spark._jsc)
+    cluster.conf.get = {"spark.checkpoint.dir": str(tmp_path)}.get
+    assert scratch_folder(cluster, "work").path.startswith(f"{tmp_path}/work-")
 
 
 def test_a_cluster_has_to_name_a_shared_folder():

@@ -18,6 +18,8 @@ SETTINGS = {
     # Above 2,000 partitions Spark keeps only the mean size of shuffle blocks, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Jobs that repeat their steps for each batch need more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

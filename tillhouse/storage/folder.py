@@ -62,6 +62,13 @@ class Folder:
         finally:
             stream.close()
 
+    def move_to(self, other: "Folder") -> None:
+        """Rename this folder to ``other``, which must not exist yet."""
+        (files, path), (_, target) = self._locate(), other._locate()
+        files.mkdirs(target.getParent())
+        if files.exists(target) or not files.rename(path, target):
+            raise OSError(f"{self.path} could not be renamed to {other.path}")
+
     def new_temporary(self, label: str) -> "Folder":
         """Make a uniquely named subfolder that goes away when the Spark application ends."""
         made = self / f"{label}-{uuid.uuid4().hex}"

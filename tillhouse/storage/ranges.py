@@ -1,55 +1,57 @@
-"""Partitioning a table by ranges of its key, so that an upsert rewrites only a few partitions."""
+"""Keeping a table in files that each hold a range of its key, so that an upsert rewrites few.
+
+Ids rise with time and corrections concern recent lines, so a day's delivery falls into the last few
+ranges. Their size is fixed, whatever the size of the table.
+"""
 
 import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
-
-SMALLEST_RANGE_ROWS = 10_000
-MOST_RANGES = 4096
-GROWTH_FACTOR = 4
-# The quantiles between which keys are taken to be dense. Outliers do not widen the ranges.
-INNER_SPAN = [0.02, 0.98]
-
-
-@dataclass(frozen=True)
-class KeyRanges:
-    """Ranges of ``width`` consecutive values of ``column``, numbered from 0 to ``slots`` - 1.
-
-    Line ids rise with time and corrections concern recent lines, so a day's delivery falls into
-    the last few ranges. The numbers wrap around, which bounds the count of partitions whatever
-    gaps the keys have. Keys that are not integers are placed by their hash. After another ``room``
-    rows the table has outgrown these ranges.
-    """
-
-    column: str
-    width: int
-    slots: int
-    room: int
-
-    @classmethod
-    def fitted_to(cls, rows: DataFrame, column: str) -> "KeyRanges":
-        """Ranges whose number and size both grow with the square root of the row count."""
-        inner_span = F.percentile_approx(_position(rows, column), INNER_SPAN, accuracy=200)
-        count, span = rows.agg(F.count("*"), inner_span).first()
-        low, high = span or (0, 0)
-        ranges = min(math.isqrt(count // SMALLEST_RANGE_ROWS) + 2, MOST_RANGES)
-        width = max((high - low) // ranges, 1)
-        return cls(column, width, ranges * GROWTH_FACTOR, count * (GROWTH_FACTOR - 1))
-
-    def number(self, rows: DataFrame) -> Column:
-        """The range of each row."""
-        steps = F.call_function("div", _position(rows, self.column), F.lit(self.width))
-        return F.pmod(steps, F.lit(self.slots))
-
-    def sizes(self, rows: DataFrame) -> dict[int, int]:
-        """How many of ``rows`` fall into each range that gets any."""
-        return dict(rows.groupBy(self.number(rows)).count().collect())
-
-
-def _position(rows: DataFrame, column: str) -> Column:
-    if isinstance(rows.schema[column].dataType, IntegralType):
-        return F.coalesce(F.col(column).cast("bigint"), F.lit(0))
+from pyspark.sql.types import IntegralType, StringType
+
+RANGE_ROWS_SETTING = "spark.tillhouse.rangeRows"
+DEFAULT_RANGE_ROWS = 100_000
+
+
+class KeyRange(NamedTuple):
+    """How many rows a file or a delivery has, and where their keys lie."""
+
+    rows: int
+    has_nulls: bool = False
+    low: int | str | None = None
+    high: int | str | None = None
+
+    def meets(self, other: "KeyRange") -> bool:
+        """Whether the two can have a key in common."""
+        if self.has_nulls and other.has_nulls:
+            return True
+        both_filled = self.low is not None and other.low is not None
+        return both_filled and self.low <= other.high and other.low <= self.high
+
+
+def range_rows(spark: SparkSession) -> int:
+    """The number of rows that a file should have. None gets more than twice as many."""
+    return int(spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+
+
+def range_measures(rows: DataFrame, column: str | None) -> list[Column]:
+    """The aggregates that make a ``KeyRange``. Without a column there is only the count."""
+    if column is None:
+        return [F.count("*")]
+    place = position(rows, column)
+    return [F.count("*"), F.count(place) < F.count("*"), F.min(place), F.max(place)]
+
+
+def in_ranges(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """About ``count`` rows, divided by ``column`` among one task for each file."""
+    files = max(math.ceil(count / range_rows(rows.sparkSession)), 1)
+    return rows.repartitionByRange(files, position(rows, column))
+
+
+def position(rows: DataFrame, column: str) -> Column:
+    """Integers and text are placed by their value, other keys by their hash."""
+    if isinstance(rows.schema[column].dataType, IntegralType | StringType):
+        return F.col(column)
     return F.xxhash64(column)

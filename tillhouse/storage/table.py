@@ -1,24 +1,28 @@
 """A Parquet table that changes all at once or not at all.
 
 Spark's overwrite mode deletes the old files before the new ones are safe, and plain Parquet has no
-MERGE. Here every write goes to a new folder, and only then does a numbered record name the folders
+MERGE. Here every write goes to a new folder, and only then does a numbered record name the files
 that make up the table. A failed job therefore leaves the table as it was, and a reader keeps the
 state it started with.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators import merge
 from tillhouse.operators.frames import constant_frame
+from tillhouse.operators.joins import join_on_groups, without_keys_of
 from tillhouse.storage.folder import Folder, RecordLog
-from tillhouse.storage.ranges import KeyRanges
+from tillhouse.storage.ranges import KeyRange, in_ranges, range_measures, range_rows
 
-PARTITION_COLUMN = "key_range"
+# Appending gathers the small files into larger ones once there may be this many.
+SMALL_FILES = 8
 
 
 class MissingTableError(LookupError):
@@ -27,12 +31,15 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``notes`` holds what the writing job wants to remember with it."""
+    """One state of a table. ``notes`` holds what the writing job wants to remember with it.
+
+    ``files`` gives the range of ``range_column`` in each file, or None until a write has needed it.
+    """
 
     number: int = 0
     schema: dict | None = None
-    folders: Sequence[str] = ()
-    ranges: KeyRanges | None = None
+    files: Mapping[str, KeyRange | None] = field(default_factory=dict)
+    range_column: str | None = None
     notes: dict = field(default_factory=dict)
 
 
@@ -42,6 +49,7 @@ class Table:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._versions = RecordLog(folder / "_versions")
+        self._range_rows = range_rows(folder.spark)
 
     def exists(self) -> bool:
         return self._versions.last_number() > 0
@@ -53,21 +61,22 @@ class Table:
         if number == 0:
             return Version()
         saved = self._versions.read(number)
-        return Version(**{**saved, "ranges": saved["ranges"] and KeyRanges(**saved["ranges"])})
+        files = {name: keys and KeyRange(*keys) for name, keys in saved["files"].items()}
+        return Version(**{**saved, "files": files})
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the given version, or of the latest."""
         version = version or self.version()
         if not version.number:
             raise MissingTableError(f"no table has been written to {self.folder.path}")
-        return self._scan(version.folders, version.schema)
+        return self._scan(version.files, version.schema)
 
     def changes(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
-        """Rows taken out and rows put in between two versions, from the changed folders only.
+        """Rows taken out and rows put in between two versions, from the changed files only.
 
-        A row that was merely carried over into a rewritten partition is on both sides.
+        A row that was merely carried over into a rewritten file is on both sides.
         """
-        before, after = set(old.folders), set(new.folders)
+        before, after = old.files.keys(), new.files.keys()
         return self._scan(before - after, new.schema), self._scan(after - before, new.schema)
 
     def replace(
@@ -77,17 +86,22 @@ class Table:
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make ``rows`` the whole table, unless ``verify`` raises on what was written."""
-        draft = self._write(self.version(), rows)
+        draft = self._write(Version(self._versions.last_number()), rows)
         if verify:
             verify(self.read(draft))
         self._publish(draft, notes)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Add ``rows`` without touching the stored ones."""
-        base = self.version()
+        """Add ``rows``. The number of files grows with the rows, and not with the appends."""
+        base, gathered = self.version(), []
+        if sum(keys is None or self._is_small(keys) for keys in base.files.values()) >= SMALL_FILES:
+            base = self._measured(base, base.range_column)
+            gathered = [name for name, keys in base.files.items() if self._is_small(keys)]
         if base.number:
-            rows = merge.stack_drifting(self._scan([], base.schema), rows)
-        self._publish(self._write(base, rows, base.ranges, kept=base.folders), notes)
+            files = sum(base.files[name].rows for name in gathered) / self._range_rows
+            stored = self._scan(gathered, base.schema).coalesce(max(math.ceil(files), 1))
+            rows = merge.stack_drifting(stored, rows)
+        self._publish(self._write(base, rows, instead_of=gathered), notes)
 
     def upsert(
         self,
@@ -95,85 +109,94 @@ class Table:
         key: Sequence[str],
         version_order: Sequence[str] = (),
         notes: dict | None = None,
+        removed: DataFrame | None = None,
+        sorted_by: Sequence[str] = (),
     ) -> None:
-        """Merge ``rows`` in as ``merge.upsert`` does, rewriting only the key ranges they touch.
+        """Take out the keys of ``removed``, then merge ``rows`` in as ``merge.upsert`` does.
 
-        ``rows`` is read more than once and must not change meanwhile. The table gains any column
-        that is new in ``rows`` and keeps those that ``rows`` lacks.
+        Only the files that hold one of those keys are rewritten, and split if they have outgrown
+        their size. Both frames are read more than once and must not change meanwhile. The table
+        gains any column that is new in ``rows`` and keeps those that ``rows`` lacks.
         """
-        base = self.version()
-        ranges, kept = self._untouched_by(base, rows, key[0])
+        base, column = self._measured(self.version(), key[0]), key[0]
+        keys = rows.select(*key) if removed is None else rows.select(*key).union(removed.select(*key))
+        delivered = KeyRange(*keys.agg(*range_measures(keys, column)).first())
+        touched = self._holding(base, keys, delivered) or self._with_room(base, delivered)
         if base.number:
-            stored = self._scan(set(base.folders) - set(kept), base.schema)
+            stored = self._scan(touched, base.schema)
+            if removed is not None:
+                stored = without_keys_of(stored, removed, key)
             rows = merge.upsert(stored, rows, key, version_order)
         elif version_order:
             rows = merge.newest(rows, key, version_order)
-        self._publish(self._write(base, rows, ranges, kept), notes)
+        rows = in_ranges(rows, column, delivered.rows + sum(base.files[n].rows for n in touched))
+        if sorted_by:
+            rows = rows.sortWithinPartitions(*sorted_by)
+        self._publish(self._write(base, rows, instead_of=touched), notes)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
-        """Folders that none of the last versions uses, for a retention policy to expire."""
+        """Folders and files that none of the last versions uses, for a retention policy."""
         latest = self._versions.last_number()
         recent = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
-        in_use = {name for number in recent for name in self.version(number).folders}
-        writes = [name for name in self.folder.names() if name.startswith("write-")]
-        finished = [write for write in writes if int(write.split("-")[1]) <= latest]
-        folders = [name for write in finished for name in self._partitions(write) or [write]]
-        return [(self.folder / name).path for name in folders if name not in in_use]
-
-    def _untouched_by(
-        self, base: Version, rows: DataFrame, column: str
-    ) -> tuple[KeyRanges, list[str]]:
-        """The key ranges to write in, and the stored folders that hold no key of ``rows``.
-
-        A table that is not yet partitioned by ``column``, or has outgrown its ranges, gets new
-        ones and is rewritten whole this one time.
-        """
-        if base.ranges and base.ranges.column == column:
-            touched = base.ranges.sizes(rows)
-            room = base.ranges.room - sum(touched.values())
-            if room >= 0:
-                kept = [name for name in base.folders if _range_of(name) not in touched]
-                return replace(base.ranges, room=room), kept
-        keys = rows.select(column)
-        if base.number:
-            keys = keys.union(self.read(base).select(column))
-        return KeyRanges.fitted_to(keys, column), []
-
-    def _scan(self, folders: Collection[str], schema: dict) -> DataFrame:
+        in_use = {name for number in recent for name in self.version(number).files}
+        unused = []
+        for write in self.folder.names():
+            if write.startswith("write-") and int(write.split("-")[1]) <= latest:
+                files = set(self._files_of(write))
+                unused += sorted(files - in_use) if files & in_use else [write]
+        return [(self.folder / name).path for name in unused]
+
+    def _measured(self, version: Version, column: str | None) -> Version:
+        """``version`` with the range of every file. Each file is read for it only once."""
+        same_column = version.range_column == column
+        files = {name: keys for name, keys in version.files.items() if keys and same_column}
+        if unknown := version.files.keys() - files.keys():
+            rows = self._scan(unknown, version.schema)
+            ranges = rows.groupBy(_file_name()).agg(*range_measures(rows, column)).collect()
+            files |= {name: KeyRange(*measures) for name, *measures in ranges}
+        return replace(version, files=files, range_column=column)
+
+    def _holding(self, version: Version, keys: DataFrame, delivered: KeyRange) -> list[str]:
+        """The files that hold one of ``keys``. Ranges may overlap, so meeting one is not enough."""
+        nearby = [name for name, stored in version.files.items() if stored.meets(delivered)]
+        if not nearby:
+            return []
+        stored = self._scan(nearby, version.schema).select(*keys.columns, _file_name())
+        found = join_on_groups(stored, keys, keys.columns, "left_semi").select("_file").distinct()
+        return [name for (name,) in found.collect()]
+
+    def _with_room(self, version: Version, delivered: KeyRange) -> list[str]:
+        """The newest small file, if any, for a delivery of only new keys to fill up."""
+        small = sorted(name for name, keys in version.files.items() if self._is_small(keys))
+        return small[-1:] if delivered.rows else []
+
+    def _is_small(self, keys: KeyRange) -> bool:
+        return keys.rows < self._range_rows / 4
+
+    def _scan(self, files: Collection[str], schema: dict) -> DataFrame:
         spark, columns = self.folder.spark, StructType.fromJson(schema)
-        if not folders:
+        if not files:
             return constant_frame(spark, [], columns)
-        paths = [(self.folder / name).path for name in sorted(folders)]
+        paths = [(self.folder / name).path for name in sorted(files)]
         return spark.read.schema(columns).parquet(*paths)
 
-    def _write(
-        self,
-        base: Version,
-        rows: DataFrame,
-        ranges: KeyRanges | None = None,
-        kept: Sequence[str] = (),
-    ) -> Version:
+    def _write(self, base: Version, rows: DataFrame, instead_of: Sequence[str] = ()) -> Version:
         """Write ``rows`` where no reader looks yet, and describe the version they would make."""
-        name = f"write-{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        path = (self.folder / name).path
-        if ranges is None:
-            rows.write.parquet(path)
-            written = [name]
-        else:
-            # Rebalancing gives a small range one file and shares a large one among several tasks.
-            placed = rows.withColumn(PARTITION_COLUMN, ranges.number(rows))
-            balanced = placed.hint("rebalance", PARTITION_COLUMN)
-            balanced.write.partitionBy(PARTITION_COLUMN).parquet(path)
-            written = self._partitions(name)
-        return Version(base.number + 1, rows.schema.jsonValue(), [*kept, *written], ranges)
-
-    def _partitions(self, write: str) -> list[str]:
+        write = f"write-{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.option("maxRecordsPerFile", 2 * self._range_rows)
+        writer.parquet((self.folder / write).path)
+        kept = {name: base.files[name] for name in sorted(base.files.keys() - set(instead_of))}
+        files = kept | dict.fromkeys(self._files_of(write))
+        return Version(base.number + 1, rows.schema.jsonValue(), files, base.range_column)
+
+    def _files_of(self, write: str) -> list[str]:
         names = (self.folder / write).names()
-        return [f"{write}/{name}" for name in names if name.startswith(PARTITION_COLUMN)]
+        return [f"{write}/{name}" for name in names if name.startswith("part-")]
 
     def _publish(self, draft: Version, notes: dict | None) -> None:
-        self._versions.write(draft.number, {**asdict(draft), "notes": notes or {}})
+        self._versions.write(draft.number, {**vars(draft), "notes": notes or {}})
 
 
-def _range_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _file_name() -> Column:
+    """The file of each scanned row, as a version lists it."""
+    return F.substring_index("_metadata.file_path", "/", -2).alias("_file")

@@ -7,9 +7,10 @@ from tillhouse.functions.measures import amount_total, net_sales, or_zero, reven
 from tillhouse.models.marts import is_returning_customer
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import constant_frame, union_all
-from tillhouse.operators.joins import within_span_of
+from tillhouse.operators.joins import join_on_groups, within_span_of, without_keys_of
 from tillhouse.operators.merge import unseen
 from tillhouse.sources.schemas import SALES
+from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.inbox import Inbox
 
 ORDER_KEY = ("customer_id", "order_id")
@@ -51,12 +52,18 @@ def add_delivery(warehouse: Warehouse, lines: DataFrame, number: int) -> None:
     orders.append(delivered)
     # Counting from the version the summary reflects also catches orders of a stopped attempt.
     latest = orders.version()
-    _, new_orders = orders.changes(orders.version(before.notes.get("orders", 0)), latest)
-
-    parts = [_line_totals(lines), new_orders.select("customer_id", F.lit(1).alias("total_orders"))]
+    rewritten, written = orders.changes(orders.version(before.notes.get("orders", 0)), latest)
+    parts = [
+        _line_totals(lines),
+        unseen(rewritten, written, ORDER_KEY).select("customer_id", F.lit(1).alias("total_orders")),
+    ]
+    totals = _merged(union_all(parts))
     if before.number:
-        parts.append(summary.read(before))
-    summary.replace(_merged(union_all(parts)), {"delivery": number, "orders": latest.number})
+        # Once stored, the delivery has a known size, so the other customers need no shuffle.
+        news, stored, key = materialize(totals, "activity"), summary.read(before), ["customer_id"]
+        theirs = join_on_groups(stored, news.select(key), key, "left_semi")
+        totals = without_keys_of(stored, news, key).union(_merged(theirs.union(news)))
+    summary.replace(totals, {"delivery": number, "orders": latest.number})
 
 
 def _line_totals(lines: DataFrame) -> DataFrame:
