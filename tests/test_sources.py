@@ -2,12 +2,14 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, by_key, plan_of
 from tests.samples import awkward_tables, customer, delivered, frame, line, product, sales
 from tillhouse.models.warehouse import RowCountError
 from tillhouse.plans.cursor import CursorLoad
-from tillhouse.plans.load import load_table, load_tables
+from tillhouse.plans.load import load_table, load_tables, merge_tables
+from tillhouse.sources.columns import MissingColumnError
 from tillhouse.sources.database import DatabaseSource
 from tillhouse.sources.feed import batches, current_lines
 from tillhouse.sources.files import FORMAT_OPTIONS, FileSource
@@ -42,7 +44,7 @@ def test_every_format_keeps_nulls_spaces_quotes_and_cents(spark, tmp_path, file_
         rows = frame(spark, name, tables[name])
         path = str(tmp_path / f"{name}.{file_format}")
         rows.write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format)
-        assert_same_rows(FileSource(spark, tmp_path, file_format)[name], rows)
+        assert_same_rows(FileSource(spark, tmp_path, file_format, multiline=[name])[name], rows)
 
 
 def test_a_malformed_extract_is_refused(spark, tmp_path):
@@ -52,6 +54,50 @@ def test_a_malformed_extract_is_refused(spark, tmp_path):
         FileSource(spark, tmp_path, "json")["ecom_product"].collect()
 
 
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_new_columns_land_and_lost_ones_need_permission(spark, tmp_path, warehouse, file_format):
+    def delivery(day: str, rows, **options) -> FileSource:
+        path = str(tmp_path / day / f"ecom_sales.{file_format}")
+        rows.write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format)
+        return FileSource(spark, tmp_path / day, file_format, **options)
+
+    lines = sales(spark, line(1, discount="0.50"), line(2, discount="0.50"))
+    load_table(delivery("new", lines.select(F.lit("web").alias("channel"), "*")), warehouse, "ecom_sales")
+    assert warehouse["ecom_sales"].columns == [*lines.columns, "channel"]
+
+    narrower = lines.where("row_id = 2").drop("discount")
+    with pytest.raises(MissingColumnError, match="ecom_sales lacks: discount"):
+        load_table(delivery("lost", narrower), warehouse, "ecom_sales")
+    merge_tables(delivery("allowed", narrower, allow_missing=True), warehouse, ["ecom_sales"])
+    landed = warehouse["ecom_sales"].select("row_id", "discount", "channel")
+    assert_same_rows(landed, [(1, 0.5, "web"), (2, None, None)])
+
+
+def test_one_refused_extract_keeps_all_tables_as_they_were(spark, source_of, warehouse):
+    location = source_of(ecom_sales=[line(1)]).location
+    regions = FileSource(spark, location)["ecom_region"]
+    regions.withColumnRenamed("market", "area").write.parquet(f"{location}/renamed.parquet")
+    with pytest.raises(MissingColumnError, match="ecom_region lacks: market"):
+        load_tables(FileSource(spark, location, file_names={"ecom_region": "renamed"}), warehouse)
+    assert not warehouse.table("ecom_sales").exists()
+
+
+def test_one_large_csv_file_is_shared_among_tasks(spark, tmp_path, set_conf):
+    lines = sales(spark, *map(line, range(500)))
+    lines.coalesce(1).write.options(**FORMAT_OPTIONS["csv"]).csv(str(tmp_path / "ecom_sales.csv"))
+    set_conf("spark.sql.files.maxPartitionBytes", 8000)
+    read = FileSource(spark, tmp_path, "csv")["ecom_sales"]
+    assert len(rows_per_reader(read)) >= 3
+    assert_same_rows(read, lines)
+
+
+def test_an_insert_during_an_extract_is_left_for_the_next_load(spark, database):
+    url = database("shop.ecom_sales", sales(spark, line(1), line(2)))
+    rows, recount = DatabaseSource(spark, url, "shop").extract("ecom_sales")
+    sales(spark, line(3)).write.jdbc(url, "shop.ecom_sales", "append")
+    assert rows.count() == recount() == 2
+
+
 def test_readers_share_a_table_evenly_whatever_gaps_its_keys_have(spark, database):
     row_ids = [-(2**63), -5, *range(37), 2**63 - 1]
     odd = {"order_id": "", "customer_id": " Zoë ", "discount": None, "sales": "-99999999.99"}
@@ -93,7 +139,7 @@ def test_a_date_filter_is_left_to_the_database(spark, database):
 
 def test_an_extract_that_misses_rows_is_not_published(spark, database, warehouse, monkeypatch):
     source = DatabaseSource(spark, database("shop.ecom_sales", sales(spark, line(1))), "shop")
-    monkeypatch.setattr(source, "row_count", lambda _name: 2)
+    monkeypatch.setattr(source, "_count", lambda _name, _wanted: 2)
     with pytest.raises(RowCountError):
         load_table(source, warehouse, "ecom_sales")
     assert not warehouse.table("ecom_sales").exists()

@@ -1,22 +1,23 @@
 """Source tables that arrive as files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillhouse.sources.columns import columns_to_read
 from tillhouse.sources.schemas import SCHEMAS
 
-# Options under which each format keeps nulls, empty text, spaces, quotes and line breaks intact.
-# They serve for reading and writing alike.
+# Options under which each format keeps nulls, empty text, spaces and quotes intact. They serve for
+# reading and writing alike. Reading line breaks in CSV values takes ``multiLine`` as well.
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
-    "json": {"mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST", "ignoreNullFields": "false"},
     "csv": {
         "mode": "FAILFAST",
         "header": "true",
         "enforceSchema": "false",
-        "multiLine": "true",
         "escape": '"',
         "nullValue": "\\N",
         "ignoreLeadingWhiteSpace": "false",
@@ -24,12 +25,17 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Product names are the only free text in the source.
+MULTILINE_TABLES = ("ecom_product",)
+
 
 class FileSource:
     """A folder with one file or subfolder per table, named ``<table>.<format>``.
 
-    Tables are read with their declared schemas, so nothing is inferred and other files are never
-    opened. ``file_names`` maps a table to the name of its extract where the two differ.
+    A table has the columns of its extract, which all its files must share, as ``columns_to_read``
+    describes. ``file_names`` maps a table to the name of its extract where the two differ. Only the
+    CSV files of the ``multiline`` tables may have line breaks in values, as such a file has to be
+    read by a single task.
     """
 
     def __init__(
@@ -38,13 +44,42 @@ class FileSource:
         location: str,
         file_format: str = "parquet",
         file_names: Mapping[str, str] | None = None,
+        multiline: Collection[str] = MULTILINE_TABLES,
+        allow_missing: bool = False,
     ):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.file_format = file_format
         self.file_names = dict(file_names or {})
+        self.multiline = multiline
+        self.allow_missing = allow_missing
 
     def __getitem__(self, name: str) -> DataFrame:
+        declared = SCHEMAS[name]
+        rows = self._read(name, declared)
+        files = rows.inputFiles()
+        if not files or self._footer_names(files[0]) == declared.names:
+            return rows
+        found = self._read(name).schema or declared
+        columns = columns_to_read(name, found, self.allow_missing)
+        in_file_order = sorted(columns, key=lambda column: _place(column.name, found))
+        return self._read(name, StructType(in_file_order)).to(columns)
+
+    def _read(self, name: str, columns: StructType | None = None) -> DataFrame:
         path = f"{self.location}/{self.file_names.get(name, name)}.{self.file_format}"
-        reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format])
-        return reader.load(path, self.file_format, SCHEMAS[name])
+        multiline = self.file_format == "csv" and name in self.multiline
+        reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format], multiLine=multiline)
+        return reader.load(path, self.file_format, columns)
+
+    def _footer_names(self, file: str) -> list[str] | None:
+        """The columns of a Parquet file, without the job that Spark starts to find a schema."""
+        if self.file_format != "parquet":
+            return None
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file))
+        footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
+        return [column.getName() for column in footer.getFileMetaData().getSchema().getFields().toArray()]
+
+
+def _place(name: str, columns: StructType) -> int:
+    return [found.lower() for found in columns.names].index(name.lower())
