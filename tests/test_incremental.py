@@ -1,11 +1,21 @@
+import random
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, by_key
-from tests.samples import line, sales
+from tests.faults import stopped_before_recording
+from tests.samples import line, product, sales
 from tillhouse.models.live import LiveModels
-from tillhouse.models.warehouse import RowCountError
-from tillhouse.plans.incremental import update_customer_fact, update_facts, update_sales_fact
-from tillhouse.sources.schemas import LINE_KEY
+from tillhouse.plans.build import build_models
+from tillhouse.plans.customer_totals import update_customer_fact
+from tillhouse.plans.dimensions import reload_dimensions
+from tillhouse.plans.incremental import apply_batch, update_facts, update_sales_fact
+from tillhouse.plans.load import load_tables
+from tillhouse.plans.resync import resync_lines
+from tillhouse.quality.quarantine import quarantine_lines, without_rejected_lines
+from tillhouse.storage.ranges import RANGE_ROWS_SETTING
 
 FACTS = ("fct_sales", "fct_customer_summary")
 
@@ -18,10 +28,10 @@ BATCHES = [
 ]
 
 
-def assert_equal_to_a_rebuild(spark, warehouse, applied):
+def assert_equal_to_a_rebuild(spark, warehouse, applied, marts=FACTS):
     current = {row["row_id"]: row for batch in applied for row in batch}
     rebuilt = LiveModels({"ecom_sales": sales(spark, *current.values())})
-    for name in FACTS:
+    for name in marts:
         assert_same_rows(warehouse[name], rebuilt[name])
 
 
@@ -43,25 +53,103 @@ def test_the_customer_fact_catches_up_with_several_batches_at_once(spark, wareho
     assert_equal_to_a_rebuild(spark, warehouse, BATCHES)
 
 
-def test_the_facts_follow_the_raw_lines_until_a_full_load_removes_some(spark, warehouse):
-    raw = warehouse.table("ecom_sales")
+def test_random_corrections_leave_no_trace_in_the_customer_fact(spark, warehouse, no_broadcast):
+    chance, applied = random.Random(1), []
+
+    def version(row_id: int) -> dict:
+        return line(
+            row_id,
+            customer_id=chance.choice([None, *[f"C{row_id // 3}"] * 8, f"C{row_id // 3 + 1}"]),
+            order_id=chance.choice([None, f"O{row_id // 2}", f"O{row_id // 5}"]),
+            order_date=chance.choice([None, "2020-01-01", "2020-01-02", "2020-01-03"]),
+            sales=chance.choice([None, "0.00", "5.00", "-5.00"]),
+            profit=chance.choice([None, "0.00", "1.00"]),
+        )
+
+    for size in (500, 200, 200, 200):
+        applied.append([version(row_id) for row_id in chance.sample(range(600), size)])
+        update_sales_fact(warehouse, sales(spark, *applied[-1]))
+        update_customer_fact(warehouse)
+        assert_equal_to_a_rebuild(spark, warehouse, applied, ["fct_customer_summary"])
+
+
+def test_facts_and_calendar_follow_the_raw_lines_even_when_some_are_removed(spark, warehouse):
     for batch in BATCHES:
-        raw.upsert(sales(spark, *batch), LINE_KEY)
-        update_facts(warehouse)
+        apply_batch(warehouse, sales(spark, *batch))
     update_facts(warehouse)
-    assert_equal_to_a_rebuild(spark, warehouse, BATCHES)
+    assert_equal_to_a_rebuild(spark, warehouse, BATCHES, [*FACTS, "dim_date"])
     assert warehouse.table("fct_sales").version().number == len(BATCHES)
 
-    raw.replace(sales(spark, line(1)))
-    with pytest.raises(RowCountError, match="full build"):
-        update_facts(warehouse)
+    remaining = [line(1), line(9, order_date="2020-04-01")]
+    warehouse.table("ecom_sales").replace(sales(spark, *remaining))
+    update_facts(warehouse)
+    assert_equal_to_a_rebuild(spark, warehouse, [remaining], [*FACTS, "dim_date"])
+
+
+def test_updates_after_a_build_neither_rewrite_nor_read_untouched_history(
+    spark, warehouse, source_of, set_conf
+):
+    set_conf(RANGE_ROWS_SETTING, 50)
+    applied = [[line(row_id) for row_id in range(300)], [line(150, sales="1.00")]]
+    load_tables(source_of(ecom_sales=applied[0]), warehouse)
+    build_models(warehouse)
+    fact = warehouse.table("fct_sales")
+    built = fact.version().files.keys()
+    apply_batch(warehouse, sales(spark, *applied[1]))
+    assert len(built - fact.version().files.keys()) == 1
+
+    # The files are ruined on purpose, so that any attempt to read them fails.
+    applied.append([line(150, customer_id="C2", order_date=None)])
+    before = fact.version().files.keys()
+    update_sales_fact(warehouse, sales(spark, *applied[2]))
+    for name in before & fact.version().files.keys():
+        Path(fact.folder.path, name).write_text("not Parquet")
+    update_customer_fact(warehouse)
+    assert_equal_to_a_rebuild(spark, warehouse, applied, ["fct_customer_summary"])
+
+
+@pytest.mark.parametrize("stop_at", [None, "fct_sales"])
+def test_quarantined_lines_stay_out_until_they_are_corrected(spark, warehouse, source_of, stop_at):
+    lines = [line(1), line(2), line(3, quantity=0), line(4, product_code="P9")]
+    load_tables(source_of(ecom_sales=lines), warehouse)
+    accepted, rejected = quarantine_lines(warehouse)
+    build_models(without_rejected_lines(warehouse))
+
+    batch = [line(2, discount="2.00"), line(3, order_date="2020-03-05")]
+    if stop_at:
+        with stopped_before_recording(stop_at):
+            apply_batch(warehouse, sales(spark, *batch))
+    else:
+        assert apply_batch(warehouse, sales(spark, *batch)) == (1, 1)
+    apply_batch(warehouse, sales(spark, *batch))
+    assert by_key(rejected.read(), "row_id", "reasons") == {2: "bad_discount", 4: "orphan_product"}
+    assert_same_rows(accepted.read(), sales(spark, lines[0], batch[1]))
+    assert_equal_to_a_rebuild(spark, warehouse, [[lines[0], batch[1]]], [*FACTS, "dim_date"])
+
+
+def test_a_resync_repairs_what_differs_and_then_nothing(spark, warehouse):
+    apply_batch(warehouse, sales(spark, line(1), line(2, customer_id="C2"), line(3), line(5000)))
+    source = [line(1), line(3, discount="0.50"), line(4, order_date=None), line(5000)]
+    repairs = [(2, "delete", 10, None), (3, "update", 10, 5), (4, "insert", None, 10)]
+    assert_same_rows(resync_lines(sales(spark, *source), warehouse), repairs)
+    assert_equal_to_a_rebuild(spark, warehouse, [source])
+    assert resync_lines(sales(spark, *source), warehouse).isEmpty()
+
+
+def test_reloaded_products_relabel_old_lines_without_reloading_them(warehouse, source_of):
+    load_tables(source_of(ecom_sales=[line(1), line(2, product_code="P2")]), warehouse)
+    build_models(warehouse, ["int_sales_enriched"])
+    later = source_of(ecom_product=[product("P1", category="Tools")])
+    assert reload_dimensions(later, warehouse, ["ecom_product"]) == ["dim_product", "int_sales_enriched"]
+    assert by_key(warehouse["int_sales_enriched"], "row_id", "category") == {1: "Tools", 2: None}
+    assert warehouse.table("ecom_sales").version().number == 1
 
 
 def test_totals_of_untouched_customers_are_carried_over_and_not_recomputed(spark, warehouse):
     update_sales_fact(warehouse, sales(spark, line(1), line(2, customer_id="C2")))
     update_customer_fact(warehouse)
     summary = warehouse.table("fct_customer_summary")
-    marked = summary.read().replace(1, 99, "total_orders")
+    marked = summary.read().withColumn("total_orders", F.expr("if(customer_id = 'C1', 99, total_orders)"))
     summary.replace(marked, summary.version().notes)
 
     update_sales_fact(warehouse, sales(spark, line(1), line(3, customer_id="C2")))

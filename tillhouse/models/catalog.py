@@ -16,6 +16,7 @@ class Model:
 
     A model with ``same_rows_as`` is published only if it has as many rows as that input. Its files
     are each ``sorted_by`` the given columns, so that filters on those can skip most of a file.
+    One that is updated later is built in ranges of the key that it is ``ranged_by``.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Model:
     inputs: tuple[str, ...]
     same_rows_as: str | None = None
     sorted_by: tuple[str, ...] = ()
+    ranged_by: str | None = None
 
     @property
     def stored_as(self) -> str:
@@ -60,6 +62,7 @@ def define_models(as_of: date | None = None) -> dict[str, Model]:
             marts.fct_sales,
             ("int_sales_enriched",),
             sorted_by=("order_date",),
+            ranged_by="row_id",
         ),
         Model(
             "fct_customer_summary",

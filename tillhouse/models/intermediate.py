@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import measures
 from tillhouse.operators.joins import attach
 
+PLACE, KIND = ("region", "market", "country"), ("category", "sub_category")
 SOURCE_MEASURES = ("quantity", "sales", "discount", "profit")
 DERIVED_MEASURES = {
     "net_sales": measures.net_sales,
@@ -25,16 +26,15 @@ def priced_lines(staged: DataFrame) -> DataFrame:
 
 def int_sales_enriched(staged: DataFrame, products: DataFrame, regions: DataFrame) -> DataFrame:
     """Priced lines with their place and kind of product. A line that matches neither is kept."""
-    place, kind = ("region", "market", "country"), ("category", "sub_category")
     lookups = {
-        "product_id": products.select("id", *kind),
-        "region_id": regions.select("id", *place),
+        "product_id": products.select("id", *KIND),
+        "region_id": regions.select("id", *PLACE),
     }
     # Joining first keeps the derived measures out of any shuffle.
     return priced_lines(attach(staged, lookups)).select(
         *("row_id", "order_id", "order_date", "customer_id", "customer_segment"),
-        *("region_id", *place),
-        *("product_id", *kind),
+        *("region_id", *PLACE),
+        *("product_id", *KIND),
         *MEASURES,
     )
 

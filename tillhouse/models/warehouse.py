@@ -11,6 +11,7 @@ from tillhouse.models.catalog import Model, define_models
 from tillhouse.operators.frames import row_counts
 from tillhouse.sources.schemas import RAW_TABLES, SNAPSHOT_DAY, Tables
 from tillhouse.storage.folder import Folder
+from tillhouse.storage.ranges import in_ranges
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.table import MissingTableError, Table
 
@@ -26,7 +27,8 @@ class Warehouse:
     """The warehouse under ``root``. Indexing it by name gives a raw table or a built model.
 
     ``as_of`` is the day that ages and future dates are judged by, today by default. ``raw`` names
-    tables that have been landed elsewhere and serve in place of the warehouse's own raw layer.
+    tables that have been landed elsewhere and serve in place of the warehouse's own raw layer,
+    and ``raw_origin`` is their ``origin``, if they have one.
     """
 
     def __init__(
@@ -36,12 +38,14 @@ class Warehouse:
         as_of: date | None = None,
         raw: Tables | None = None,
         models: Mapping[str, Model] | None = None,
+        raw_origin: dict | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.as_of = as_of
         self.models = models or define_models(as_of)
         self._raw = raw
+        self._raw_origin = raw_origin or {}
 
     def __getitem__(self, name: str) -> DataFrame:
         model = self.models.get(name)
@@ -60,21 +64,36 @@ class Warehouse:
         """Where a job keeps what it needs to carry on after a stop."""
         return self.root / "state" / job
 
+    def origin(self, name: str) -> dict:
+        """Which version of ``ecom_sales`` a table or view reflects, and whether it is ``screened``."""
+        model = self.models.get(name)
+        if model is not None:
+            if model.stored_as == "view":
+                return self._origin_of_inputs(model)
+            notes = self.table(name).version().notes
+            return {key: notes[key] for key in ("ecom_sales", "screened") if key in notes}
+        if name != "ecom_sales":
+            return {}
+        return {name: self.table(name).version().number} if self._raw is None else self._raw_origin
+
     def build(self, name: str) -> None:
         """Build one model from its inputs as they stand, replacing its view or table."""
         model = self.models[name]
+        rows = self._plan(model)
         if model.stored_as == "view":
-            self._plan(model).createOrReplaceTempView(name)
-        else:
-            self.store(name, self._plan(model))
+            rows.createOrReplaceTempView(name)
+            return
+        if model.ranged_by:
+            rows = in_ranges(rows, model.ranged_by, rows.count())
+        self.store(name, rows, self._origin_of_inputs(model))
 
-    def store(self, name: str, rows: DataFrame) -> None:
+    def store(self, name: str, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace a model's table by ``rows``, sorted and verified as the model declares."""
         model = self.models[name]
         if model.sorted_by:
             rows = rows.sortWithinPartitions(*model.sorted_by)
         verify = partial(self._require_same_rows, model) if model.same_rows_as else None
-        self.table(name).replace(rows, verify=verify)
+        self.table(name).replace(rows, notes, verify)
 
     def sizes(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows in each of the named raw tables and models."""
@@ -89,7 +108,7 @@ class Warehouse:
                 read().createOrReplaceTempView(name)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
-        """The data folders of all tables that only older versions use. Nothing is deleted."""
+        """The folders and files that only older versions use. Nothing is deleted."""
         tables = self._stored_tables().values()
         return [path for table in tables for path in table.superseded(keep_versions)]
 
@@ -97,6 +116,9 @@ class Warehouse:
         layers = {name: layer for layer in LAYERS for name in (self.root / layer).names()}
         return {name: self.table(name, layer) for name, layer in layers.items()}
 
+    def _origin_of_inputs(self, model: Model) -> dict:
+        return {key: value for name in model.inputs for key, value in self.origin(name).items()}
+
     def _plan(self, model: Model) -> DataFrame:
         return model.build(*(self[name] for name in model.inputs))
 

@@ -1,13 +1,16 @@
 """Comparing two states of a table. Throughout, null equals null and text compares exactly."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where
+from tillhouse.storage.scratch import materialize
 
 CHECKSUM_BUCKETS = 4096
+BLOCK_BITS = 10
 
 
 class Comparison(NamedTuple):
@@ -31,18 +34,12 @@ def compare_tables(left: DataFrame, right: DataFrame) -> Comparison:
     tables of any size are confirmed without moving their rows.
     """
     columns = left.columns
-    # Spark's hashes skip nulls, so which columns are null has to be hashed as well.
-    content = [*columns, *map(F.isnull, columns)]
-    bucket = F.pmod(F.hash(*content), F.lit(CHECKSUM_BUCKETS))
-    hashed = _signed(left, right).withColumns({"_bucket": bucket, "_hash": F.xxhash64(*content)})
-    # The halves of the hash are added up apart, as a sum of whole ones would overflow.
-    high, low = F.shiftright("_hash", 32), F.shiftright(F.shiftleft("_hash", 32), 32)
-    side = F.col("_side")
-    differs = (F.sum(side) != 0) | (F.sum(side * high) != 0) | (F.sum(side * low) != 0)
+    bucket = F.pmod(F.hash(*_content(columns)), F.lit(CHECKSUM_BUCKETS))
+    hashed, side = _signed(left, right).withColumn("_bucket", bucket), F.col("_side")
     buckets = hashed.groupBy("_bucket").agg(
         F.count_if(side > 0).alias("left"),
         F.count_if(side < 0).alias("right"),
-        differs.alias("differs"),
+        _checksums_differ(columns),
     )
     left_rows, right_rows, suspects = buckets.agg(
         F.sum("left"), F.sum("right"), F.collect_list(F.when(F.col("differs"), F.col("_bucket")))
@@ -54,6 +51,19 @@ def compare_tables(left: DataFrame, right: DataFrame) -> Comparison:
     return Comparison(left_rows or 0, right_rows or 0, differing or 0)
 
 
+def in_differing_blocks(
+    left: DataFrame, right: DataFrame, key: str, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the blocks of 1,024 integer keys in which their checksums agree.
+
+    Tables that differ in few rows can then be compared without shuffling their common history.
+    """
+    block = F.shiftright(key, BLOCK_BITS)
+    blocks = _signed(left.select(*columns), right).groupBy(block.alias("_block"))
+    differing = materialize(blocks.agg(_checksums_differ(columns)).where("differs"), "blocks")
+    return tuple(side.join(differing, block == F.col("_block"), "left_semi") for side in (left, right))
+
+
 def keyed_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The keys that were added, removed or changed, with the names of the changed columns."""
     compared = [name for name in old.columns if name != key]
@@ -74,6 +84,18 @@ def keyed_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _content(columns: Sequence[str]) -> list[Column | str]:
+    """Spark's hashes skip nulls, so which columns are null has to be hashed as well."""
+    return [*columns, *map(F.isnull, columns)]
+
+
+def _checksums_differ(columns: Sequence[str]) -> Column:
+    """The halves of the hash are added up apart, as a sum of whole ones would overflow."""
+    checksum, side = F.xxhash64(*_content(columns)), F.col("_side")
+    high, low = F.shiftright(checksum, 32), F.shiftright(F.shiftleft(checksum, 32), 32)
+    return ((F.sum(side) != 0) | (F.sum(side * high) != 0) | (F.sum(side * low) != 0)).alias("differs")
+
+
 def _signed(left: DataFrame, right: DataFrame) -> DataFrame:
     taken_away = right.select(*left.columns, F.lit(-1).alias("_side"))
     return left.withColumn("_side", F.lit(1)).union(taken_away)

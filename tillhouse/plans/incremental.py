@@ -1,78 +1,116 @@
-"""Keeping the two facts current from batches of new and corrected lines, without a full rebuild."""
+"""Keeping the facts and the calendar current from changed lines, without a full rebuild."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.intermediate import int_customer_order_summary, priced_lines
-from tillhouse.models.marts import fct_customer_summary, fct_sales
+from tillhouse.models.intermediate import priced_lines
+from tillhouse.models.marts import dim_date, fct_sales
 from tillhouse.models.staging import stg_sales
-from tillhouse.models.warehouse import RowCountError, Warehouse
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.diff import unmatched_rows
-from tillhouse.operators.joins import attach, without_keys_of
+from tillhouse.operators.joins import within_span_of
+from tillhouse.plans.customer_totals import update_customer_fact
+from tillhouse.quality.quarantine import quarantine_tables, with_reasons
 from tillhouse.sources.schemas import LINE_KEY
 from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import Table, Version
+
+
+class Screening(NamedTuple):
+    """How many lines an update moved from the quarantine to the facts, and the other way."""
 
-# The columns of a line that a customer's totals depend on.
-SUMMARY_INPUTS = ("row_id", "customer_id", "order_id", "order_date", "net_sales", "profit")
+    released: int = 0
+    withdrawn: int = 0
 
 
-def update_facts(warehouse: Warehouse) -> None:
-    """Bring both facts up to the raw lines, from the key ranges written since the last time.
+def apply_batch(warehouse: Warehouse, lines: DataFrame, screen: bool = False) -> Screening:
+    """Upsert lines, given once each, into the raw table, and carry them into the marts."""
+    warehouse.table("ecom_sales").upsert(lines, LINE_KEY)
+    return update_facts(warehouse, screen)
 
-    This follows incremental loads and the change feed, which never remove a line. After a full
-    load that has removed some, it raises ``RowCountError``, and the facts have to be rebuilt.
+
+def update_facts(warehouse: Warehouse, screen: bool = False) -> Screening:
+    """Bring both facts and the calendar up to the raw lines: new, corrected and removed ones.
+
+    With ``screen``, and always once the facts have been made from accepted lines, each changed line
+    goes either to the facts or to the quarantine, and leaves the other. The sales fact notes which
+    raw version it reflects, so after a stop the next call does what is left.
     """
-    raw = warehouse.table("ecom_sales")
-    latest = raw.version()
-    reflected = warehouse.table("fct_sales").version().notes.get("ecom_sales", 0)
+    raw, origin = warehouse.table("ecom_sales"), warehouse.origin("fct_sales")
+    latest, screen = raw.version(), screen or origin.get("screened", False)
+    reflected = origin.get("ecom_sales", 0) if screen == origin.get("screened", False) else 0
+    outcome = Screening()
     if reflected != latest.number:
-        _, rewritten = raw.changes(raw.version(reflected), latest)
-        update_sales_fact(warehouse, rewritten, notes={"ecom_sales": latest.number})
-    sizes = warehouse.sizes(["ecom_sales", "fct_sales"])
-    if sizes["ecom_sales"] != sizes["fct_sales"]:
-        raise RowCountError(f"lines have been removed, so the facts need a full build: {sizes}")
+        lines, outdated = _changed_lines(warehouse, raw.version(reflected), latest)
+        if screen:
+            lines, outcome = _screened(warehouse, lines, outdated, from_scratch=not reflected)
+        update_sales_fact(warehouse, lines, {"ecom_sales": latest.number, "screened": screen}, outdated)
     update_customer_fact(warehouse)
+    update_calendar(warehouse)
+    return outcome
 
 
 def update_sales_fact(
-    warehouse: Warehouse, raw_lines: DataFrame, notes: dict | None = None
+    warehouse: Warehouse,
+    raw_lines: DataFrame,
+    notes: dict | None = None,
+    removed: DataFrame | None = None,
 ) -> None:
     """Upsert lines, given once each, into the sales fact. Only their key ranges are rewritten.
 
-    The fact is partitioned by line id rather than by date, because a correction can change a
-    line's date but not its id. Applying the same batch again changes nothing.
+    The fact is divided by line id rather than by date, because a correction can change a line's
+    date but not its id. Applying the same batch again changes nothing.
     """
-    lines = fct_sales(priced_lines(stg_sales(raw_lines)))
-    warehouse.table("fct_sales").upsert(lines, LINE_KEY, notes=notes)
+    lines, order = fct_sales(priced_lines(stg_sales(raw_lines))), warehouse.models["fct_sales"].sorted_by
+    warehouse.table("fct_sales").upsert(lines, LINE_KEY, notes=notes, removed=removed, sorted_by=order)
+
 
+def update_calendar(warehouse: Warehouse) -> None:
+    """Fit the calendar to the facts. The customer fact knows their first and last day."""
+    days = F.explode(F.array("first_order_date", "last_order_date")).alias("order_date")
+    warehouse.store("dim_date", dim_date(warehouse["fct_customer_summary"].select(days)))
 
-def update_customer_fact(warehouse: Warehouse) -> None:
-    """Bring the customer fact up to the sales fact, however many batches it is behind.
 
-    Totals are recomputed only for customers who gained, lost or changed a line. They cannot just
-    be adjusted: a withdrawn line may have been someone's last order, or one of several in it. The
-    customer fact notes which version of the sales fact it reflects, so a stop between the two
-    updates is repaired by the next call.
+def _changed_lines(
+    warehouse: Warehouse, reflected: Version, latest: Version
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that are new or differ since ``reflected``, and the states that no longer hold.
+
+    If it is not known what the sales fact reflects, none of its lines can be trusted.
     """
-    sales, summary = warehouse.table("fct_sales"), warehouse.table("fct_customer_summary")
-    latest, reflected = sales.version(), summary.version().notes.get("fct_sales")
-    if reflected == latest.number:
-        return
-    lines = sales.read(latest)
-    if reflected is None:
-        totals = int_customer_order_summary(lines)
-    else:
-        changed = _changed_customers(*sales.changes(sales.version(reflected), latest))
-        flags = changed.select(F.col("customer_id").alias("id"), F.lit(True).alias("changed"))
-        their_lines = attach(lines, {"customer_id": flags}, match_nulls=True).where("changed")
-        recomputed = int_customer_order_summary(their_lines)
-        untouched = without_keys_of(summary.read(), changed, ["customer_id"])
-        totals = recomputed.union(untouched.select(recomputed.columns))
-    # Recency moves for everyone with the latest order, which takes a second look at the totals.
-    totals = materialize(totals, "totals")
-    summary.replace(fct_customer_summary(totals), {"fct_sales": latest.number})
-
-
-def _changed_customers(removed: DataFrame, added: DataFrame) -> DataFrame:
-    differences = unmatched_rows(removed.select(*SUMMARY_INPUTS), added)
-    return materialize(differences.select("customer_id").distinct(), "customers")
+    raw, fact = warehouse.table("ecom_sales"), warehouse.table("fct_sales")
+    removed, added = raw.changes(reflected, latest)
+    if not reflected.number:
+        return added, fact.read() if fact.exists() else removed
+    differences = materialize(unmatched_rows(added, removed), "changes")
+    return differences.where("surplus > 0").drop("surplus"), differences.where("surplus < 0")
+
+
+def _screened(
+    warehouse: Warehouse, lines: DataFrame, outdated: DataFrame, from_scratch: bool
+) -> tuple[DataFrame, Screening]:
+    """Bring the quarantine up to ``lines``, and give those of them that are accepted."""
+    accepted_lines, quarantine = quarantine_tables(warehouse)
+    judged = materialize(with_reasons(lines, warehouse, warehouse.as_of), "judged")
+    accepted, rejected = judged.where("reasons IS NULL").drop("reasons"), judged.dropna(subset="reasons")
+    outcome = Screening(
+        released=_count_in(quarantine, accepted),
+        withdrawn=_count_in(warehouse.table("fct_sales"), rejected),
+    )
+    tables = {quarantine: rejected} | ({accepted_lines: accepted} if accepted_lines.exists() else {})
+    notes = warehouse.origin("ecom_sales")
+    for table, rows in tables.items():
+        if from_scratch:
+            table.replace(rows, notes)
+        else:
+            table.upsert(rows, LINE_KEY, notes=notes, removed=outdated)
+    return accepted, outcome
+
+
+def _count_in(table: Table, lines: DataFrame) -> int:
+    if not table.exists():
+        return 0
+    nearby = table.read().where(within_span_of(lines, "row_id"))
+    return nearby.join(lines, list(LINE_KEY), "left_semi").count()

@@ -18,6 +18,7 @@ from tillhouse.operators.joins import attach
 from tillhouse.operators.profile import has_repeated_integers
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import Tables
+from tillhouse.storage.table import MissingTableError
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,12 +79,12 @@ Check = RowCheck | UniqueCheck | RelationshipCheck
 
 
 class CheckResult(NamedTuple):
-    """A check has passed if it found no failures."""
+    """A check has passed if it found no failures. One that could not run has no count."""
 
     model: str
     test: str
     column_name: str
-    failures: int
+    failures: int | None
     passed: bool
 
 
@@ -104,6 +105,7 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     """Count the failures of every check, whether or not others fail.
 
     All row checks of a table share one scan without a shuffle. The checks of keys run beside them.
+    A check on a table that has not been built cannot run, and so has not passed.
     """
     if not checks:
         return []
@@ -111,13 +113,16 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     for check in dict.fromkeys(checks):
         passes[check.model if isinstance(check, RowCheck) else check].append(check)
 
-    def count(together: list[Check]) -> Sequence[int]:
+    def count(together: list[Check]) -> Sequence[int | None]:
         first = together[0]
-        if isinstance(first, RowCheck):
-            return tables[first.model].agg(*(F.count_if(c.broken) for c in together)).first()
-        return [first.failures(tables)]
-
-    counts = concurrently(tables[checks[0].model].sparkSession, count, passes.values())
+        try:
+            if isinstance(first, RowCheck):
+                return tables[first.model].agg(*(F.count_if(c.broken) for c in together)).first()
+            return [first.failures(tables)]
+        except MissingTableError:
+            return [None] * len(together)
+
+    counts = concurrently(SparkSession.active(), count, passes.values())
     failures = dict(zip(chain(*passes.values()), chain(*counts), strict=True))
     return [CheckResult(c.model, c.test, c.column, failures[c], failures[c] == 0) for c in checks]
 

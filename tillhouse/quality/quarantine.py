@@ -43,21 +43,26 @@ def with_reasons(lines: DataFrame, staged: Tables, as_of: date | None) -> DataFr
     return priced.select(*lines.columns, reasons.alias("reasons"))
 
 
+def quarantine_tables(warehouse: Warehouse) -> tuple[Table, Table]:
+    """The table of accepted lines, and that of rejected lines with their reasons."""
+    return warehouse.table("accepted_lines", "quality"), warehouse.table("quarantined_lines", "quality")
+
+
 def quarantine_lines(warehouse: Warehouse) -> tuple[Table, Table]:
     """Split the raw lines into a table of accepted lines and one of rejected lines with reasons.
 
     The accepted lines are those that the stored quarantine lacks, so each is in exactly one.
     """
-    lines = warehouse["ecom_sales"]
-    accepted = warehouse.table("accepted_lines", "quality")
-    rejected = warehouse.table("quarantined_lines", "quality")
-    rejected.replace(with_reasons(lines, warehouse, warehouse.as_of).where(F.isnotnull("reasons")))
-    accepted.replace(lines.join(rejected.read(), list(LINE_KEY), "left_anti"))
+    lines, origin = warehouse["ecom_sales"], warehouse.origin("ecom_sales")
+    accepted, rejected = quarantine_tables(warehouse)
+    rejected.replace(with_reasons(lines, warehouse, warehouse.as_of).dropna(subset="reasons"), origin)
+    accepted.replace(lines.join(rejected.read(), list(LINE_KEY), "left_anti"), origin)
     return accepted, rejected
 
 
 def without_rejected_lines(warehouse: Warehouse) -> Warehouse:
     """The same warehouse, whose models are built from the lines that the last split accepted."""
-    raw = {name: warehouse[name] for name in RAW_TABLES}
-    raw["ecom_sales"] = warehouse.table("accepted_lines", "quality").read()
-    return Warehouse(warehouse.spark, warehouse.root.path, warehouse.as_of, raw, warehouse.models)
+    accepted, _ = quarantine_tables(warehouse)
+    raw = {name: warehouse[name] for name in RAW_TABLES} | {"ecom_sales": accepted.read()}
+    origin = {**accepted.version().notes, "screened": True}
+    return Warehouse(warehouse.spark, warehouse.root.path, warehouse.as_of, raw, warehouse.models, origin)
