@@ -7,7 +7,6 @@ Prefix-free parsing sorts it, and a passage is repeated exactly if it equals a n
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
