@@ -120,7 +120,8 @@ def test_quarantined_lines_stay_out_until_they_are_corrected(spark, warehouse, s
         with stopped_before_recording(stop_at):
             apply_batch(warehouse, sales(spark, *batch))
     else:
-        assert apply_batch(warehouse, sales(spark, *batch)) == (1, 1)
+        moved = apply_batch(warehouse, sales(spark, *batch))
+        assert [[row.row_id for row in lines.collect()] for lines in moved] == [[3], [2]]
     apply_batch(warehouse, sales(spark, *batch))
     assert by_key(rejected.read(), "row_id", "reasons") == {2: "bad_discount", 4: "orphan_product"}
     assert_same_rows(accepted.read(), sales(spark, lines[0], batch[1]))

@@ -10,46 +10,45 @@ from tillhouse.models.marts import dim_date, fct_sales
 from tillhouse.models.staging import stg_sales
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.diff import unmatched_rows
-from tillhouse.operators.joins import within_span_of
 from tillhouse.plans.customer_totals import update_customer_fact
 from tillhouse.quality.quarantine import quarantine_tables, with_reasons
 from tillhouse.sources.schemas import LINE_KEY
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Table, Version
+from tillhouse.storage.table import Version
 
 
 class Screening(NamedTuple):
-    """How many lines an update moved from the quarantine to the facts, and the other way."""
+    """The lines that an update moved from the quarantine to the facts, and the other way."""
 
-    released: int = 0
-    withdrawn: int = 0
+    released: DataFrame
+    withdrawn: DataFrame
 
 
-def apply_batch(warehouse: Warehouse, lines: DataFrame, screen: bool = False) -> Screening:
+def apply_batch(warehouse: Warehouse, lines: DataFrame, screen: bool = False) -> Screening | None:
     """Upsert lines, given once each, into the raw table, and carry them into the marts."""
     warehouse.table("ecom_sales").upsert(lines, LINE_KEY)
     return update_facts(warehouse, screen)
 
 
-def update_facts(warehouse: Warehouse, screen: bool = False) -> Screening:
+def update_facts(warehouse: Warehouse, screen: bool = False) -> Screening | None:
     """Bring both facts and the calendar up to the raw lines: new, corrected and removed ones.
 
-    With ``screen``, and always once the facts have been made from accepted lines, each changed line
-    goes either to the facts or to the quarantine, and leaves the other. The sales fact notes which
-    raw version it reflects, so after a stop the next call does what is left.
+    With ``screen``, and always once the facts have been made from accepted lines, each changed
+    line goes either to the facts or to the quarantine, and leaves the other. The sales fact notes
+    which raw version it reflects, so after a stop the next call does what is left.
     """
     raw, origin = warehouse.table("ecom_sales"), warehouse.origin("fct_sales")
-    latest, screen = raw.version(), screen or origin.get("screened", False)
-    reflected = origin.get("ecom_sales", 0) if screen == origin.get("screened", False) else 0
-    outcome = Screening()
-    if reflected != latest.number:
-        lines, outdated = _changed_lines(warehouse, raw.version(reflected), latest)
-        if screen:
-            lines, outcome = _screened(warehouse, lines, outdated, from_scratch=not reflected)
-        update_sales_fact(warehouse, lines, {"ecom_sales": latest.number, "screened": screen}, outdated)
+    was_screened, latest, screening = origin.get("screened", False), raw.version(), None
+    reflected = raw.version(0 if screen and not was_screened else origin.get("ecom_sales", 0))
+    if reflected.number != latest.number:
+        lines, outdated = _changed_lines(warehouse, reflected, latest)
+        if screen or was_screened:
+            screening = _update_screened(warehouse, lines, outdated, afresh=not reflected.number)
+        else:
+            update_sales_fact(warehouse, lines, {"ecom_sales": latest.number}, outdated)
     update_customer_fact(warehouse)
     update_calendar(warehouse)
-    return outcome
+    return screening
 
 
 def update_sales_fact(
@@ -63,8 +62,9 @@ def update_sales_fact(
     The fact is divided by line id rather than by date, because a correction can change a line's
     date but not its id. Applying the same batch again changes nothing.
     """
-    lines, order = fct_sales(priced_lines(stg_sales(raw_lines))), warehouse.models["fct_sales"].sorted_by
-    warehouse.table("fct_sales").upsert(lines, LINE_KEY, notes=notes, removed=removed, sorted_by=order)
+    fact, order = warehouse.table("fct_sales"), warehouse.models["fct_sales"].sorted_by
+    lines = fct_sales(priced_lines(stg_sales(raw_lines)))
+    fact.upsert(lines, LINE_KEY, notes=notes, removed=removed, sorted_by=order)
 
 
 def update_calendar(warehouse: Warehouse) -> None:
@@ -88,29 +88,29 @@ def _changed_lines(
     return differences.where("surplus > 0").drop("surplus"), differences.where("surplus < 0")
 
 
-def _screened(
-    warehouse: Warehouse, lines: DataFrame, outdated: DataFrame, from_scratch: bool
-) -> tuple[DataFrame, Screening]:
-    """Bring the quarantine up to ``lines``, and give those of them that are accepted."""
-    accepted_lines, quarantine = quarantine_tables(warehouse)
+def _update_screened(
+    warehouse: Warehouse, lines: DataFrame, outdated: DataFrame, afresh: bool
+) -> Screening:
+    """Share ``lines`` between the quarantine and the sales fact, which is written last."""
+    (accepted_lines, quarantine), fact = quarantine_tables(warehouse), warehouse.table("fct_sales")
     judged = materialize(with_reasons(lines, warehouse, warehouse.as_of), "judged")
-    accepted, rejected = judged.where("reasons IS NULL").drop("reasons"), judged.dropna(subset="reasons")
-    outcome = Screening(
-        released=_count_in(quarantine, accepted),
-        withdrawn=_count_in(warehouse.table("fct_sales"), rejected),
-    )
-    tables = {quarantine: rejected} | ({accepted_lines: accepted} if accepted_lines.exists() else {})
-    notes = warehouse.origin("ecom_sales")
-    for table, rows in tables.items():
-        if from_scratch:
-            table.replace(rows, notes)
+    rejected = judged.where(F.isnotnull("reasons"))
+    accepted = judged.where(F.isnull("reasons")).drop("reasons")
+
+    origin = warehouse.origin("ecom_sales")
+    before = {table: table.version() for table in (quarantine, fact)}
+    shares = {quarantine: rejected}
+    if accepted_lines.exists():
+        shares[accepted_lines] = accepted
+    for table, rows in shares.items():
+        if afresh:
+            table.replace(rows, origin)
         else:
-            table.upsert(rows, LINE_KEY, notes=notes, removed=outdated)
-    return accepted, outcome
+            table.upsert(rows, LINE_KEY, notes=origin, removed=outdated)
+    update_sales_fact(warehouse, accepted, {**origin, "screened": True}, outdated)
 
-
-def _count_in(table: Table, lines: DataFrame) -> int:
-    if not table.exists():
-        return 0
-    nearby = table.read().where(within_span_of(lines, "row_id"))
-    return nearby.join(lines, list(LINE_KEY), "left_semi").count()
+    left = {table: table.changes(old, table.version())[0] for table, old in before.items()}
+    return Screening(
+        released=accepted.join(left[quarantine], list(LINE_KEY), "left_semi"),
+        withdrawn=rejected.join(left[fact], list(LINE_KEY), "left_semi"),
+    )

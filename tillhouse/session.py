@@ -57,3 +57,8 @@ def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of different jobs, run as ``concurrently`` runs them."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators import merge
 from tillhouse.operators.frames import constant_frame
 from tillhouse.operators.joins import join_on_groups, without_keys_of
+from tillhouse.session import side_by_side
 from tillhouse.storage.folder import Folder, RecordLog
 from tillhouse.storage.ranges import KeyRange, in_ranges, range_measures, range_rows
 
@@ -118,9 +119,14 @@ class Table:
         their size. Both frames are read more than once and must not change meanwhile. The table
         gains any column that is new in ``rows`` and keeps those that ``rows`` lacks.
         """
-        base, column = self._measured(self.version(), key[0]), key[0]
-        keys = rows.select(*key) if removed is None else rows.select(*key).union(removed.select(*key))
-        delivered = KeyRange(*keys.agg(*range_measures(keys, column)).first())
+        column, keys = key[0], rows.select(*key)
+        if removed is not None:
+            keys = keys.union(removed.select(*key))
+        base, delivered = side_by_side(
+            self.folder.spark,
+            lambda: self._measured(self.version(), column),
+            lambda: KeyRange(*keys.agg(*range_measures(keys, column)).first()),
+        )
         touched = self._holding(base, keys, delivered) or self._with_room(base, delivered)
         if base.number:
             stored = self._scan(touched, base.schema)
@@ -157,10 +163,10 @@ class Table:
         return replace(version, files=files, range_column=column)
 
     def _holding(self, version: Version, keys: DataFrame, delivered: KeyRange) -> list[str]:
-        """The files that hold one of ``keys``. Ranges may overlap, so meeting one is not enough."""
+        """The file whose range the keys fall into or, if there are several, those that hold one."""
         nearby = [name for name, stored in version.files.items() if stored.meets(delivered)]
-        if not nearby:
-            return []
+        if len(nearby) < 2:
+            return nearby
         stored = self._scan(nearby, version.schema).select(*keys.columns, _file_name())
         found = join_on_groups(stored, keys, keys.columns, "left_semi").select("_file").distinct()
         return [name for (name,) in found.collect()]
