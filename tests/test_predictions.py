@@ -97,17 +97,25 @@ def test_outcomes_after_the_cutoff_do_not_affect_predictions(
     np.testing.assert_allclose(after, before, atol=1e-6)
 
 
-def test_a_steady_season_and_growth_are_forecast_exactly(source_of):
+@pytest.mark.parametrize("levels", [(4, 6, 9, 13.5), (10, 30, 90, 270), (64, 16, 4, 1)])
+def test_a_steady_season_and_growth_are_forecast_exactly(source_of, levels):
     lines = [
         line(year * 12 + month, order_date=date(year, month, 1), sales=str(month * level))
-        for year, level in {2020: 4, 2021: 6, 2022: 9}.items()
+        for year, level in zip((2020, 2021, 2022), levels)
         for month in range(1, 13)
     ]
     result = forecast.revenue_forecast(LiveModels(source_of(ecom_sales=lines)), CUTOFF)
-    expected = {date(2023, month, 1): month * 13.5 for month in range(1, 13)}
+    expected = {date(2023, month, 1): month * levels[-1] for month in range(1, 13)}
     assert by_key(result, "month_start", "forecast_net_sales") == pytest.approx(expected)
 
 
+def test_growth_seen_in_a_single_month_is_hardly_believed(source_of):
+    lines = [line(month, order_date=date(2022, month, 1), sales="4096") for month in range(1, 13)]
+    marts = LiveModels(source_of(ecom_sales=[*lines, line(0, order_date="2021-12-31", sales="1")]))
+    forecasts = by_key(forecast.revenue_forecast(marts, CUTOFF), "month_start", "forecast_net_sales")
+    assert list(forecasts.values()) == pytest.approx([2 * 4096] * 12)
+
+
 def test_the_regression_finds_where_the_margin_runs_out(source_of):
     lines = [line(1, profit="4.00"), line(2, discount="0.20", profit="2.00")]
     fit = margins.discount_margin_regression(LiveModels(source_of(ecom_sales=lines))).first()

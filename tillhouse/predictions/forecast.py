@@ -12,17 +12,14 @@ from tillhouse.operators.joins import join_on_groups
 from tillhouse.reports.trends import MARKET_MONTH, monthly_revenue_by_market
 from tillhouse.sources.schemas import Tables
 
-GROWTH_YEARS = 3
-# The yearly growth factor is held within these bounds, lest a short history be taken for a trend.
-GROWTH_BOUNDS = (0.5, 2.0)
 
-
-def revenue_forecast(marts: Tables, cutoff: date) -> DataFrame:
+def revenue_forecast(marts: Tables, cutoff: date, memory: float = 0.7) -> DataFrame:
     """The twelve months from that of ``cutoff``: forecast from earlier months, and as they were.
 
     The forecast is a market's revenue in its last twelve months, times a yearly growth factor,
     times the month's usual share of a year. One market's months are noisy, so growth and season
     are estimated from all markets together. The lines are read once; the fit is on monthly sums.
+    In the growth factor, each year weighs ``memory`` times as much as the year after it.
     """
     start = month_start(day_literal(cutoff))
     monthly = monthly_revenue_by_market(marts)
@@ -46,7 +43,7 @@ def revenue_forecast(marts: Tables, cutoff: date) -> DataFrame:
     forecast = months.withColumn("level", or_zero(ratio("last_year", open_weight))).select(
         "market",
         F.add_months(start, "season").alias("month_start"),
-        (F.col("level") * F.col("weight") * _growth(pooled)).alias("forecast_net_sales"),
+        (F.col("level") * F.col("weight") * _growth(pooled, memory)).alias("forecast_net_sales"),
     )
     return join_on_groups(forecast, monthly, MARKET_MONTH).select(
         *MARKET_MONTH, or_zero("net_sales").alias("actual_net_sales"), "forecast_net_sales"
@@ -61,11 +58,14 @@ def _seasonal_weights(pooled: DataFrame) -> DataFrame:
     return whole.groupBy("season").agg(ratio(F.sum("total"), F.sum("mean")).alias("weight"))
 
 
-def _growth(pooled: DataFrame) -> Column:
-    """The factor by which recent months exceed the same months a year before; 1 if unknown."""
+def _growth(pooled: DataFrame, memory: float) -> Column:
+    """The factor by which months exceed the same months a year before; 1 if unknown.
+
+    A few such pairs may be chance, so growth seen in part of a year is believed only to that part.
+    """
     year_before = Window.partitionBy("season").orderBy("ahead").rangeBetween(-12, -12)
-    pairs = pooled.withColumn("base", F.sum("total").over(year_before))
-    recent = pairs.where((F.col("base") > 0) & (F.col("ahead") >= -12 * GROWTH_YEARS))
-    factor = F.coalesce(ratio(F.sum("total"), F.sum("base")), F.lit(1.0))
-    lowest, highest = map(F.lit, GROWTH_BOUNDS)
-    return overall(recent, F.greatest(lowest, F.least(highest, factor)))
+    pairs = pooled.withColumn("base", F.sum("total").over(year_before)).where(F.col("base") > 0)
+    weight = F.pow(F.lit(memory), -F.col("ahead") / 12)
+    factor = ratio(F.sum(weight * F.col("total")), F.sum(weight * F.col("base")))
+    damped = F.when(factor > 0, F.pow(factor, F.count_distinct("season") / 12))
+    return overall(pairs, F.coalesce(damped, F.lit(1.0)))
