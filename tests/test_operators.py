@@ -103,6 +103,27 @@ def test_frequent_pairs_are_exact_with_baskets_of_any_size(spark, min_baskets, s
     )
 
 
+def test_the_pairs_of_a_best_seller_are_shared_among_tasks(
+    spark, no_broadcast, many_tasks, set_conf, monkeypatch
+):
+    set_conf("spark.sql.adaptive.skewJoin.enabled", False)
+    partners, busiest = 12_000, []
+
+    def measured_attach(*arguments, **options):
+        joined = attach(*arguments, **options)
+        if "item_a" in joined.columns:
+            by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+            busiest.append(max(n for _, n in by_task.agg(F.expr("count_if(item_a = 0)")).collect()))
+        return joined
+
+    monkeypatch.setattr("tillhouse.operators.pairs.attach", measured_attach)
+    small = spark.range(2 * partners).selectExpr("id AS basket", "explode(array(0, id div 2 + 1)) AS item")
+    large = spark.range(300).selectExpr("-1 AS basket", "id AS item")
+    pairs = frequent_pairs(small.union(large), min_baskets=2)
+    assert by_key(pairs.groupBy("baskets").count(), "baskets", "count") == {3: 299, 2: partners - 299}
+    assert len(busiest) == 3 and max(busiest) < partners / 3
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1_000, node) for node in range(1_001, 1_400)]

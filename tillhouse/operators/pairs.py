@@ -1,6 +1,6 @@
 """Pairs of items that share baskets, counted exactly however large a basket is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import shuffle_tasks
@@ -67,23 +67,30 @@ def _with_large_baskets(
     for the pairs proposed elsewhere. A basket that holds the whole catalogue costs linear work.
     """
     aside = top_per_group(entries, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
+    aside = materialize(aside, "aside")
     proposing = entries.join(aside, ["basket", "item"], "left_anti")
     proposed = _count(sightings.union(_pairs_by_tiles(proposing, tile)))
 
     aside_by_item = aside.groupBy("item").agg(F.collect_list("basket"))
-    for end in "ab":
-        proposed = proposed.join(aside_by_item.toDF(f"item_{end}", end), f"item_{end}", "left")
+    lookups = {f"item_{end}": aside_by_item.toDF("id", end) for end in "ab"}
+    proposed = attach(materialize(proposed, "proposed"), lookups, spread_by=PAIR)
     unchecked = F.array_union(F.coalesce("a", F.array()), F.coalesce("b", F.array()))
     within_reach = proposed.where(F.col("baskets") + F.size(unchecked) >= min_baskets)
 
-    checked = within_reach.select(*PAIR, "baskets", F.explode_outer(unchecked).alias("basket"))
-    for end in "ab":
-        holds = entries.select("basket", F.col("item").alias(f"item_{end}"), F.lit(True).alias(end))
-        checked = checked.join(holds, ["basket", f"item_{end}"], "left")
+    # A best seller in one large basket is asked about once for each of its partners.
+    asked = within_reach.select(*PAIR, "baskets", F.explode_outer(unchecked).alias("basket"))
+    asked = asked.withColumns({f"entry_{end}": _entry(f"item_{end}") for end in "ab"})
+    holds = {f"entry_{end}": entries.select(_entry("item"), F.lit(True)).toDF("id", end) for end in "ab"}
+    checked = attach(materialize(asked, "asked"), holds, spread_by=PAIR)
     shared = F.max("baskets") + F.count_if(F.col("a") & F.col("b"))
     return checked.groupBy(PAIR).agg(shared.alias("baskets"))
 
 
+def _entry(item: str) -> Column:
+    """A basket and an item as one key."""
+    return F.to_json(F.struct("basket", F.col(item).alias("item")))
+
+
 def _pairs_by_tiles(entries: DataFrame, tile: int) -> DataFrame:
     """Pair off what is left of the large baskets, each cut into tiles for different tasks."""
     tiles = F.ceil(F.col("size") / tile)

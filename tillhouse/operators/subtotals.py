@@ -6,7 +6,7 @@ dimension, just as with SQL's ``grouping_id``.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
@@ -58,23 +58,29 @@ def _counts_by_shape(
 
     A value can only be counted twice along a dimension in which its rows differ, as an order's do
     in category but hardly ever in year. So duplicates are removed along those dimensions alone,
-    and along all others the counts simply add up. However many rows a value has, it brings at most
-    one per cell into its window.
+    and along all others the counts simply add up. The values are shuffled once, each with the set of
+    its cells, which is bounded however many rows it has. Values with equal sets go on as one row.
     """
-    occurrences = rows.where(F.isnotnull(column)).select(column, *dimensions).distinct()
-    of_value = Window.partitionBy(column)
-    differences = sum(
-        F.when(F.col(name).eqNullSafe(F.col("_any")[name]), 0).otherwise(2**bit)
-        for bit, name in enumerate(reversed(dimensions))
-    )
-    shaped = (
-        occurrences.withColumn("_any", F.first(F.struct(*dimensions)).over(of_value))
-        .withColumn("_varying", F.bit_or(differences).over(of_value))
-        .drop("_any")
+    values = rows.where(F.isnotnull(column)).groupBy(column)
+    cell_sets = values.agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("_cells"))
+    bits = {name: 2**bit for bit, name in enumerate(reversed(dimensions))}
+    varying = sum(
+        F.when(F.size(F.array_distinct(F.col("_cells")[name])) > 1, bit).otherwise(0)
+        for name, bit in bits.items()
     )
     merges = F.array_distinct(F.array([F.col("_varying").bitwiseAND(level) for level in levels]))
-    merged = _at_levels(shaped, dimensions, merges, "_merged").distinct()
-    return merged.groupBy("_varying", "_merged", *dimensions).count()
+
+    def coarser(cell: Column) -> Column:
+        kept = {name: F.col("_merged").bitwiseAND(bits[name]) == 0 for name in dimensions}
+        return F.struct([F.when(kept[name], cell[name]).alias(name) for name in dimensions])
+
+    return (
+        cell_sets.groupBy("_cells")
+        .count()
+        .withColumn("_varying", varying)
+        .withColumn("_merged", F.explode(merges))
+        .select("_varying", "_merged", "count", F.inline(F.array_distinct(F.transform("_cells", coarser))))
+    )
 
 
 def _at_levels(rows: DataFrame, dimensions: Sequence[str], levels: Column, label: str) -> DataFrame:

@@ -25,6 +25,7 @@ from tillhouse.quality.checks import (
 )
 from tillhouse.quality.suite import declared_checks
 from tillhouse.sources.schemas import RAW_TABLES, Tables
+from tillhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +85,7 @@ class DailyRefresh:
         log.info("starting run %s", self.run_id)
         self.journal.begin()
         self._results = []
-        steps = self._gated_steps() if self.tests == "gate" else self._ungated_steps()
-        statuses = run_steps(self.warehouse.spark, steps)
+        statuses = run_steps(self.warehouse.spark, self._steps())
         results = sorted(self._results)
         if results:
             table = self.warehouse.table("test_results", "quality")
@@ -103,27 +103,20 @@ class DailyRefresh:
         )
         return outcome
 
-    def _ungated_steps(self) -> list[Step]:
-        models = self.warehouse.models
-        steps = [self._load_step(), *(self._build_step(name, {}) for name in models)]
-        if self.tests == "record":
-            checks = declared_checks(self.warehouse.as_of)
-            steps.append(self._test_step("all", checks, list(models)))
-        return steps
-
-    def _gated_steps(self) -> list[Step]:
-        checks = declared_checks(self.warehouse.as_of)
-        on_sources = [check for check in checks if check.model in RAW_TABLES]
-        steps = [self._load_step(), self._test_step("sources", on_sources, [LOAD_STEP])]
-        gates: dict[str, str] = {}
+    def _steps(self) -> list[Step]:
+        """A model's tests start as soon as it is stored. Only behind the gate do others wait."""
+        checks = [] if self.tests == "skip" else declared_checks(self.warehouse.as_of)
+        steps, gates = [self._load_step()], {}
+        if on_sources := [check for check in checks if check.model in RAW_TABLES]:
+            steps.append(self._test_step("sources", on_sources, [LOAD_STEP]))
         for name in self.warehouse.models:
             steps.append(self._build_step(name, gates))
-            own = [check for check in checks if check.model == name]
-            if own:
+            if own := [check for check in checks if check.model == name]:
                 # A relationship is tested once its dimension is rebuilt too, passed or not.
                 parents = [check.parent for check in own if isinstance(check, RelationshipCheck)]
                 steps.append(self._test_step(name, own, [name, *parents]))
-                gates[name] = steps[-1].name
+                if self.tests == "gate":
+                    gates[name] = steps[-1].name
         return steps
 
     def _load_step(self) -> Step:
@@ -145,7 +138,7 @@ class DailyRefresh:
             saved = self.journal.once(name, run_checks, self.warehouse, checks)
             results = [CheckResult(*result) for result in saved]
             self._results.extend(results)
-            is_gate = subject in self.warehouse.models
+            is_gate = self.tests == "gate" and subject in self.warehouse.models
             return not is_gate or all(result.passed for result in results)
 
         return Step(name, run, needs)
@@ -165,18 +158,25 @@ def gate_report(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
 
 
 def control_totals(marts: Tables) -> DataFrame:
-    """Lines and money by year, market and category: a daily proof that the star joins up."""
+    """Lines and money by year, market and category: a daily proof that the star joins up.
+
+    The lines meet neither of the large dimensions. Unknown customers are found among the distinct
+    ids, and products are joined to totals.
+    """
+    lines = marts["fct_sales"]
+    buyers = lines.select(F.col("customer_id").alias("id")).distinct()
+    strangers = buyers.join(marts["dim_customer"], "id", "left_anti").withColumn("unknown", F.lit(1))
     lookups = {
-        "customer_id": marts["dim_customer"].select("id", F.lit(1).alias("known")),
-        "product_id": marts["dim_product"].select("id", "category"),
+        "customer_id": materialize(strangers, "strangers"),
         "region_id": marts["dim_region"].select("id", "market"),
     }
+    is_known = F.isnotnull("customer_id") & F.isnull("unknown")
+    counts = {"line_count": F.count("*"), "known_customer_lines": F.count_if(is_known)}
     return (
-        attach(marts["fct_sales"], lookups)
-        .groupBy(F.year("order_date").alias("year"), "market", "category")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count("known").alias("known_customer_lines"),
-            *revenue_and_profit(),
-        )
+        attach(lines, lookups)
+        .groupBy(F.year("order_date").alias("year"), "market", F.col("product_id").alias("id"))
+        .agg(*(count.alias(name) for name, count in counts.items()), *revenue_and_profit())
+        .join(marts["dim_product"].select("id", "category"), "id", "left")
+        .groupBy("year", "market", "category")
+        .agg(*(F.sum(name).alias(name) for name in counts), *revenue_and_profit())
     )
