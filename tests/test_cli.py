@@ -44,6 +44,23 @@ def test_the_exit_code_tells_a_scheduler_that_the_data_failed(run, source_of):
     assert run("test", "--model", "fct_sales", "--as-of", "2020-03-01") == DATA_FAILED
 
 
+def test_tests_still_report_after_the_gate_has_skipped_models(run, source_of, capsys):
+    source = source_of(ecom_sales=[line(1, order_id=None)]).location
+    assert run("refresh", "--source", source, "--tests", "gate") == DATA_FAILED
+    capsys.readouterr()
+    assert run("test", "--model", "fct_sales", "--model", "dim_product") == DATA_FAILED
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|fct_sales|unique|row_id|NULL|false|" in printed
+    assert "|dim_product|unique|id|0|true|" in printed
+
+
+def test_a_query_judges_dates_by_today_unless_told_another_day(spark, source_of, capsys):
+    source = source_of(ecom_sales=[line(1, order_date="2024-02-02")]).location
+    for options, is_future in [([], False), (["--as-of", "2024-02-01"], True)]:
+        main(["query", "lines_dated_in_future", "--source", source, *options], spark)
+        assert ("2024-02-02" in capsys.readouterr().out) == is_future
+
+
 def test_models_built_without_the_quarantined_lines_pass_their_tests(run, source_of, warehouse):
     source = source_of(ecom_sales=[line(1), line(2, quantity=0), line(3, product_code="P9")])
     run("load", "--source", source.location)

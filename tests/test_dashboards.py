@@ -11,11 +11,11 @@ from tests.samples import line, product, region
 from tillhouse.models.catalog import MARTS
 from tillhouse.models.live import LiveModels, live_models
 from tillhouse.plans.build import build_models
-from tillhouse.plans.dashboards import REPORTS, refresh_dashboards
+from tillhouse.plans.dashboards import PAGES, REPORTS, answer_page, refresh_dashboards
 from tillhouse.plans.export import Export
 from tillhouse.plans.load import load_tables
 from tillhouse.reports.overview import kpi_overview
-from tillhouse.reports.slicers import sliced
+from tillhouse.reports.slicers import days_of, sliced
 from tillhouse.sources.files import FileSource
 from tillhouse.sqltext import statement
 
@@ -54,9 +54,30 @@ def test_filters_narrow_the_lines_but_not_the_all_time_customer_fact(source_of):
     assert marts["fct_customer_summary"].count() == 2
 
 
+def test_a_page_takes_several_values_for_each_filter_and_marks_all_time_reports(source_of):
+    days = ["2021-12-31", "2022-06-01", "2023-03-31", "2023-04-01", "2023-11-30", None]
+    lines = [line(n, order_date=day) for n, day in enumerate(days)]
+    lines += [line(n, order_date=days[1], segment=name) for n, name in [(7, "Corporate"), (8, None)]]
+    marts = LiveModels(source_of(ecom_sales=lines))
+    filters = {"period": ["2022", "2023-Q1", "2023-11"], "segment": ["Consumer", "Corporate"]}
+    rows = answer_page(marts, "customers", **filters, market=["North", "South"]).collect()
+    assert {row.report for row in rows} == {report.__name__ for report in PAGES["customers"]}
+    assert {r.customer_segment: r.orders for r in rows if not r.all_time} == {"Consumer": 3, "Corporate": 1}
+    assert [row.net_sales for row in rows if row.report == "new_vs_returning"] == [80]
+    assert sliced(marts, market=[])["fct_sales"].isEmpty()
+    assert not answer_page(marts, "product", **filters).isEmpty()
+
+
+def test_periods_are_years_quarters_or_months():
+    assert days_of("2024-02") == (date(2024, 2, 1), date(2024, 2, 29))
+    assert days_of("2024-Q4") == (date(2024, 10, 1), date(2024, 12, 31))
+    with pytest.raises(ValueError, match="period"):
+        days_of("2024-13")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_an_export_holds_the_marts_exactly(spark, awkward_dir, tmp_path, file_format):
-    marts, export = live_models(spark, awkward_dir), Export(spark, str(tmp_path))
+    marts, export = live_models(spark, awkward_dir), Export(spark, str(tmp_path / "export"))
     export.replace(marts, file_format)
     exported = export.read()
     assert tuple(exported) == MARTS
@@ -73,7 +94,16 @@ def test_an_export_replaces_the_last_one_wholly_or_not_at_all(spark, source_of,
         export.replace({**later, "dim_region": breaking_on(later["dim_region"], "city")})
     assert export.read()["fct_sales"].count() == 1
     export.replace(later)
-    assert export.read()["fct_sales"].count() == 2
+    assert spark.read.parquet(str(tmp_path / "export" / "fct_sales")).count() == 2
+    assert {path.name for path in (tmp_path / "export").iterdir()} == set(MARTS)
+    [earlier] = (tmp_path / "export-editions").glob("*/earlier/fct_sales")
+    assert spark.read.parquet(str(earlier)).count() == 1
+
+
+def test_an_export_does_not_displace_folders_of_someone_else(spark, source_of, tmp_path):
+    (tmp_path / "export" / "dim_date").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="dim_date"):
+        Export(spark, str(tmp_path / "export")).replace(LiveModels(source_of()))
 
 
 def test_the_catalog_names_of_an_export_follow_its_editions(spark, source_of, tmp_path):

@@ -6,8 +6,10 @@ from datetime import date
 
 from tillhouse.cli import commands
 from tillhouse.models.catalog import define_models
+from tillhouse.plans.dashboards import PAGES
+from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.refresh import TEST_MODES
-from tillhouse.sources.files import FORMAT_OPTIONS
+from tillhouse.sources.files import FORMAT_OPTIONS, MULTILINE_TABLES
 from tillhouse.sources.schemas import RAW_TABLES
 
 DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -34,12 +36,16 @@ def build_parser() -> ArgumentParser:
     load = command(commands.load, _source, _warehouse, _incremental)
     _names(load, "--table", RAW_TABLES)
     load.add_argument("--reconcile", action="store_true", help="compare with the source afterwards")
+    load.add_argument("--merge", action="store_true", help="upsert the rows instead of replacing all")
+    _names(command(commands.reload, _source, _warehouse), "--table", tuple(DIMENSIONS))
+    command(commands.resync, _source, _warehouse, _output)
 
     build = command(commands.build, _warehouse)
     _names(build, "--model", tuple(define_models()))
     build.add_argument("--alone", action="store_true", help="leave upstream models as they are")
     build.add_argument("--accepted-only", action="store_true", help="leave out quarantined lines")
-    command(commands.update, _warehouse)
+    update = command(commands.update, _warehouse)
+    update.add_argument("--screen", action="store_true", help="quarantine bad lines from now on")
 
     test = command(commands.test, _warehouse)
     _names(test, "--model", (*RAW_TABLES, *define_models()))
@@ -57,15 +63,18 @@ def build_parser() -> ArgumentParser:
     command(commands.dashboards, _warehouse)
     export = command(commands.export, _warehouse)
     export.add_argument("--target", required=True, help="the folder that the reporting tool reads")
+    export.add_argument("--archive", help="where earlier exports go; TARGET-editions by default")
     export.add_argument("--format", **FORMAT)
     export.add_argument("--database", help="also point views in this database at the export")
 
     report = command(commands.report, _warehouse, _slicers, _output)
     report.add_argument("name", choices=list(commands.REPORTS), metavar="NAME", help="%(choices)s")
+    command(commands.page, _warehouse, _slicers, _output).add_argument("name", choices=list(PAGES))
     command(commands.sql, _warehouse, _output).add_argument("statement")
     query = command(commands.query, _output)
     query.add_argument("name", choices=list(commands.QUERIES), metavar="NAME", help="%(choices)s")
     query.add_argument("--source", required=True, help="a folder of Parquet extracts")
+    query.add_argument("--as-of", **DAY, help="the day to take for today")
 
     command(commands.describe)
     command(commands.superseded, _warehouse).add_argument("--keep-versions", type=int, default=2)
@@ -79,6 +88,16 @@ def _source(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-options", help="a JSON file with the login and reader options")
     parser.add_argument("--readers", type=int, default=16, help="most connections per table")
     _pairs(parser, "--rename", "TABLE=NAME", "the name under which the source has a table")
+    parser.add_argument(
+        "--allow-missing-columns", action="store_true", help="load an extract that has lost a column"
+    )
+    parser.add_argument(
+        "--multiline",
+        action="append",
+        default=list(MULTILINE_TABLES),
+        metavar="TABLE",
+        help="a further table with line breaks in its CSV values; may be repeated",
+    )
 
 
 def _warehouse(parser: ArgumentParser) -> None:
@@ -94,8 +113,9 @@ def _incremental(parser: ArgumentParser) -> None:
 def _slicers(parser: ArgumentParser) -> None:
     parser.add_argument("--first-day", **DAY)
     parser.add_argument("--last-day", **DAY)
+    parser.add_argument("--period", action="append", help="2023, 2023-Q1 or 2023-11; may be repeated")
     for label in ("--segment", "--market", "--category"):
-        parser.add_argument(label)
+        parser.add_argument(label, action="append", help="may be repeated")
 
 
 def _output(parser: ArgumentParser) -> None:

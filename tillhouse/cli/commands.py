@@ -4,7 +4,7 @@ import inspect
 import json
 from argparse import Namespace
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,14 @@ from tillhouse.plans import drills
 from tillhouse.plans import queries as job_queries
 from tillhouse.plans.build import build_models, inventory
 from tillhouse.plans.cursor import CursorLoad
-from tillhouse.plans.dashboards import REPORTS, refresh_dashboards
+from tillhouse.plans.dashboards import REPORTS, answer_page, refresh_dashboards
+from tillhouse.plans.dimensions import DIMENSIONS, reload_dimensions
 from tillhouse.plans.export import Export
 from tillhouse.plans.history import record_history
 from tillhouse.plans.incremental import update_facts
-from tillhouse.plans.load import load_tables, reconcile
+from tillhouse.plans.load import load_tables, merge_tables, reconcile
 from tillhouse.plans.refresh import DailyRefresh, gate_report
+from tillhouse.plans.resync import resync_lines
 from tillhouse.predictions import queries as prediction_queries
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.checks import results_frame, run_checks
@@ -32,6 +34,7 @@ from tillhouse.reports.slicers import sliced
 from tillhouse.sources.database import DatabaseSource
 from tillhouse.sources.files import FORMAT_OPTIONS, FileSource
 from tillhouse.sources.schemas import RAW_TABLES, Tables
+from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.activity import follow_activity
 from tillhouse.streaming.history import follow_history
 from tillhouse.streaming.inbox import Inbox
@@ -73,7 +76,10 @@ def load(spark: SparkSession, args: Namespace) -> bool:
     """Land source tables in the raw layer."""
     source, warehouse = _source(spark, args), _warehouse(spark, args)
     names = args.table or RAW_TABLES
-    load_tables(source, warehouse, names, _cursor(warehouse, args))
+    if args.merge:
+        merge_tables(source, warehouse, names)
+    else:
+        load_tables(source, warehouse, names, _cursor(warehouse, args))
     if not args.reconcile:
         return True
     comparison = reconcile(source, warehouse, names)
@@ -81,6 +87,22 @@ def load(spark: SparkSession, args: Namespace) -> bool:
     return comparison.where("NOT ok").isEmpty()
 
 
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Reload customers, products or regions and their models, leaving the order lines as stored."""
+    warehouse = _warehouse(spark, args)
+    rebuilt = reload_dimensions(_source(spark, args), warehouse, args.table or list(DIMENSIONS))
+    _preview(inventory(warehouse, rebuilt))
+
+
+def resync(spark: SparkSession, args: Namespace) -> None:
+    """Compare all order lines with the source, repair raw table and facts, and list the repairs."""
+    source = _source(spark, args)
+    lines = source["ecom_sales"]
+    if isinstance(source, DatabaseSource):
+        lines = materialize(lines, "extract")
+    _deliver(resync_lines(lines, _warehouse(spark, args)), args)
+
+
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build models from the raw layer, in dependency order."""
     warehouse = _warehouse(spark, args)
@@ -90,14 +112,14 @@ def build(spark: SparkSession, args: Namespace) -> None:
 
 
 def update(spark: SparkSession, args: Namespace) -> None:
-    """Apply new and corrected raw lines to the two facts, without rebuilding their history."""
+    """Apply changed raw lines to the facts and the calendar, without rebuilding their history."""
     warehouse = _warehouse(spark, args)
-    update_facts(warehouse)
-    _preview(inventory(warehouse, ["fct_sales", "fct_customer_summary"]))
+    update_facts(warehouse, args.screen)
+    _preview(inventory(warehouse, ["fct_sales", "fct_customer_summary", "dim_date"]))
 
 
 def test(spark: SparkSession, args: Namespace) -> bool:
-    """Run the declared data tests on the stored tables."""
+    """Run the declared data tests on the stored tables. Those of unbuilt models do not pass."""
     results = run_checks(_warehouse(spark, args), checks_of(args.model, args.as_of))
     _preview(results_frame(spark, results))
     return all(result.passed for result in results)
@@ -111,8 +133,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def history(spark: SparkSession, args: Namespace) -> None:
     """Add the present state of a raw table to its history."""
-    day = args.as_of or datetime.now(timezone.utc).date()
-    record_history(_warehouse(spark, args), args.table, day)
+    record_history(_warehouse(spark, args), args.table, _today(args))
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +149,7 @@ def dashboards(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the two facts and four dimensions, and print the folder of each."""
-    target = Export(spark, args.target)
+    target = Export(spark, args.target, args.archive)
     target.replace(_warehouse(spark, args), args.format)
     if args.database:
         target.publish(args.database)
@@ -137,8 +158,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Answer one dashboard report from the marts, for all lines or a part of them."""
-    filters = args.first_day, args.last_day, args.segment, args.market, args.category
-    _deliver(REPORTS[args.name](sliced(_warehouse(spark, args), *filters)), args)
+    _deliver(REPORTS[args.name](sliced(_warehouse(spark, args), **_filters(args))), args)
+
+
+def page(spark: SparkSession, args: Namespace) -> None:
+    """Answer all reports of a dashboard page under the same filters."""
+    _deliver(answer_page(_warehouse(spark, args), args.name, **_filters(args)), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +174,9 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query straight on a folder of extracts, without a warehouse."""
-    _deliver(QUERIES[args.name](spark, args.source), args)
+    run = QUERIES[args.name]
+    options = {"as_of": _today(args)} if "as_of" in inspect.signature(run).parameters else {}
+    _deliver(run(spark, args.source, **options), args)
 
 
 def describe(_spark: SparkSession, _args: Namespace) -> None:
@@ -165,18 +192,28 @@ def describe(_spark: SparkSession, _args: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the data folders that no recent table version uses. Nothing is deleted."""
+    """Print the folders and files that no recent table version uses. Nothing is deleted."""
     for path in _warehouse(spark, args).superseded(args.keep_versions):
         print(path)
 
 
 def _source(spark: SparkSession, args: Namespace) -> Tables:
+    names, drift = dict(args.rename), {"allow_missing": args.allow_missing_columns}
     if not args.source.startswith("jdbc:"):
-        return FileSource(spark, args.source, args.source_format, dict(args.rename))
+        return FileSource(spark, args.source, args.source_format, names, args.multiline, **drift)
     if not args.schema:
         raise ValueError("a database source needs --schema")
     options = json.loads(Path(args.jdbc_options).read_bytes()) if args.jdbc_options else None
-    return DatabaseSource(spark, args.source, args.schema, dict(args.rename), options, args.readers)
+    return DatabaseSource(spark, args.source, args.schema, names, options, args.readers, **drift)
+
+
+def _today(args: Namespace) -> date:
+    return args.as_of or datetime.now(timezone.utc).date()
+
+
+def _filters(args: Namespace) -> dict:
+    names = ("first_day", "last_day", "period", "segment", "market", "category")
+    return {name: getattr(args, name) for name in names}
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

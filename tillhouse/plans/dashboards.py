@@ -1,12 +1,18 @@
-"""Storing the data behind the three dashboard pages."""
+"""The data behind the three dashboard pages: stored for all lines, or answered under filters."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.models.catalog import MARTS
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.frames import constant_frame
+from tillhouse.operators.frames import constant_frame, union_all
 from tillhouse.reports import customers, overview, products
+from tillhouse.reports.slicers import sliced
 from tillhouse.session import concurrently
+from tillhouse.sources.schemas import Tables
+from tillhouse.storage.scratch import materialize
 
 PAGES = {
     "overview": (
@@ -35,6 +41,26 @@ PAGES = {
     ),
 }
 REPORTS = {report.__name__: report for page in PAGES.values() for report in page}
+# These rest on the customer fact or dimension, which no filter reaches.
+ALL_TIME_REPORTS = set(PAGES["customers"]) - set(PAGES["overview"])
+
+
+def answer_page(marts: Tables, page: str | Sequence[Callable], **filters) -> DataFrame:
+    """Every row of a page's reports under the ``filters`` of ``sliced``, marked with its ``report``.
+
+    ``page`` is one of ``PAGES`` or any list of reports. The lines are selected once, from one state
+    of the marts. Reports that ignore the filters are marked ``all_time``, and the columns that a
+    report lacks are null.
+    """
+    chosen = sliced(marts, **filters)
+    if any(value is not None for value in filters.values()):
+        chosen["fct_sales"] = materialize(chosen["fct_sales"], "selected")
+    return union_all(
+        report(chosen).select(
+            F.lit(report.__name__).alias("report"), F.lit(report in ALL_TIME_REPORTS).alias("all_time"), "*"
+        )
+        for report in (PAGES[page] if isinstance(page, str) else page)
+    )
 
 
 def refresh_dashboards(warehouse: Warehouse) -> DataFrame:

@@ -16,45 +16,52 @@ SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
 
 class Export:
-    """The two facts and four dimensions, and nothing else, in one plain folder each.
+    """The two facts and four dimensions, and nothing else, in the folders ``<target>/<mart>``.
 
-    An export is written as a new edition beside the last, which it replaces in a single step once
-    all six folders are complete. So an import never pairs new facts with old dimensions.
+    The paths are the same every day, so a reporting tool needs to know nothing else. An export is
+    first written in full under ``archive``, by default ``<target>-editions`` on the same file system.
+    Only then does each mart trade places with its earlier folder, which stays in the archive.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, archive: str | None = None):
         self.spark = spark
         self._target = Folder(spark, target)
-        self._editions = RecordLog(self._target / "_editions")
+        self._archive = Folder(spark, archive or f"{self._target.path}-editions")
+        self._editions = RecordLog(self._archive / "_records")
 
     def replace(self, marts: Tables, file_format: str = "parquet") -> None:
-        """Write a new edition, and make it the current one."""
-        number = self._editions.last_number() + 1
-        edition = f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
+        """Publish the marts. A job that fails while writing leaves the earlier export as it was."""
+        number, present = self._editions.last_number() + 1, set(MARTS) & set(self._target.names())
+        if present and number == 1:
+            raise FileExistsError(f"no export made {sorted(present)} in {self._target.path}")
+        edition = self._archive / f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
         tables = {name: marts[name] for name in MARTS}
 
         def write(name: str) -> None:
             writer = tables[name].write.options(**FORMAT_OPTIONS[file_format])
-            writer.save((self._target / edition / name).path, file_format)
+            writer.save((edition / name).path, file_format)
 
         concurrently(self.spark, write, tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        record = {"folder": edition, "format": file_format, "schemas": schemas}
-        self._editions.write(number, record)
+        self._editions.write(number, {"format": file_format, "schemas": schemas})
+        for name in MARTS:
+            if name in present:
+                (self._target / name).move_to(edition / "earlier" / name)
+            (edition / name).move_to(self._target / name)
 
     def publish(self, database: str) -> None:
-        """Point one view per mart in the catalog at the current edition, for tools that use SQL."""
+        """Point one view per mart in the catalog at the export, for tools that use SQL."""
         current = self._current()
         if current["format"] not in SELF_DESCRIBING_FORMATS:
             raise ValueError(f"a view needs an export in one of {SELF_DESCRIBING_FORMATS}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for name, path in self._folders(current).items():
+        for name, path in self.folders().items():
             view, files = f"{_quoted(database)}.{name}", f"{current['format']}.{_quoted(path)}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
 
     def folders(self) -> dict[str, str]:
-        """Where the reporting tool finds each mart now."""
-        return self._folders(self._current())
+        """Where the reporting tool finds each mart."""
+        return {name: (self._target / name).path for name in MARTS}
 
     def read(self) -> dict[str, DataFrame]:
         """The exported marts. Text formats take their types from the edition's record."""
@@ -62,12 +69,13 @@ class Export:
         file_format = current["format"]
 
         def read(name: str, path: str) -> DataFrame:
-            reader = self.spark.read.options(**FORMAT_OPTIONS[file_format])
+            multiline = file_format == "csv"
+            reader = self.spark.read.options(**FORMAT_OPTIONS[file_format], multiLine=multiline)
             if file_format not in SELF_DESCRIBING_FORMATS:
                 reader = reader.schema(StructType.fromJson(current["schemas"][name]))
             return reader.load(path, file_format)
 
-        return {name: read(name, path) for name, path in self._folders(current).items()}
+        return {name: read(name, path) for name, path in self.folders().items()}
 
     def _current(self) -> dict:
         number = self._editions.last_number()
@@ -75,9 +83,6 @@ class Export:
             raise MissingTableError(f"nothing has been exported to {self._target.path}")
         return self._editions.read(number)
 
-    def _folders(self, edition: dict) -> dict[str, str]:
-        return {name: (self._target / edition["folder"] / name).path for name in edition["schemas"]}
-
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

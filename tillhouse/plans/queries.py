@@ -8,20 +8,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import revenue_total
-from tillhouse.models.live import live_models
+from tillhouse.functions.measures import or_zero, revenue_total
+from tillhouse.models.catalog import MARTS
+from tillhouse.models.live import LiveModels, live_models
 from tillhouse.models.warehouse import Warehouse, scratch_warehouse
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import constant_frame, overall, union_all
 from tillhouse.operators.merge import with_outcomes
 from tillhouse.plans import build
 from tillhouse.plans.cursor import CursorLoad
-from tillhouse.plans.dashboards import refresh_dashboards
+from tillhouse.plans.customer_totals import update_customer_fact
+from tillhouse.plans.dashboards import PAGES, answer_page, refresh_dashboards
+from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.export import Export
 from tillhouse.plans.history import record_history
-from tillhouse.plans.incremental import update_customer_fact, update_sales_fact
+from tillhouse.plans.incremental import apply_batch, update_sales_fact
 from tillhouse.plans.load import load_table, load_tables, reconcile
 from tillhouse.plans.refresh import DailyRefresh, control_totals, gate_report
-from tillhouse.sources.feed import batches, latest_lines
+from tillhouse.quality.quarantine import quarantine_tables
+from tillhouse.reports.customers import new_vs_returning
+from tillhouse.reports.products import revenue_profit_by_category
+from tillhouse.sources.feed import batches, current_lines, latest_lines
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.schemas import LINE_KEY, NEXT_SNAPSHOT_DAY, SNAPSHOT_DAY
 from tillhouse.storage.scratch import materialize, scratch_folder
@@ -42,15 +48,21 @@ def full_load(spark: SparkSession, source_dir: str, target_dir: str | None = Non
     return reconcile(later, warehouse)
 
 
-def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_load(spark: SparkSession, source_dir: str, lookback_days: int = 0) -> DataFrame:
     """The raw lines after a cursor load of the snapshot and each batch, with the batch of each."""
     source, warehouse = FileSource(spark, source_dir), scratch_warehouse(spark)
     offers = {None: source["ecom_sales"], **batches(source["ecom_sales_feed"])}
     for batch_no, lines in offers.items():
-        CursorLoad(warehouse).run(lines.withColumn("batch_no", F.lit(batch_no).cast("int")))
+        load = CursorLoad(warehouse, lookback_days=lookback_days)
+        load.run(lines.withColumn("batch_no", F.lit(batch_no).cast("int")))
     return warehouse["ecom_sales"]
 
 
+def incremental_load_lookback(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """The raw lines after cursor loads that each look back 30 days for late and corrected lines."""
+    return incremental_load(spark, source_dir, lookback_days=days)
+
+
 def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored lines after the whole feed is merged in, with what the merge did to each."""
     source, table = FileSource(spark, source_dir), scratch_warehouse(spark).table("ecom_sales")
@@ -125,11 +137,43 @@ def customer_summary_incremental(spark: SparkSession, source_dir: str) -> DataFr
     return warehouse["fct_customer_summary"]
 
 
+def marts_update_screened(
+    spark: SparkSession, source_dir: str, as_of: date = NEXT_SNAPSHOT_DAY
+) -> DataFrame:
+    """Apply the snapshot and each batch behind the quarantine, and measure the tables each time."""
+    source = FileSource(spark, source_dir, file_names=LATER_EXTRACTS)
+    warehouse = scratch_warehouse(spark, as_of)
+    load_tables(source, warehouse, list(DIMENSIONS))
+    (_, quarantine), runs = quarantine_tables(warehouse), []
+    offers = [source["ecom_sales"], *batches(source["ecom_sales_feed"]).values()]
+    for run_no, lines in enumerate(offers):
+        released, withdrawn = apply_batch(warehouse, lines, screen=True)
+        facts = warehouse["fct_sales"]
+        measured = warehouse["fct_customer_summary"].agg(
+            F.count("*").alias("customers"),
+            or_zero(F.sum("total_orders")).alias("summary_orders"),
+            or_zero(revenue_total("total_net_sales")).alias("summary_net_sales"),
+        )
+        run = measured.select(
+            F.lit(run_no).alias("run_no"),
+            overall(released, F.count("*")).alias("released"),
+            overall(withdrawn, F.count("*")).alias("withdrawn"),
+            overall(quarantine.read(), F.count("*")).alias("quarantined_rows"),
+            overall(facts, F.count("*")).alias("fact_rows"),
+            "customers",
+            overall(warehouse["dim_date"], F.count("*")).alias("calendar_days"),
+            or_zero(overall(facts, revenue_total())).alias("net_sales"),
+            *("summary_orders", "summary_net_sales"),
+        )
+        runs.append(run)
+    return union_all(runs)
+
+
 def mart_export(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Export the six marts, and measure each by reading the export back."""
-    export = Export(spark, target_dir or scratch_folder(spark, "export").path)
+    export = Export(spark, target_dir or (scratch_folder(spark, "export") / "marts").path)
     export.replace(live_models(spark, source_dir, as_of))
     return union_all(
         rows.agg(
@@ -142,6 +186,49 @@ def mart_export(
     )
 
 
+def mart_publish_daily(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the marts of the snapshot and of half a year later, and import each time by path."""
+    target = target_dir or (scratch_folder(spark, "export") / "marts").path
+    first, later = FileSource(spark, source_dir), FileSource(spark, source_dir, file_names=LATER_EXTRACTS)
+    second = {name: later[name] for name in DIMENSIONS}
+    second["ecom_sales"] = current_lines(first["ecom_sales"], first["ecom_sales_feed"])
+
+    def measured(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{target}/{name}")
+        return rows.agg(
+            F.lit(name).alias("mart"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(rows.columns[0])).alias("distinct_keys"),
+            revenue_total(REVENUE_COLUMNS.get(name, F.lit(None))).alias("net_sales"),
+        )
+
+    imports = []
+    for day_no, (source, day) in enumerate([(first, SNAPSHOT_DAY), (second, NEXT_SNAPSHOT_DAY)], 1):
+        Export(spark, target).replace(LiveModels(source, day))
+        sizes = union_all(map(measured, MARTS)).select(F.lit(day_no).alias("day_no"), "*")
+        imports += sizes.collect()
+    return constant_frame(spark, imports, sizes.schema)
+
+
+def dashboard_filtered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The overview and two more reports for some periods, markets, segments and categories."""
+    marts = live_models(spark, source_dir)
+    markets = marts["dim_region"].select("market").dropna().distinct().orderBy("market").take(3)
+    return answer_page(
+        marts,
+        [*PAGES["overview"], revenue_profit_by_category, new_vs_returning],
+        period=["2022", "2023-Q1", "2023-11"],
+        market=[row.market for row in markets],
+        segment=["Consumer", "Corporate"],
+        category=["Audio", "Garden", "Kitchen"],
+    ).select(
+        *("report", "all_time", "year", "month", "month_name", "market", "region"),
+        *("customer_segment", "country", "category", "sub_category", "is_returning_customer"),
+        *("line_count", "net_sales", "profit", "is_loss", "orders", "buyers", "customers"),
+        *("customer_share", "revenue_share"),
+    )
+
+
 def dashboard_refresh(
     spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The reports, answered straight from a folder of Parquet extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.live import live_models
@@ -11,9 +13,11 @@ from tillhouse.reports import (
     lifecycle,
     overview,
     products,
+    restatements,
     star,
     trends,
 )
+from tillhouse.sources.schemas import SNAPSHOT_DAY
 
 
 def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,9 +25,9 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.star_join_sales(live_models(spark, source_dir))
 
 
-def star_join_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_join_summary(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """Each buyer's all-time totals beside their account's attributes."""
-    return star.star_join_summary(live_models(spark, source_dir))
+    return star.star_join_summary(live_models(spark, source_dir, as_of))
 
 
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,9 +125,9 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.products_bought_together(live_models(spark, source_dir))
 
 
-def customer_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_demographics(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """Accounts and mean income by age band and gender, and by education."""
-    return customers.customer_demographics(live_models(spark, source_dir))
+    return customers.customer_demographics(live_models(spark, source_dir, as_of))
 
 
 def customer_income_bands(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,9 +160,9 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.revenue_concentration(live_models(spark, source_dir))
 
 
-def spend_by_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+def spend_by_demographics(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """Buyers and revenue by age band, gender and category."""
-    return customers.spend_by_demographics(live_models(spark, source_dir))
+    return customers.spend_by_demographics(live_models(spark, source_dir, as_of))
 
 
 def new_vs_returning_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,6 +185,12 @@ def revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.revenue_growth(live_models(spark, source_dir))
 
 
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each month's revenue changed with each batch: new, corrected and moved lines."""
+    tables = live_models(spark, source_dir)
+    return restatements.revenue_restatement(tables["ecom_sales"], tables["ecom_sales_feed"])
+
+
 def daily_revenue_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and buyers of each day and of its trailing 30 days."""
     return trends.daily_revenue_rolling(live_models(spark, source_dir))

@@ -1,8 +1,13 @@
 """Narrowing the marts as a dashboard's filters do, so that any report can be had for a part."""
 
+import operator
+import re
+from calendar import monthrange
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal
@@ -10,29 +15,54 @@ from tillhouse.models.catalog import MARTS
 from tillhouse.reports.star import described
 from tillhouse.sources.schemas import Tables
 
+Choice = str | Sequence[str] | None
+
 
 def sliced(
     marts: Tables,
     first_day: date | None = None,
     last_day: date | None = None,
-    segment: str | None = None,
-    market: str | None = None,
-    category: str | None = None,
+    segment: Choice = None,
+    market: Choice = None,
+    category: Choice = None,
+    period: Choice = None,
 ) -> dict[str, DataFrame]:
     """The six marts, with the sales fact and the calendar cut down to the given filters.
 
-    The customer fact sums up all time and has no date, place or product, so it stays whole.
+    A line stays if it matches some value of every filter that is not None. Null matches nothing, and
+    so does an empty list. A ``period`` is written as 2023, 2023-Q1 or 2023-11. The customer fact sums
+    up all time and has no date, place or product, so it stays whole.
     """
     tables = {name: marts[name] for name in MARTS}
     lines, days = tables["fct_sales"], tables["dim_date"]
-    if first_day or last_day:
-        period = day_literal(first_day or date.min), day_literal(last_day or date.max)
-        lines = lines.where(F.col("order_date").between(*period))
-        days = days.where(F.col("date_day").between(*period))
+    date_filters = [[(first_day or date.min, last_day or date.max)]] if first_day or last_day else []
+    if period is not None:
+        date_filters.append([days_of(text) for text in _listed(period)])
+    for spans in date_filters:
+        lines, days = lines.where(_within("order_date", spans)), days.where(_within("date_day", spans))
     if segment is not None:
-        lines = lines.where(F.col("customer_segment") == segment)
-    if market is not None:
-        lines = described(lines, tables, region=["market"]).where(F.col("market") == market)
-    if category is not None:
-        lines = described(lines, tables, product=["category"]).where(F.col("category") == category)
-    return {**tables, "fct_sales": lines.drop("market", "category"), "dim_date": days}
+        lines = lines.where(F.col("customer_segment").isin(_listed(segment)))
+    for dimension, label, choice in [("region", "market", market), ("product", "category", category)]:
+        if choice is not None:
+            labelled = described(lines, tables, **{dimension: [label]})
+            lines = labelled.where(F.col(label).isin(_listed(choice))).drop(label)
+    return {**tables, "fct_sales": lines, "dim_date": days}
+
+
+def days_of(period: str) -> tuple[date, date]:
+    """The first and last day of a year, quarter or month."""
+    parts = re.fullmatch(r"(\d{4})(?:-Q([1-4])|-(0[1-9]|1[0-2]))?", period)
+    if not parts:
+        raise ValueError(f"expected a period such as 2023, 2023-Q1 or 2023-11, not {period!r}")
+    year, quarter, month = (int(part or 0) for part in parts.groups())
+    first, last = (3 * quarter - 2, 3 * quarter) if quarter else (month or 1, month or 12)
+    return date(year, first, 1), date(year, last, monthrange(year, last)[1])
+
+
+def _listed(choice: str | Sequence[str]) -> list[str]:
+    return [choice] if isinstance(choice, str) else list(choice)
+
+
+def _within(column: str, spans: Sequence[tuple[date, date]]) -> Column:
+    tests = (F.col(column).between(*map(day_literal, span)) for span in spans)
+    return reduce(operator.or_, tests, F.lit(False))
