@@ -21,13 +21,14 @@ def prose(seed: int, words: int) -> str:
     """Lower-case words that no other seed repeats in any long run."""
     chance = random.Random(seed)
     syllables = [a + b for a in "klmnprstvz" for b in "iouy"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def documents(spark: SparkSession, texts: Iterable) -> DataFrame:
     """Documents from texts, which are numbered, or from tuples of id, text and perhaps source."""
     rows = [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(texts)]
-    full = [(i, text, None, *(source or ["site"]), text and len(text) or 0) for i, text, *source in rows]
+    full = [(i, text, None, *(source or ["site"]), len(text or "")) for i, text, *source in rows]
     return constant_frame(spark, full, DOCUMENTS)
 
 

@@ -55,8 +55,13 @@ def test_skipping_misses_no_occurrence(seed, length, symbols):
 def test_hits_match_a_lookup_of_every_window(spark, block_chars):
     chance, passage = random.Random(14), prose(1, 25)
     items = [(n, " ".join(chance.choices("ab", k=12))) for n in range(8, 20)]
-    items += [(1, passage), (1, "a b a b a b b"), (None, "Éz"), (2, None), (3, "?!"), (100, passage)]
-    texts = [" ".join(chance.choices(["A,", "b", "a", "b", "Éz", "éz"], [9] * 4 + [1] * 2, k=n)) for n in range(80)]
+    items += [
+        (1, passage), (1, "a b a b a b b"), (None, "Éz"), (2, None), (3, "?!"), (100, passage)
+    ]
+    texts = [
+        " ".join(chance.choices(["A,", "b", "a", "b", "Éz", "éz"], [9] * 4 + [1] * 2, k=n))
+        for n in range(80)
+    ]
     halves = [" ".join(passage.split()[at : at + 5]) for at in (0, 5)]
     rows = [*enumerate([*texts, *halves]), *odd_rows(passage.upper().replace(" ", "_\n"))]
     benchmark = with_clashing_columns(constant_frame(spark, [*items, *items[:2]], ITEMS))

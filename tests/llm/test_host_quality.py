@@ -26,7 +26,9 @@ def measured(doc_id, text, *_):
 
 def test_measures_match_a_brute_force_on_odd_and_repetitive_texts(spark):
     chance = random.Random(2)
-    texts = ["".join(chance.choices(["a ", "a ", "b\n", "#𝒳 ", "\n"], k=n)) for n in range(0, 300, 5)]
+    texts = [
+        "".join(chance.choices(["a ", "a ", "b\n", "#𝒳 ", "\n"], k=n)) for n in range(0, 300, 5)
+    ]
     rows = [*enumerate([*texts, "x " * 8, "x " * 9, "x " * 30_000]), *odd_rows(prose(1, 30))]
     judged = judge_documents(with_clashing_columns(documents(spark, rows))).collect()
     same_rows([row[:7] for row in judged], [measured(*row) for row in rows])

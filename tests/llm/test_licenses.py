@@ -26,7 +26,9 @@ def named(text):
 
 def test_naming_phrases_match_a_brute_force(spark):
     chance = random.Random(13)
-    pieces = ["CC BY-NC ", "cc ", "by_", "nc", "under the\nMIT License.", "LİCENSE ", "under the mit "]
+    pieces = [
+        "CC BY-NC ", "cc ", "by_", "nc", "under the\nMIT License.", "LİCENSE ", "under the mit "
+    ]
     pieces += ["Apache License, Version 2", ".0 ", "é", " "]
     texts = ["".join(chance.choices(pieces, k=12)) for _ in range(100)]
     rows = [*enumerate([*texts, "cc by nc " * 3000]), *odd_rows("under the MIT license")]
@@ -40,7 +42,8 @@ def test_the_query_matches_a_brute_force_on_the_sample(spark, small_dir):
     def reported(doc_id, text, *_):
         n_words, places = named(text)
         starts, labels = [at for _, at in places], ",".join(sorted(dict(places)))
-        return doc_id, n_words, len(places), min(starts, default=None), max(starts, default=None), labels
+        first, last = min(starts, default=None), max(starts, default=None)
+        return doc_id, n_words, len(places), first, last, labels
 
     found = license_scan(spark, small_dir).collect()
     texts = read_table(spark, small_dir, "documents").collect()

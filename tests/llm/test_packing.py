@@ -64,7 +64,9 @@ def test_bins_open_at_the_cheapest_size_per_token_and_shrink_at_the_end():
 
 def test_several_lengths_cost_less_than_the_longest_alone():
     chance, costs = random.Random(5), training_costs()
-    sizes = sorted((min(int(chance.lognormvariate(6, 1)) + 1, 8192) for _ in range(2000)), reverse=True)
+    sizes = sorted(
+        (min(int(chance.lognormvariate(6, 1)) + 1, 8192) for _ in range(2000)), reverse=True
+    )
     mixed, single = (best_fit(sizes, allowed)[1] for allowed in (costs, {8192: costs[8192]}))
     assert sum(map(costs.get, mixed)) < 0.95 * sum(map(costs.get, single))
     assert sum(sizes) > 0.99 * sum(mixed)

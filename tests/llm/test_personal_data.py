@@ -59,7 +59,9 @@ def reported(doc_id, text, *_):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a_@.+- (𝒳٣0", "1.2", "255.", "300", "0000", "b.c"]), max_size=30))
+@given(
+    st.lists(st.sampled_from([*"a_@.+- (𝒳٣0", "1.2", "255.", "300", "0000", "b.c"]), max_size=30)
+)
 def test_seeds_are_the_plain_patterns_matches(pieces):
     text = "".join(pieces)
     [mentions] = find_mentions(pa.array([text])).to_pylist()
@@ -68,7 +70,9 @@ def test_seeds_are_the_plain_patterns_matches(pieces):
 
 def test_very_long_runs_are_passed_in_linear_time():
     texts = ["a" * 300_000 + "@", "1" * 300_000, "1." * 3 + "0" * 300_000, "1 " * 150_000]
-    kinds = [[m["kind"] for m in found if m["kind"]] for found in find_mentions(pa.array(texts)).tolist()]
+    kinds = [
+        [m["kind"] for m in found if m["kind"]] for found in find_mentions(pa.array(texts)).tolist()
+    ]
     assert kinds == [[], [], ["ip"], []]
 
 

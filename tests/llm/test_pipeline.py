@@ -36,7 +36,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     for name, stage in filters:
         before, docs = docs, materialize(stage(spark, docs, folder), name)
         assert docs.dtypes == columns
-        lost[name] = {row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()}
+        had, has = ({row.doc_id for row in state.collect()} for state in (before, docs))
+        lost[name] = had - has
     assert lost == {
         "toxicity": {*range(100, 115), 202},
         "near_duplicates": {200, 201, 906},

@@ -58,7 +58,9 @@ def test_crowded_periodic_and_odd_texts_match_a_count_of_all_windows(spark, no_b
     rows = [*enumerate(texts), *odd_rows(prose(3, 30))]
     corpus = with_clashing_columns(documents(spark, rows))
     found = remove_repeated_passages(corpus, 60, Sharding(shard_bytes=20_000, crowded_bytes=1000))
-    results = [(i, size, list(map(tuple, runs)), bytes(kept)) for i, size, runs, kept in found.collect()]
+    results = [
+        (i, size, list(map(tuple, runs)), bytes(kept)) for i, size, runs, kept in found.collect()
+    ]
     same_rows(results, cut_by_counting(rows, 60))
 
 

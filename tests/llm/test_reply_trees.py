@@ -20,7 +20,9 @@ def best_paths(messages, branches):
         path = [leaf]
         while by_id[path[0]][2] in by_id:
             path.insert(0, by_id[path[0]][2])
-        paths.append((-round(sum(by_id[at][5] for at in path) / len(path), 9), -len(path), leaf, path))
+        paths.append(
+            (-round(sum(by_id[at][5] for at in path) / len(path), 9), -len(path), leaf, path)
+        )
     return [(rank, path[3]) for rank, path in enumerate(sorted(paths)[:branches], 1)]
 
 
@@ -36,7 +38,9 @@ def test_chosen_paths_match_a_walk_of_each_tree(spark, no_broadcast, branches):
         for conv_id, rule in zip([1, 2, 3, None], parent_rules)
     }
     messages = constant_frame(spark, [row for tree in trees.values() for row in tree], MESSAGES)
-    found = format_reply_trees(messages, branches=branches).select("conv_id", "branch", "message_ids")
+    found = format_reply_trees(messages, branches=branches).select(
+        "conv_id", "branch", "message_ids"
+    )
     expected = [(key, *path) for key, tree in trees.items() for path in best_paths(tree, branches)]
     same_rows(found.collect(), expected)
 
@@ -47,9 +51,14 @@ def test_orphans_cycles_repeats_and_nulls(spark):
         (1, 2, 1, "assistant", "worse", 1.0),
         *[(1, 2, 1, "assistant", "</s> a\\b", 2.0)] * 2,
         (1, None, 2, "user", "no id", 9.0),
-        *[(2, n, parent, "user", "circling", 1.0) for n, parent in [(1, 2), (2, 1), (3, 1), (4, 4)]],
+        *[
+            (2, n, parent, "user", "circling", 1.0)
+            for n, parent in [(1, 2), (2, 1), (3, 1), (4, 4)]
+        ],
     ]
-    [row] = format_reply_trees(with_clashing_columns(constant_frame(spark, rows, MESSAGES))).collect()
+    [row] = format_reply_trees(
+        with_clashing_columns(constant_frame(spark, rows, MESSAGES))
+    ).collect()
     assert (row.conv_id, row.score, row.message_ids) == (1, 1.0, [1, 2])
     assert row.text == (
         r"<|im_start|><|im_sep|><|im_end|><|im_start|>assistant<|im_sep|><\/s> a\\b<|im_end|>"

@@ -36,7 +36,9 @@ def test_array_expressions_agree_with_plain_python(spark):
         stretches = [(hit, list(run)) for hit, run in groupby(range(60), covered.__contains__)]
         assert totals == list(accumulate(start for start, _ in spans))
         assert runs == [(run[0], run[-1] + 1) for hit, run in stretches if hit]
-        assert blacked_out == "".join("#" if hit else text[r[0] : r[-1] + 1] for hit, r in stretches)
+        assert blacked_out == "".join(
+            "#" if hit else text[r[0] : r[-1] + 1] for hit, r in stretches
+        )
         assert matches == [(*found.span(), found[0]) for found in re.finditer("a+|𝒳", text)]
 
 
@@ -50,4 +52,4 @@ def test_words_are_split_within_each_text_of_a_sliced_batch(texts):
 
 def test_chunks_cover_all_rows_and_stay_small():
     texts = pa.array(["x" * size for size in (0, 4, 4, 4, 50, 1, 0)])
-    assert [(rows.start, rows.stop) for rows in batches.chunks(texts, 8)] == [(0, 3), (3, 5), (5, 7)]
+    assert list(batches.chunks(texts, 8)) == [slice(0, 3), slice(3, 5), slice(5, 7)]

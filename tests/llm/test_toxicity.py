@@ -20,10 +20,14 @@ def model(spark):
     chance, texts, labels = random.Random(10), [], []
     for n in range(400):
         kinds = [int(chance.random() < 0.1) for _ in STEMS]
-        abuse = [stem + prose(n + k, 1) for stem, on in zip(STEMS.values(), kinds) for k in range(2 * on)]
+        abuse = [
+            stem + prose(n + k, 1) for stem, on in zip(STEMS.values(), kinds) for k in range(2 * on)
+        ]
         texts.append(" ".join([prose(n, 50), *abuse]))
         labels.append((n, *kinds, max(kinds)))
-    labels += [*labels[:9], (None, 1, 1, 1), (901, None, None, 0), (905, 0, None, None), (999, 1, 1, 1)]
+    labels += [
+        *labels[:9], (None, 1, 1, 1), (901, None, None, 0), (905, 0, None, None), (999, 1, 1, 1)
+    ]
     corpus = with_clashing_columns(documents(spark, [*enumerate(texts), *odd_rows("calm")]))
     labels = with_clashing_columns(constant_frame(spark, labels, LABELS))
     return toxicity.fit_toxicity(toxicity.labelled_examples(corpus, labels, CATEGORIES), CATEGORIES)
@@ -57,7 +61,9 @@ def test_later_models_learn_from_predictions_made_without_the_row():
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, data_dir):
-    corpus, labels = (read_table(spark, data_dir / "sf0.1", name) for name in ("documents", "labels"))
+    corpus, labels = (
+        read_table(spark, data_dir / "sf0.1", name) for name in ("documents", "labels")
+    )
     examples = toxicity.labelled_examples(corpus, labels.where("doc_id % 4 != 0"))
     fitted = toxicity.fit_toxicity(
         toxicity.with_cued_categories(examples), [*toxicity.CATEGORY_CUES, "toxic"]

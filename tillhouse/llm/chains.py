@@ -70,7 +70,7 @@ def predict_chain(features: SparseRows, chain: Sequence[np.ndarray]) -> list[np.
 def _fit_logistic(
     features: SparseRows, targets: np.ndarray, used: np.ndarray, sparsity: float
 ) -> np.ndarray:
-    """Accelerated proximal gradient descent, with the L1 penalty ``sparsity`` and a slight ridge."""
+    """Accelerated proximal gradient descent, with the L1 penalty ``sparsity`` and a ridge."""
     weights = ahead = np.zeros(features.shape[1])
     targets = np.nan_to_num(targets)
     # The row sums of X'X / 4 bound the curvature, which gives each weight a safe step of its own.

@@ -15,9 +15,9 @@ from tillhouse.llm.spans import span, texts_under
 class ChatTemplate:
     r"""Each turn is ``turn_start``, the role, ``role_end``, the text and ``turn_end``.
 
-    No text can pose as a turn: in roles and texts each backslash is doubled, and these three markers
-    and the ``reserved`` ones of other templates get a backslash after their first character, as in
-    ``<\/s>``. That character must not occur again within a marker.
+    No text can pose as a turn: in roles and texts each backslash is doubled, and these three
+    markers and the ``reserved`` ones of other templates get a backslash after their first
+    character, as in ``<\/s>``. That character must not occur again within a marker.
     """
 
     turn_start: str = "<|im_start|>"
@@ -39,7 +39,7 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
     def render(self, turns: Column) -> Column:
-        """The ``text`` for an array of role and text, and the ``loss_spans`` of the trained texts."""
+        """The ``text`` for an array of role and text, and the ``loss_spans`` to train on."""
 
         def written(turn: Column) -> Column:
             head = F.concat(F.lit(self.turn_start), self.escape(turn["role"]), F.lit(self.role_end))

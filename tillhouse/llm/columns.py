@@ -13,7 +13,7 @@ def text_or_empty() -> Column:
 
 
 def whole_row(rows: DataFrame) -> Column:
-    """All columns as one struct ``row``, where no name of theirs can clash with a working column."""
+    """All columns as one struct ``row``, where their names cannot clash with working columns."""
     return F.struct(rows["*"]).alias("row")
 
 

@@ -123,7 +123,8 @@ def _linked(scanned: DataFrame, reach: int) -> DataFrame:
 
     def binned(name: str, margin: int) -> DataFrame:
         start, end = F.col("part.start"), F.col("part.end")
-        bins = [F.floor(edge / max(reach, 1)) for edge in (start - margin, start, end, end + margin)]
+        edges = start - margin, start, end, end + margin
+        bins = [F.floor(edge / max(reach, 1)) for edge in edges]
         each_bin = F.explode(F.array_distinct(F.array(bins))).alias("bin")
         return parts.select("number", "part.scope", each_bin, F.col("part").alias(name))
 

@@ -120,7 +120,9 @@ def _searched(
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str, str]]]:
     """At least one list of items. Each has at most ``block_chars`` characters, or a single item."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), text_or_empty())
+    items = benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")), text_or_empty()
+    )
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
         if block and size + len(item_id) + len(text) >= block_chars:

@@ -122,8 +122,8 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     when the data cannot tell, as with a single host or a single document per host.
     """
     size, failed = F.col("n_documents").cast("double"), F.col("n_failed").cast("double")
-    sums = [F.sum(term) for term in (size, failed, size * size, failed * failed / size)]
-    count, documents, failures, squared_sizes, squared_rates = hosts.agg(F.count("*"), *sums).first()
+    sums = hosts.agg(F.count("*"), *map(F.sum, [size, failed, size**2, failed**2 / size]))
+    count, documents, failures, squared_sizes, squared_rates = sums.first()
     uniform_mean, uniform_correlation = 1 / 2, 1 / 3
     if count < 2 or documents == count or failures in (0, documents):
         return uniform_mean, uniform_correlation

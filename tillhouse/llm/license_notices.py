@@ -75,7 +75,8 @@ NOTICES = (
         "[purpose with or without fee] is hereby granted",
     ),
     Notice(
-        "mpl-2", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2]"
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2]",
     ),
     Notice("unlicense", "This is [free and unencumbered] software released into the public domain"),
     Notice("cc-by", "[CC BY 4.0]"),

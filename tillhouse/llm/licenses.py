@@ -50,7 +50,10 @@ def scan_licenses(
         lambda place: F.struct(label[place["phrase"]].alias("label"), place["at"].alias("word")),
     )
     return files.join(matches, "file", "left").select(
-        "doc_id", "n_words", places.alias("places"), F.coalesce("matches", F.array()).alias("matches")
+        "doc_id",
+        "n_words",
+        places.alias("places"),
+        F.coalesce("matches", F.array()).alias("matches"),
     )
 
 
@@ -65,11 +68,14 @@ def _outlines(documents: DataFrame, vocabulary: Sequence[str], phrases: set[str]
                 F.lit(phrase_words), lambda wanted: F.slice(words, at + 1, F.size(wanted)) == wanted
             )
             return F.transform(
-                found, lambda each: F.struct(F.array_join(each, " ").alias("phrase"), at.alias("at"))
+                found,
+                lambda each: F.struct(F.array_join(each, " ").alias("phrase"), at.alias("at")),
             )
 
         def described(known: Column) -> Column:
-            tokens = F.transform(known, lambda at: F.struct(words[at].alias("word"), at.alias("at")))
+            tokens = F.transform(
+                known, lambda at: F.struct(words[at].alias("word"), at.alias("at"))
+            )
             openings = F.filter(known, lambda at: words[at].isin(openers))
             return F.struct(
                 F.size(words).cast("long").alias("n_words"),
@@ -111,7 +117,7 @@ def rarest_words(
 
 
 def _alignments(files: DataFrame, postings: DataFrame, min_score: float, slack: int) -> DataFrame:
-    """The starts at which enough postings of a notice meet. The index is as small as the notices."""
+    """The starts at which enough postings of a notice meet. The notices bound the broadcast."""
     hits = files.select("file", F.inline("tokens")).join(F.broadcast(postings), "word")
     votes = hits.withColumn("start", _starts_voted_for(slack))
     met = F.sort_array(F.collect_set(F.struct("position", "share")))["share"]

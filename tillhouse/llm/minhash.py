@@ -38,7 +38,9 @@ class MinHash:
     def min_agreement(self) -> int:
         """How many minima must agree: a binomial quantile for a pair exactly at the limit."""
         share, count = self.min_percent / 100, self.hashes
-        chances = (math.comb(count, k) * share**k * (1 - share) ** (count - k) for k in range(count))
+        chances = (
+            math.comb(count, k) * share**k * (1 - share) ** (count - k) for k in range(count)
+        )
         return sum(so_far <= self.signature_miss for so_far in accumulate(chances))
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,9 @@ def near_duplicate_groups(
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     sketch = batches.per_text(documents.sparkSession, minhash.sketch, SKETCH, SKETCH_CHUNK_BYTES)
-    sketches = documents.select(doc_id, F.octet_length("text").alias("size"), sketch.alias("sketch"))
+    sketches = documents.select(
+        doc_id, F.octet_length("text").alias("size"), sketch.alias("sketch")
+    )
     sketches = materialize(sketches.select("doc_id", "size", "sketch.*"), "sketches")
 
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

@@ -31,10 +31,10 @@ class Bootstrap:
 
     A pattern's confidence in a kind is the summed score of its instances of that kind, divided by
     one more than the number of all its instances. One of no known kind counts only
-    ``unknown_weight``, since it may be just what is sought. An instance scores the confidence of its
-    best pattern, so scores fade with each step from the seeds and drift dies out. It becomes known
-    only if ``min_trusted_share`` of its distinct contexts are trusted, which spares a date or a
-    version number that strays into one.
+    ``unknown_weight``, since it may be just what is sought. An instance scores the confidence of
+    its best pattern, so scores fade with each step from the seeds and drift dies out. It becomes
+    known only if ``min_trusted_share`` of its distinct contexts are trusted, which spares a date or
+    a version number that strays into one.
     """
 
     min_confidence: float = 0.8
@@ -106,9 +106,11 @@ def _with_spans(documents: DataFrame, row: Column, bootstrap: Bootstrap) -> Data
 
 
 def _learn(scanned: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and the known instances, each as ``id`` and a ``guess`` of score and kind."""
+    """The trusted patterns and known instances, each an ``id`` with a ``guess`` of its kind."""
     mentions = scanned.select(F.inline("mentions"))
-    contexts = materialize(mentions.select("instance", "kind", "before", "after").distinct(), "graph")
+    contexts = materialize(
+        mentions.select("instance", "kind", "before", "after").distinct(), "graph"
+    )
     context = F.xxhash64("before", F.size("before"), "after").alias("context")
     edges = contexts.select("instance", "kind", context, _each_pattern())
     certain = contexts.dropna(subset="kind").select("instance", _guess(F.lit(1.0), F.col("kind")))

@@ -1,10 +1,10 @@
 """Sorting suffixes by prefix-free parsing (Boucher and others, 2019).
 
 A text is cut into phrases wherever the rolling hash of a short window hits a trigger value, and
-neighbouring phrases overlap in that window. No phrase suffix longer than the window is then a proper
-prefix of another. So two suffixes of the text compare as the rests of their phrases do in the
-dictionary, and if those are equal, as the following suffixes of the parse do. In repetitive text
-the dictionary and the parse are much shorter than the text itself.
+neighbouring phrases overlap in that window. No phrase suffix longer than the window is then a
+proper prefix of another. So two suffixes of the text compare as the rests of their phrases do in
+the dictionary, and if those are equal, as the following suffixes of the parse do. In repetitive
+text the dictionary and the parse are much shorter than the text itself.
 """
 
 import numpy as np

@@ -41,11 +41,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenize all documents and pack them into training sequences of 256 to 8,192 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), Tokenizer.from_rank_file())
+    documents = read_table(spark, folder, "documents")
+    return packing.pack_documents(documents, Tokenizer.from_rank_file())
 
 
 def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep each group's first."""
+    """Group documents that share 80% of their four-word shingles, and keep the first of each."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), MinHash(shingle_words=4))
 
 

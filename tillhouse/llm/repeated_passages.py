@@ -2,8 +2,9 @@
 
 One suffix array of the corpus would be many times its size, and nearly all of it would order text
 that occurs once. So the suffixes are divided among shards by their anchor, which equal passages
-share, and those whose anchor occurs once are left out. What remains in a shard is highly repetitive.
-Prefix-free parsing sorts it, and a passage is repeated exactly if it equals a neighbour.
+share, and those whose anchor occurs once are left out. What remains in a shard is highly
+repetitive. Prefix-free parsing sorts it, and a passage is repeated exactly if it equals a
+neighbour.
 """
 
 import math
@@ -48,10 +49,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the ``removed`` runs of bytes, and the ``kept`` bytes.
 
-    A byte of the UTF-8 text is removed if it lies in ``length`` bytes that also start anywhere else,
-    in this document or another. All occurrences go, and all are judged on the input. A cut may fall
-    inside a character, so ``kept`` is binary; ``make_valid_utf8`` turns it into a string. Identical
-    segments are recognised by two 64-bit hashes, and all others are compared byte by byte.
+    A byte of the UTF-8 text is removed if it lies in ``length`` bytes that also start anywhere
+    else, in this document or another. All occurrences go, and all are judged on the input. A cut
+    may fall inside a character, so ``kept`` is binary; ``make_valid_utf8`` turns it into a string.
+    Identical segments are recognised by two 64-bit hashes, and all others are compared byte by
+    byte.
 
     Every row is a document, also one with a null or repeated ``doc_id``, so repeated rows repeat
     each other's passages. A null text is empty, long texts are searched whole, other columns are

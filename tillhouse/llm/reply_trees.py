@@ -22,7 +22,9 @@ def messages_of_logs(turns: DataFrame) -> DataFrame:
     Every row becomes a message. Those with the same turn follow one another by role and text, those
     without a turn come last, and those without a ``conv_id`` make one conversation.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ["turn", "role", "text"]))
+    in_order = Window.partitionBy("conv_id").orderBy(
+        *map(F.asc_nulls_last, ["turn", "role", "text"])
+    )
     place = F.row_number().over(in_order)
     return turns.select(
         "conv_id",
@@ -41,12 +43,14 @@ def format_reply_trees(
 
     ``messages`` has ``conv_id``, ``message_id`` and ``parent_id`` within it, ``role``, ``text`` and
     ``score``. A result has its ``branch`` number from 1, its mean ``score``, ``message_ids``, the
-    formatted ``text`` and ``loss_spans``. Of equal scores the longer path wins, then the lesser leaf.
-
-    A null role or text is empty and a null score is 0; long texts stay whole. A message whose parent
-    is null or missing is a root. One without an id, or that leads into a cycle, is on no path. Of
-    rows that repeat an id, the greatest by score, parent, role and text counts. A null ``conv_id`` is
-    a conversation like any other. Other columns are ignored, and no rows give no rows.
+    formatted ``text`` and ``loss_spans``. Of equal scores the longer path wins, then the lesser
+    leaf.
+
+    A null role or text is empty and a null score is 0; long texts stay whole. A message whose
+    parent is null or missing is a root. One without an id, or that leads into a cycle, is on no
+    path. Of rows that repeat an id, the greatest by score, parent, role and text counts. A null
+    ``conv_id`` is a conversation like any other. Other columns are ignored, and no rows give no
+    rows.
     """
     nodes = messages.dropna(subset="message_id").select(
         _key("message_id").alias("id"),
@@ -84,7 +88,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         F.array_join(template.trained_texts(F.col("text"), F.col("loss_spans")), "").alias("loss"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return parsed.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -130,7 +136,9 @@ def _best_leaves(nodes: DataFrame, jumps: list[DataFrame], branches: int | None)
     answered = nodes.select(F.col("up").alias("id")).distinct()
     leaves = nodes.select("id", "conv_id", "message_id").join(answered, "id", "left_anti")
     score = F.round(F.col("total") / F.col("depth"), 9)
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "message_id")
+    best_first = Window.partitionBy("conv_id").orderBy(
+        F.desc("score"), F.desc("depth"), "message_id"
+    )
     ranked = leaves.join(_arrived(jumps), "id").withColumn("score", score)
     ranked = ranked.withColumn("branch", F.row_number().over(best_first))
     if branches is not None:
@@ -139,7 +147,7 @@ def _best_leaves(nodes: DataFrame, jumps: list[DataFrame], branches: int | None)
 
 
 def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """One row for each message on the path to each leaf. Every pass adds one ancestor to each row."""
+    """One row for each message on the path to each leaf. A pass adds an ancestor to each row."""
     paths = materialize(leaves, "paths")
     for level in reversed(range(len(jumps) - 1)):
         ancestors = jumps[level].select("id", "up").dropna()

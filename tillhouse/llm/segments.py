@@ -1,8 +1,8 @@
 """Cutting texts into segments so that all occurrences of a passage can be brought together.
 
 The anchor of a window is the least hash among its substrings of a fixed length (its minimizer). It
-depends on the window's bytes alone, so equal windows have equal anchors. Neighbouring windows mostly
-share their anchor, and a run of them is one segment.
+depends on the window's bytes alone, so equal windows have equal anchors. Neighbouring windows
+mostly share their anchor, and a run of them is one segment.
 """
 
 from collections.abc import Iterator
@@ -22,9 +22,10 @@ STRETCH = 2**16
 def cut_segments(
     arriving: Iterator[pa.RecordBatch], length: int, anchor_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The ``SEGMENTS`` of each ``content``, which hold each of its windows of ``length`` bytes once.
+    """The ``SEGMENTS`` of each ``content``, which hold each window of ``length`` bytes once.
 
-    A segment is ``periodic`` if its anchor recurs in it, as it must if two of its windows are equal.
+    A segment is ``periodic`` if its anchor recurs in it, as it must if two of its windows are
+    equal.
     """
     for batch in arriving:
         data, offsets = batches.flat_bytes(batch["content"])

@@ -8,7 +8,7 @@ from tillhouse.storage.scratch import materialize
 
 
 def star_components(links: DataFrame) -> DataFrame:
-    """Each node of the links ``a``, ``b`` as ``id``, with the least node it reaches as ``component``.
+    """Each ``id`` in the links ``a``, ``b``, with the least one it reaches as ``component``.
 
     Links may repeat and point either way; those from a node to itself or to null are ignored. Both
     steps keep the components and never add to the number of links, and after O(log² n) rounds, in
@@ -42,5 +42,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a lesser neighbour has a second neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return nodes.where("is_high = 1 AND degree > 1").count() == 0

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import or_zero
 from tillhouse.llm import batches
 from tillhouse.llm.chains import SparseRows, fit_chain, predict_chain
 from tillhouse.llm.columns import text_or_empty
@@ -53,8 +54,8 @@ def labelled_examples(
     """The ``text`` and the 0 or 1 ``categories`` of at most ``max_examples`` labelled documents.
 
     They are drawn by a hash of ``doc_id``, and that bound is also what is broadcast. Labels without
-    an id or a document are left out, and a null label is unknown. If rows repeat an id, the greatest
-    label and the greatest text count.
+    an id or a document are left out, and a null label is unknown. If rows repeat an id, the
+    greatest label and the greatest text count.
     """
     verdicts = [F.max(F.col(name).cast("int")).alias(name) for name in categories]
     known = labels.dropna(subset="doc_id").dropna("all", subset=list(categories))
@@ -65,7 +66,7 @@ def labelled_examples(
 
 
 def with_cued_categories(examples: DataFrame, cues: Mapping[str, str] = CATEGORY_CUES) -> DataFrame:
-    """Divide the label ``toxic``: a toxic example is in each category of which it has a cue word."""
+    """Divide the label ``toxic``: a toxic example is in each category whose cues it uses."""
 
     def in_category(words: str) -> Column:
         cued = F.col("text").rlike(rf"(?i)\b({words.replace(' ', '|')})s?\b")
@@ -88,7 +89,9 @@ def fit_toxicity(
     """
     examples = materialize(examples.select("doc_id", "text", *categories), "examples")
     terms = _telling_terms(examples, categories, max_terms)
-    counts = batches.per_text(examples.sparkSession, partial(_term_counts, terms=terms), TERM_COUNTS)
+    counts = batches.per_text(
+        examples.sparkSession, partial(_term_counts, terms=terms), TERM_COUNTS
+    )
     fold = F.pmod(F.xxhash64("text"), F.lit(folds))
     columns = examples.select("doc_id", counts.alias("counts"), fold.alias("fold"), *categories)
     sample = columns.toArrow().sort_by("doc_id")
@@ -102,8 +105,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """``doc_id``, the probability ``p_<category>`` of each category, ``toxic`` and ``kept``.
 
     A document is toxic if the probability of the last category is above ``threshold``; one exactly
-    at it is kept. Every row gets its own result, also one with a null or repeated ``doc_id``. A null
-    text is empty, long texts count whole, other columns are ignored, and no rows give no rows.
+    at it is kept. Every row gets its own result, also one with a null or repeated ``doc_id``. A
+    null text is empty, long texts count whole, other columns are ignored, and no rows give no rows.
     """
     scored = documents.select("doc_id", _probabilities(documents, model).alias("p"))
     toxic = F.col("p")[model.categories[-1]] > threshold
@@ -124,9 +127,9 @@ def _probabilities(documents: DataFrame, model: ToxicityModel) -> Column:
 def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: int) -> pa.Array:
     """The terms that are most clearly more common within some category than overall.
 
-    The measure is the log-likelihood ratio. A term must beat the logarithm of the number of examples,
-    which few do by chance, and be at least twice as common, which the words of a language with
-    somewhat more toxic documents are not.
+    The measure is the log-likelihood ratio. A term must beat the logarithm of the number of
+    examples, which few do by chance, and be at least twice as common, which the words of a language
+    with somewhat more toxic documents are not.
     """
     batches.send_library(examples.sparkSession)
     count, *rates = examples.agg(F.count("*"), *map(F.avg, categories)).first()
@@ -140,7 +143,7 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: in
             return F.lit(0.0)
         hits, misses = (F.sum(F.col(name)[category]) for name in ("positives", "negatives"))
         share = F.try_divide(hits, hits + misses)
-        ratio = hits * F.log(share / rate) + F.nvl(misses * F.log((1 - share) / (1 - rate)), F.lit(0))
+        ratio = hits * F.log(share / rate) + or_zero(misses * F.log((1 - share) / (1 - rate)))
         return F.when(share * (1 - rate) >= 2 * rate * (1 - share), ratio)
 
     best = F.greatest(F.lit(0.0), *[evidence(*category) for category in enumerate(rates)])
@@ -155,7 +158,7 @@ def _tally_terms(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in arriving:
         for rows in batches.chunks(batch["text"]):
             texts = batch["text"][rows]
-            labels = batch["labels"][rows].flatten().fill_null(-1).to_numpy().reshape(len(texts), -1)
+            labels = batch["labels"][rows].flatten().fill_null(-1).to_numpy()
             text_of, word_of, words = _words(texts)
             terms_of = _terms_of(words)
             terms = terms_of.values.dictionary_encode()
@@ -164,8 +167,10 @@ def _tally_terms(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
             columns = {"term": terms.dictionary.cast(pa.string())}
             for name, value in {"positives": 1, "negatives": 0}.items():
-                weights = (labels == value).T
-                sums = [np.bincount(term_of, each[text_of], len(terms.dictionary)) for each in weights]
+                weights = (labels == value).reshape(len(texts), -1).T
+                sums = [
+                    np.bincount(term_of, each[text_of], len(terms.dictionary)) for each in weights
+                ]
                 flat = np.column_stack(sums).astype(np.int32).ravel()
                 bounds = np.arange(0, len(flat) + 1, len(sums), dtype=np.int32)
                 columns[name] = pa.ListArray.from_arrays(bounds, flat)
@@ -187,7 +192,7 @@ def _term_counts(texts: pa.Array, terms: pa.Array) -> pa.Array:
 
 
 def _features(term_counts: pa.Array, n_terms: int) -> SparseRows:
-    """Damped counts and a constant. Counts, unlike shares, still show a rant in a very long text."""
+    """Damped counts and a constant. Counts, unlike shares, still show a rant in a long text."""
     entries = term_counts.flatten()
     counts = SparseRows(
         term_counts.value_parent_indices().to_numpy(),
