@@ -30,7 +30,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document with ten consecutive words of a benchmark item, or a whole shorter item."""
+    """Drop documents with ten consecutive words of a benchmark item, or a whole shorter item."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
