@@ -46,7 +46,9 @@ def test_each_of_the_seven_outcomes_of_a_code(ask):
         ecom_product=[product("P1"), product("PP1"), product("PP2")],
     )
     expected = [("product_code", outcome, 1, n) for n, outcome in enumerate(outcomes.values())]
-    assert_same_rows(audit, [*expected, ("customer_id", "clean", 7, 21), ("region_code", "clean", 7, 21)])
+    assert_same_rows(
+        audit, [*expected, ("customer_id", "clean", 7, 21), ("region_code", "clean", 7, 21)]
+    )
 
 
 def test_collisions_tell_typos_from_merged_members(ask):
@@ -56,7 +58,9 @@ def test_collisions_tell_typos_from_merged_members(ask):
         ecom_sales=[line(n, product_code=p, region_code=r) for n, (p, r) in enumerate(codes)],
         ecom_product=[product("P1"), product("PP1")],
     )
-    assert_same_rows(collisions, [("product", "P1", 2, 3, 1, 2, True), ("region", "R1", 3, 3, 2, 1, False)])
+    assert_same_rows(
+        collisions, [("product", "P1", 2, 3, 1, 2, True), ("region", "R1", 3, 3, 2, 1, False)]
+    )
 
 
 def test_a_price_varies_only_if_it_moves_by_more_than_a_cent(ask):
@@ -103,17 +107,24 @@ def test_each_required_null_is_listed_but_no_blank_or_missing_discount(ask):
 
 
 def test_merging_on_the_order_would_lose_lines(ask):
-    lines = [line(n, order_id="O1", product_code=code) for n, code in enumerate(["P1", "P1", "PP1", None])]
+    lines = [
+        line(n, order_id="O1", product_code=code)
+        for n, code in enumerate(["P1", "P1", "PP1", None])
+    ]
     expected = [
         ("row_id", 0, 5, 0, 0, True),
         ("order_id", 1, 1, 1, 3, False),
         ("order_id+product_code", 2, 2, 1, 1, False),
     ]
-    assert_same_rows(ask(queries.merge_key_audit, ecom_sales=[*lines, line(9, order_id=None)]), expected)
+    assert_same_rows(
+        ask(queries.merge_key_audit, ecom_sales=[*lines, line(9, order_id=None)]), expected
+    )
 
 
 def test_duplicate_keys_tell_repeats_from_corrections(ask):
-    feed = [delivered(1, 1), delivered(2, 1, sales=None), delivered(2, 2, sales=None), delivered(3, 1)]
+    feed = [
+        delivered(1, 1), delivered(2, 1, sales=None), delivered(2, 2, sales=None), delivered(3, 1)
+    ]
     found = ask(queries.duplicate_keys, ecom_sales=[line(1), line(2)], ecom_sales_feed=feed)
     assert_same_rows(found, [(1, 2, 1), (2, 3, 2)])
 
@@ -132,7 +143,9 @@ def test_the_cursor_misses_early_late_corrected_and_undated_lines(ask):
 
 def test_a_load_that_looks_back_recovers_what_the_audit_predicts(spark, source_of):
     extracts = source_of(**LATE_LINES).location
-    predicted = by_key(queries.cursor_lookback_audit(spark, extracts), "lookback_days", "recovered_lines")
+    predicted = by_key(
+        queries.cursor_lookback_audit(spark, extracts), "lookback_days", "recovered_lines"
+    )
     assert predicted == {0: 0, 1: 1, 7: 1, 30: 2, 90: 3, 180: 3, 365: 3}
     for days in (0, 30, 365):
         late = incremental_load(spark, extracts, days).where("order_date < DATE '2020-03-31'")
@@ -142,11 +155,15 @@ def test_a_load_that_looks_back_recovers_what_the_audit_predicts(spark, source_o
 def test_stale_customers_need_a_reload_or_were_removed_or_never_known(ask):
     orphans = ask(
         queries.stale_dimension_orphans,
-        ecom_sales=[line(1), line(2, customer_id="C2"), line(3, customer_id="C8"), line(4, customer_id="c1")],
+        ecom_sales=[
+            line(1), line(2, customer_id="C2"), line(3, customer_id="C8"), line(4, customer_id="c1")
+        ],
         ecom_sales_feed=[delivered(3, 1, customer_id="C3", order_id=None)],
         ecom_customer_next=[customer("C1"), customer("C3")],
     )
-    expected = [("C2", "removed", 1, 1, 10), ("C3", "needs_reload", 1, 0, 10), ("c1", "unknown", 1, 1, 10)]
+    expected = [
+        ("C2", "removed", 1, 1, 10), ("C3", "needs_reload", 1, 0, 10), ("c1", "unknown", 1, 1, 10)
+    ]
     assert_same_rows(orphans, expected)
 
 

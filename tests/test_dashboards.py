@@ -57,12 +57,15 @@ def test_filters_narrow_the_lines_but_not_the_all_time_customer_fact(source_of):
 def test_a_page_takes_several_values_for_each_filter_and_marks_all_time_reports(source_of):
     days = ["2021-12-31", "2022-06-01", "2023-03-31", "2023-04-01", "2023-11-30", None]
     lines = [line(n, order_date=day) for n, day in enumerate(days)]
-    lines += [line(n, order_date=days[1], segment=name) for n, name in [(7, "Corporate"), (8, None)]]
+    lines += [
+        line(n, order_date=days[1], segment=name) for n, name in [(7, "Corporate"), (8, None)]
+    ]
     marts = LiveModels(source_of(ecom_sales=lines))
     filters = {"period": ["2022", "2023-Q1", "2023-11"], "segment": ["Consumer", "Corporate"]}
     rows = answer_page(marts, "customers", **filters, market=["North", "South"]).collect()
     assert {row.report for row in rows} == {report.__name__ for report in PAGES["customers"]}
-    assert {r.customer_segment: r.orders for r in rows if not r.all_time} == {"Consumer": 3, "Corporate": 1}
+    orders = {row.customer_segment: row.orders for row in rows if not row.all_time}
+    assert orders == {"Consumer": 3, "Corporate": 1}
     assert [row.net_sales for row in rows if row.report == "new_vs_returning"] == [80]
     assert sliced(marts, market=[])["fct_sales"].isEmpty()
     assert not answer_page(marts, "product", **filters).isEmpty()

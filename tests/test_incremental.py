@@ -141,7 +141,8 @@ def test_reloaded_products_relabel_old_lines_without_reloading_them(warehouse, s
     load_tables(source_of(ecom_sales=[line(1), line(2, product_code="P2")]), warehouse)
     build_models(warehouse, ["int_sales_enriched"])
     later = source_of(ecom_product=[product("P1", category="Tools")])
-    assert reload_dimensions(later, warehouse, ["ecom_product"]) == ["dim_product", "int_sales_enriched"]
+    rebuilt = reload_dimensions(later, warehouse, ["ecom_product"])
+    assert rebuilt == ["dim_product", "int_sales_enriched"]
     assert by_key(warehouse["int_sales_enriched"], "row_id", "category") == {1: "Tools", 2: None}
     assert warehouse.table("ecom_sales").version().number == 1
 
@@ -150,7 +151,9 @@ def test_totals_of_untouched_customers_are_carried_over_and_not_recomputed(spark
     update_sales_fact(warehouse, sales(spark, line(1), line(2, customer_id="C2")))
     update_customer_fact(warehouse)
     summary = warehouse.table("fct_customer_summary")
-    marked = summary.read().withColumn("total_orders", F.expr("if(customer_id = 'C1', 99, total_orders)"))
+    marked = summary.read().withColumn(
+        "total_orders", F.expr("if(customer_id = 'C1', 99, total_orders)")
+    )
     summary.replace(marked, summary.version().notes)
 
     update_sales_fact(warehouse, sales(spark, line(1), line(3, customer_id="C2")))

@@ -117,10 +117,13 @@ def test_the_pairs_of_a_best_seller_are_shared_among_tasks(
         return joined
 
     monkeypatch.setattr("tillhouse.operators.pairs.attach", measured_attach)
-    small = spark.range(2 * partners).selectExpr("id AS basket", "explode(array(0, id div 2 + 1)) AS item")
+    small = spark.range(2 * partners).selectExpr(
+        "id AS basket", "explode(array(0, id div 2 + 1)) AS item"
+    )
     large = spark.range(300).selectExpr("-1 AS basket", "id AS item")
     pairs = frequent_pairs(small.union(large), min_baskets=2)
-    assert by_key(pairs.groupBy("baskets").count(), "baskets", "count") == {3: 299, 2: partners - 299}
+    sizes = by_key(pairs.groupBy("baskets").count(), "baskets", "count")
+    assert sizes == {3: 299, 2: partners - 299}
     assert len(busiest) == 3 and max(busiest) < partners / 3
 
 

@@ -112,7 +112,9 @@ def test_a_steady_season_and_growth_are_forecast_exactly(source_of, levels):
 def test_growth_seen_in_a_single_month_is_hardly_believed(source_of):
     lines = [line(month, order_date=date(2022, month, 1), sales="4096") for month in range(1, 13)]
     marts = LiveModels(source_of(ecom_sales=[*lines, line(0, order_date="2021-12-31", sales="1")]))
-    forecasts = by_key(forecast.revenue_forecast(marts, CUTOFF), "month_start", "forecast_net_sales")
+    forecasts = by_key(
+        forecast.revenue_forecast(marts, CUTOFF), "month_start", "forecast_net_sales"
+    )
     assert list(forecasts.values()) == pytest.approx([2 * 4096] * 12)
 
 

@@ -108,7 +108,9 @@ EXPECTED = {
     "new_vs_returning": [(True, 1, 176, 1 / 3, 0.88), (False, 2, 24, 2 / 3, 0.12)],
     "recency_distribution": [(0, 1, 1 / 3), (90, 1, 1 / 3), (None, 1, 1 / 3)],
     "orders_distribution": [(0, 1, 1 / 3), (1, 1, 1 / 3), (2, 1, 1 / 3)],
-    "spend_by_demographics": [(30, "F", "Garden", 1, 176, 1, 176), (30, "F", "Tools", 1, 5, 0, None)],
+    "spend_by_demographics": [
+        (30, "F", "Garden", 1, 176, 1, 176), (30, "F", "Tools", 1, 5, 0, None)
+    ],
 }
 
 
@@ -123,7 +125,9 @@ def extracts(tmp_path_factory) -> str:
             customer("C2", birth_date=date(1984, 12, 31), annual_income=None, **alike),
             customer("C3", last_name=None, annual_income=1, email_address="c3@mail.example"),
         ],
-        ecom_product=[product(code, category=kind, subcategory=sub) for code, _, kind, sub in (P1, P2, P3)],
+        ecom_product=[
+            product(code, category=kind, subcategory=sub) for code, _, kind, sub in (P1, P2, P3)
+        ],
         ecom_region=[region("R1"), region("R2", country="Isle", market="South")],
     )
 

@@ -62,7 +62,9 @@ def test_new_columns_land_and_lost_ones_need_permission(spark, tmp_path, warehou
         return FileSource(spark, tmp_path / day, file_format, **options)
 
     lines = sales(spark, line(1, discount="0.50"), line(2, discount="0.50"))
-    load_table(delivery("new", lines.select(F.lit("web").alias("channel"), "*")), warehouse, "ecom_sales")
+    load_table(
+        delivery("new", lines.select(F.lit("web").alias("channel"), "*")), warehouse, "ecom_sales"
+    )
     assert warehouse["ecom_sales"].columns == [*lines.columns, "channel"]
 
     narrower = lines.where("row_id = 2").drop("discount")

@@ -79,7 +79,8 @@ def test_replays_and_fivefold_growth_leave_the_other_ranges_alone(spark, table):
     assert rewritten_since(table, before) == 1
     sizes = table.read().groupBy(F.input_file_name()).count().collect()
     assert max(size for _, size in sizes) <= 200
-    assert by_key(table.read().groupBy("label").count(), "label", "count") == {"old": 290, "new": 1210}
+    counts = by_key(table.read().groupBy("label").count(), "label", "count")
+    assert counts == {"old": 290, "new": 1210}
 
 
 def test_a_few_scattered_keys_do_not_make_every_upsert_rewrite_everything(spark, table):

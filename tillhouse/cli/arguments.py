@@ -36,7 +36,9 @@ def build_parser() -> ArgumentParser:
     load = command(commands.load, _source, _warehouse, _incremental)
     _names(load, "--table", RAW_TABLES)
     load.add_argument("--reconcile", action="store_true", help="compare with the source afterwards")
-    load.add_argument("--merge", action="store_true", help="upsert the rows instead of replacing all")
+    load.add_argument(
+        "--merge", action="store_true", help="upsert the rows instead of replacing all"
+    )
     _names(command(commands.reload, _source, _warehouse), "--table", tuple(DIMENSIONS))
     command(commands.resync, _source, _warehouse, _output)
 
@@ -89,7 +91,9 @@ def _source(parser: ArgumentParser) -> None:
     parser.add_argument("--readers", type=int, default=16, help="most connections per table")
     _pairs(parser, "--rename", "TABLE=NAME", "the name under which the source has a table")
     parser.add_argument(
-        "--allow-missing-columns", action="store_true", help="load an extract that has lost a column"
+        "--allow-missing-columns",
+        action="store_true",
+        help="load an extract that has lost a column",
     )
     parser.add_argument(
         "--multiline",
@@ -113,7 +117,9 @@ def _incremental(parser: ArgumentParser) -> None:
 def _slicers(parser: ArgumentParser) -> None:
     parser.add_argument("--first-day", **DAY)
     parser.add_argument("--last-day", **DAY)
-    parser.add_argument("--period", action="append", help="2023, 2023-Q1 or 2023-11; may be repeated")
+    parser.add_argument(
+        "--period", action="append", help="2023, 2023-Q1 or 2023-11; may be repeated"
+    )
     for label in ("--segment", "--market", "--category"):
         parser.add_argument(label, action="append", help="may be repeated")
 

@@ -65,7 +65,7 @@ class Warehouse:
         return self.root / "state" / job
 
     def origin(self, name: str) -> dict:
-        """Which version of ``ecom_sales`` a table or view reflects, and whether it is ``screened``."""
+        """Which version of ``ecom_sales`` a model reflects, and whether it is ``screened``."""
         model = self.models.get(name)
         if model is not None:
             if model.stored_as == "view":

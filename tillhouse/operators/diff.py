@@ -61,7 +61,9 @@ def in_differing_blocks(
     block = F.shiftright(key, BLOCK_BITS)
     blocks = _signed(left.select(*columns), right).groupBy(block.alias("_block"))
     differing = materialize(blocks.agg(_checksums_differ(columns)).where("differs"), "blocks")
-    return tuple(side.join(differing, block == F.col("_block"), "left_semi") for side in (left, right))
+    return tuple(
+        side.join(differing, block == F.col("_block"), "left_semi") for side in (left, right)
+    )
 
 
 def keyed_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -93,7 +95,8 @@ def _checksums_differ(columns: Sequence[str]) -> Column:
     """The halves of the hash are added up apart, as a sum of whole ones would overflow."""
     checksum, side = F.xxhash64(*_content(columns)), F.col("_side")
     high, low = F.shiftright(checksum, 32), F.shiftright(F.shiftleft(checksum, 32), 32)
-    return ((F.sum(side) != 0) | (F.sum(side * high) != 0) | (F.sum(side * low) != 0)).alias("differs")
+    differs = (F.sum(side) != 0) | (F.sum(side * high) != 0) | (F.sum(side * low) != 0)
+    return differs.alias("differs")
 
 
 def _signed(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def _with_large_baskets(
     # A best seller in one large basket is asked about once for each of its partners.
     asked = within_reach.select(*PAIR, "baskets", F.explode_outer(unchecked).alias("basket"))
     asked = asked.withColumns({f"entry_{end}": _entry(f"item_{end}") for end in "ab"})
-    holds = {f"entry_{end}": entries.select(_entry("item"), F.lit(True)).toDF("id", end) for end in "ab"}
+    holds = {
+        f"entry_{end}": entries.select(_entry("item"), F.lit(True)).toDF("id", end) for end in "ab"
+    }
     checked = attach(materialize(asked, "asked"), holds, spread_by=PAIR)
     shared = F.max("baskets") + F.count_if(F.col("a") & F.col("b"))
     return checked.groupBy(PAIR).agg(shared.alias("baskets"))

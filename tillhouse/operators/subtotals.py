@@ -57,8 +57,8 @@ def _counts_by_shape(
     """Distinct values per cell, by the dimensions ``_varying`` for them and those ``_merged``.
 
     A value can only be counted twice along a dimension in which its rows differ, as an order's do
-    in category but hardly ever in year. So duplicates are removed along those dimensions alone,
-    and along all others the counts simply add up. The values are shuffled once, each with the set of
+    in category but hardly ever in year. So duplicates are removed along those dimensions alone, and
+    along all others the counts simply add up. The values are shuffled once, each with the set of
     its cells, which is bounded however many rows it has. Values with equal sets go on as one row.
     """
     values = rows.where(F.isnotnull(column)).groupBy(column)
@@ -74,12 +74,13 @@ def _counts_by_shape(
         kept = {name: F.col("_merged").bitwiseAND(bits[name]) == 0 for name in dimensions}
         return F.struct([F.when(kept[name], cell[name]).alias(name) for name in dimensions])
 
+    merged_cells = F.array_distinct(F.transform("_cells", coarser))
     return (
         cell_sets.groupBy("_cells")
         .count()
         .withColumn("_varying", varying)
         .withColumn("_merged", F.explode(merges))
-        .select("_varying", "_merged", "count", F.inline(F.array_distinct(F.transform("_cells", coarser))))
+        .select("_varying", "_merged", "count", F.inline(merged_cells))
     )
 
 

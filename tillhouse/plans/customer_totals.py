@@ -1,8 +1,8 @@
 """Keeping the customer fact current at a cost that follows the changed lines, not the history.
 
 Totals cannot be adjusted from a changed line alone: it may have been one of several in its order,
-or someone's latest. So the lines are also tallied by order, customer and day. A change is settled by
-comparing the tallies of its orders before and after.
+or someone's latest. So the lines are also tallied by order, customer and day. A change is settled
+by comparing the tallies of its orders before and after.
 """
 
 from collections.abc import Sequence
@@ -32,8 +32,9 @@ TALLIES = {
 def update_customer_fact(warehouse: Warehouse) -> None:
     """Bring the customer fact up to the sales fact, however many batches it is behind.
 
-    The first call tallies the whole sales fact; later ones read only its rewritten files. Each table
-    notes which version of the one before it it reflects, so a stop is repaired by the next call.
+    The first call tallies the whole sales fact; later ones read only its rewritten files. Each
+    table notes which version of the one before it it reflects, so a stop is repaired by the next
+    call.
     """
     sales, summary = warehouse.table("fct_sales"), warehouse.table("fct_customer_summary")
     tallies = warehouse.table("order_days", "intermediate")
@@ -42,7 +43,9 @@ def update_customer_fact(warehouse: Warehouse) -> None:
         return
     _update_tallies(tallies, sales, latest)
     if "order_days" in before.notes:
-        totals = _adjusted(summary.read(before), tallies, tallies.version(before.notes["order_days"]))
+        totals = _adjusted(
+            summary.read(before), tallies, tallies.version(before.notes["order_days"])
+        )
     else:
         totals = materialize(_totals(tallies.read()), "totals")
     notes = {"fct_sales": latest.number, "order_days": tallies.version().number}
@@ -72,7 +75,9 @@ def _adjusted(summary: DataFrame, tallies: Table, reflected: Version) -> DataFra
 
     sides = {"stored": stored, "old": old, "new": new}
     together = (
-        union_all(rows.select("customer_id", F.struct("*").alias(side)) for side, rows in sides.items())
+        union_all(
+            rows.select("customer_id", F.struct("*").alias(side)) for side, rows in sides.items()
+        )
         .groupBy("customer_id")
         .agg(*(F.max(side).alias(side) for side in sides))
     )
@@ -112,9 +117,14 @@ def _in_doubt() -> Column:
     made_good = {
         "first_order_date": new["first_order_date"] <= old["first_order_date"],
         "last_order_date": new["last_order_date"] >= old["last_order_date"],
-        **{name: new[name].isNotNull() for name in ("total_orders", "total_net_sales", "total_profit")},
+        **{
+            name: new[name].isNotNull()
+            for name in ("total_orders", "total_net_sales", "total_profit")
+        },
     }
-    losses = [(old[name] == stored[name]) & ~good.eqNullSafe(True) for name, good in made_good.items()]
+    losses = [
+        (old[name] == stored[name]) & ~good.eqNullSafe(True) for name, good in made_good.items()
+    ]
     return F.greatest(F.lit(False), *losses).alias("in_doubt")
 
 

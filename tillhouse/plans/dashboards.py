@@ -46,7 +46,7 @@ ALL_TIME_REPORTS = set(PAGES["customers"]) - set(PAGES["overview"])
 
 
 def answer_page(marts: Tables, page: str | Sequence[Callable], **filters) -> DataFrame:
-    """Every row of a page's reports under the ``filters`` of ``sliced``, marked with its ``report``.
+    """Every row of a page's reports under the ``filters`` of ``sliced``, with its ``report``.
 
     ``page`` is one of ``PAGES`` or any list of reports. The lines are selected once, from one state
     of the marts. Reports that ignore the filters are marked ``all_time``, and the columns that a
@@ -57,7 +57,9 @@ def answer_page(marts: Tables, page: str | Sequence[Callable], **filters) -> Dat
         chosen["fct_sales"] = materialize(chosen["fct_sales"], "selected")
     return union_all(
         report(chosen).select(
-            F.lit(report.__name__).alias("report"), F.lit(report in ALL_TIME_REPORTS).alias("all_time"), "*"
+            F.lit(report.__name__).alias("report"),
+            F.lit(report in ALL_TIME_REPORTS).alias("all_time"),
+            "*",
         )
         for report in (PAGES[page] if isinstance(page, str) else page)
     )

@@ -19,8 +19,9 @@ class Export:
     """The two facts and four dimensions, and nothing else, in the folders ``<target>/<mart>``.
 
     The paths are the same every day, so a reporting tool needs to know nothing else. An export is
-    first written in full under ``archive``, by default ``<target>-editions`` on the same file system.
-    Only then does each mart trade places with its earlier folder, which stays in the archive.
+    first written in full under ``archive``, by default ``<target>-editions`` on the same file
+    system. Only then does each mart trade places with its earlier folder, which stays in the
+    archive.
     """
 
     def __init__(self, spark: SparkSession, target: str, archive: str | None = None):

@@ -186,10 +186,13 @@ def mart_export(
     )
 
 
-def mart_publish_daily(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def mart_publish_daily(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Publish the marts of the snapshot and of half a year later, and import each time by path."""
     target = target_dir or (scratch_folder(spark, "export") / "marts").path
-    first, later = FileSource(spark, source_dir), FileSource(spark, source_dir, file_names=LATER_EXTRACTS)
+    first = FileSource(spark, source_dir)
+    later = FileSource(spark, source_dir, file_names=LATER_EXTRACTS)
     second = {name: later[name] for name in DIMENSIONS}
     second["ecom_sales"] = current_lines(first["ecom_sales"], first["ecom_sales_feed"])
 

@@ -165,9 +165,9 @@ def control_totals(marts: Tables) -> DataFrame:
     """
     lines = marts["fct_sales"]
     buyers = lines.select(F.col("customer_id").alias("id")).distinct()
-    strangers = buyers.join(marts["dim_customer"], "id", "left_anti").withColumn("unknown", F.lit(1))
+    strangers = buyers.join(marts["dim_customer"], "id", "left_anti")
     lookups = {
-        "customer_id": materialize(strangers, "strangers"),
+        "customer_id": materialize(strangers.withColumn("unknown", F.lit(1)), "strangers"),
         "region_id": marts["dim_region"].select("id", "market"),
     }
     is_known = F.isnotnull("customer_id") & F.isnull("unknown")

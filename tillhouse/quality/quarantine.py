@@ -45,7 +45,8 @@ def with_reasons(lines: DataFrame, staged: Tables, as_of: date | None) -> DataFr
 
 def quarantine_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     """The table of accepted lines, and that of rejected lines with their reasons."""
-    return warehouse.table("accepted_lines", "quality"), warehouse.table("quarantined_lines", "quality")
+    accepted = warehouse.table("accepted_lines", "quality")
+    return accepted, warehouse.table("quarantined_lines", "quality")
 
 
 def quarantine_lines(warehouse: Warehouse) -> tuple[Table, Table]:
@@ -55,7 +56,9 @@ def quarantine_lines(warehouse: Warehouse) -> tuple[Table, Table]:
     """
     lines, origin = warehouse["ecom_sales"], warehouse.origin("ecom_sales")
     accepted, rejected = quarantine_tables(warehouse)
-    rejected.replace(with_reasons(lines, warehouse, warehouse.as_of).dropna(subset="reasons"), origin)
+    rejected.replace(
+        with_reasons(lines, warehouse, warehouse.as_of).dropna(subset="reasons"), origin
+    )
     accepted.replace(lines.join(rejected.read(), list(LINE_KEY), "left_anti"), origin)
     return accepted, rejected
 
@@ -65,4 +68,6 @@ def without_rejected_lines(warehouse: Warehouse) -> Warehouse:
     accepted, _ = quarantine_tables(warehouse)
     raw = {name: warehouse[name] for name in RAW_TABLES} | {"ecom_sales": accepted.read()}
     origin = {**accepted.version().notes, "screened": True}
-    return Warehouse(warehouse.spark, warehouse.root.path, warehouse.as_of, raw, warehouse.models, origin)
+    return Warehouse(
+        warehouse.spark, warehouse.root.path, warehouse.as_of, raw, warehouse.models, origin
+    )

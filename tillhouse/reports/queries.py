@@ -25,7 +25,9 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.star_join_sales(live_models(spark, source_dir))
 
 
-def star_join_summary(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def star_join_summary(
+    spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Each buyer's all-time totals beside their account's attributes."""
     return star.star_join_summary(live_models(spark, source_dir, as_of))
 
@@ -125,7 +127,9 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.products_bought_together(live_models(spark, source_dir))
 
 
-def customer_demographics(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def customer_demographics(
+    spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Accounts and mean income by age band and gender, and by education."""
     return customers.customer_demographics(live_models(spark, source_dir, as_of))
 
@@ -160,7 +164,9 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.revenue_concentration(live_models(spark, source_dir))
 
 
-def spend_by_demographics(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def spend_by_demographics(
+    spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Buyers and revenue by age band, gender and category."""
     return customers.spend_by_demographics(live_models(spark, source_dir, as_of))
 

@@ -20,13 +20,16 @@ CAUSES = ("added", "corrected", "moved_in", "moved_out")
 def revenue_restatement(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     """For each batch and month that it touches: the revenue before, what changed it, and after.
 
-    Only delivered lines are followed from version to version. The history is just added up by month.
+    Only delivered lines are followed from version to version. The history is just added up by
+    month.
     """
     month, amount = month_start("order_date").alias("month_start"), or_zero(net_sales())
     delivered = snapshot.where(within_span_of(feed, "row_id")).join(feed, "row_id", "left_semi")
     versions = latest_per_batch(feed).unionByName(delivered, allowMissingColumns=True)
     state = F.struct(month, amount.alias("amount"))
-    previous = F.lag(state).over(Window.partitionBy("row_id").orderBy(F.asc_nulls_first("batch_no")))
+    previous = F.lag(state).over(
+        Window.partitionBy("row_id").orderBy(F.asc_nulls_first("batch_no"))
+    )
     steps = versions.select("batch_no", previous.alias("old"), state.alias("new"))
 
     def total(cause: str) -> Column:
@@ -39,7 +42,9 @@ def revenue_restatement(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     net = F.expr("added + corrected + moved_in - moved_out")
     so_far = Window.partitionBy("month_start").orderBy("batch_no")
     closing = or_zero("first_total") + F.sum(net).over(so_far)
-    amounts = {"opening": closing - net, **{cause: F.col(cause) for cause in CAUSES}, "closing": closing}
+    amounts = {
+        "opening": closing - net, **{cause: F.col(cause) for cause in CAUSES}, "closing": closing
+    }
     return join_on_groups(changes, history, ["month_start"]).select(
         "batch_no",
         "month_start",

@@ -29,20 +29,24 @@ def sliced(
 ) -> dict[str, DataFrame]:
     """The six marts, with the sales fact and the calendar cut down to the given filters.
 
-    A line stays if it matches some value of every filter that is not None. Null matches nothing, and
-    so does an empty list. A ``period`` is written as 2023, 2023-Q1 or 2023-11. The customer fact sums
-    up all time and has no date, place or product, so it stays whole.
+    A line stays if it matches some value of every filter that is not None. Null matches nothing,
+    and so does an empty list. A ``period`` is written as 2023, 2023-Q1 or 2023-11. The customer
+    fact sums up all time and has no date, place or product, so it stays whole.
     """
     tables = {name: marts[name] for name in MARTS}
     lines, days = tables["fct_sales"], tables["dim_date"]
-    date_filters = [[(first_day or date.min, last_day or date.max)]] if first_day or last_day else []
+    date_filters = []
+    if first_day or last_day:
+        date_filters.append([(first_day or date.min, last_day or date.max)])
     if period is not None:
         date_filters.append([days_of(text) for text in _listed(period)])
     for spans in date_filters:
-        lines, days = lines.where(_within("order_date", spans)), days.where(_within("date_day", spans))
+        lines = lines.where(_within("order_date", spans))
+        days = days.where(_within("date_day", spans))
     if segment is not None:
         lines = lines.where(F.col("customer_segment").isin(_listed(segment)))
-    for dimension, label, choice in [("region", "market", market), ("product", "category", category)]:
+    by_label = [("region", "market", market), ("product", "category", category)]
+    for dimension, label, choice in by_label:
         if choice is not None:
             labelled = described(lines, tables, **{dimension: [label]})
             lines = labelled.where(F.col(label).isin(_listed(choice))).drop(label)

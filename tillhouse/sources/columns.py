@@ -15,7 +15,7 @@ class MissingColumnError(LookupError):
 
 
 def columns_to_read(table: str, found: StructType, allow_missing: bool = False) -> StructType:
-    """The declared columns among those ``found``, in any case, followed by the new ones as they are.
+    """The declared columns among those ``found``, in any case, and then the new ones.
 
     A lost or renamed discount would publish list prices as revenue, so a missing column raises
     ``MissingColumnError`` unless the caller allows it. The key can never be missing.

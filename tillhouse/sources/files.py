@@ -77,8 +77,9 @@ class FileSource:
             return None
         jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
         path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file))
-        footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
-        return [column.getName() for column in footer.getFileMetaData().getSchema().getFields().toArray()]
+        reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        columns = reader.readFooter(settings, path).getFileMetaData().getSchema().getFields()
+        return [column.getName() for column in columns.toArray()]
 
 
 def _place(name: str, columns: StructType) -> int:
