@@ -41,7 +41,7 @@ class Sharding:
     crowded_bytes: int = 2**19
 
     def anchor_lengths(self, length: int) -> list[int]:
-        return sorted({length // 4 + 1, length - length // 12, length})
+        return sorted({length // 4 + 1, length - length // 12, length - length // 100, length})
 
 
 def remove_repeated_passages(
@@ -67,7 +67,8 @@ def remove_repeated_passages(
         F.crc32(content).alias("check"),
         content.alias("content"),
     )
-    found = _repeats(texts, length, sharding.anchor_lengths(length), sharding)
+    single = texts.withColumn("copies", F.lit(1))
+    found = _repeats(single, length, sharding.anchor_lengths(length), sharding)
     runs = F.col("runs")
     removed = F.coalesce(runs, F.array()).alias("removed")
     kept = F.when(runs.isNull(), F.col("content")).otherwise(_outside(F.col("content"), runs))
@@ -79,9 +80,10 @@ def remove_repeated_passages(
 def _repeats(
     texts: DataFrame, length: int, anchor_lengths: list[int], sharding: Sharding
 ) -> DataFrame:
-    """The repeated ``runs`` of bytes of each text that has any."""
+    """The repeated ``runs`` of bytes of each text that has any. A row stands for its ``copies``."""
     cut = partial(cut_segments, length=length, anchor_bytes=anchor_lengths[0])
-    segments = materialize(texts.select(*TEXT_KEY, "content").mapInArrow(cut, SEGMENTS), "segments")
+    texts = texts.select(*TEXT_KEY, "copies", "content")
+    segments = materialize(texts.mapInArrow(cut, SEGMENTS), "segments")
     shared = materialize(_with_shared_anchor(segments), "shared")
     forms = materialize(_forms(shared, texts), "forms")
 
@@ -110,7 +112,7 @@ def _repeats(
 
 def _with_shared_anchor(segments: DataFrame) -> DataFrame:
     """The segments that can hold a repeated window: their anchor occurs more than once."""
-    occurrences = F.sum(1 + F.col("periodic").cast("int")).alias("occurrences")
+    occurrences = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("occurrences")
     shared = segments.groupBy(F.col("anchor").alias("id")).agg(occurrences).where("occurrences > 1")
     joined = attach(segments, {"anchor": shared}, spread_by=[*TEXT_KEY, "start"])
     return joined.where("occurrences > 1").drop("occurrences", "periodic")
@@ -119,47 +121,47 @@ def _with_shared_anchor(segments: DataFrame) -> DataFrame:
 def _forms(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """The different segments as texts of their own. Two copies prove as much as a million."""
     forms = segments.groupBy("anchor", "digest", "size").agg(
-        F.least(F.count("*"), F.lit(2)).cast("int").alias("copies"),
+        F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"),
         F.min(F.struct(*TEXT_KEY, "start")).alias("first"),
     )
     order = F.struct("anchor", "digest", "size", "copies", "first.start")
     orders = forms.groupBy("first.owner", "first.check").agg(F.collect_list(order).alias("orders"))
 
     def filled(wanted: Column, content: Column) -> Column:
-        form = F.struct(
+        return F.struct(
             wanted["anchor"].alias("owner"),
             wanted["digest"].alias("check"),
             wanted["size"].alias("size"),
+            wanted["copies"].alias("copies"),
             F.substring(content, wanted["start"] + 1, wanted["size"]).alias("content"),
         )
-        return F.array_repeat(form, wanted["copies"])
 
     cut = bind(F.col("content"), lambda data: F.transform("orders", lambda one: filled(one, data)))
     return texts.join(orders, TEXT_KEY).select(F.inline(F.flatten(cut)))
 
 
 def _search_shards(forms: DataFrame, length: int, sharding: Sharding) -> DataFrame:
-    shards = math.ceil((forms.agg(F.sum("size")).first()[0] or 1) / sharding.shard_bytes)
-    shard = F.pmod(F.xxhash64("owner"), F.lit(shards)).alias("shard")
+    [total_bytes] = forms.agg(F.sum(F.col("size") * F.col("copies"))).first()
+    shard = F.pmod(F.xxhash64("owner"), F.lit(math.ceil((total_bytes or 1) / sharding.shard_bytes)))
+    dealt = forms.select(shard.alias("shard"), *TEXT_KEY, "copies", "content")
 
     def searched(texts: pa.Table) -> pa.Table:
         return _repeated_runs(texts, length)
 
     runs = "owner long, check long, runs array<struct<start: int, end: int>>"
-    return forms.select(shard, *TEXT_KEY, "content").groupBy("shard").applyInArrow(searched, runs)
+    return dealt.groupBy("shard").applyInArrow(searched, runs)
 
 
 def _repeated_runs(texts: pa.Table, length: int) -> pa.Table:
     """For each form in a shard, the bytes under its runs of consecutive repeated windows."""
-    texts = texts.sort_by([(name, "ascending") for name in TEXT_KEY])
-    rows, starts = repeated_windows(texts["content"].combine_chunks(), length)
+    with_copies = np.append(np.arange(len(texts)), np.flatnonzero(texts["copies"].to_numpy() > 1))
+    rows, starts = repeated_windows(texts["content"].take(with_copies).combine_chunks(), length)
     firsts = batches.run_starts(rows * 2**32 + starts - np.arange(len(starts)))
     ends = starts[firsts] + np.diff(firsts, append=len(starts)) - 1 + length
     spans = pa.StructArray.from_arrays(np.array([starts[firsts], ends], np.int32), ["start", "end"])
     runs = batches.lists_by_owner(spans, rows[firsts], len(texts))
-    first_copies = np.union1d(*(batches.run_starts(texts[name].to_numpy()) for name in TEXT_KEY))
     with_runs = texts.select(TEXT_KEY).append_column("runs", runs)
-    return with_runs.take(np.intersect1d(first_copies, rows[firsts]))
+    return with_runs.filter(runs.value_lengths().to_numpy() > 0)
 
 
 def _outside(content: Column, runs: Column) -> Column:

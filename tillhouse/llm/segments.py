@@ -14,7 +14,10 @@ import xxhash
 from tillhouse.llm import batches
 from tillhouse.llm.prefix_free import rolling_hashes
 
-SEGMENTS = "owner long, check long, start int, size int, anchor long, digest long, periodic boolean"
+SEGMENTS = (
+    "owner long, check long, copies int, "
+    "start int, size int, anchor long, digest long, periodic boolean"
+)
 # So many windows are anchored at once, however long a text is. Their hashes fit into the cache.
 STRETCH = 2**16
 
@@ -41,8 +44,7 @@ def cut_segments(
         digests = np.array([xxhash.xxh3_64_intdigest(view[a:z]) for a, z in bounds], np.uint64)
         yield pa.record_batch(
             {
-                "owner": batch["owner"].take(rows),
-                "check": batch["check"].take(rows),
+                **{name: batch[name].take(rows) for name in ("owner", "check", "copies")},
                 "start": (starts - offsets[rows]).astype(np.int32),
                 "size": sizes.astype(np.int32),
                 "anchor": anchors.view(np.int64),
