@@ -72,7 +72,8 @@ def remove_repeated_passages(
     runs = F.col("runs")
     removed = F.coalesce(runs, F.array()).alias("removed")
     kept = F.when(runs.isNull(), F.col("content")).otherwise(_outside(F.col("content"), runs))
-    return texts.join(found, TEXT_KEY, "left").select(
+    # The runs are a tiny part of each partition, so looking them up saves sorting the texts.
+    return texts.join(found.hint("shuffle_hash"), TEXT_KEY, "left").select(
         "doc_id", F.length("content").cast("long").alias("n_bytes"), removed, kept.alias("kept")
     )
 
@@ -137,7 +138,7 @@ def _forms(segments: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     cut = bind(F.col("content"), lambda data: F.transform("orders", lambda one: filled(one, data)))
-    return texts.join(orders, TEXT_KEY).select(F.inline(F.flatten(cut)))
+    return texts.join(orders, TEXT_KEY).select(F.inline(cut))
 
 
 def _search_shards(forms: DataFrame, length: int, sharding: Sharding) -> DataFrame:
