@@ -16,6 +16,8 @@ TRIGGER_WINDOW = 8
 TRIGGER_MODULUS = 32
 # As many symbols as fit into one 64-bit key, by bits, are sorted at once before doubling begins.
 KEY_BITS = 63
+# Neighbouring windows are compared in portions that stay in the processor's cache.
+COMPARED_BYTES = 2**16
 
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -68,7 +70,10 @@ def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray, depth: int) -> np.nda
     padded = np.append(symbols.astype(np.int64) + 1, np.zeros(covered, np.int64))
     keys = np.zeros(len(symbols), np.int64)
     for ahead in range(covered):
-        keys = keys << bits | padded[ahead : ahead + len(symbols)] * (remaining > ahead)
+        keys <<= bits
+        keys |= padded[ahead : ahead + len(symbols)]
+    short = np.flatnonzero(remaining < covered)
+    keys[short] &= -1 << bits * (covered - remaining[short])
 
     ranks = np.ones(len(symbols), np.int64)
     places = tied + 1
@@ -77,7 +82,8 @@ def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray, depth: int) -> np.nda
         tied, firsts = tied[order], batches.run_starts(keys[order])
         sizes = np.diff(firsts, append=len(tied))
         ranks[tied] = np.repeat(places[firsts], sizes)
-        undecided = np.repeat(sizes > 1, sizes) & (remaining[tied] >= covered) & (covered < depth)
+        undecided = np.flatnonzero(np.repeat((sizes > 1) & (covered < depth), sizes))
+        undecided = undecided[remaining[tied[undecided]] >= covered]
         tied, places = tied[undecided], places[undecided]
         further = ranks.take(tied + covered, mode="clip") * (remaining[tied] > covered)
         keys, covered = ranks[tied] * (len(symbols) + 1) + further, 2 * covered
@@ -92,7 +98,7 @@ def repeated_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarr
     if len(positions):
         ordered = suffix_order(data, offsets, positions, length)
         windows = np.lib.stride_tricks.sliding_window_view(data, length)
-        step = batches.CHUNK_BYTES // length + 1
+        step = COMPARED_BYTES // length + 1
         for first in range(0, len(ordered), step):
             neighbours = ordered[first : first + step + 1]
             contents = windows[neighbours]
