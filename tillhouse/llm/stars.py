@@ -11,7 +11,7 @@ def star_components(links: DataFrame) -> DataFrame:
     """Each ``id`` in the links ``a``, ``b``, with the least one it reaches as ``component``.
 
     Links may repeat and point either way; those from a node to itself or to null are ignored. Both
-    steps keep the components and never add to the number of links, and after O(log² n) rounds, in
+    steps keep the components and never add to the number of links, and after O(log² n) passes, in
     practice a few, each component is a star around its least node. A node's neighbours are only
     aggregated or looked up through a salted join, so a hub never fills one task.
     """
