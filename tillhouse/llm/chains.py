@@ -35,24 +35,29 @@ class SparseRows:
 
 
 def fit_chain(
-    features: SparseRows, labels: np.ndarray, folds: np.ndarray, sparsity: float
+    features: SparseRows,
+    labels: np.ndarray,
+    folds: np.ndarray,
+    sparsity: float,
+    copies: np.ndarray | int = 1,
 ) -> list[np.ndarray]:
     """The weights of one model for each column of ``labels``, which are 0, 1 or NaN for unknown.
 
     Each model sees ``features``, none of them negative, and the probabilities of the categories
     before it. Those come from models that did not see the row's fold. Probabilities fitted on the
     row itself would be better than any at scoring time, and later models would trust them too much.
+    A row counts as often as its ``copies`` say.
     """
     chain = []
     for targets in labels.T:
-        known = ~np.isnan(targets)
+        known = ~np.isnan(targets) * copies
         chain.append(_fit_logistic(features, targets, known, sparsity))
         if len(chain) == labels.shape[1]:
             break
         out_of_fold = np.zeros(len(targets))
         for fold in np.unique(folds):
             held_out = folds == fold
-            weights = _fit_logistic(features, targets, known & ~held_out, sparsity)
+            weights = _fit_logistic(features, targets, known * ~held_out, sparsity)
             out_of_fold[held_out] = _sigmoid(features.times(weights))[held_out]
         features = features.with_column(out_of_fold)
     return chain

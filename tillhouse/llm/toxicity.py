@@ -22,6 +22,8 @@ from tillhouse.llm.columns import text_or_empty
 from tillhouse.storage.scratch import materialize
 
 STEM_LENGTHS = range(3, 9)
+# Ordinary words of a language with more toxic documents raise the odds too, but not this much.
+MIN_ODDS_RATIO = 4
 TERM_COUNTS = "array<struct<term: int, count: int>>"
 
 # Typical words of each kind of toxic speech, to tell the kinds apart where labels do not.
@@ -87,17 +89,20 @@ def fit_toxicity(
     Copies of a text fall into the same fold. Equally telling terms are taken in alphabetical order.
     Without examples every probability is one half, which rejects nothing.
     """
-    examples = materialize(examples.select("doc_id", "text", *categories), "examples")
+    examples = materialize(examples.select("text", *categories), "examples")
     terms = _telling_terms(examples, categories, max_terms)
     counts = batches.per_text(
         examples.sparkSession, partial(_term_counts, terms=terms), TERM_COUNTS
     )
     fold = F.pmod(F.xxhash64("text"), F.lit(folds))
-    columns = examples.select("doc_id", counts.alias("counts"), fold.alias("fold"), *categories)
-    sample = columns.toArrow().sort_by("doc_id")
+    columns = examples.select(counts.alias("counts"), fold.alias("fold"), *categories)
+    # Most examples have none of the terms, so they come down to a few rows.
+    distinct = columns.groupBy(columns.columns).count().withColumn("place", F.xxhash64("*"))
+    sample = distinct.toArrow().sort_by("place")
     labels = np.column_stack([sample[name].cast("double").to_numpy() for name in categories])
     features = _features(sample["counts"].combine_chunks(), len(terms))
-    chain = fit_chain(features, labels, sample["fold"].to_numpy(), sparsity)
+    fold_of, copies = sample["fold"].to_numpy(), sample["count"].to_numpy()
+    chain = fit_chain(features, labels, fold_of, sparsity, copies)
     return ToxicityModel(list(categories), terms, chain)
 
 
@@ -128,8 +133,7 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: in
     """The terms that are most clearly more common within some category than overall.
 
     The measure is the log-likelihood ratio. A term must beat the logarithm of the number of
-    examples, which few do by chance, and be at least twice as common, which the words of a language
-    with somewhat more toxic documents are not.
+    examples, which few do by chance, and raise the category's odds by ``MIN_ODDS_RATIO``.
     """
     batches.send_library(examples.sparkSession)
     count, *rates = examples.agg(F.count("*"), *map(F.avg, categories)).first()
@@ -144,7 +148,7 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: in
         hits, misses = (F.sum(F.col(name)[category]) for name in ("positives", "negatives"))
         share = F.try_divide(hits, hits + misses)
         ratio = hits * F.log(share / rate) + or_zero(misses * F.log((1 - share) / (1 - rate)))
-        return F.when(share * (1 - rate) >= 2 * rate * (1 - share), ratio)
+        return F.when(share * (1 - rate) >= MIN_ODDS_RATIO * rate * (1 - share), ratio)
 
     best = F.greatest(F.lit(0.0), *[evidence(*category) for category in enumerate(rates)])
     ranked = tallies.groupBy("term").agg(best.alias("evidence"))
