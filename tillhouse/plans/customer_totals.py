@@ -15,6 +15,7 @@ from tillhouse.models.marts import fct_customer_summary
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import attach, join_on_groups, within_span_of, without_keys_of
+from tillhouse.storage.ranges import in_ranges
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table, Version
 
@@ -32,35 +33,36 @@ TALLIES = {
 def update_customer_fact(warehouse: Warehouse) -> None:
     """Bring the customer fact up to the sales fact, however many batches it is behind.
 
-    The first call tallies the whole sales fact; later ones read only its rewritten files. Each
-    table notes which version of the one before it it reflects, so a stop is repaired by the next
-    call.
+    The first call after a build tallies the whole sales fact; later ones read only its rewritten
+    files. Each table notes which version of the one before it it reflects, so a stop is repaired by
+    the next call.
     """
     sales, summary = warehouse.table("fct_sales"), warehouse.table("fct_customer_summary")
     tallies = warehouse.table("order_days", "intermediate")
     latest, before = sales.version(), summary.version()
     if before.notes.get("fct_sales") == latest.number:
         return
-    _update_tallies(tallies, sales, latest)
     if "order_days" in before.notes:
-        totals = _adjusted(
-            summary.read(before), tallies, tallies.version(before.notes["order_days"])
-        )
+        reflected = tallies.version(before.notes["order_days"])
+        _update_tallies(tallies, sales, latest)
+        totals = _adjusted(summary.read(before), tallies, reflected)
     else:
+        lines = sales.read(latest)
+        rows = in_ranges(_summed(_tallied(lines)), "order_id", lines.count())
+        tallies.replace(rows, {"fct_sales": latest.number})
         totals = materialize(_totals(tallies.read()), "totals")
     notes = {"fct_sales": latest.number, "order_days": tallies.version().number}
     summary.replace(fct_customer_summary(totals), notes)
 
 
 def _update_tallies(tallies: Table, sales: Table, latest: Version) -> None:
-    reflected = tallies.version().notes.get("fct_sales", 0)
+    reflected = tallies.version().notes["fct_sales"]
     if reflected == latest.number:
         return
     removed, added = map(_tallied, sales.changes(sales.version(reflected), latest))
-    rows = materialize(_net_change(removed, added), "changes")
-    if reflected:
-        [stored] = _rows_of(rows, ORDER_DAY, tallies.read())
-        rows = materialize(_summed(stored.unionByName(rows)), "tallies")
+    changes = materialize(_net_change(removed, added), "changes")
+    [stored] = _rows_of(changes, ORDER_DAY, tallies.read())
+    rows = materialize(_summed(stored.unionByName(changes)), "tallies")
     left, emptied = rows.where("lines > 0"), rows.where("lines = 0")
     tallies.upsert(left, ORDER_DAY, notes={"fct_sales": latest.number}, removed=emptied)
 
