@@ -23,6 +23,8 @@ from tillhouse.llm.tokens import Tokenizer
 
 LENGTHS = (256, 512, 1024, 2048, 4096, 8192)
 SHARD_BYTES = 4_000_000
+# The more text is tokenized at once, the more of its words are repeats.
+TOKENIZER_CHUNK_BYTES = 2**24
 
 PIECES = "doc_id long, token_start long, token_ids array<int>"
 SEQUENCES = (
@@ -62,9 +64,10 @@ def pack_documents(
     costs = dict(costs or training_costs())
     spark = documents.sparkSession
     batches.send_library(spark)
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), text)
     # A text has at most one token for each byte, and its end mark.
-    most_tokens = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    most_tokens = documents.agg(F.sum(F.octet_length(text_or_empty()) + 1)).first()[0] or 1
     cut = partial(_pieces, tokenizer=spark.sparkContext.broadcast(tokenizer), longest=max(costs))
     pieces = texts.mapInArrow(cut, PIECES)
     lot = F.xxhash64("doc_id", "token_start", "token_ids")
@@ -115,7 +118,7 @@ def _pieces(
     arriving: Iterator[pa.RecordBatch], tokenizer: Broadcast, longest: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in arriving:
-        for rows in batches.chunks(batch["text"]):
+        for rows in batches.chunks(batch["text"], TOKENIZER_CHUNK_BYTES):
             tokens, offsets = tokenizer.value.encode(batch["text"][rows])
             counts = -(-np.diff(offsets) // longest)
             owners = np.repeat(np.arange(len(counts)), counts)

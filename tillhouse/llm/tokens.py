@@ -2,9 +2,9 @@
 
 import base64
 import os
-from array import array
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,6 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white space character can begin in UTF-8.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
-REMEMBERED_WORDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -45,29 +44,45 @@ class Tokenizer:
         the same tokens, and lets a word be merged once instead of at each occurrence.
         """
         data, offsets = batches.flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & ~MAY_BEGIN_SPACE.take(data[1:])
+        is_cut = _word_starts(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = batches.cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._encode_word, distinct)), pa.large_binary())
-        packed, word_offsets = batches.flat_bytes(encoded.take(words.indices))
-        text_offsets = word_offsets[np.searchsorted(cuts, offsets)] // 4
-        tokens = np.insert(packed.view(np.int32), text_offsets[1:], self.end_of_text)
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        text_offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        tokens = np.insert(encoded.values.to_numpy(), text_offsets[1:], self.end_of_text)
         return tokens, text_offsets + np.arange(len(text_offsets))
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """For the same reason, words that begin with their space can be encoded in one call."""
+        data, offsets = batches.flat_bytes(words)
+        stands_alone = ~_word_starts(data, offsets)[offsets[:-1]]
+        calls = pairwise([0, *offsets[:-1][stands_alone].tolist(), len(data)])
+        texts = (data[first:end].tobytes().decode() for first, end in calls)
+        encoded = map(self._encoding.encode_ordinary, texts)
+        tokens = np.fromiter(chain.from_iterable(encoded), np.int32)
+        token_ends = np.cumsum(self._token_sizes[tokens])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, offsets, "right"), tokens)
+
     @cached_property
-    def _encode_word(self):
-        encode = tiktoken.Encoding(
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
-        ).encode_ordinary
-
-        @lru_cache(REMEMBERED_WORDS)
-        def packed_tokens(word: bytes) -> bytes:
-            return array("i", encode(word.decode(errors="replace"))).tobytes()
+        )
 
-        return packed_tokens
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        sizes = np.zeros(self.end_of_text, np.int64)
+        sizes[list(self.ranks.values())] = list(map(len, self.ranks))
+        return sizes
 
     def __reduce__(self):
         return Tokenizer, (self.ranks,)
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each position and the end: whether a space stands there before a word of its text."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == 0x20) & ~MAY_BEGIN_SPACE[data[1:]]
+    starts[offsets - 1] = False
+    return starts
