@@ -2,11 +2,15 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from tests.llm.corpora import documents, odd_rows, same_rows, with_clashing_columns
 from tillhouse.llm.credentials import CONCLUSIVE_KINDS, find_secrets, redact_secrets
 from tillhouse.llm.queries import read_table, secret_scan
 from tillhouse.llm.spans import span_report
 
+pytestmark = pytest.mark.usefixtures("stays_in_the_jvm")
+
 # Every credential in this file is made up for the tests and opens nothing.
 ACCESS_ID = "AKIA" + "MADEUP0" * 3
 TOKEN = "MadeUp0Token" * 3

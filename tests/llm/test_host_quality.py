@@ -9,6 +9,8 @@ from tillhouse.llm.host_quality import fit_beta_prior, judge_documents
 from tillhouse.llm.queries import host_quality_rules, read_table
 from tillhouse.operators.frames import constant_frame
 
+pytestmark = pytest.mark.usefixtures("stays_in_the_jvm")
+
 
 def measured(doc_id, text, *_):
     text = text or ""

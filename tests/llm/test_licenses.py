@@ -8,6 +8,8 @@ from tillhouse.llm.license_notices import NAMING_PHRASES, NOTICES
 from tillhouse.llm.licenses import rarest_words, scan_licenses
 from tillhouse.llm.queries import license_scan, read_table
 
+pytestmark = pytest.mark.usefixtures("stays_in_the_jvm")
+
 BSD = (
     "Redistribution and use in source and binary forms, with or without modification, "
     "are permitted provided that the following conditions are met"

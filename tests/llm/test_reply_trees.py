@@ -8,6 +8,8 @@ from tillhouse.llm.chat_template import ChatTemplate
 from tillhouse.llm.reply_trees import format_reply_trees, messages_of_logs, read_back
 from tillhouse.operators.frames import constant_frame
 
+pytestmark = pytest.mark.usefixtures("stays_in_the_jvm")
+
 # Every chat turn in this file is made up for the tests.
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
