@@ -25,7 +25,7 @@ from tillhouse.storage.scratch import materialize
 Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 # A side of a tile holds this many blocks, since larger tiles mean fewer copies of each member.
-BLOCKS_PER_TILE_SIDE = 8
+BLOCKS_PER_TILE_SIDE = 16
 OUTPUT_ROWS = 2048
 LABELLED = pa.schema(
     {
@@ -49,11 +49,13 @@ def spanning_links(
     batches.send_library(members.sparkSession)
     placed = materialize(_in_blocks(members, block_bytes), "blocks")
     loaded = attach(placed, {"doc_id": payloads}, spread_by=["group", "cell"])
-    labelled = materialize(_labelled(loaded.withColumn("label", F.col("doc_id")), comparer), "labels")
+    labelled = materialize(
+        _labelled(loaded.withColumn("label", F.col("doc_id")), comparer), "labels"
+    )
     divided = labelled.where(F.isnotnull("payload"))
-    if divided.where("stray").count():
-        tiles = _in_tiles(divided, block_bytes * BLOCKS_PER_TILE_SIDE)
-        labelled = labelled.union(_labelled(tiles, comparer))
+    unsettled = materialize(_with_strays(divided, block_bytes * BLOCKS_PER_TILE_SIDE), "unsettled")
+    if not unsettled.isEmpty():
+        labelled = labelled.union(_labelled(_in_tiles(divided, unsettled), comparer))
     return labelled.where("doc_id != label").select("doc_id", "label").toDF("a", "b")
 
 
@@ -76,22 +78,26 @@ def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     return with_pivots.select("group", "cell", "divided", is_pivot, "doc_id").distinct()
 
 
-def _in_tiles(divided: DataFrame, side_bytes: int) -> DataFrame:
-    """Number the sides of a group, strays first, and pair each side of strays with every side."""
+def _with_strays(divided: DataFrame, side_bytes: int) -> DataFrame:
+    """The groups that have strays, and how many sides of tiles these and the core will fill."""
     size, stray = F.octet_length("payload"), F.col("stray")
     groups = divided.groupBy(F.col("group").alias("id")).agg(
         F.ceil(F.sum(F.when(stray, size)) / side_bytes).alias("stray_sides"),
         F.ceil(F.sum(F.when(~stray, size)) / side_bytes).alias("core_sides"),
         F.min(F.when(~stray, F.col("label"))).alias("core_label"),
     )
-    stray_sides, core_sides = F.col("stray_sides"), F.col("core_sides")
+    return groups.where("stray_sides > 0")
+
+
+def _in_tiles(divided: DataFrame, groups: DataFrame) -> DataFrame:
+    """Number the sides of a group, strays first, and pair each side of strays with every side."""
+    stray, stray_sides, core_sides = map(F.col, ("stray", "stray_sides", "core_sides"))
     side = F.when(stray, _dealt(stray_sides)).otherwise(stray_sides + _dealt(core_sides))
     partners = F.when(stray, stray_sides + core_sides).otherwise(stray_sides)
     return (
         attach(divided, {"group": groups}, spread_by=["doc_id", "label"])
         .where(stray_sides > 0)
         .withColumn("label", F.when(stray, F.col("label")).otherwise(F.col("core_label")))
-        .distinct()
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
         .withColumn("cell", F.shiftleft(F.least(side, "partner"), 32) + F.greatest(side, "partner"))
         .withColumns({"divided": F.lit(False), "is_pivot": ~stray})
@@ -112,29 +118,35 @@ def _labelled(cells: DataFrame, comparer: Comparer) -> DataFrame:
     return ordered.mapInArrow(partial(_label_cells, comparer=comparer), from_arrow_schema(LABELLED))
 
 
-def _label_cells(arriving: Iterator[pa.RecordBatch], comparer: Comparer) -> Iterator[pa.RecordBatch]:
+def _label_cells(
+    arriving: Iterator[pa.RecordBatch], comparer: Comparer
+) -> Iterator[pa.RecordBatch]:
     rows = (
         row
         for batch in arriving
-        for row in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        for row in zip(
+            *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        )
     )
     results = (
         result
-        for (group, _, divided), cell in groupby(rows, itemgetter(0, 1, 2))
-        for result in _label_cell(group, divided, [row[3:] for row in cell], comparer)
+        for place, cell in groupby(rows, itemgetter(0, 1, 2))
+        for result in _label_cell(*place, [row[3:] for row in cell], comparer)
     )
     while some := list(islice(results, OUTPUT_ROWS)):
         yield pa.record_batch(list(zip(*some)), LABELLED)
 
 
-def _label_cell(group: int, divided: bool, cell: list[tuple], comparer: Comparer) -> Iterator[tuple]:
-    """Members of a divided group keep their payload, as they may have to meet the other blocks."""
-    is_pivot, doc_ids, labels, payloads = zip(*cell)
+def _label_cell(
+    group: int, number: int, divided: bool, cell: list[tuple], comparer: Comparer
+) -> Iterator[tuple]:
+    """Members of a divided group keep their payload for the tiles; the pivot only in block 0."""
+    pivots, doc_ids, labels, payloads = zip(*cell)
     labels = _connect(np.array(labels), comparer(payloads)).tolist()
-    core_label = labels[-1] if is_pivot[-1] else None
-    for doc_id, label, payload in zip(doc_ids, labels, payloads):
-        if divided or label != doc_id:
-            yield group, doc_id, label, label != core_label, payload if divided else None
+    for is_pivot, doc_id, label, payload in zip(pivots, doc_ids, labels, payloads):
+        needed_again = divided and (number == 0 or not is_pivot)
+        if needed_again or label != doc_id:
+            yield group, doc_id, label, label != labels[-1], payload if needed_again else None
 
 
 def _connect(labels: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
