@@ -43,8 +43,8 @@ def near_duplicate_groups(
     sketches = materialize(sketches.select("doc_id", "size", "sketch.*"), "sketches")
 
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    copies = materialize(_copies(linkable), "copies")
-    originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
+    linkable = linkable.withColumn("digest", F.base64("digest"))
+    originals = materialize(_originals(linkable), "originals")
     buckets = materialize(_shared_buckets(originals), "buckets")
 
     signatures = linkable.select("doc_id", "signature").toDF("id", "payload")
@@ -56,7 +56,7 @@ def near_duplicate_groups(
     members = materialize(_confirmation_groups(star_components(candidates), buckets), "candidates")
     confirmed = spanning_links(members, texts, minhash.by_full_sets, block_bytes)
 
-    components = star_components(confirmed.union(copies.select("doc_id", "original")))
+    components = star_components(confirmed.union(_links_of_copies(linkable, originals)))
     return attach(sketches, {"doc_id": components}, spread_by=["digest"]).select(
         "doc_id",
         "n_shingles",
@@ -78,14 +78,20 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     return once.union(rows.where("doc_id IS NULL")).select("row.*")
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """The documents whose set is that of an earlier ``original``."""
-    sets = sketches.select("doc_id", F.base64("digest").alias("set"), "digest")
-    firsts = sets.groupBy(F.col("set").alias("id")).agg(
-        F.min("doc_id").alias("original"), F.count("*").alias("count")
+def _originals(sketches: DataFrame) -> DataFrame:
+    """The first document with each set of shingles, and how many ``copies`` have that set."""
+    return sketches.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.max("size").alias("size"),
+        F.any_value("buckets").alias("buckets"),
     )
-    copies = attach(sets, {"set": firsts.where("count > 1")}, spread_by=["doc_id"])
-    return copies.where("doc_id > original").select("doc_id", "digest", "original")
+
+
+def _links_of_copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    copied = originals.where("copies > 1").select("digest", "doc_id").toDF("id", "original")
+    linked = attach(sketches, {"digest": copied}, spread_by=["doc_id"])
+    return linked.where("doc_id > original").select("doc_id", "original")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
