@@ -112,18 +112,22 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
 
     ``depth`` and ``total`` count and score the messages passed. ``up`` is null once the root is
     among them. While a forest has climbers, each pass brings some to a root; if not, they circle.
+    A message that has arrived can be looked up in a pass only if it was in the one before, so one
+    deep thread does not drag all others through its passes.
     """
     parents = nodes.select("id", F.col("id").alias("parent"))
     first = attach(nodes.select("id", "up", "score"), {"up": parents}, spread_by=["id"])
     first = first.select("id", "parent", F.lit(1), "score").toDF("id", "up", "depth", "total")
-    jumps = [materialize(first, "jumps")]
+    above = materialize(first, "jumps")
+    jumps = [above]
     while all(jumps[-1].agg(F.count("up"), F.count_if(F.isnull("up"))).first()):
-        climbing = jumps[-1].dropna(subset="up")
-        above = _arrived(jumps).union(climbing).toDF("id", "next", "more_depth", "more_total")
-        doubled = attach(climbing, {"up": above}, spread_by=["id"]).selectExpr(
-            "id", "next AS up", "depth + more_depth AS depth", "total + more_total AS total"
+        lookup = {"up": above.select("id", F.struct("*").alias("via"))}
+        doubled = attach(jumps[-1].dropna(subset="up"), lookup, spread_by=["id"]).selectExpr(
+            "id", "via.up", "depth + via.depth AS depth", "total + via.total AS total", "via"
         )
-        jumps.append(materialize(doubled, "jumps"))
+        doubled = materialize(doubled, "jumps")
+        jumps.append(doubled.drop("via"))
+        above = jumps[-1].union(doubled.where(F.isnull("up")).select("via.*").distinct())
     return jumps
 
 
@@ -148,8 +152,10 @@ def _best_leaves(nodes: DataFrame, jumps: list[DataFrame], branches: int | None)
 
 def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """One row for each message on the path to each leaf. A pass adds an ancestor to each row."""
-    paths = materialize(leaves, "paths")
+    leaves = materialize(leaves, "leaves")
+    paths = leaves.limit(0)
     for level in reversed(range(len(jumps) - 1)):
+        paths = paths.union(leaves.where(F.col("depth").between(2**level + 1, 2 * 2**level)))
         ancestors = jumps[level].select("id", "up").dropna()
         own = F.struct("node", "depth")
         ancestor = F.struct(F.col("up").alias("node"), (F.col("depth") - 2**level).alias("depth"))
@@ -157,4 +163,4 @@ def _spell_out(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
             "conv_id", "branch", "score", F.inline(F.array(own, ancestor))
         )
         paths = materialize(longer.dropna(subset="node"), "paths")
-    return paths
+    return paths.union(leaves.where(F.col("depth") == 1))
