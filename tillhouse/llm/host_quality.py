@@ -142,7 +142,8 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
     """Sorting brings equal windows together. Texts whose windows all hash apart need no sort."""
 
     def window(start: Column) -> Column:
-        return F.slice(words, start + 1, width)
+        # Inside a lambda, ``slice`` would copy all words of the text for each window.
+        return F.array([words[start + offset] for offset in range(width)])
 
     def entry(hashed: Column, start: Column) -> Column:
         return F.struct(F.struct(hashed, window(start)).alias("window"), start.alias("start"))
