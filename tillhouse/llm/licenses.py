@@ -64,9 +64,10 @@ def _outlines(documents: DataFrame, vocabulary: Sequence[str], phrases: set[str]
 
     def outline(words: Column) -> Column:
         def phrases_from(at: Column) -> Column:
-            found = F.filter(
-                F.lit(phrase_words), lambda wanted: F.slice(words, at + 1, F.size(wanted)) == wanted
-            )
+            def stands_here(wanted: Column) -> Column:
+                return F.transform(wanted, lambda _, offset: F.get(words, at + offset)) == wanted
+
+            found = F.filter(F.lit(phrase_words), stands_here)
             return F.transform(
                 found,
                 lambda each: F.struct(F.array_join(each, " ").alias("phrase"), at.alias("at")),
@@ -92,7 +93,7 @@ def _outlines(documents: DataFrame, vocabulary: Sequence[str], phrases: set[str]
 
 
 def _rare_word_index(files: DataFrame, notices: Sequence[Notice]) -> DataFrame:
-    """The postings of all notices. Only one count for each of their words reaches the driver."""
+    """The postings of all notices. Only one count for each of their words is collected."""
     words = files.select(F.explode(F.array_distinct("tokens.word")).alias("word"))
     frequencies, n_files = dict(words.groupBy("word").count().collect()), files.count()
     postings = [
