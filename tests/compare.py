@@ -9,16 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, source_dir: str) -> pa.Table:
     """The answer is worked out in memory, as DuckDB would spill into the current folder."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        for name in SCHEMAS:
-            path = Path(source_dir) / f"{name}.parquet"
+        for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
