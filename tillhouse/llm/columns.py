@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 
 def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The ``text`` column, with null read as the empty text and malformed UTF-8 as U+FFFD.
+
+    Spark reads any bytes as a string, but Arrow refuses malformed ones and Spark's own functions
+    disagree on how many characters they are.
+    """
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def whole_row(rows: DataFrame) -> Column:

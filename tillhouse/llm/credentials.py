@@ -100,7 +100,7 @@ def redact_secrets(
 def _with_spans(documents: DataFrame, row: Column, reach: int) -> DataFrame:
     """Only the rows with a weak part are shuffled. Once stored, their numbers cannot change."""
     number = F.monotonically_increasing_id().alias("number")
-    parts = _parts(text_or_empty()).alias("parts")
+    parts = bind(text_or_empty(), _parts).alias("parts")
     scanned = materialize(documents.select(number, row.alias("row"), parts), "credentials")
 
     has_weak_part = F.exists("parts", lambda part: ~_is_conclusive(part))

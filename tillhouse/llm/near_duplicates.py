@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import batches
-from tillhouse.llm.columns import whole_row
+from tillhouse.llm.columns import text_or_empty, whole_row
 from tillhouse.llm.minhash import SKETCH, MinHash
 from tillhouse.llm.spanning import spanning_links
 from tillhouse.llm.stars import star_components
@@ -52,7 +52,7 @@ def near_duplicate_groups(
     candidates = spanning_links(in_buckets, signatures, minhash.by_signature, block_bytes)
 
     texts = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    texts = texts.select(doc_id, F.col("text").cast("binary")).toDF("id", "payload")
+    texts = texts.select(doc_id, text_or_empty().cast("binary")).toDF("id", "payload")
     members = materialize(_confirmation_groups(star_components(candidates), buckets), "candidates")
     confirmed = spanning_links(members, texts, minhash.by_full_sets, block_bytes)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import batches
-from tillhouse.llm.columns import bind, text_or_empty
+from tillhouse.llm.columns import bind
 from tillhouse.llm.prefix_free import repeated_windows
 from tillhouse.llm.segments import SEGMENTS, cut_segments
 from tillhouse.llm.spans import merged, span
@@ -60,7 +60,7 @@ def remove_repeated_passages(
     ignored, and no rows give no rows.
     """
     batches.send_library(documents.sparkSession)
-    content = text_or_empty().cast("binary")
+    content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = documents.select(
         "doc_id",
         F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64(content)).alias("owner"),

@@ -70,12 +70,17 @@ def texts_under(text: Column, spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, placeholder: str) -> Column:
-    """``text`` with each run that ``spans`` cover replaced by ``placeholder``. Null stays null."""
+    """``text`` with each run that ``spans`` cover replaced by ``placeholder``.
+
+    A text without spans stays as it is, even if it is null or malformed. In the others malformed
+    bytes become U+FFFD, which is how they were counted when the spans were found.
+    """
+    readable = F.make_valid_utf8(text)
 
     def between(runs: Column) -> Column:
         starts = F.array_prepend(runs["end"], 0)
-        ends = F.array_append(runs["start"], F.length(text))
-        return texts_under(text, F.zip_with(starts, ends, lambda start, end: span(start, end)))
+        ends = F.array_append(runs["start"], F.length(readable))
+        return texts_under(readable, F.zip_with(starts, ends, lambda start, end: span(start, end)))
 
     pieces = bind(merged(spans), between)
     return F.when(F.size(spans) > 0, F.array_join(pieces, placeholder)).otherwise(text)
