@@ -2,10 +2,14 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS number, doc_id, encode(coalesce(text, '')) AS content,
            octet_length(content) AS n_bytes
     FROM documents
+), stretches AS MATERIALIZED (
+    -- Overlapping parts, so that no window has to carry its whole text along.
+    SELECT number, origin, content[origin + 1 : origin + 4000 + 399] AS part
+    FROM (SELECT number, content, unnest(range(0, n_bytes, 4000)) AS origin FROM texts)
 ), repeated AS (
     SELECT number, start
-    FROM (SELECT number, start, md5_number(content[start + 1 : start + 400]) AS digest
-          FROM (SELECT number, content, unnest(range(n_bytes - 399)) AS start FROM texts))
+    FROM (SELECT number, origin + step AS start, md5_number(part[step + 1 : step + 400]) AS digest
+          FROM (SELECT *, unnest(range(octet_length(part) - 399)) AS step FROM stretches))
     QUALIFY count(*) OVER (PARTITION BY digest) > 1
 ), gaps AS (
     -- What stays lies between the end of one repeated window and the start of the next.
