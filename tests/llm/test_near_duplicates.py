@@ -4,11 +4,13 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, same_rows, with_clashing_columns
 from tillhouse.llm.minhash import MinHash
-from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillhouse.llm.near_duplicates import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.queries import minhash_dedup, read_table
+from tillhouse.llm.spanning import spanning_links
 from tillhouse.llm.stars import star_components
 from tillhouse.operators.frames import constant_frame
 
@@ -59,6 +61,25 @@ def test_groups_match_all_pairs_when_they_are_split_into_many_blocks(spark, no_b
     same_rows(found.collect(), grouped_by_all_pairs(rows, 5))
 
 
+def test_long_near_copies_are_linked_when_the_pivot_is_alone_and_block_0_is_empty(spark):
+    # Six long texts make three blocks. No id hashes to block 0, and the first becomes the pivot.
+    places = spark.range(50).select(F.lit(0).cast("long").alias("group"), "id")
+    places = places.where("pmod(xxhash64(id), 3) > 0").orderBy(F.xxhash64("group", "id"))
+    pivot, *others = (row.id for row in places.take(6))
+    text = prose(8, 7000)
+    rows = [(pivot, edited(text, pivot, 200)), *((i, edited(text, i, 5)) for i in others)]
+    expected = {doc_id: least for doc_id, _, least, _ in grouped_by_all_pairs(rows, 5)}
+    assert expected == {pivot: pivot} | dict.fromkeys(others, min(others))
+
+    weights = [(0, doc_id, len(own)) for doc_id, own in rows]
+    members = constant_frame(spark, weights, "group long, doc_id long, weight int")
+    payloads = documents(spark, rows).selectExpr("doc_id AS id", "binary(text) AS payload")
+    least = least_reached(
+        spanning_links(members, payloads, MinHash().by_full_sets, BLOCK_BYTES).collect()
+    )
+    assert {doc_id: least.get(doc_id, doc_id) for doc_id in expected} == expected
+
+
 def test_the_query_matches_all_pairs_on_the_sample(spark, small_dir):
     expected = grouped_by_all_pairs(read_table(spark, small_dir, "documents").collect(), 4)
     same_rows(minhash_dedup(spark, small_dir).collect(), expected)

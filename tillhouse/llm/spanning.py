@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.functions.measures import or_zero
 from tillhouse.llm import batches
 from tillhouse.operators.joins import attach
 from tillhouse.storage.scratch import materialize
@@ -79,11 +80,15 @@ def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _with_strays(divided: DataFrame, side_bytes: int) -> DataFrame:
-    """The groups that have strays, and how many sides of tiles these and the core will fill."""
+    """The groups that have strays, and how many sides of tiles these and the core will fill.
+
+    The core has no rows if block 0 is empty and nothing connects to the pivot. Each stray has met
+    the pivot in its own block, but the strays must still meet each other.
+    """
     size, stray = F.octet_length("payload"), F.col("stray")
     groups = divided.groupBy(F.col("group").alias("id")).agg(
         F.ceil(F.sum(F.when(stray, size)) / side_bytes).alias("stray_sides"),
-        F.ceil(F.sum(F.when(~stray, size)) / side_bytes).alias("core_sides"),
+        F.ceil(or_zero(F.sum(F.when(~stray, size))) / side_bytes).alias("core_sides"),
         F.min(F.when(~stray, F.col("label"))).alias("core_label"),
     )
     return groups.where("stray_sides > 0")
