@@ -49,6 +49,27 @@ def test_odd_rows_are_scored_and_a_rant_at_the_end_of_a_long_text_counts(spark,
     same_rows(toxicity.drop_toxic(corpus, model).collect(), clean)
 
 
+def p_toxic(spark, examples, texts):
+    frame = constant_frame(spark, examples, "text string, toxic int")
+    fitted = toxicity.fit_toxicity(frame, ["toxic"])
+    scored = toxicity.score_toxicity(documents(spark, texts), fitted)
+    return [row.p_toxic for row in sorted(scored.collect())]
+
+
+def test_a_word_that_triples_the_odds_is_learned(spark):
+    # The made-up word raises the odds from 1:2 overall to 3:2.
+    examples = [("blarg", int(n < 120)) for n in range(200)]
+    examples += [("calm", int(n < 80)) for n in range(400)]
+    assert p_toxic(spark, examples, ["blarg", "calm"]) == pytest.approx([0.6, 0.2], abs=0.02)
+
+
+def test_a_rare_word_is_learned_beside_more_than_a_thousand_stronger_terms(spark):
+    # A made-up rant, each of whose words has more evidence than the rare one.
+    rant = " ".join(f"x{n}" for n in range(1200))
+    examples = [(rant, 1)] * 30 + [("blarg", 1)] * 10 + [("calm", 0)] * 360
+    assert p_toxic(spark, examples, [rant, "blarg", "calm"]) == pytest.approx([1, 1, 0], abs=0.1)
+
+
 def test_later_models_learn_from_predictions_made_without_the_row():
     count = 200
     labels = np.random.default_rng(11).integers(0, 2, count).astype(float)

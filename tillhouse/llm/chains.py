@@ -1,12 +1,14 @@
 """Classifier chains (Read and others, 2011) of sparse logistic regressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 STEPS = 300
 RIDGE = 0.01
+# The weights that this many entries refer to stay in the processor's cache.
+SLAB_ENTRIES = 2**13
 
 
 @dataclass(frozen=True)
@@ -21,8 +23,8 @@ class SparseRows:
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
-    def transposed_times(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * errors[self.rows], self.shape[1])
+    def transposed(self) -> "SparseRows":
+        return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
 
     def with_column(self, values: np.ndarray) -> "SparseRows":
         height, width = self.shape
@@ -49,17 +51,16 @@ def fit_chain(
     A row counts as often as its ``copies`` say.
     """
     chain = []
+    numbers, fold_of = np.unique(folds, return_inverse=True)
     for targets in labels.T:
         known = ~np.isnan(targets) * copies
-        chain.append(_fit_logistic(features, targets, known, sparsity))
-        if len(chain) == labels.shape[1]:
-            break
-        out_of_fold = np.zeros(len(targets))
-        for fold in np.unique(folds):
-            held_out = folds == fold
-            weights = _fit_logistic(features, targets, known * ~held_out, sparsity)
-            out_of_fold[held_out] = _sigmoid(features.times(weights))[held_out]
-        features = features.with_column(out_of_fold)
+        is_last = len(chain) == labels.shape[1] - 1
+        without_fold = [] if is_last else [known * (folds != number) for number in numbers]
+        used = np.column_stack([*without_fold, known])
+        weights, probabilities = _fit_logistic(features, targets, used, sparsity)
+        chain.append(weights[:, -1].copy())
+        if not is_last:
+            features = features.with_column(probabilities[np.arange(len(targets)), fold_of])
     return chain
 
 
@@ -74,18 +75,44 @@ def predict_chain(features: SparseRows, chain: Sequence[np.ndarray]) -> list[np.
 
 def _fit_logistic(
     features: SparseRows, targets: np.ndarray, used: np.ndarray, sparsity: float
-) -> np.ndarray:
-    """Accelerated proximal gradient descent, with the L1 penalty ``sparsity`` and a ridge."""
-    weights = ahead = np.zeros(features.shape[1])
-    targets = np.nan_to_num(targets)
+) -> tuple[np.ndarray, np.ndarray]:
+    """Accelerated proximal gradient descent, with the L1 penalty ``sparsity`` and a ridge.
+
+    Each column of ``used`` says how often the rows count in one model, and gives one column of the
+    weights and of the rows' probabilities. The models share their passes over ``features``.
+    """
+    times, transposed_times = _multiplier(features), _multiplier(features.transposed())
+    weights = ahead = np.zeros((features.shape[1], used.shape[1]))
+    targets = np.nan_to_num(targets)[:, None]
     # The row sums of X'X / 4 bound the curvature, which gives each weight a safe step of its own.
-    curvature = features.transposed_times(used * features.times(weights + 1)) / 4 + RIDGE
+    curvature = transposed_times(used * times(weights + 1)) / 4 + RIDGE
     for step in range(STEPS):
-        errors = used * (_sigmoid(features.times(ahead)) - targets)
-        moved = ahead - (features.transposed_times(errors) + RIDGE * ahead) / curvature
+        errors = used * (_sigmoid(times(ahead)) - targets)
+        moved = ahead - (transposed_times(errors) + RIDGE * ahead) / curvature
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - sparsity / curvature, 0)
         weights, ahead = shrunk, shrunk + step / (step + 3) * (shrunk - weights)
-    return weights
+    return weights, _sigmoid(times(weights))
+
+
+def _multiplier(matrix: SparseRows) -> Callable[[np.ndarray], np.ndarray]:
+    """Prepare many products with dense matrices: rows of like length are padded into slabs."""
+    lengths = np.bincount(matrix.rows, minlength=matrix.shape[0])
+    starts, by_row = np.cumsum(lengths) - lengths, np.argsort(matrix.rows, kind="stable")
+    waiting, slabs = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)], []
+    while len(waiting):
+        places = np.arange(lengths[waiting[0]])
+        rows, waiting = np.split(waiting, [max(SLAB_ENTRIES // len(places), 1)])
+        filled = places < lengths[rows, None]
+        entries = by_row[starts[rows, None] + places * filled]
+        slabs.append((rows, matrix.columns[entries], (matrix.values[entries] * filled)[:, None]))
+
+    def times(dense: np.ndarray) -> np.ndarray:
+        product = np.zeros((matrix.shape[0], dense.shape[1]))
+        for rows, columns, values in slabs:
+            product[rows] = (values @ dense.take(columns, axis=0))[:, 0]
+        return product
+
+    return times
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

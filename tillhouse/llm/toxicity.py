@@ -1,7 +1,7 @@
 """Scoring documents for categories of toxicity with a chain of linear models.
 
 The features are words and word beginnings, so that inflected forms count in any language. Spark
-picks the few that mark a category in the labelled examples. The chain is fitted on those examples,
+picks all those that mark a category in the labelled examples. The chain is fitted on those examples,
 whose number is bounded, and then scores every document whole.
 """
 
@@ -22,8 +22,8 @@ from tillhouse.llm.columns import text_or_empty
 from tillhouse.storage.scratch import materialize
 
 STEM_LENGTHS = range(3, 9)
-# Ordinary words of a language with more toxic documents raise the odds too, but not this much.
-MIN_ODDS_RATIO = 4
+# The words of a language with somewhat more toxic documents raise the odds too, but not this much.
+MIN_ODDS_RATIO = 2
 TERM_COUNTS = "array<struct<term: int, count: int>>"
 
 # Typical words of each kind of toxic speech, to tell the kinds apart where labels do not.
@@ -80,17 +80,16 @@ def with_cued_categories(examples: DataFrame, cues: Mapping[str, str] = CATEGORY
 def fit_toxicity(
     examples: DataFrame,
     categories: Sequence[str],
-    max_terms: int = 1000,
     folds: int = 5,
     sparsity: float = 0.2,
 ) -> ToxicityModel:
     """Fit a chain over ``categories``, in that order, to the result of ``labelled_examples``.
 
-    Copies of a text fall into the same fold. Equally telling terms are taken in alphabetical order.
+    Copies of a text fall into the same fold. Every telling term is used, however many there are.
     Without examples every probability is one half, which rejects nothing.
     """
     examples = materialize(examples.select("text", *categories), "examples")
-    terms = _telling_terms(examples, categories, max_terms)
+    terms = _telling_terms(examples, categories)
     counts = batches.per_text(
         examples.sparkSession, partial(_term_counts, terms=terms), TERM_COUNTS
     )
@@ -129,8 +128,8 @@ def _probabilities(documents: DataFrame, model: ToxicityModel) -> Column:
     return batches.per_text(documents.sparkSession, model.probabilities, f"struct<{fields}>")
 
 
-def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: int) -> pa.Array:
-    """The terms that are most clearly more common within some category than overall.
+def _telling_terms(examples: DataFrame, categories: Sequence[str]) -> pa.Array:
+    """The terms that are clearly more common within some category than overall.
 
     The measure is the log-likelihood ratio. A term must beat the logarithm of the number of
     examples, which few do by chance, and raise the category's odds by ``MIN_ODDS_RATIO``.
@@ -153,7 +152,7 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: in
     best = F.greatest(F.lit(0.0), *[evidence(*category) for category in enumerate(rates)])
     ranked = tallies.groupBy("term").agg(best.alias("evidence"))
     telling = ranked.where(F.col("evidence") > F.log1p(F.lit(count)))
-    chosen = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
+    chosen = telling.orderBy(F.desc("evidence"), "term")
     return pa.array([row.term for row in chosen.collect()], pa.large_string())
 
 
