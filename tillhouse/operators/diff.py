@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where
+from tillhouse.operators.joins import broadcast_limit, fits_broadcast
+from tillhouse.operators.keys import divided_by
 from tillhouse.storage.scratch import materialize
 
 CHECKSUM_BUCKETS = 4096
 BLOCK_BITS = 10
+SUBBLOCK_BITS = 4
 
 
 class Comparison(NamedTuple):
@@ -57,13 +60,21 @@ def in_differing_blocks(
     """Both sides without the blocks of 1,024 integer keys in which their checksums agree.
 
     Tables that differ in few rows can then be compared without shuffling their common history.
+    Scattered differences spoil most such blocks, so large tables are sifted again in blocks of 16.
     """
-    block = F.shiftright(key, BLOCK_BITS)
-    blocks = _signed(left.select(*columns), right).groupBy(block.alias("_block"))
-    differing = materialize(blocks.agg(_checksums_differ(columns)).where("differs"), "blocks")
-    return tuple(
-        side.join(differing, block == F.col("_block"), "left_semi") for side in (left, right)
-    )
+
+    def differing(block: Column, left: DataFrame, right: DataFrame) -> DataFrame:
+        blocks = _signed(left.select(*columns), right).groupBy(block.alias("_block"))
+        found = blocks.agg(_checksums_differ(columns)).where("differs")
+        return materialize(found.select("_block"), "blocks")
+
+    block, subblock = F.shiftright(key, BLOCK_BITS), F.shiftright(key, SUBBLOCK_BITS)
+    blocks = differing(block, left, right)
+    sides = [side.join(blocks, block == F.col("_block"), "left_semi") for side in (left, right)]
+    if broadcast_limit(left) < 0 or fits_broadcast(left):
+        return tuple(sides)
+    marked = [side.withColumn("_block", subblock) for side in sides]
+    return tuple(p.near.drop("_block") for p in divided_by(differing(subblock, *sides), *marked))
 
 
 def keyed_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

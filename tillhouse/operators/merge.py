@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on_groups, within_span_of, without_keys_of
+from tillhouse.operators.keys import divided_by
 
 
 class ColumnTypeError(TypeError):
@@ -45,6 +46,15 @@ def upsert(
     return stack_drifting(without_keys_of(stored, delta, key), delta)
 
 
+def upsert_sparse(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``upsert``, in which the stored rows that ``delta`` cannot concern are not shuffled.
+
+    ``delta`` is read more than once and must not change meanwhile.
+    """
+    [(near, far)] = divided_by(delta.select(*key), stored)
+    return stack_drifting(far, upsert(near.hint("merge"), delta, key))
+
+
 def unseen(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``delta`` whose key is not stored yet.
 

@@ -8,7 +8,7 @@ from tillhouse.operators.diff import in_differing_blocks, keyed_changes
 from tillhouse.operators.frames import row_counts
 from tillhouse.plans.incremental import update_facts
 from tillhouse.sources.schemas import LINE_KEY, SALES
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_large
 
 ACTIONS = {"added": "insert", "changed": "update", "removed": "delete"}
 
@@ -27,8 +27,8 @@ def resync_lines(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored, offered = in_differing_blocks(raw.read(), extract, "row_id", SALES.names)
     changes = keyed_changes(stored.select(SALES.names), offered, "row_id")
     repairs = changes.select("row_id", F.col("change_type").alias("action")).replace(ACTIONS)
-    repairs = materialize(repairs, "repairs")
-    lines = materialize(offered.join(repairs, "row_id", "left_semi"), "lines")
+    repairs = materialize_large(repairs, "repairs")
+    lines = materialize_large(offered.join(repairs, "row_id", "left_semi"), "lines")
     raw.upsert(lines, LINE_KEY, removed=repairs)
 
     counts = row_counts(warehouse.spark, {"source": extract, "raw": raw.read()})

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import within_span_of
-from tillhouse.operators.merge import newest, upsert
+from tillhouse.operators.merge import newest, upsert_sparse
 from tillhouse.sources.schemas import FEED_VERSION, LINE_KEY, SALES
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_large
 
 
 def latest_lines(feed: DataFrame) -> DataFrame:
@@ -22,10 +22,12 @@ def latest_per_batch(feed: DataFrame) -> DataFrame:
 def current_lines(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     """The sales table as it stands once the whole feed is applied to the snapshot.
 
-    The long history before the feed's first line id passes through without a shuffle.
+    The lines that the feed does not touch pass through without a shuffle, and the feed is
+    deduplicated once however often the result is read.
     """
     recent = within_span_of(feed, "row_id")
-    merged = upsert(snapshot.where(recent), latest_lines(feed), LINE_KEY)
+    latest = materialize_large(latest_lines(feed), "latest")
+    merged = upsert_sparse(snapshot.where(recent), latest, LINE_KEY)
     return snapshot.where(~recent).unionByName(merged)
 
 
@@ -35,6 +37,6 @@ def batches(feed: DataFrame) -> dict[int, DataFrame]:
     The feed is deduplicated once and stored by batch, so that each run reads only its own files.
     """
     lines = latest_per_batch(feed).select(*SALES.names, "batch_no")
-    stored = materialize(lines, "batches", partition_by=["batch_no"])
+    stored = materialize_large(lines, "batches", partition_by=["batch_no"])
     numbers = sorted(number for (number,) in stored.select("batch_no").distinct().collect())
     return {n: stored.where(F.col("batch_no") == n).select(SALES.names) for n in numbers}
