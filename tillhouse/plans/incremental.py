@@ -13,7 +13,7 @@ from tillhouse.operators.diff import unmatched_rows
 from tillhouse.plans.customer_totals import update_customer_fact
 from tillhouse.quality.quarantine import quarantine_tables, with_reasons
 from tillhouse.sources.schemas import LINE_KEY
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_large
 from tillhouse.storage.table import Version
 
 
@@ -84,7 +84,7 @@ def _changed_lines(
     removed, added = raw.changes(reflected, latest)
     if not reflected.number:
         return added, fact.read() if fact.exists() else removed
-    differences = materialize(unmatched_rows(added, removed), "changes")
+    differences = materialize_large(unmatched_rows(added, removed), "changes")
     return differences.where("surplus > 0").drop("surplus"), differences.where("surplus < 0")
 
 
@@ -93,7 +93,7 @@ def _update_screened(
 ) -> Screening:
     """Share ``lines`` between the quarantine and the sales fact, which is written last."""
     (accepted_lines, quarantine), fact = quarantine_tables(warehouse), warehouse.table("fct_sales")
-    judged = materialize(with_reasons(lines, warehouse, warehouse.as_of), "judged")
+    judged = materialize_large(with_reasons(lines, warehouse, warehouse.as_of), "judged")
     rejected = judged.where(F.isnotnull("reasons"))
     accepted = judged.where(F.isnull("reasons")).drop("reasons")
 

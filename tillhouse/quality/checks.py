@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.frames import constant_frame
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import attach, broadcast_limit, fits_broadcast
 from tillhouse.operators.profile import has_repeated_integers
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import Tables
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import MissingTableError
 
 
@@ -95,12 +96,31 @@ def not_null(model: str, column: str) -> RowCheck:
 def flag_orphans(
     rows: DataFrame, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """``rows`` looked up in a dimension per key column, and for each key the test for an orphan."""
-    lookups = {key: parents[key].select("id", F.lit(1).alias(f"_in_{key}")) for key in parents}
-    orphaned = {key: F.isnotnull(key) & F.isnull(f"_in_{key}") for key in parents}
+    """``rows`` looked up in a dimension per key column, and for each key the test for an orphan.
+
+    A dimension too large to broadcast meets only the distinct keys. The rows are then joined with
+    the few keys that it does not hold exactly once.
+    """
+    lookups, orphaned = {}, {}
+    for key, parent in parents.items():
+        flag = f"_in_{key}"
+        lookups[key] = parent.select("id", F.lit(1).alias(flag))
+        orphaned[key] = F.isnotnull(key) & F.isnull(flag)
+        if broadcast_limit(rows) >= 0 and not fits_broadcast(lookups[key]):
+            lookups[key] = _irregular_keys(rows, key, parent).toDF("id", flag)
+            orphaned[key] = F.col(flag).eqNullSafe(False)
     return attach(rows, lookups), orphaned
 
 
+def _irregular_keys(rows: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+    """The keys that ``parent`` lacks, and those it repeats as often as a join would find them."""
+    used = rows.select(F.col(key).alias("id"), F.lit(0).alias("held")).dropna()
+    ids = used.union(parent.select("id", F.lit(1))).groupBy("id")
+    counts = ids.agg(F.sum("held").cast("int").alias("times"), (F.min("held") == 0).alias("used"))
+    copies = F.array_repeat(F.col("times") > 0, F.greatest("times", F.lit(1)))
+    return materialize(counts.where("used AND times <> 1").select("id", F.explode(copies)), "keys")
+
+
 def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     """Count the failures of every check, whether or not others fail.
 
