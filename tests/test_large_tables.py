@@ -117,3 +117,8 @@ def test_a_first_load_is_shuffled_only_if_scattered(spark, table, written_plans,
     before = table.version().files.keys()
     table.upsert(stock(spark.range(10, 60), 2), ["id"])
     assert len(before - table.version().files.keys()) == 1
+
+
+def test_customer_totals_set_aside_the_customers_that_a_batch_leaves_alone(run):
+    plans, _ = run("customer_summary_incremental")
+    assert "xxhash64(customer_id" in plans

@@ -15,6 +15,7 @@ from tillhouse.models.marts import fct_customer_summary
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import attach, join_on_groups, within_span_of, without_keys_of
+from tillhouse.operators.keys import divided_by
 from tillhouse.storage.ranges import in_ranges
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table, Version
@@ -72,8 +73,9 @@ def _adjusted(summary: DataFrame, tallies: Table, reflected: Version) -> DataFra
     changes = materialize(_net_change(*tallies.changes(reflected, tallies.version())), "changes")
     states = _rows_of(changes, ORDER_DAY[:2], tallies.read(reflected), tallies.read())
     old, new = map(_totals, states)
-    summary, customers = summary.select(new.columns), changes.select("customer_id").distinct()
-    stored = join_on_groups(summary, customers, ["customer_id"], "left_semi")
+    customers = changes.select("customer_id")
+    [(summary, untouched)] = divided_by(customers, summary.select(new.columns))
+    stored = join_on_groups(summary, customers.distinct(), ["customer_id"], "left_semi")
 
     sides = {"stored": stored, "old": old, "new": new}
     together = (
@@ -87,9 +89,10 @@ def _adjusted(summary: DataFrame, tallies: Table, reflected: Version) -> DataFra
     parts = [without_keys_of(summary, changed, ["customer_id"]), changed.where("NOT in_doubt")]
     doubts = changed.where("in_doubt").select(F.col("customer_id").alias("id"), "in_doubt")
     if not doubts.isEmpty():
-        flagged = attach(tallies.read(), {"customer_id": doubts}, ["order_id"], match_nulls=True)
+        [(theirs, _)] = divided_by(doubts.select(F.col("id").alias("customer_id")), tallies.read())
+        flagged = attach(theirs, {"customer_id": doubts}, ["order_id"], match_nulls=True)
         parts.append(materialize(_totals(flagged.where("in_doubt")), "totals"))
-    return union_all(parts).drop("in_doubt")
+    return union_all([untouched, *parts]).drop("in_doubt")
 
 
 def _exchanged() -> list[Column]:
@@ -133,7 +136,8 @@ def _in_doubt() -> Column:
 def _rows_of(changes: DataFrame, key: Sequence[str], *states: DataFrame) -> list[DataFrame]:
     """The rows of each state that have a changed key. Files of older orders are skipped."""
     nearby, keys = within_span_of(changes, "order_id") | F.isnull("order_id"), changes.select(*key)
-    return [join_on_groups(state.where(nearby), keys, key, "left_semi") for state in states]
+    divided = divided_by(keys, *(state.where(nearby) for state in states))
+    return [join_on_groups(state.near, keys, key, "left_semi") for state in divided]
 
 
 def _tallied(lines: DataFrame) -> DataFrame:
