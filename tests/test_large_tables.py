@@ -122,3 +122,8 @@ def test_a_first_load_is_shuffled_only_if_scattered(spark, table, written_plans,
 def test_customer_totals_set_aside_the_customers_that_a_batch_leaves_alone(run):
     plans, _ = run("customer_summary_incremental")
     assert "xxhash64(customer_id" in plans
+
+
+def test_an_incremental_day_takes_its_lines_in_small_tasks(run):
+    plans, in_small_tasks = run("daily_refresh_incremental")
+    assert in_small_tasks.count("Window [") == plans.count("Window [") == 1
