@@ -127,3 +127,8 @@ def test_customer_totals_set_aside_the_customers_that_a_batch_leaves_alone(run):
 def test_an_incremental_day_takes_its_lines_in_small_tasks(run):
     plans, in_small_tasks = run("daily_refresh_incremental")
     assert in_small_tasks.count("Window [") == plans.count("Window [") == 1
+
+
+def test_the_sales_fact_is_sorted_in_small_tasks(run):
+    plans, in_small_tasks = run("fct_sales_incremental")
+    assert in_small_tasks.count("Sort [") == plans.count("Sort [") > 0
