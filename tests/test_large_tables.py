@@ -132,3 +132,8 @@ def test_an_incremental_day_takes_its_lines_in_small_tasks(run):
 def test_the_sales_fact_is_sorted_in_small_tasks(run):
     plans, in_small_tasks = run("fct_sales_incremental")
     assert in_small_tasks.count("Sort [") == plans.count("Sort [") > 0
+
+
+def test_publishing_deduplicates_the_feed_once_for_all_marts(run):
+    plans, _ = run("mart_publish_daily")
+    assert plans.count("Window [") == 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.models.catalog import MARTS
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, parquet_codec
 from tillhouse.sources.files import FORMAT_OPTIONS
 from tillhouse.sources.schemas import Tables
 from tillhouse.storage.folder import Folder, RecordLog
@@ -40,6 +40,8 @@ class Export:
 
         def write(name: str) -> None:
             writer = tables[name].write.options(**FORMAT_OPTIONS[file_format])
+            if file_format == "parquet":
+                writer = writer.option("compression", parquet_codec(self.spark))
             writer.save((edition / name).path, file_format)
 
         concurrently(self.spark, write, tables)
