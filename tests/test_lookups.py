@@ -49,3 +49,10 @@ def test_a_build_does_not_shuffle_ordered_lines(source_of, warehouse, set_conf,
     build_models(warehouse, ["fct_sales"])
     assert not any("partitioning(" in plan for plan in written_plans if "row_id" in plan)
     assert warehouse["fct_sales"].count() == 300
+
+
+def test_a_dimension_too_large_to_pack_is_joined_without_sorting(lines, products, set_conf):
+    set_conf(PACKED_BYTES_SETTING, 1_000)
+    joined = described(lines, {"dim_product": products}, product=["kind", "own"])
+    assert "ShuffledHashJoin" in plan_of(joined) and "Sort" not in plan_of(joined)
+    assert_same_rows(joined, attach(lines, {"product_id": products}))

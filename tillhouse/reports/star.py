@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts
-from tillhouse.operators.joins import attach
+from tillhouse.operators.lookups import attach_dimensions
 from tillhouse.sources.schemas import Tables
 
 
@@ -19,7 +19,7 @@ def described(lines: DataFrame, marts: Tables, **attributes: Sequence[str]) -> D
         f"{dimension}_id": marts[f"dim_{dimension}"].select("id", *columns)
         for dimension, columns in attributes.items()
     }
-    return attach(lines, lookups)
+    return attach_dimensions(lines, lookups)
 
 
 def dimension(marts: Tables, name: str, *attributes: str) -> DataFrame:
