@@ -137,3 +137,49 @@ def test_the_sales_fact_is_sorted_in_small_tasks(run):
 def test_publishing_deduplicates_the_feed_once_for_all_marts(run):
     plans, _ = run("mart_publish_daily")
     assert plans.count("Window [") == 1
+
+
+def test_the_daily_job_does_not_shuffle_the_lines_into_ranges(run):
+    plans, _ = run("daily_refresh")
+    assert "rangepartitioning(row_id" not in plans
+
+
+def test_a_resumed_job_does_not_shuffle_the_lines_into_ranges(run):
+    plans, _ = run("daily_refresh_resume")
+    assert "rangepartitioning(row_id" not in plans
+
+
+def test_the_outcomes_of_a_merge_are_joined_only_to_rows_near_its_keys(spark, small_dir):
+    result = QUERIES["merge_upsert"](spark, small_dir)
+    assert "_digest" in plan_of(result)
+    assert_matches_sql(result, statement("merge_upsert"), small_dir)
+
+
+def test_whole_lines_are_grouped_only_for_repeated_ids(run):
+    _, in_small_tasks = run("duplicate_keys")
+    assert "LeftSemi" in in_small_tasks
+
+
+def test_the_feed_is_sorted_in_small_tasks(run):
+    plans, in_small_tasks = run("incremental_load")
+    assert in_small_tasks.count("Window [") == plans.count("Window [") == 1
+
+
+def test_a_load_that_looks_back_sorts_the_feed_in_small_tasks(run):
+    plans, in_small_tasks = run("incremental_load_lookback")
+    assert in_small_tasks.count("Window [") == plans.count("Window [") == 1
+
+
+def test_a_restarted_load_sorts_in_small_tasks(run):
+    plans, in_small_tasks = run("incremental_load_restart")
+    assert in_small_tasks.count("Sort [") == plans.count("Sort [") > 0
+
+
+def test_pairs_are_counted_in_small_tasks(run):
+    plans, in_small_tasks = run("products_bought_together")
+    assert in_small_tasks == plans
+
+
+def test_the_dashboards_do_not_shuffle_the_lines_to_describe_them(run):
+    plans, _ = run("dashboard_refresh")
+    assert "_salt" not in plans and "rangepartitioning(row_id" not in plans

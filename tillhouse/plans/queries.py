@@ -30,7 +30,7 @@ from tillhouse.reports.products import revenue_profit_by_category
 from tillhouse.sources.feed import batches, current_lines, latest_lines
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.schemas import LINE_KEY, NEXT_SNAPSHOT_DAY, SNAPSHOT_DAY
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import materialize_large, scratch_folder
 
 # The later extract of the customer table, which stands in for the first on a second load.
 LATER_EXTRACTS = {"ecom_customer": "ecom_customer_next"}
@@ -67,7 +67,8 @@ def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored lines after the whole feed is merged in, with what the merge did to each."""
     source, table = FileSource(spark, source_dir), scratch_warehouse(spark).table("ecom_sales")
     table.upsert(source["ecom_sales"], LINE_KEY)
-    before, delta = table.read(), materialize(latest_lines(source["ecom_sales_feed"]), "delta")
+    before = table.read()
+    delta = materialize_large(latest_lines(source["ecom_sales_feed"]), "delta")
     table.upsert(delta, LINE_KEY)
     return with_outcomes(table.read(), before, delta, LINE_KEY)
 

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import amount_total, ratio, revenue_and_profit, revenue_total
-from tillhouse.operators.frames import overall
 from tillhouse.operators.joins import join_on_groups
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranking import sample_per_group, top_per_group, top_rows
 from tillhouse.reports.star import dated_lines, described, dimension
 from tillhouse.sources.schemas import Tables
 from tillhouse.storage.scratch import materialize
+from tillhouse.tasks import TASK_BYTES, small_tasks
+
+# Each entry of an order becomes several pairs, which its task counts in memory.
+PAIRING_TASK_BYTES = TASK_BYTES // 4
 
 
 def revenue_profit_by_category(marts: Tables) -> DataFrame:
@@ -132,10 +135,12 @@ def products_bought_together(marts: Tables, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share orders. ``lift`` is how many times more often than by chance."""
     lines = marts["fct_sales"].where(F.isnotnull("order_id") & F.isnotnull("product_id"))
     bought = lines.select("order_id", "product_id").toDF("basket", "item")
-    entries = materialize(bought.distinct(), "entries")
-    all_orders = overall(entries, F.count_distinct("basket"))
-    by_chance = ratio("baskets_a", all_orders) * F.col("baskets_b")
-    return frequent_pairs(entries, min_orders).select(
+    with small_tasks(bought, PAIRING_TASK_BYTES):
+        entries = materialize(bought.distinct(), "entries")
+        [all_orders] = entries.agg(F.count_distinct("basket")).first()
+        pairs = frequent_pairs(entries, min_orders)
+    by_chance = ratio("baskets_a", F.lit(all_orders)) * F.col("baskets_b")
+    return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("baskets").alias("pair_orders"),

@@ -13,6 +13,7 @@ from tillhouse.functions.measures import (
 )
 from tillhouse.operators.joins import join_on_groups, within_span_of
 from tillhouse.sources.feed import latest_per_batch
+from tillhouse.storage.scratch import materialize_large
 
 CAUSES = ("added", "corrected", "moved_in", "moved_out")
 
@@ -58,12 +59,13 @@ def reclassified_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.withColumnsRenamed({name: f"old_{name}" for name in labels})
     new = after.select("row_id", *(F.col(name).alias(f"new_{name}") for name in labels))
     pairs = [f"{state}_{name}" for name in labels for state in ("old", "new")]
-    return (
+    totals = (
         old.join(new, "row_id")
         .groupBy(F.year("order_date").alias("year"), *pairs)
         .agg(F.count("*").alias("line_count"), *revenue_and_profit())
         .withColumn("moved", ~F.expr("old_market <=> new_market AND old_category <=> new_category"))
     )
+    return materialize_large(totals, "reclassified")
 
 
 def _entries() -> Column:
