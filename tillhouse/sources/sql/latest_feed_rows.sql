@@ -1,4 +1,4 @@
--- The newest delivery of each line.
-SELECT DISTINCT ON (row_id) *
+-- The newest delivery of each line. With DISTINCT ON, DuckDB may apply an outer filter first.
+SELECT *
 FROM ecom_sales_feed
-ORDER BY row_id, batch_no DESC, extracted_at DESC
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY batch_no DESC, extracted_at DESC) = 1
