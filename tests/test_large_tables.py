@@ -6,13 +6,25 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tillhouse.cli.commands import QUERIES
+from tillhouse.models.live import live_models
+from tillhouse.models.warehouse import scratch_warehouse
 from tillhouse.operators.diff import in_differing_blocks
 from tillhouse.operators.keys import divided_by
+from tillhouse.plans.build import build_models
+from tillhouse.plans.refresh import control_totals
+from tillhouse.sources.files import FileSource
 from tillhouse.sqltext import statement
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.ranges import RANGE_ROWS_SETTING
 from tillhouse.storage.table import Table
-from tillhouse.tasks import FILE_COST, SPLIT_SIZE, TASK_BYTES, small_tasks, temporarily
+from tillhouse.tasks import (
+    FILE_COST,
+    SHUFFLE_TASKS,
+    SPLIT_SIZE,
+    TASK_BYTES,
+    small_tasks,
+    temporarily,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +57,20 @@ def run(spark, small_dir, monkeypatch):
     return checked
 
 
+@pytest.fixture
+def unsized_plans(spark, monkeypatch) -> list[str]:
+    """Collects the written plans whose shuffles get no more tasks from a larger input."""
+    plans, writer_of = [], DataFrame.write.fget
+
+    def noted(rows: DataFrame):
+        if spark.conf.get(SHUFFLE_TASKS, None) is None:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(noted))
+    return plans
+
+
 def stock(ids, version: int):
     return ids.select("id", (F.col("id") % 7).alias("day"), F.lit(version).alias("version"))
 
@@ -183,3 +209,16 @@ def test_pairs_are_counted_in_small_tasks(run):
 def test_the_dashboards_do_not_shuffle_the_lines_to_describe_them(run):
     plans, _ = run("dashboard_refresh")
     assert "_salt" not in plans and "rangepartitioning(row_id" not in plans
+
+
+def test_control_totals_shuffle_nothing_per_product(spark, small_dir):
+    totals = control_totals(live_models(spark, small_dir))
+    shuffles = [line for line in plan_of(totals).splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 1 and "category" in shuffles[0]
+    assert_matches_sql(totals, statement("daily_refresh"), small_dir)
+
+
+def test_customer_histories_get_more_tasks_from_more_lines(spark, small_dir, unsized_plans):
+    warehouse = scratch_warehouse(spark, raw=FileSource(spark, small_dir))
+    build_models(warehouse, ["int_customer_order_summary"])
+    assert not any("hashpartitioning(customer_id" in plan for plan in unsized_plans)

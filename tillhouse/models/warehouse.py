@@ -1,7 +1,7 @@
 """The warehouse: raw tables, models and job state, each layer in its own folder."""
 
 from collections.abc import Iterable, Mapping
-from contextlib import nullcontext, suppress
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -14,7 +14,7 @@ from tillhouse.storage.folder import Folder
 from tillhouse.storage.ranges import kept_in_ranges, sorted_in_files
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.table import MissingTableError, Table
-from tillhouse.tasks import small_tasks
+from tillhouse.tasks import grouping_tasks, small_tasks
 
 # The folders of a warehouse that hold tables. Beside them, "state" holds the progress of jobs.
 LAYERS = ("raw", "intermediate", "marts", "reports", "quality", "history", "live")
@@ -85,7 +85,7 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
             return
         # Models with a row per line pass on the order of the lines, which can spare a shuffle.
-        with small_tasks(rows) if model.ranged_by or model.same_rows_as else nullcontext():
+        with small_tasks(rows) if model.ranged_by or model.same_rows_as else grouping_tasks(rows):
             if model.ranged_by:
                 rows = kept_in_ranges(rows, model.ranged_by, rows.count())
             self.store(name, rows, self._origin_of_inputs(model))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import revenue_and_profit
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import constant_frame
-from tillhouse.operators.joins import attach
+from tillhouse.operators.lookups import attach_dimensions
 from tillhouse.plans.cursor import CursorLoad
 from tillhouse.plans.load import load_tables
 from tillhouse.plans.steps import FAILED, PASSED, SKIPPED, Journal, Step, run_steps
@@ -26,6 +26,7 @@ from tillhouse.quality.checks import (
 from tillhouse.quality.suite import declared_checks
 from tillhouse.sources.schemas import RAW_TABLES, Tables
 from tillhouse.storage.scratch import materialize
+from tillhouse.tasks import grouping_tasks
 
 log = logging.getLogger(__name__)
 
@@ -160,23 +161,23 @@ def gate_report(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
 def control_totals(marts: Tables) -> DataFrame:
     """Lines and money by year, market and category: a daily proof that the star joins up.
 
-    The lines meet neither of the large dimensions. Unknown customers are found among the distinct
-    ids, and products are joined to totals.
+    Unknown customers are found among the distinct ids. The lines are labelled where they lie, so
+    each task passes on only a few totals, however many products there are.
     """
     lines = marts["fct_sales"]
     buyers = lines.select(F.col("customer_id").alias("id")).distinct()
     strangers = buyers.join(marts["dim_customer"], "id", "left_anti")
+    with grouping_tasks(strangers):
+        strangers = materialize(strangers.withColumn("unknown", F.lit(1)), "strangers")
     lookups = {
-        "customer_id": materialize(strangers.withColumn("unknown", F.lit(1)), "strangers"),
+        "customer_id": strangers,
+        "product_id": marts["dim_product"].select("id", "category"),
         "region_id": marts["dim_region"].select("id", "market"),
     }
     is_known = F.isnotnull("customer_id") & F.isnull("unknown")
     counts = {"line_count": F.count("*"), "known_customer_lines": F.count_if(is_known)}
     return (
-        attach(lines, lookups)
-        .groupBy(F.year("order_date").alias("year"), "market", F.col("product_id").alias("id"))
+        attach_dimensions(lines, lookups)
+        .groupBy(F.year("order_date").alias("year"), "market", "category")
         .agg(*(count.alias(name) for name, count in counts.items()), *revenue_and_profit())
-        .join(marts["dim_product"].select("id", "category"), "id", "left")
-        .groupBy("year", "market", "category")
-        .agg(*(F.sum(name).alias(name) for name in counts), *revenue_and_profit())
     )
