@@ -1,5 +1,8 @@
 """The ways taken for large tables, brought about on small ones by low limits."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
@@ -222,3 +225,16 @@ def test_customer_histories_get_more_tasks_from_more_lines(spark, small_dir, uns
     warehouse = scratch_warehouse(spark, raw=FileSource(spark, small_dir))
     build_models(warehouse, ["int_customer_order_summary"])
     assert not any("hashpartitioning(customer_id" in plan for plan in unsized_plans)
+
+
+def columns_with_dictionary(rows) -> set[str]:
+    groups = [pq.read_metadata(urlparse(file).path).row_group(0) for file in rows.inputFiles()]
+    chunks = [group.column(place) for group in groups for place in range(group.num_columns)]
+    return {chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page}
+
+
+def test_a_table_builds_dictionaries_for_labels_and_not_for_keys(spark, small_dir, table):
+    lines = FileSource(spark, small_dir)["ecom_sales"]
+    table.replace(lines)
+    assert columns_with_dictionary(table.read()) == {"order_date", "segment", "quantity"}
+    assert_same_rows(table.read(), lines)
