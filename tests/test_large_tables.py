@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.compare import assert_matches_sql, assert_same_rows, by_key, plan_of
 from tillhouse.cli.commands import QUERIES
 from tillhouse.models.live import live_models
 from tillhouse.models.warehouse import scratch_warehouse
 from tillhouse.operators.diff import in_differing_blocks
 from tillhouse.operators.keys import divided_by
+from tillhouse.operators.merge import with_outcomes
 from tillhouse.plans.build import build_models
 from tillhouse.plans.refresh import control_totals
 from tillhouse.sources.files import FileSource
@@ -238,3 +239,13 @@ def test_a_table_builds_dictionaries_for_labels_and_not_for_keys(spark, small_di
     table.replace(lines)
     assert columns_with_dictionary(table.read()) == {"order_date", "segment", "quantity"}
     assert_same_rows(table.read(), lines)
+
+
+def test_the_outcomes_of_a_merge_need_only_the_keys_of_the_delivery(spark):
+    before = stock(spark.range(2_000), 1)
+    delta = stock(spark.range(0, 2_000, 100), 1).union(stock(spark.range(1, 2_300, 100), 2))
+    merged = before.where("id % 100 > 1").union(delta)
+    only_keys = delta.withColumn("version", F.raise_error(F.lit("was read")).cast("int"))
+    outcomes = with_outcomes(merged, before, only_keys, ["id"]).groupBy("outcome").count()
+    expected = {"kept": 1_960, "unchanged": 20, "updated": 20, "inserted": 3}
+    assert by_key(outcomes, "outcome", "count") == expected

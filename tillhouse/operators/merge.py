@@ -70,19 +70,21 @@ def with_outcomes(
 ) -> DataFrame:
     """The rows after an upsert, each with its ``outcome``: inserted, updated, unchanged or kept.
 
-    Rows that cannot have a delivered key are all kept, and pass through without a shuffle.
+    Rows that cannot have a delivered key are all kept, and pass through without a shuffle. Of
+    ``delta`` only the keys are read, since ``merged`` holds its rows.
     """
     nearby = within_span_of(delta, key[0]) | F.isnull(key[0])
     whole_row = F.struct(delta.columns)
     earlier, later = divided_by(delta.select(*key), before.where(nearby), merged.where(nearby))
-    old = earlier.near.select(*key, whole_row.alias("old"))
-    new = delta.select(*key, whole_row.alias("new"))
+    old = earlier.near.select(*key, whole_row.alias("_old"))
+    delivered = join_on_groups(delta.select(*key, F.lit(True).alias("_delivered")), old, key)
     outcome = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.col("old") == F.col("new"), "unchanged")
+        F.when(F.isnull("_delivered"), "kept")
+        .when(F.isnull("_old"), "inserted")
+        .when(F.col("_old") == whole_row, "unchanged")
         .otherwise("updated")
     )
-    outcomes = join_on_groups(new, old, key).select(*key, outcome.alias("outcome"))
-    labelled = join_on_groups(later.near, outcomes, key)
+    labelled = join_on_groups(later.near.hint("merge"), delivered, key)
+    labelled = labelled.select(*merged.columns, outcome.alias("outcome"))
     elsewhere = merged.where(~nearby).union(later.far)
     return labelled.unionByName(elsewhere, allowMissingColumns=True).fillna({"outcome": "kept"})
