@@ -21,6 +21,7 @@ from tillhouse.sqltext import statement
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.ranges import RANGE_ROWS_SETTING
 from tillhouse.storage.table import Table
+from tillhouse.streaming.inbox import Inbox
 from tillhouse.tasks import (
     FILE_COST,
     SHUFFLE_TASKS,
@@ -249,3 +250,15 @@ def test_the_outcomes_of_a_merge_need_only_the_keys_of_the_delivery(spark):
     outcomes = with_outcomes(merged, before, only_keys, ["id"]).groupBy("outcome").count()
     expected = {"kept": 1_960, "unchanged": 20, "updated": 20, "inserted": 3}
     assert by_key(outcomes, "outcome", "count") == expected
+
+
+def test_a_large_micro_batch_comes_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.tasks.TASK_BYTES", 1 << 20)
+    rows, inbox, tasks = spark.range(0, 240, 1, 24), Inbox(str(tmp_path / "inbox")), []
+    rows.write.parquet(inbox.path)
+
+    def apply(delivery, _number: int) -> None:
+        tasks.extend(task for (task,) in delivery.select(F.spark_partition_id()).collect())
+
+    inbox.drain(inbox.stream(spark, rows.schema), apply, Folder(spark, tmp_path / "progress"))
+    assert len(tasks) == 240 and len(set(tasks)) == 24

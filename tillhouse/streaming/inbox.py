@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import FORMAT_OPTIONS
 from tillhouse.storage.folder import Folder
+from tillhouse.tasks import small_splits
 
 
 @dataclass(frozen=True)
@@ -46,4 +47,6 @@ class Inbox:
         """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
-        writer.option("checkpointLocation", progress.path).start().awaitTermination()
+        # A micro-batch is cut into tasks before ``apply`` gets to see its size.
+        with small_splits(stream.sparkSession):
+            writer.option("checkpointLocation", progress.path).start().awaitTermination()
