@@ -1,5 +1,6 @@
 """The ways taken for large tables, brought about on small ones by low limits."""
 
+from itertools import pairwise
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tillhouse.operators.keys import divided_by
 from tillhouse.operators.merge import with_outcomes
 from tillhouse.plans.build import build_models
 from tillhouse.plans.refresh import control_totals
+from tillhouse.reports.restatements import reclassified_revenue
 from tillhouse.sources.files import FileSource
 from tillhouse.sqltext import statement
 from tillhouse.storage.folder import Folder
@@ -262,3 +264,19 @@ def test_a_large_micro_batch_comes_in_small_tasks(spark, tmp_path, monkeypatch):
 
     inbox.drain(inbox.stream(spark, rows.schema), apply, Folder(spark, tmp_path / "progress"))
     assert len(tasks) == 240 and len(set(tasks)) == 24
+
+
+def test_reclassified_lines_are_shuffled_without_their_labels(spark, written_plans):
+    before = spark.range(6).selectExpr(
+        *("id AS row_id", "DATE '2020-05-01' AS order_date", "id AS net_sales", "1 AS profit"),
+        *("string(NULL) AS market", "'Audio' AS category"),
+    )
+    after = before.withColumn("category", F.expr("if(row_id < 2, NULL, category)"))
+    expected = [
+        (2020, None, None, "Audio", None, 2, 1, 2, True),
+        (2020, None, None, "Audio", "Audio", 4, 14, 4, False),
+    ]
+    assert_same_rows(reclassified_revenue(before, after), expected)
+    steps = written_plans[-1].splitlines()
+    shuffled = [below for step, below in pairwise(steps) if "hashpartitioning(row_id" in step]
+    assert len(shuffled) == 2 and not any("category" in step for step in shuffled)

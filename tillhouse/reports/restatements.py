@@ -13,7 +13,7 @@ from tillhouse.functions.measures import (
 )
 from tillhouse.operators.joins import join_on_groups, within_span_of
 from tillhouse.sources.feed import latest_per_batch
-from tillhouse.storage.scratch import materialize_large
+from tillhouse.storage.scratch import materialize, materialize_large
 
 CAUSES = ("added", "corrected", "moved_in", "moved_out")
 
@@ -54,15 +54,24 @@ def revenue_restatement(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def reclassified_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each year's lines by their market and category in two states of the enriched lines."""
-    labels = ("market", "category")
-    old = before.withColumnsRenamed({name: f"old_{name}" for name in labels})
-    new = after.select("row_id", *(F.col(name).alias(f"new_{name}") for name in labels))
+    """Each year's lines by their market and category in two states of the enriched lines.
+
+    While the two states of each line are brought together, a number stands for both its labels.
+    """
+    labels = ["market", "category"]
+    kinds = before.select(labels).union(after.select(labels)).distinct()
+    kinds = materialize(kinds.withColumn("kind", F.monotonically_increasing_id()), "labels")
+    old = join_on_groups(before, kinds.withColumnRenamed("kind", "old"), labels)
+    new = join_on_groups(after, kinds.withColumnRenamed("kind", "new"), labels)
     pairs = [f"{state}_{name}" for name in labels for state in ("old", "new")]
     totals = (
-        old.join(new, "row_id")
-        .groupBy(F.year("order_date").alias("year"), *pairs)
+        old.withColumn("year", F.year("order_date"))
+        .join(new.select("row_id", "new").hint("merge"), "row_id")
+        .groupBy("year", "old", "new")
         .agg(F.count("*").alias("line_count"), *revenue_and_profit())
+        .join(kinds.toDF("old_market", "old_category", "old"), "old")
+        .join(kinds.toDF("new_market", "new_category", "new"), "new")
+        .select("year", *pairs, "line_count", "net_sales", "profit")
         .withColumn("moved", ~F.expr("old_market <=> new_market AND old_category <=> new_category"))
     )
     return materialize_large(totals, "reclassified")
