@@ -280,3 +280,17 @@ def test_reclassified_lines_are_shuffled_without_their_labels(spark, written_pla
     steps = written_plans[-1].splitlines()
     shuffled = [below for step, below in pairwise(steps) if "hashpartitioning(row_id" in step]
     assert len(shuffled) == 2 and not any("category" in step for step in shuffled)
+
+
+def test_the_search_for_touched_files_gets_more_tasks_from_more_keys(spark, table, monkeypatch):
+    sized, collect = [], DataFrame.collect
+
+    def noted(rows: DataFrame) -> list:
+        if rows.columns == ["_file"]:
+            sized.append(spark.conf.get(SHUFFLE_TASKS, None) is not None)
+        return collect(rows)
+
+    table.upsert(stock(spark.range(2_000), 1), ["id"])
+    monkeypatch.setattr(DataFrame, "collect", noted)
+    table.upsert(stock(spark.range(0, 2_000, 500), 2), ["id"])
+    assert sized == [True]
