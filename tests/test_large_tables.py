@@ -18,6 +18,7 @@ from tillhouse.operators.merge import with_outcomes
 from tillhouse.plans.build import build_models
 from tillhouse.plans.refresh import control_totals
 from tillhouse.reports.restatements import reclassified_revenue
+from tillhouse.sources.feed import batches
 from tillhouse.sources.files import FileSource
 from tillhouse.sqltext import statement
 from tillhouse.storage.folder import Folder
@@ -294,3 +295,8 @@ def test_the_search_for_touched_files_gets_more_tasks_from_more_keys(spark, tabl
     monkeypatch.setattr(DataFrame, "collect", noted)
     table.upsert(stock(spark.range(0, 2_000, 500), 2), ["id"])
     assert sized == [True]
+
+
+def test_batches_are_stored_without_dictionaries_of_keys_and_amounts(spark, small_dir):
+    first = batches(FileSource(spark, small_dir)["ecom_sales_feed"])[1]
+    assert columns_with_dictionary(first) <= {"order_date", "segment", "quantity"}
