@@ -16,6 +16,7 @@ from tillhouse.operators.diff import in_differing_blocks
 from tillhouse.operators.keys import divided_by
 from tillhouse.operators.merge import with_outcomes
 from tillhouse.plans.build import build_models
+from tillhouse.plans.dashboards import refresh_dashboards
 from tillhouse.plans.refresh import control_totals
 from tillhouse.reports.restatements import reclassified_revenue
 from tillhouse.sources.feed import batches
@@ -300,3 +301,13 @@ def test_the_search_for_touched_files_gets_more_tasks_from_more_keys(spark, tabl
 def test_batches_are_stored_without_dictionaries_of_keys_and_amounts(spark, small_dir):
     first = batches(FileSource(spark, small_dir)["ecom_sales_feed"])[1]
     assert columns_with_dictionary(first) <= {"order_date", "segment", "quantity"}
+
+
+def test_dashboards_total_each_product_once_and_no_money_per_order(spark, small_dir, written_plans):
+    warehouse = scratch_warehouse(spark, raw=FileSource(spark, small_dir))
+    build_models(warehouse)
+    written_plans.clear()
+    refresh_dashboards(warehouse)
+    partial_sums = [step for step in "\n".join(written_plans).splitlines() if "partial_sum" in step]
+    assert sum("keys=[product_id" in step for step in partial_sums) == 1
+    assert not any("order_id" in step and "net_sales" in step for step in partial_sums)

@@ -13,6 +13,7 @@ from tillhouse.reports.slicers import sliced
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import Tables
 from tillhouse.storage.scratch import materialize
+from tillhouse.tasks import grouping_tasks
 
 PAGES = {
     "overview": (
@@ -77,10 +78,12 @@ def refresh_dashboards(warehouse: Warehouse) -> DataFrame:
 
     def store(name: str) -> tuple[str, int]:
         table = warehouse.table(name, "reports")
-        table.replace(REPORTS[name](marts), notes)
+        table.replace(REPORTS[name](totalled), notes)
         return name, table.read().count()
 
-    sizes = dict(concurrently(warehouse.spark, store, REPORTS))
+    with grouping_tasks(marts["fct_sales"]):
+        totalled = products.with_product_totals(marts)
+        sizes = dict(concurrently(warehouse.spark, store, REPORTS))
     rows = [
         (page, report.__name__, sizes[report.__name__])
         for page, shown in PAGES.items()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.measures import AMOUNT_TOTAL, REVENUE_TOTAL, revenue_and_profit
 from tillhouse.operators.frames import overall
+from tillhouse.operators.joins import join_on_groups
 from tillhouse.operators.subtotals import cube_levels, rollup_levels, subtotals
 from tillhouse.reports.star import dated_lines, described, dimension
 from tillhouse.sources.schemas import Tables
@@ -86,8 +87,10 @@ def date_grain() -> Column:
 
 
 def _with_orders(lines: DataFrame, *group: str) -> DataFrame:
-    orders = F.count_distinct("order_id").alias("orders")
-    return lines.groupBy(*group).agg(*revenue_and_profit(), orders)
+    """The money is added up apart, as it would otherwise be shuffled with every order."""
+    groups = lines.groupBy(*group)
+    orders = groups.agg(F.count_distinct("order_id").alias("orders"))
+    return join_on_groups(groups.agg(*revenue_and_profit()), orders, group, "inner")
 
 
 def _subtotals(

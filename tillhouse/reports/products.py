@@ -4,6 +4,8 @@ Where the figures add up, lines are first totalled per product. The join with th
 dimension then has one row per key, however many lines a best seller has.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,17 @@ from tillhouse.tasks import TASK_BYTES, small_tasks
 
 # Each entry of an order becomes several pairs, which its task counts in memory.
 PAIRING_TASK_BYTES = TASK_BYTES // 4
+PRODUCT_TOTALS = "product_totals"
+
+
+def with_product_totals(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``marts`` for several of these reports, which then share one total of each product."""
+    return {**marts, PRODUCT_TOTALS: materialize(_product_totals(marts), "products")}
 
 
 def revenue_profit_by_category(marts: Tables) -> DataFrame:
     """Revenue and profit of each subcategory, flagged where it makes a loss."""
-    products = _per_product(marts, F.count("*").alias("line_count"), *revenue_and_profit())
-    totals = products.groupBy("category", "sub_category").agg(
+    totals = _per_product(marts).groupBy("category", "sub_category").agg(
         F.sum("line_count").alias("line_count"), *revenue_and_profit()
     )
     return totals.withColumn("is_loss", F.coalesce(F.col("profit") < 0, F.lit(False)))
@@ -31,7 +38,7 @@ def revenue_profit_by_category(marts: Tables) -> DataFrame:
 
 def top_products(marts: Tables, count: int = 10) -> DataFrame:
     """The known products with the highest revenue. Ties go to the lesser id."""
-    totals = marts["fct_sales"].groupBy("product_id").agg(*revenue_and_profit())
+    totals = _product_totals(marts)
     known = totals.join(dimension(marts, "product", "product_name", "category"), "product_id")
     return top_rows(known, _best_selling_first(), count, "sales_rank").select(
         "sales_rank", "product_id", "product_name", "category", "net_sales", "profit"
@@ -80,32 +87,21 @@ def quantity_by_month(marts: Tables) -> DataFrame:
 
 def unit_price_compare(marts: Tables) -> DataFrame:
     """The range and mean of list unit prices, for each product and each category."""
-    products = _per_product(
-        marts,
-        F.count("unit_price").alias("lines"),
-        F.min("unit_price").alias("lowest"),
-        F.max("unit_price").alias("highest"),
-        F.sum("unit_price").alias("total"),
-    ).where(F.col("lines") > 0)
+    products = _per_product(marts).where(F.col("priced_lines") > 0)
     per_product = ["category", "product_id"]
     prices = products.groupingSets([per_product, ["category"]], *per_product).agg(
         F.when(F.grouping("product_id") == 1, "category").otherwise("product").alias("grain"),
-        F.sum("lines").alias("line_count"),
-        F.min("lowest").alias("min_price"),
-        F.max("highest").alias("max_price"),
-        ratio(F.sum("total"), F.sum("lines")).alias("avg_price"),
+        F.sum("priced_lines").alias("line_count"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        ratio(F.sum("price_total"), F.sum("priced_lines")).alias("avg_price"),
     )
     return prices.select("grain", *prices.drop("grain").columns)
 
 
 def discount_amount_by_category(marts: Tables) -> DataFrame:
     """The money given away in each category, beside its sales at list price."""
-    products = _per_product(
-        marts,
-        F.sum("sales").alias("sales"),
-        F.sum("discount_amount").alias("discount_amount"),
-        F.count_if(F.col("discount") > 0).alias("discounted_lines"),
-    )
+    products = _per_product(marts)
     return products.groupBy("category").agg(
         amount_total("sales").alias("sales"),
         F.sum("discount_amount").cast("decimal(32,2)").alias("discount_amount"),
@@ -150,10 +146,28 @@ def products_bought_together(marts: Tables, min_orders: int = 3) -> DataFrame:
     )
 
 
-def _per_product(marts: Tables, *totals: Column) -> DataFrame:
+def _product_totals(marts: Tables) -> DataFrame:
+    """Unless they are stored, Spark computes only the totals that a report goes on to use."""
+    if isinstance(marts, Mapping) and PRODUCT_TOTALS in marts:
+        return marts[PRODUCT_TOTALS]
+    products = marts["fct_sales"].groupBy("product_id")
+    return products.agg(
+        F.count("*").alias("line_count"),
+        *revenue_and_profit(),
+        F.sum("sales").alias("sales"),
+        F.sum("discount_amount").alias("discount_amount"),
+        F.count_if(F.col("discount") > 0).alias("discounted_lines"),
+        F.count("unit_price").alias("priced_lines"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
+        F.sum("unit_price").alias("price_total"),
+    )
+
+
+def _per_product(marts: Tables) -> DataFrame:
     """Totals for each product id on the lines, with its category where the product is known."""
     kinds = dimension(marts, "product", "category", "sub_category")
-    return marts["fct_sales"].groupBy("product_id").agg(*totals).join(kinds, "product_id", "left")
+    return _product_totals(marts).join(kinds, "product_id", "left")
 
 
 def _best_selling_first() -> list[Column]:
