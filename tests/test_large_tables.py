@@ -13,6 +13,7 @@ from tillhouse.cli.commands import QUERIES
 from tillhouse.models.live import live_models
 from tillhouse.models.warehouse import scratch_warehouse
 from tillhouse.operators.diff import in_differing_blocks
+from tillhouse.operators.joins import salts_of_hot_keys
 from tillhouse.operators.keys import divided_by
 from tillhouse.operators.merge import with_outcomes
 from tillhouse.plans.build import build_models
@@ -311,3 +312,16 @@ def test_dashboards_total_each_product_once_and_no_money_per_order(spark, small_
     partial_sums = [step for step in "\n".join(written_plans).splitlines() if "partial_sum" in step]
     assert sum("keys=[product_id" in step for step in partial_sums) == 1
     assert not any("order_id" in step and "net_sales" in step for step in partial_sums)
+
+
+def test_a_best_seller_is_spread_once_it_would_outgrow_a_small_task(spark):
+    entries = spark.range(400_000).selectExpr("if(id % 50 = 0, -1, id) AS item")
+    assert salts_of_hot_keys(entries, "item") == {}
+    with temporarily(spark, {SHUFFLE_TASKS: 200}):
+        assert salts_of_hot_keys(entries, "item").keys() == {-1}
+
+
+def test_no_join_of_the_pairs_is_left_to_a_fixed_number_of_tasks(spark, small_dir, no_broadcast):
+    pairs = QUERIES["products_bought_together"](spark, small_dir)
+    assert "Exchange" not in plan_of(pairs)
+    assert_matches_sql(pairs, statement("products_bought_together"), small_dir)

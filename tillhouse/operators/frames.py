@@ -40,5 +40,5 @@ def row_counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks among which the session divides a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks among which a shuffle is divided, also within ``small_tasks``."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -134,7 +134,7 @@ def products_bought_together(marts: Tables, min_orders: int = 3) -> DataFrame:
     with small_tasks(bought, PAIRING_TASK_BYTES):
         entries = materialize(bought.distinct(), "entries")
         [all_orders] = entries.agg(F.count_distinct("basket")).first()
-        pairs = frequent_pairs(entries, min_orders)
+        pairs = materialize(frequent_pairs(entries, min_orders), "frequent")
     by_chance = ratio("baskets_a", F.lit(all_orders)) * F.col("baskets_b")
     return pairs.select(
         F.col("item_a").alias("product_a"),
