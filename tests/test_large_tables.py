@@ -29,6 +29,7 @@ from tillhouse.storage.table import Table
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.tasks import (
     FILE_COST,
+    SHUFFLE_SIZE,
     SHUFFLE_TASKS,
     SPLIT_SIZE,
     TASK_BYTES,
@@ -325,3 +326,23 @@ def test_no_join_of_the_pairs_is_left_to_a_fixed_number_of_tasks(spark, small_di
     pairs = QUERIES["products_bought_together"](spark, small_dir)
     assert "Exchange" not in plan_of(pairs)
     assert_matches_sql(pairs, statement("products_bought_together"), small_dir)
+
+
+def test_an_upsert_joins_its_keys_in_smaller_tasks_than_whole_rows(spark, table, monkeypatch):
+    sizes, collect, writer_of = {}, DataFrame.collect, DataFrame.write.fget
+
+    def noting(action):
+        def noted(rows: DataFrame):
+            if "_other_id" in plan_of(rows):
+                sizes[action] = int(spark.conf.get(SHUFFLE_SIZE))
+            return action(rows)
+
+        return noted
+
+    table.upsert(stock(spark.range(2_000), 1), ["id"])
+    delta = stock(spark.range(0, 2_500, 500), 2)
+    monkeypatch.setattr(DataFrame, "collect", noting(collect))
+    monkeypatch.setattr(DataFrame, "write", property(noting(writer_of)))
+    table.upsert(delta, ["id"])
+    assert sizes == {collect: TASK_BYTES // 8, writer_of: TASK_BYTES // 8}
+    assert_same_rows(table.read(), stock(spark.range(2_000), 1).where("id % 500 > 0").union(delta))
