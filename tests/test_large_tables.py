@@ -346,3 +346,9 @@ def test_an_upsert_joins_its_keys_in_smaller_tasks_than_whole_rows(spark, table,
     table.upsert(delta, ["id"])
     assert sizes == {collect: TASK_BYTES // 8, writer_of: TASK_BYTES // 8}
     assert_same_rows(table.read(), stock(spark.range(2_000), 1).where("id % 500 > 0").union(delta))
+
+
+def test_batches_are_deduplicated_in_the_order_of_their_files(spark, small_dir, written_plans):
+    batches(FileSource(spark, small_dir)["ecom_sales_feed"])
+    [plan] = written_plans
+    assert plan.count("Sort [batch_no") == plan.count("Sort [") > 0

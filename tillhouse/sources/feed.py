@@ -16,7 +16,8 @@ def latest_lines(feed: DataFrame) -> DataFrame:
 
 def latest_per_batch(feed: DataFrame) -> DataFrame:
     """What each load run is offered: the newest version of each line within its batch."""
-    return newest(feed, [*LINE_KEY, "batch_no"], ["extracted_at"])
+    # With the batch first, the rows come sorted as a write by batch needs them.
+    return newest(feed, ["batch_no", *LINE_KEY], ["extracted_at"])
 
 
 def current_lines(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
