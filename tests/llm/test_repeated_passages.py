@@ -31,6 +31,23 @@ def cut_by_counting(rows, length):
         yield doc_id, len(text), runs, bytes(byte for byte, gone in zip(text, covered) if not gone)
 
 
+def words_by_counting(rows, length):
+    texts = [list(re.finditer(rb"\S+", (text or "").encode())) for _, text, *_ in rows]
+
+    def windows(text):
+        words = [word[0] for word in text]
+        return (b" ".join(words[at : at + length]) for at in range(len(words) - length + 1))
+
+    counts = Counter(window for text in texts for window in windows(text))
+    for text in texts:
+        covered = bytearray(2 * len(text))
+        for at, window in enumerate(windows(text)):
+            if counts[window] > 1:
+                covered[2 * at : 2 * (at + length) - 1] = b"x" * (2 * length - 1)
+        runs = [text[run.start() // 2 : run.end() // 2 + 1] for run in re.finditer(b"x+", covered)]
+        yield [(run[0].start(), run[-1].end(), len(run)) for run in runs]
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     texts=st.lists(st.text("ab\0", max_size=70), min_size=1, max_size=4).filter(any),
@@ -64,11 +81,45 @@ def test_crowded_periodic_and_odd_texts_match_a_count_of_all_windows(spark, no_b
     same_rows(results, cut_by_counting(rows, 60))
 
 
+def test_repeated_words_of_crowded_and_odd_texts_match_a_count(spark, no_broadcast):
+    chance, boilerplate, words = random.Random(13), prose(1, 30).split(), prose(2, 40).split()
+    texts = [
+        *(" ".join([prose(100 + n, 15), *boilerplate[: n // 4], prose(n, 9)]) for n in range(120)),
+        *(" ".join(chance.choices(["a b", "é", "a b a b a b"], k=20)) for _ in range(30)),
+        *("x " * 12, "y " * 13, "p q " * 7, "z " * 150_000, "1 " * 11, "1 " * 11),
+        *(" ".join(words[20:26]), " ".join(words[26:32]), " ".join(words[20:32])),
+        *(gap.join(prose(500, 12).split()) for gap in (" ", "\r\n\t", "\x0b", "\xa0", "")),
+        *(prose(501, 12), prose(501, 12).upper(), prose(501, 12) + "s"),
+        prose(904, 60_000)[65_000:66_000],
+    ]
+    rows = [*enumerate(texts), *odd_rows(prose(3, 30))]
+    corpus = with_clashing_columns(documents(spark, rows))
+    sharding = Sharding(shard_bytes=20_000, crowded_bytes=1000)
+    found = remove_repeated_passages(corpus, sharding=sharding, report_words=12).collect()
+    same_rows(
+        [(row.doc_id, list(map(tuple, row.repeated))) for row in found],
+        zip([row[0] for row in rows], words_by_counting(rows, 12)),
+    )
+
+
+def test_over_fifty_repeated_words_are_reported_even_if_too_short_to_be_cut(spark, tmp_path):
+    over_fifty, fifty = (" ".join(f"{size}w{n}" for n in range(size)) for size in (51, 50))
+    passages = [over_fifty, over_fifty, fifty, fifty, ""]
+    texts = [f"{prose(n, 40)} a{n} {passage} z{n}" for n, passage in enumerate(passages)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = suffix_array_dedup(spark, str(tmp_path))
+    same_rows(
+        found.select("doc_id", "n_removed", "n_repeated_words").collect(),
+        [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)],
+    )
+
+
 def test_the_query_matches_a_count_of_all_windows_on_the_sample(spark, small_dir):
-    cut = cut_by_counting(read_table(spark, small_dir, "documents").collect(), 400)
+    rows = read_table(spark, small_dir, "documents").collect()
+    repeated = [sum(words for *_, words in runs) for runs in words_by_counting(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in cut
+        (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest(), words)
+        for (doc_id, size, runs, kept), words in zip(cut_by_counting(rows, 400), repeated)
     ]
     same_rows(suffix_array_dedup(spark, small_dir).collect(), expected)
 
