@@ -13,6 +13,8 @@ from tillhouse.llm import batches
 from tillhouse.llm.prefix_free import suffix_order
 from tillhouse.llm.queries import read_table, suffix_array_dedup
 from tillhouse.llm.repeated_passages import Sharding, remove_repeated_passages
+from tillhouse.llm.segments import cut_segments
+from tillhouse.llm.units import Words
 
 
 def cut_by_counting(rows, length):
@@ -114,6 +116,30 @@ def test_over_fifty_repeated_words_are_reported_even_if_too_short_to_be_cut(spar
     )
 
 
+def test_a_passage_has_one_form_however_it_is_spaced():
+    texts = [("\n" + " " * n).join(["", *prose(1, 51).split()]) for n in range(20)]
+    keys = {name: [1] * len(texts) for name in ("owner", "check", "copies")}
+    [segments] = cut_segments([pa.record_batch({**keys, "content": texts})], Words, 51, 51)
+    forms = Counter((row["anchor"], row["digest"]) for row in segments.to_pylist())
+    assert list(forms.values()) == [len(texts)]
+
+
+def test_repeats_are_located_in_a_batch_of_several_chunks(spark):
+    passage = prose(1, 120)
+    rows = [(n, f"{prose(10 + n, 250_000)} a{n} {passage} z{n}") for n in range(3)]
+    found = remove_repeated_passages(documents(spark, rows).coalesce(1), report_words=51)
+    starts = {doc_id: text.index(passage) for doc_id, text in rows}
+    assert {row.doc_id: (row.removed, row.repeated) for row in found.collect()} == {
+        doc_id: ([(at - 1, at + len(passage) + 2)], [(at, at + len(passage), 120)])
+        for doc_id, at in starts.items()
+    }
+
+
+def test_texts_without_words_report_no_repeats(spark):
+    found = remove_repeated_passages(documents(spark, [None, "", " \n"]), report_words=51)
+    assert [row.repeated for row in found.collect()] == [[], [], []]
+
+
 def test_the_query_matches_a_count_of_all_windows_on_the_sample(spark, small_dir):
     rows = read_table(spark, small_dir, "documents").collect()
     repeated = [sum(words for *_, words in runs) for runs in words_by_counting(rows, 51)]

@@ -7,8 +7,9 @@ the dictionary, and if those are equal, as the following suffixes of the parse d
 text the dictionary and the parse are much shorter than the text itself.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-import pyarrow as pa
 
 from tillhouse.llm import batches
 
@@ -90,13 +91,20 @@ def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray, depth: int) -> np.nda
     return ranks
 
 
-def repeated_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and start of each window of ``length`` bytes that occurs twice, in text order."""
-    data, offsets = batches.flat_bytes(texts)
+def repeated_windows(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    length: int,
+    order: Callable[[np.ndarray, int], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and start of each window of ``length`` symbols that occurs twice, in text order.
+
+    ``order`` sorts positions by their suffixes, to a given depth.
+    """
     positions = batches.ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
     is_repeated = np.zeros(len(data), bool)
     if len(positions):
-        ordered = suffix_order(data, offsets, positions, length)
+        ordered = order(positions, length)
         windows = np.lib.stride_tricks.sliding_window_view(data, length)
         step = COMPARED_BYTES // length + 1
         for first in range(0, len(ordered), step):

@@ -70,13 +70,18 @@ def toxicity_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut out all passages of 400 bytes that occur twice, and say what each document loses."""
-    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+    """Cut out all passages of 400 bytes that occur twice, and say what each document loses.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, cut or not.
+    """
+    documents = read_table(spark, folder, "documents")
+    return remove_repeated_passages(documents, report_words=51).select(
         "doc_id",
         "n_bytes",
         total(F.transform("removed", lambda run: run["end"] - run["start"])).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total(F.col("repeated.words")).alias("n_repeated_words"),
     )
 
 

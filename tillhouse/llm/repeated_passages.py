@@ -21,6 +21,7 @@ from tillhouse.llm.columns import bind
 from tillhouse.llm.prefix_free import repeated_windows
 from tillhouse.llm.segments import SEGMENTS, cut_segments
 from tillhouse.llm.spans import merged, span
+from tillhouse.llm.units import Bytes, Unit, Words
 from tillhouse.operators.joins import attach
 from tillhouse.storage.scratch import materialize
 
@@ -45,7 +46,10 @@ class Sharding:
 
 
 def remove_repeated_passages(
-    documents: DataFrame, length: int = 400, sharding: Sharding = Sharding()
+    documents: DataFrame,
+    length: int = 400,
+    sharding: Sharding = Sharding(),
+    report_words: int | None = None,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the ``removed`` runs of bytes, and the ``kept`` bytes.
 
@@ -55,6 +59,11 @@ def remove_repeated_passages(
     Identical segments are recognised by two 64-bit hashes, and all others are compared byte by
     byte.
 
+    A passage of many short words can repeat and still be too short to be cut. ``report_words`` adds
+    the column ``repeated``: the runs covered by that many words that also stand in a row anywhere
+    else, however they are spaced. Each has its ``start`` and ``end`` in bytes and its number of
+    ``words``. They are only reported, and change nothing of what is removed.
+
     Every row is a document, also one with a null or repeated ``doc_id``, so repeated rows repeat
     each other's passages. A null text is empty, long texts are searched whole, other columns are
     ignored, and no rows give no rows.
@@ -68,21 +77,27 @@ def remove_repeated_passages(
         content.alias("content"),
     )
     single = texts.withColumn("copies", F.lit(1))
-    found = _repeats(single, length, sharding.anchor_lengths(length), sharding)
+    found = _repeats(single, Bytes, length, sharding.anchor_lengths(length), sharding)
     runs = F.col("runs")
     removed = F.coalesce(runs, F.array()).alias("removed")
     kept = F.when(runs.isNull(), F.col("content")).otherwise(_outside(F.col("content"), runs))
+    columns = [F.length("content").cast("long").alias("n_bytes"), removed, kept.alias("kept")]
     # The runs are a tiny part of each partition, so looking them up saves sorting the texts.
-    return texts.join(found.hint("shuffle_hash"), TEXT_KEY, "left").select(
-        "doc_id", F.length("content").cast("long").alias("n_bytes"), removed, kept.alias("kept")
-    )
+    joined = texts.join(found.hint("shuffle_hash"), TEXT_KEY, "left")
+    if report_words is not None:
+        anchor_lengths = sharding.anchor_lengths(report_words)
+        found = _repeats(single, Words, report_words, anchor_lengths, sharding)
+        found = found.withColumnRenamed("runs", "word_runs")
+        joined = joined.join(found.hint("shuffle_hash"), TEXT_KEY, "left")
+        columns.append(_located_words(F.col("content"), F.col("word_runs")).alias("repeated"))
+    return joined.select("doc_id", *columns)
 
 
 def _repeats(
-    texts: DataFrame, length: int, anchor_lengths: list[int], sharding: Sharding
+    texts: DataFrame, unit: Unit, length: int, anchor_lengths: list[int], sharding: Sharding
 ) -> DataFrame:
-    """The repeated ``runs`` of bytes of each text that has any. A row stands for its ``copies``."""
-    cut = partial(cut_segments, length=length, anchor_bytes=anchor_lengths[0])
+    """The repeated ``runs`` of units of each text that has any. A row stands for its ``copies``."""
+    cut = partial(cut_segments, unit=unit, length=length, anchor_length=anchor_lengths[0])
     texts = texts.select(*TEXT_KEY, "copies", "content")
     segments = materialize(texts.mapInArrow(cut, SEGMENTS), "segments")
     shared = materialize(_with_shared_anchor(segments), "shared")
@@ -92,13 +107,14 @@ def _repeats(
     crowded = materialize(loads.where(F.col("load") > sharding.crowded_bytes), "crowded")
     if anchor_lengths[1:] and crowded.count():
         loaded = attach(forms, {"owner": crowded}, spread_by=["check"])
-        divided = _repeats(loaded.dropna(subset="load"), length, anchor_lengths[1:], sharding)
-        found = _search_shards(loaded.where(F.isnull("load")), length, sharding).union(divided)
+        divided = _repeats(loaded.dropna(subset="load"), unit, length, anchor_lengths[1:], sharding)
+        found = _search_shards(loaded.where("load IS NULL"), unit, length, sharding).union(divided)
     else:
-        found = _search_shards(forms, length, sharding)
+        found = _search_shards(forms, unit, length, sharding)
 
     of_forms = found.select(F.concat_ws(":", *TEXT_KEY).alias("id"), "runs")
-    places = shared.select(*TEXT_KEY, "start", F.concat_ws(":", "anchor", "digest").alias("form"))
+    form = F.concat_ws(":", "anchor", "digest").alias("form")
+    places = shared.select(*TEXT_KEY, F.col("position").alias("start"), form)
     start = F.col("start")
     moved = F.transform("runs", lambda run: span(start + run["start"], start + run["end"]))
     return materialize(
@@ -121,11 +137,11 @@ def _with_shared_anchor(segments: DataFrame) -> DataFrame:
 
 def _forms(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """The different segments as texts of their own. Two copies prove as much as a million."""
-    forms = segments.groupBy("anchor", "digest", "size").agg(
+    forms = segments.groupBy("anchor", "digest").agg(
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"),
-        F.min(F.struct(*TEXT_KEY, "start")).alias("first"),
+        F.min(F.struct(*TEXT_KEY, "start", "size")).alias("first"),
     )
-    order = F.struct("anchor", "digest", "size", "copies", "first.start")
+    order = F.struct("anchor", "digest", "first.size", "copies", "first.start")
     orders = forms.groupBy("first.owner", "first.check").agg(F.collect_list(order).alias("orders"))
 
     def filled(wanted: Column, content: Column) -> Column:
@@ -141,22 +157,23 @@ def _forms(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(orders, TEXT_KEY).select(F.inline(cut))
 
 
-def _search_shards(forms: DataFrame, length: int, sharding: Sharding) -> DataFrame:
+def _search_shards(forms: DataFrame, unit: Unit, length: int, sharding: Sharding) -> DataFrame:
     [total_bytes] = forms.agg(F.sum(F.col("size") * F.col("copies"))).first()
     shard = F.pmod(F.xxhash64("owner"), F.lit(math.ceil((total_bytes or 1) / sharding.shard_bytes)))
     dealt = forms.select(shard.alias("shard"), *TEXT_KEY, "copies", "content")
 
     def searched(texts: pa.Table) -> pa.Table:
-        return _repeated_runs(texts, length)
+        return _repeated_runs(texts, unit, length)
 
     runs = "owner long, check long, runs array<struct<start: int, end: int>>"
     return dealt.groupBy("shard").applyInArrow(searched, runs)
 
 
-def _repeated_runs(texts: pa.Table, length: int) -> pa.Table:
-    """For each form in a shard, the bytes under its runs of consecutive repeated windows."""
+def _repeated_runs(texts: pa.Table, unit: Unit, length: int) -> pa.Table:
+    """For each form in a shard, the units under its runs of consecutive repeated windows."""
     with_copies = np.append(np.arange(len(texts)), np.flatnonzero(texts["copies"].to_numpy() > 1))
-    rows, starts = repeated_windows(texts["content"].take(with_copies).combine_chunks(), length)
+    units = unit(texts["content"].take(with_copies).combine_chunks())
+    rows, starts = repeated_windows(units.symbols, units.offsets, length, units.ordered)
     firsts = batches.run_starts(rows * 2**32 + starts - np.arange(len(starts)))
     ends = starts[firsts] + np.diff(firsts, append=len(starts)) - 1 + length
     spans = pa.StructArray.from_arrays(np.array([starts[firsts], ends], np.int32), ["start", "end"])
@@ -165,6 +182,23 @@ def _repeated_runs(texts: pa.Table, length: int) -> pa.Table:
     return with_runs.filter(runs.value_lengths().to_numpy() > 0)
 
 
+def _located_words(content: Column, runs: Column) -> Column:
+    """``runs`` of words as spans of bytes, each with its number of ``words``. Null has none."""
+
+    def located(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = batches.owners(lists.offsets.to_numpy())
+        starts, ends = (field.to_numpy() for field in lists.flatten().flatten())
+        fields = np.array([*Words(texts).in_bytes(rows, starts, ends), ends - starts], np.int32)
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "words"])
+        return batches.lists_by_owner(spans, rows, len(texts))
+
+    def in_chunks(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([located(texts[at], lists[at]) for at in batches.chunks(texts)])
+
+    locate = F.arrow_udf(in_chunks, "array<struct<start: int, end: int, words: int>>")
+    return locate(F.nvl2(runs, content, F.lit(b"")), F.coalesce(runs, F.array()))
+
+
 def _outside(content: Column, runs: Column) -> Column:
     """The bytes between ``runs``. Casts between binary and string leave bytes as they are."""
 

@@ -1,7 +1,7 @@
 """Cutting texts into segments so that all occurrences of a passage can be brought together.
 
 The anchor of a window is the least hash among its substrings of a fixed length (its minimizer). It
-depends on the window's bytes alone, so equal windows have equal anchors. Neighbouring windows
+depends on the window's units alone, so equal windows have equal anchors. Neighbouring windows
 mostly share their anchor, and a run of them is one segment.
 """
 
@@ -13,40 +13,45 @@ import xxhash
 
 from tillhouse.llm import batches
 from tillhouse.llm.prefix_free import rolling_hashes
+from tillhouse.llm.units import Unit
 
 SEGMENTS = (
     "owner long, check long, copies int, "
-    "start int, size int, anchor long, digest long, periodic boolean"
+    "position int, start int, size int, anchor long, digest long, periodic boolean"
 )
 # So many windows are anchored at once, however long a text is. Their hashes fit into the cache.
 STRETCH = 2**16
 
 
 def cut_segments(
-    arriving: Iterator[pa.RecordBatch], length: int, anchor_bytes: int
+    arriving: Iterator[pa.RecordBatch], unit: Unit, length: int, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
-    """The ``SEGMENTS`` of each ``content``, which hold each window of ``length`` bytes once.
+    """The ``SEGMENTS`` of each ``content``, which hold each window of ``length`` units once.
 
-    A segment is ``periodic`` if its anchor recurs in it, as it must if two of its windows are
-    equal.
+    ``position`` counts units, while ``start`` and ``size`` count bytes. A segment is ``periodic``
+    if its anchor recurs in it, as it must if two of its windows are equal.
     """
-    for batch in arriving:
-        data, offsets = batches.flat_bytes(batch["content"])
+    for batch in (whole[rows] for whole in arriving for rows in batches.chunks(whole["content"])):
+        units = unit(batch["content"])
+        data, offsets = units.fingerprints(), units.offsets
         if len(data) < length:
             continue
         stretches = [
-            _cut_stretch(data, offsets, first, length, anchor_bytes)
+            _cut_stretch(data, offsets, first, length, anchor_length)
             for first in range(0, len(data) - length + 1, STRETCH)
         ]
         starts, sizes, anchors, periodic = map(np.concatenate, zip(*stretches))
         rows, view = np.searchsorted(offsets, starts, "right") - 1, memoryview(data)
         bounds = zip(starts.tolist(), (starts + sizes).tolist())
         digests = np.array([xxhash.xxh3_64_intdigest(view[a:z]) for a, z in bounds], np.uint64)
+        positions = starts - offsets[rows]
+        byte_starts, byte_ends = units.in_bytes(rows, positions, positions + sizes).astype(np.int32)
         yield pa.record_batch(
             {
                 **{name: batch[name].take(rows) for name in ("owner", "check", "copies")},
-                "start": (starts - offsets[rows]).astype(np.int32),
-                "size": sizes.astype(np.int32),
+                "position": positions.astype(np.int32),
+                "start": byte_starts,
+                "size": byte_ends - byte_starts,
                 "anchor": anchors.view(np.int64),
                 "digest": digests.view(np.int64),
                 "periodic": periodic,
@@ -55,10 +60,10 @@ def cut_segments(
 
 
 def _cut_stretch(
-    data: np.ndarray, offsets: np.ndarray, first: int, length: int, anchor_bytes: int
+    data: np.ndarray, offsets: np.ndarray, first: int, length: int, anchor_length: int
 ) -> tuple[np.ndarray, ...]:
-    hashes = rolling_hashes(data[first : first + STRETCH + length - 1], anchor_bytes)
-    anchors = _sliding_minimum(hashes, length - anchor_bytes + 1)
+    hashes = rolling_hashes(data[first : first + STRETCH + length - 1], anchor_length)
+    anchors = _sliding_minimum(hashes, length - anchor_length + 1)
     count = len(anchors)
 
     opens = np.append(True, anchors[1:] != anchors[:-1])
