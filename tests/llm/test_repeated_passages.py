@@ -116,6 +116,16 @@ def test_over_fifty_repeated_words_are_reported_even_if_too_short_to_be_cut(spar
     )
 
 
+def test_passages_that_only_touch_are_reported_apart_and_overlapping_ones_as_one(spark):
+    words = [f"w{n}" for n in range(47)]
+    parts = [(0, 24), (0, 12), (12, 24), (24, 47), (24, 36), (35, 47)]
+    rows = [(n, " ".join(words[start:end])) for n, (start, end) in enumerate(parts)]
+    found = sorted(remove_repeated_passages(documents(spark, rows), report_words=12).collect())
+    runs = [list(map(tuple, row.repeated)) for row in found]
+    assert [[n for *_, n in text] for text in runs] == [[12, 12], [12], [12], [23], [12], [12]]
+    assert runs == list(words_by_counting(rows, 12))
+
+
 def test_a_passage_has_one_form_however_it_is_spaced():
     texts = [("\n" + " " * n).join(["", *prose(1, 51).split()]) for n in range(20)]
     keys = {name: [1] * len(texts) for name in ("owner", "check", "copies")}

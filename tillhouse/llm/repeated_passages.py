@@ -62,7 +62,8 @@ def remove_repeated_passages(
     A passage of many short words can repeat and still be too short to be cut. ``report_words`` adds
     the column ``repeated``: the runs covered by that many words that also stand in a row anywhere
     else, however they are spaced. Each has its ``start`` and ``end`` in bytes and its number of
-    ``words``. They are only reported, and change nothing of what is removed.
+    ``words``. Passages make one run if they share a word. They are only reported, and change
+    nothing of what is removed.
 
     Every row is a document, also one with a null or repeated ``doc_id``, so repeated rows repeat
     each other's passages. A null text is empty, long texts are searched whole, other columns are
@@ -122,7 +123,7 @@ def _repeats(
         .dropna(subset="runs")
         .groupBy(TEXT_KEY)
         .agg(F.flatten(F.collect_set(moved)).alias("runs"))
-        .withColumn("runs", merged(F.col("runs"))),
+        .withColumn("runs", merged(F.col("runs"), unit.join_touching)),
         "repeats",
     )
 

@@ -37,12 +37,13 @@ def regex_spans(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def merged(spans: Column) -> Column:
-    """The maximal runs that ``spans`` cover, in order. Spans that touch make one run."""
+def merged(spans: Column, join_touching: bool = True) -> Column:
+    """The maximal runs that ``spans`` cover, in order. By default, spans that touch make one."""
 
     def runs(ordered: Column, reached: Column) -> Column:
         def opens(at: Column) -> Column:
-            return F.coalesce(F.get(ordered, at)["start"] > F.get(reached, at - 1), F.lit(True))
+            start, end = F.get(ordered, at)["start"], F.get(reached, at - 1)
+            return F.coalesce(start > end if join_touching else start >= end, F.lit(True))
 
         firsts = F.filter(indexes(ordered), opens)
         lasts = F.filter(indexes(ordered), lambda at: opens(at + 1))

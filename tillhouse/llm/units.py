@@ -15,6 +15,8 @@ from tillhouse.llm.prefix_free import suffix_order, suffix_ranks
 
 
 class Bytes:
+    join_touching = True
+
     def __init__(self, texts: pa.Array):
         self.symbols, self.offsets = batches.flat_bytes(texts)
 
@@ -34,6 +36,9 @@ class Bytes:
 class Words:
     """The runs of bytes between ASCII white space. Case and punctuation count."""
 
+    # The space between two passages that follow each other belongs to neither.
+    join_touching = False
+
     def __init__(self, texts: pa.Array):
         data, self._byte_offsets = batches.flat_bytes(texts)
         inside = batches.NOT_SPACE.take(data)
